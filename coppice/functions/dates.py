@@ -17,14 +17,13 @@ _MONTH_NAMES = "|".join(MONTHS + [name[:3] for name in MONTHS])
 _DAY_FIRST = rf"(?i)\A *(\d\d?)[-/. ](\d\d?|{_MONTH_NAMES})[-/. ](\d\d|\d\d\d\d) *\z"
 
 
-def parse_day_first(text: Column | str) -> Column:
-    """Read dates such as ``5-Jul-21``, ``08/09/71`` or ``24 June 2021``; anything else gives null."""
-    day, month, year = (F.regexp_extract(text, _DAY_FIRST, part) for part in (1, 2, 3))
-    abbreviations = F.lit(",".join(name[:3] for name in MONTHS))
-    month_no = F.coalesce(month.try_cast("int"), F.find_in_set(F.lower(month.substr(1, 3)), abbreviations))
-    century = F.when(year.try_cast("int") >= CENTURY_PIVOT, "19").otherwise("20")
-    full_year = F.nullif(F.right(F.concat(century, year), F.lit(4)), F.lit("0000"))
-    return F.concat(full_year, F.lit("-"), month_no.cast("string"), F.lit("-"), day).try_cast("date")
+def parse_day_first(text: str) -> Column:
+    """Read a column of dates such as ``5-Jul-21``, ``08/09/71`` or ``24 June 2021``; else null."""
+    day, month, year = (f"regexp_extract(`{text}`, r'{_DAY_FIRST}', {part})" for part in (1, 2, 3))
+    named_month = f"find_in_set(lower(left({month}, 3)), '{','.join(name[:3] for name in MONTHS)}')"
+    full_year = f"nullif(right(if({year} >= '{CENTURY_PIVOT}', '19', '20') || {year}, 4), '0000')"
+    month_no = f"if(length({month}) > 2, string({named_month}), {month})"
+    return F.expr(f"try_cast({full_year} || '-' || {month_no} || '-' || nullif({day}, '') AS date)")
 
 
 def scaled_day(day_of_year: Column | str) -> Column:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Row
 
+from coppice.models.mixture import Component, components, grid_trials
 from coppice.models.newton import Search
 from coppice.models.panel import Panel
 from coppice.models.passes import RegionEffects, Trial, evaluate
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 class PartFit(NamedTuple):
-    """A part's estimates and their posterior precision."""
+    """A part's estimates and their posterior precision, with a ``mixture`` where one normal is too crude."""
 
     part: Part
     theta: np.ndarray
@@ -30,6 +31,7 @@ class PartFit(NamedTuple):
     n_sites: int
     passes: int
     converged: bool
+    mixture: Sequence[Component] = ()
 
     @property
     def trial(self) -> Trial:
@@ -82,26 +84,47 @@ def fit_models(
     """
     if any(bool(model.groups) != panel.grouped for model in models):
         raise ValueError("models with and without group effects need separate panels")
-    running = {
-        model: [_searches(part, start) for part, start in zip(model.parts, _starts(panel, model, warm_starts or {}))]
-        for model in dict.fromkeys(models)
-    }
-    fits = {}
+    starts = {model: _starts(panel, model, warm_starts or {}) for model in models}
+    running = {model: list(map(_searches, model.parts, starts[model])) for model in starts}
+    fits, awaiting_grid = {}, []
+
+    def finish(finished: list[Fit]) -> None:
+        for fit in finished:
+            fits[fit.model] = fit
+            level, outcome = (logging.INFO, "converged") if fit.converged else (logging.WARNING, "did not converge")
+            log.log(level, "the fit of %s to %d rows %s", fit.model.response, fit.n_rows, outcome)
+        if finished and on_finished:
+            on_finished(finished)
+
     while running:
         active = [search for parts in running.values() for rivals in parts for search in rivals if search.trial]
         for search, evaluation in zip(active, evaluate(panel, [search.trial for search in active])):
             search.advance(evaluation)
         unfinished = {search.part.model for search in active if search.trial}
-        finished = [Fit(model, tuple(map(_best, running.pop(model)))) for model in list(running) if model not in unfinished]
-        for fit in finished:
-            fits[fit.model] = fit
-            if not fit.converged:
-                log.warning("the fit of %s did not converge", fit.model.response)
-        if finished and on_finished:
-            on_finished(finished)
+        finished = []
+        for model in [model for model in running if model not in unfinished]:
+            fit = Fit(model, tuple(map(_best, running.pop(model))))
+            (awaiting_grid if any(map(_grid, fit.parts)) else finished).append(fit)
+        finish(finished)
+    if awaiting_grid:
+        finish(_with_mixtures(panel, awaiting_grid))
     return fits
 
 
+def _grid(fitted: PartFit) -> list[Trial]:
+    return grid_trials(fitted.trial, fitted.n_sites)
+
+
+def _with_mixtures(panel: Panel, fits: Sequence[Fit]) -> list[Fit]:
+    evaluations = iter(evaluate(panel, [trial for fit in fits for fitted in fit.parts for trial in _grid(fitted)]))
+
+    def mixed(fitted: PartFit) -> PartFit:
+        trials = _grid(fitted)
+        return fitted._replace(mixture=components(trials, [next(evaluations) for _ in trials], fitted.precision))
+
+    return [Fit(fit.model, tuple(map(mixed, fit.parts))) for fit in fits]
+
+
 def _searches(part: Part, start: np.ndarray) -> list[Search]:
     """A monotonic term rises or falls, and each combination has one peak, so all are searched."""
     constrained = 0 if part.model.for_draws else len(part.steps)

@@ -21,6 +21,7 @@ from coppice.models.priors import Quadratic
 from coppice.models.spec import Part
 from coppice.protocol import WAVES
 
+N_WAVES = len(WAVES)
 QUADRATURE_NODES = {"gaussian": 3, "poisson": 5, "negbinomial": 5, "gamma": 5, "binomial": 5, "bernoulli": 9}
 MODE_STEPS, MODE_TOLERANCE = 50, 0.01
 
@@ -36,19 +37,34 @@ def normal_rule(nodes: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SiteLikelihoods(NamedTuple):
-    """Per site, the log-likelihood in its effects u and a change d of parameters: u'(h - Au/2 - Bd)."""
+    """Per site, the log-likelihood in its effects u and a change d of parameters: u'(h - (A + Td)u/2 - Bd).
+
+    T covers only the last parameters, the dispersion and the plots' standard deviation, because only
+    they change a Gaussian site's curvature.
+    """
 
     h: np.ndarray
     A: np.ndarray
+    T: np.ndarray
     B: np.ndarray
 
     def packed(self) -> np.ndarray:
-        return np.concatenate([self.h[:, :, None], self.A, self.B], axis=2)
+        return np.concatenate([self.h[:, :, None], self.A, self.T.reshape(*self.h.shape, -1), self.B], axis=2)
 
     @classmethod
-    def unpack(cls, packed: np.ndarray) -> SiteLikelihoods:
-        effects = packed.shape[1]
-        return cls(packed[:, :, 0], packed[:, :, 1 : 1 + effects], packed[:, :, 1 + effects :])
+    def unpack(cls, packed: np.ndarray, part: Part) -> SiteLikelihoods:
+        sites, effects, _ = packed.shape
+        scales = bool(part.dispersion) + ("plot" in part.spreads)
+        h, A, T, B = np.split(packed, np.cumsum([1, effects, effects * scales]), axis=2)
+        return cls(h[:, :, 0], A, T.reshape(sites, effects, effects, scales), B)
+
+    def recentred(self, origin: np.ndarray) -> tuple[SiteLikelihoods, float, np.ndarray]:
+        """The same likelihoods in effects measured from ``origin``, and their total value and gradient there."""
+        h, A, T, B = self
+        pull, bend = np.matvec(A, origin), np.zeros_like(B)
+        bend[:, :, B.shape[2] - T.shape[3] :] = np.einsum("sije,sj->sie", T, origin)
+        value, gradient = np.sum(origin * (h - pull / 2)), -np.tensordot(origin, B + bend / 2)
+        return SiteLikelihoods(h - pull, A, T, B + bend), value, gradient
 
 
 def posterior_covariance(prior: np.ndarray, information: np.ndarray) -> np.ndarray:
@@ -137,6 +153,63 @@ class Plots:
         return peak + np.log(total / np.sqrt(precision)), b, mass / total, terms
 
 
+class _Channels:
+    """Derivatives of each plot's log-likelihood in its waves' linear predictors, then in t and sd if present.
+
+    Every parameter reaches a plot through these few channels, so the work per node does not grow
+    with the number of coefficients.
+    """
+
+    def __init__(self, plots: Plots, b: np.ndarray, weights: np.ndarray, terms: LogDensity):
+        self.plots, self.weights, self.terms = plots, weights, terms
+        # Per scale: its score, and what it does to the first and second derivatives in eta.
+        self.scales, curvatures, b = [], [], b[:, None]
+        if plots.part.dispersion:
+            self.scales.append((terms.d_t.sum(axis=1, keepdims=True), terms.d_et, terms.d_eet))
+            curvatures.append(self.mean(terms.d_tt).sum())
+        if "plot" in plots.part.spreads:
+            self.scales.append((b * terms.d_e.sum(axis=1, keepdims=True), b * terms.d_ee, b * terms.d_eee))
+            curvatures.append(self.mean(terms.d_ee, b[:, 0] ** 2).sum())
+
+        scores = np.concatenate([terms.d_e, *(score for score, _, _ in self.scales)], axis=1)
+        self.gradient = self.mean(scores)
+        self.centred = scores - self.gradient
+        self.site_scores = plots.loadings.T @ self.centred[:, :N_WAVES]
+        self.hessian = self.mean_product(self.centred, self.centred)
+        self.hessian[range(N_WAVES), range(N_WAVES)] += self.mean(terms.d_ee)
+        for channel, (_, on_slope, _) in enumerate(self.scales, N_WAVES):
+            self.hessian[:N_WAVES, channel] += self.mean(on_slope)
+        self.between_scales = self.hessian[N_WAVES:, N_WAVES:].sum(axis=2) + np.diag(curvatures)
+        if len(self.scales) == 2:
+            self.between_scales += self.mean(terms.d_et, b[:, 0]).sum() * (1 - np.eye(2))
+
+    def mean(self, per_node: np.ndarray, times: np.ndarray | float = 1.0) -> np.ndarray:
+        return np.einsum("qp,qcp->cp", self.weights * times, per_node)
+
+    def mean_product(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.einsum("qap,qbp->abp", first * self.weights[:, None], second)
+
+    def curvature_slopes(self) -> np.ndarray:
+        """T of :class:`SiteLikelihoods`: how each site's curvature changes with each scale."""
+        Z, per_site = self.plots.loadings, self.plots.per_site
+        T = np.zeros((len(self.plots.site_starts), Z.shape[1], Z.shape[1], len(self.scales)))
+        for scale, (_, on_slope, on_curvature) in enumerate(self.scales):
+            score = self.centred[:, N_WAVES + scale]
+            own = per_site(self.mean(on_curvature) + self.mean(self.terms.d_ee, score))
+            half = per_site(self.mean_product(Z.T @ on_slope + self.site_scores * score[:, None] / 2, self.site_scores))
+            T[..., scale] = -(np.einsum("sw,wi,wj->sij", own, Z, Z) + half + np.swapaxes(half, 1, 2))
+        return T
+
+    def skew(self, covariance: np.ndarray) -> np.ndarray:
+        """What each wave's gradient gains from averaging over site effects with the given covariance."""
+        Z, site, terms = self.plots.loadings, self.plots.site, self.terms
+        variance = np.einsum("wi,sij,wj->ws", Z, covariance, Z).take(site, axis=1)
+        leverage = np.einsum("ijp,qjp->qip", np.moveaxis(covariance, 0, -1).take(site, axis=2), self.site_scores)
+        curvature = np.einsum("wp,qwp->qp", variance, terms.d_ee) + (leverage * self.site_scores).sum(axis=1)
+        direct = variance / 2 * self.mean(terms.d_eee) + self.mean(Z @ leverage * terms.d_ee)
+        return direct + self.mean(self.centred[:, :N_WAVES], curvature / 2)
+
+
 def integrate_plots(
     plots: Plots, prior_mean: np.ndarray, prior: np.ndarray, pieces: np.ndarray
 ) -> tuple[Quadratic, SiteLikelihoods]:
@@ -145,66 +218,27 @@ def integrate_plots(
     A piece is expanded around its own most likely site effects. It holds hundreds of plots, so that
     point is close to the whole site's, and nothing has to be remembered from pass to pass.
     """
-    part, design, Z, waves = plots.part, plots.data.design, plots.loadings, len(WAVES)
+    design, Z = plots.data.design, plots.loadings
     centre, mode, precision = plots.joint_mode(prior_mean, prior)
-    values, b, weights, terms = plots.quadrature(centre, mode, precision)
-
-    def mean(per_node: np.ndarray, times: np.ndarray | float = 1.0) -> np.ndarray:
-        return np.einsum("qp,qcp->cp", weights * times, per_node)
-
-    # A plot's likelihood depends on its waves' linear predictors, then on t and sd if the model has them.
-    scores, mixed = [terms.d_e], []
-    if part.dispersion:
-        scores.append(terms.d_t.sum(axis=1, keepdims=True))
-        mixed.append(mean(terms.d_et))
-    if "plot" in part.spreads:
-        scores.append(b[:, None] * terms.d_e.sum(axis=1, keepdims=True))
-        mixed.append(mean(terms.d_ee, b))
-    scores = np.concatenate(scores, axis=1)
-    gradient = mean(scores)
-    scores -= gradient
-    hessian = np.einsum("qap,qbp->abp", scores * weights[:, None], scores)
-    hessian[range(waves), range(waves)] += mean(terms.d_ee)
-    for channel, cross in enumerate(mixed, waves):
-        hessian[:waves, channel] += cross
-    own = hessian[waves:, waves:].sum(axis=2)
-    if part.dispersion:
-        own[0, 0] += mean(terms.d_tt).sum()
-    if "plot" in part.spreads:
-        own[-1, -1] += mean(terms.d_ee, b**2).sum()
-    if len(mixed) == 2:
-        own += mean(terms.d_et, b).sum() * (1 - np.eye(2))
-    A = -(Z.T @ plots.per_site(hessian[:waves, :waves]) @ Z)
-
-    # Laplace's approximation has a term -log det(I + prior A) / 2, and A moves with every channel.
-    temper = 0.0 if part.family == "gaussian" else Z.T @ Z / LINEAR_VARIANCE
-    uncertainty = Z @ posterior_covariance(prior, A * pieces[:, None, None] + temper) @ Z.T
-    uncertainty = np.moveaxis(uncertainty, 0, -1).take(plots.site, axis=2)
-    variance = uncertainty[range(waves), range(waves)]
-    leverage = np.einsum("wvp,qvp->qwp", uncertainty, scores[:, :waves])
-    skew = variance / 2 * terms.d_eee + leverage * terms.d_ee
-    gradient += mean(scores, (variance * terms.d_ee + leverage * scores[:, :waves]).sum(axis=1) / 2)
-    gradient[:waves] += mean(skew)
-    if part.dispersion:
-        gradient[waves] += mean(variance / 2 * terms.d_eet + leverage * terms.d_et).sum(axis=0)
-    if "plot" in part.spreads:
-        gradient[-1] += mean(skew, b).sum(axis=0)
-
-    # From channels to parameters, and from the point of expansion to site effects of zero.
-    by_parameter = np.concatenate(
-        [np.einsum("wvp,kvp->kwp", hessian[:waves, :waves], design), np.swapaxes(hessian[:waves, waves:], 0, 1)]
-    )
+    values, *nodes = plots.quadrature(centre, mode, precision)
+    channels = _Channels(plots, *nodes)
+    slope, by_scale = np.split(channels.gradient, [N_WAVES])
+    between_waves, with_scales = np.split(channels.hessian[:N_WAVES], [N_WAVES], axis=1)
+    A = -(Z.T @ plots.per_site(between_waves) @ Z)
+    if plots.part.family != "gaussian":
+        whole_site = A * pieces[:, None, None] + Z.T @ Z / LINEAR_VARIANCE
+        slope = slope + channels.skew(posterior_covariance(prior, whole_site))
+
+    by_parameter = np.concatenate([np.einsum("wvp,kvp->kwp", between_waves, design), np.swapaxes(with_scales, 0, 1)])
     flat_design = design.reshape(len(design), -1)
     top = flat_design @ by_parameter.reshape(len(by_parameter), -1).T
-    information = -np.block([[top], [top[:, len(design) :].T, own]])
+    information = -np.block([[top], [top[:, len(design) :].T, channels.between_scales]])
+    gradient = np.r_[flat_design @ slope.ravel(), by_scale.sum(axis=1)]
+
     B = -np.swapaxes(plots.per_site(by_parameter) @ Z, 1, 2)
-    slope, pull = plots.per_site(gradient[:waves]) @ Z, np.matvec(A, centre)
-    total = Quadratic(
-        values.sum() - np.sum(centre * (slope + pull / 2)),
-        np.r_[flat_design @ gradient[:waves].ravel(), gradient[waves:].sum(axis=1)] + np.tensordot(centre, B),
-        information,
-    )
-    return total, SiteLikelihoods(slope + pull, A, B)
+    at_centre = SiteLikelihoods(plots.per_site(slope) @ Z, A, channels.curvature_slopes(), B)
+    sites, lost_value, lost_gradient = at_centre.recentred(-centre)
+    return Quadratic(values.sum() + lost_value, gradient + lost_gradient, information), sites
 
 
 def integrate_sites(sites: SiteLikelihoods, factor: np.ndarray, region_effect: float = 0.0) -> Quadratic:
@@ -212,18 +246,16 @@ def integrate_sites(sites: SiteLikelihoods, factor: np.ndarray, region_effect: f
 
     The result extends the parameters by the factor's entries.
     """
-    h, A, B = sites
-    value = region_effect * h[:, 0].sum() - region_effect**2 * A[:, 0, 0].sum() / 2
-    h = h - region_effect * A[:, :, 0]
-    prior = factor @ factor.T
+    A, prior, prior_mean = sites.A, factor @ factor.T, region_effect * np.eye(len(factor))[0]
     covariance = posterior_covariance(prior, A)
-    mean = np.matvec(covariance, h)
-    value += (np.sum(h * mean) - np.linalg.slogdet(np.eye(len(prior)) + prior @ A)[1].sum()) / 2
-    gradient = -region_effect * B[:, 0].sum(axis=0) - np.tensordot(mean, B)
+    mean = np.matvec(covariance, sites.h - A @ prior_mean)
+    (score, _, T, B), value, gradient = sites.recentred(prior_mean + mean)
+    value -= (np.sum(score * mean) + np.linalg.slogdet(np.eye(len(prior)) + prior @ A)[1].sum()) / 2
+    gradient[B.shape[2] - T.shape[3] :] -= np.tensordot(covariance, T, 3) / 2
     absorbed = covariance @ B
 
-    # The marginal score and precision of each site, and how the covariance moves with each entry.
-    score, precision = h - np.matvec(A, mean), A - A @ covariance @ A
+    # Each site's marginal precision, and how the prior moves with each entry of its factor.
+    precision = A - A @ covariance @ A
     rows, columns = np.tril_indices(len(factor))
     moves = np.eye(len(factor))[rows, :, None] * factor.T[columns, None, :]
     moves = moves + np.swapaxes(moves, 1, 2)

@@ -108,7 +108,7 @@ class Search:
         self.trial: Trial | None = Trial(part, self.theta, {})
         self.evaluation: Evaluation | None = None
         self.posterior: Quadratic | None = None
-        self.precision = np.eye(part.size)
+        self._curvature = np.eye(part.size)
         self.passes, self.converged = 0, False
         self._distance = np.inf
         self._missing_curvature = np.zeros((part.size, part.size))
@@ -122,7 +122,7 @@ class Search:
             if self.part.model.groups and self.posterior:
                 self._learn_curvature(theta, posterior)
             self.theta, self.evaluation, self.posterior = theta, evaluation, posterior
-            self.precision, concave = positive_definite(posterior.information + self._missing_curvature)
+            self._curvature, concave = positive_definite(posterior.information + self._missing_curvature)
             step, self._distance = self._newton_step(theta, posterior.gradient)
             self.converged = bool(self._distance < self.tolerance and concave)
         elif self.evaluation is None:
@@ -136,6 +136,12 @@ class Search:
         ended = self.converged or self.passes >= MAX_PASSES
         self.trial = None if ended else Trial(self.part, following, self.evaluation.regions)
 
+    @property
+    def precision(self) -> np.ndarray:
+        """The posterior's curvature as measured, if that is a peak's; else as corrected on the way."""
+        measured, concave = positive_definite(self.posterior.information)
+        return measured if concave else self._curvature
+
     def _improves(self, theta: np.ndarray, posterior: Quadratic) -> bool:
         """Whether a trial is higher, or has a shorter step left.
 
@@ -157,7 +163,7 @@ class Search:
         for places in self.part.spreads.values():
             reach[places] = 0.5 * np.linalg.norm(theta[places]) + (0.0 if self.part.model.for_draws else 0.02)
         lower, upper = np.maximum(self.lower - theta, -reach), np.minimum(self.upper - theta, reach)
-        step = boxed_step(self.precision, gradient, lower, upper)
+        step = boxed_step(self._curvature, gradient, lower, upper)
         return step, np.sqrt(max(step @ gradient, 0.0))
 
     def _learn_curvature(self, theta: np.ndarray, posterior: Quadratic) -> None:
@@ -165,7 +171,7 @@ class Search:
         moved = theta - self.theta
         known = (posterior.information + self.posterior.information) / 2 + self._missing_curvature
         surprise = self.posterior.gradient - posterior.gradient - known @ moved
-        direction = self.precision @ moved
+        direction = self._curvature @ moved
         if self._distance > 1 or not direction @ moved > 0:
             self._missing_curvature[:] = 0.0
             return

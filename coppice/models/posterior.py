@@ -1,8 +1,8 @@
 """Draws from a fit's approximate posterior, in the same long table as draws from an outside sampler.
 
-The likelihood is taken to be normal in the parameters around the estimates. Monotonic terms keep
-their exact prior, so every draw rises or falls steadily over the ordered levels. With few sites the
-intervals run somewhat narrow, because the long tails of the group standard deviations are lost.
+The likelihood is taken to be normal in the parameters around the estimates or, with few groups, a
+mixture of normals. Monotonic terms keep their exact prior, so that in every draw each of them rises or
+falls steadily over the ordered levels.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.models.fitting import Fit, PartFit
+from coppice.models.mixture import Component
 from coppice.models.newton import step_gap_prior
+from coppice.models.spec import Part
 from coppice.session import literal_table
 
 CHAINS, DRAWS_PER_CHAIN = 4, 250
+N_DRAWS = CHAINS * DRAWS_PER_CHAIN
 GIBBS_SWEEPS = 40
 
 DRAWS_SCHEMA = "model_id bigint, response string, family string, parameter string, chain int, draw int, value double"
@@ -28,8 +31,15 @@ def draw_parameters(fitted: PartFit, count: int, seed: Sequence[int]) -> np.ndar
     """Independent draws of a part's parameter vector, the same for the same model and seed."""
     part = fitted.part
     random = np.random.default_rng([*seed, crc32(f"{part.prefix} {part.model.description}".encode())])
-    root = np.linalg.inv(np.linalg.cholesky(fitted.precision))
-    draws = fitted.theta + random.standard_normal((count, part.size)) @ root
+    mixture = fitted.mixture or [Component(1.0, fitted.theta, fitted.precision)]
+    weights = np.array([component.weight for component in mixture])
+    counts = random.multinomial(count, weights / weights.sum())
+    return random.permutation(np.concatenate([_draw(part, one, n, random) for one, n in zip(mixture, counts) if n]))
+
+
+def _draw(part: Part, normal: Component, count: int, random: np.random.Generator) -> np.ndarray:
+    root = np.linalg.inv(np.linalg.cholesky(normal.precision))
+    draws = normal.theta + random.standard_normal((count, part.size)) @ root
     if not (part.steps and part.model.for_draws):
         return draws
 
@@ -37,8 +47,11 @@ def draw_parameters(fitted: PartFit, count: int, seed: Sequence[int]) -> np.ndar
     places = np.ravel(list(part.steps.values()))
     covariance = root.T @ root[:, places]
     precision = np.linalg.inv(covariance[places])
-    stand_in = np.kron(np.diag([step_gap_prior(part, name).sd ** -2 for name in part.steps]), [[1, -1], [-1, 1]])
-    steps = _monotonic_steps(draws[:, places], precision - stand_in, precision @ fitted.theta[places], random)
+    on_slopes = np.kron(np.diag([part.prior(name).sd ** -2 for name in part.steps]), np.full((2, 2), 1 / 4))
+    on_gaps = np.kron(np.diag([step_gap_prior(part, name).sd ** -2 for name in part.steps]), [[1, -1], [-1, 1]])
+    strengths, directions = np.linalg.eigh(precision - on_slopes - on_gaps)
+    kept = directions * np.maximum(strengths, 0) @ directions.T + on_slopes
+    steps = _monotonic_steps(draws[:, places], kept, (kept + on_gaps) @ normal.theta[places], random)
     draws += (steps - draws[:, places]) @ precision @ covariance.T
     draws[:, places] = steps
     return draws

@@ -9,7 +9,7 @@ from coppice.functions.distributions import LOGIT_FAMILIES, expected_response, i
 from coppice.models.design import term_sql
 from coppice.models.fitting import Fit
 from coppice.models.sampling import random_response, random_responses
-from coppice.operators.draws import DRAW
+from coppice.operators.draws import DRAW, PARAMETER
 from coppice.operators.keys import attach
 from coppice.operators.predictive import REPLICATES
 from coppice.protocol import VISIT, WAVES
@@ -68,7 +68,7 @@ class ImportedFits:
             F.expr(f"coalesce({value_of('b_yday')}, 0D) AS slope"),
             F.expr(f"{value_of('shape')} AS shape"),
         )
-        self._sites = draws.where("site_no IS NOT NULL").select("model_id", "response", "site_no", *DRAW, "value")
+        self._draws = draws.select("model_id", "response", "parameter", "site_no", *DRAW, "value")
         self._rows = rows.fillna({"yday": 0.0})
         self._mean = inverse_link("family", F.expr("wave_means[wave - 1] + value + slope * yday"))
 
@@ -80,7 +80,7 @@ class ImportedFits:
         """
         occasion = ["response", "site_no", "wave", "yday"]
         occasions = self._rows.select(*occasion, "family").distinct()
-        per_draw = attach(self._sites, self._shared, ["model_id", *DRAW]).join(occasions, ["response", "site_no"])
+        per_draw = attach(self._draws, self._shared, ["model_id", *DRAW]).join(occasions, ["response", "site_no"])
         expected = per_draw.groupBy("model_id", *occasion).agg(F.avg(self._mean).alias("expected"))
         return self._rows.join(expected, occasion).selectExpr(
             "model_id", *VISIT, "response", "y AS observed", "expected", "y - expected AS residual"
@@ -90,7 +90,10 @@ class ImportedFits:
         """The observed data (replicate 0), and one replicate from each of a fit's first draws."""
         number = F.row_number().over(Window.partitionBy("model_id").orderBy("draw", "chain"))
         first_draws = self._shared.withColumn("number", number).where(f"number <= {replicates}")
-        covered = self._rows.join(self._sites.join(first_draws, ["model_id", *DRAW]), ["response", "site_no"])
+        # A site belongs to the parameter, so a draw that omits it must not shorten its replicate.
+        site = F.max("site_no").over(Window.partitionBy(PARAMETER))
+        intercepts = attach(self._draws, first_draws, ["model_id", *DRAW]).withColumn("site_no", site)
+        covered = self._rows.join(intercepts, ["response", "site_no"])
         key = F.xxhash64(F.lit(seed), "model_id", "number", *VISIT)
         both = "array(struct(number AS replicate, random AS y), struct(if(number = 1, 0, NULL) AS replicate, y))"
         return (

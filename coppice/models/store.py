@@ -8,11 +8,12 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from coppice.models.fitting import Fit, PartFit, fit_models
+from coppice.models.mixture import Component
 from coppice.models.panel import Panel
-from coppice.models.spec import Model
+from coppice.models.spec import Model, Part
 from coppice.session import literal_table
 from coppice.sources.files import Folder
 
@@ -21,7 +22,8 @@ RECORD_SCHEMA = """
     n_rows bigint, n_sites bigint, converged boolean, estimates map<string, double>,
     std_errors map<string, double>,
     parts array<struct<theta: array<double>, precision: array<array<double>>, regions: map<string, array<double>>,
-                       n_rows: bigint, n_sites: bigint, passes: int, converged: boolean>>"""
+                       n_rows: bigint, n_sites: bigint, passes: int, converged: boolean,
+                       mixture: array<struct<weight: double, theta: array<double>, precision: array<array<double>>>>>>"""
 
 
 class ModelStore:
@@ -67,11 +69,7 @@ class ModelStore:
         fits = {}
         for fit_id, saved in self.records(models).select("fit_id", "parts").collect():
             model = by_id[fit_id]
-            parts = (
-                PartFit(part, np.array(theta), np.array(precision), *counts)
-                for part, (theta, precision, *counts) in zip(model.parts, saved)
-            )
-            fits[model] = Fit(model, tuple(parts))
+            fits[model] = Fit(model, tuple(map(_restored, model.parts, saved)))
         return fits
 
     def _save(self, fits: Sequence[Fit]) -> None:
@@ -90,5 +88,17 @@ class ModelStore:
             "converged": fit.converged,
             "estimates": fit.estimates,
             "std_errors": fit.std_errors,
-            "parts": [dict(zip(PartFit._fields[1:], fitted[1:])) for fitted in fit.parts],
+            "parts": list(map(_saved, fit.parts)),
         }
+
+
+def _saved(fitted: PartFit) -> dict:
+    fields = fitted._asdict() | {"mixture": [component._asdict() for component in fitted.mixture]}
+    del fields["part"]
+    return fields
+
+
+def _restored(part: Part, saved: Row) -> PartFit:
+    mixture = [Component(weight, np.array(theta), np.array(precision)) for weight, theta, precision in saved.mixture]
+    arrays = {"theta": np.array(saved.theta), "precision": np.array(saved.precision), "mixture": mixture}
+    return PartFit(part, **saved.asDict() | arrays)

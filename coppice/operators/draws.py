@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.values import count_to, grid_point
-from coppice.operators.keys import attach
+from coppice.operators.density import kernel_density
 from coppice.operators.ranks import quantile, shortest_interval, with_position
 
 PARAMETER = ["model_id", "parameter"]
@@ -47,26 +44,6 @@ def parameter_intervals(draws: DataFrame, bound: int | None = None) -> DataFrame
     return shortest_interval(_ordered(draws, bound), PARAMETER, "value", largest_group=bound)
 
 
-def parameter_density(draws: DataFrame, bound: int | None = None, points: int = 100) -> DataFrame:
-    """A Gaussian kernel density over each varying parameter's range, with Silverman's bandwidth."""
-    sd, iqr = F.stddev_samp("value"), quantile("value", 0.75) - quantile("value", 0.25)
-    spread = F.when(iqr > 0, F.least(sd, iqr / 1.34)).otherwise(sd)
-    per_parameter = _ordered(draws, bound).groupBy(PARAMETER)
-    scales = per_parameter.agg(
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        (0.9 * spread * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
-    )
-    tallies = draws.groupBy(*PARAMETER, "value").count()
-    kernel = "sum(`count` * exp(-0.5D * pow((x - value) / bandwidth, 2))) / sum(`count`)"
-    return (
-        attach(tallies, scales.where("low < high"), PARAMETER)
-        .withColumn("point", count_to(points))
-        .withColumn("x", grid_point("low", "high", "point", points))
-        .groupBy(*PARAMETER, "point")
-        .agg(
-            F.max("x").alias("x"),
-            F.max("bandwidth").alias("bandwidth"),
-            F.expr(f"{kernel} / max(bandwidth) / {math.sqrt(2 * math.pi)}D AS density"),
-        )
-    )
+def parameter_density(draws: DataFrame, bound: int | None = None) -> DataFrame:
+    """A smooth density curve over the range of each parameter that varies."""
+    return kernel_density(draws.select(*PARAMETER, *DRAW, "value"), PARAMETER, "value", bound)

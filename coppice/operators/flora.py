@@ -32,11 +32,12 @@ def amalgam_crosswalk(taxa: DataFrame) -> DataFrame:
 
 
 def growth_forms(taxa: DataFrame, forms: Sequence[str] = protocol.GROUND_FLORA_FORMS) -> DataFrame:
-    """For each amalgam that counts as ground flora, which of ``forms`` it has."""
-    counted = taxa.where(F.col("growth_form").isin(*forms))
-    return counted.groupBy(taxon_code("amalg_brc_code").alias("amalgam_code")).agg(
-        F.collect_set("growth_form").alias("forms")
-    )
+    """For each amalgam that counts as ground flora, which of ``forms`` it has, and if it has several names."""
+    per_amalgam = taxa.groupBy(taxon_code("amalg_brc_code").alias("amalgam_code"))
+    return per_amalgam.agg(
+        F.collect_set(F.when(F.col("growth_form").isin(*forms), F.col("growth_form"))).alias("forms"),
+        F.expr("size(collect_set(struct(amalg_brc_name))) > 1 AS several_names"),
+    ).where("size(forms) > 0")
 
 
 def new_records(flora_new: DataFrame) -> DataFrame:
@@ -124,8 +125,10 @@ def plot_diversity(
     )
     parts = {name: F.array_contains("forms", form) for name, form in cover_forms.items()}
     parts |= {name: F.col("amalgam_name") == taxon for name, taxon in focal_taxa.items()}
+    # Only an amalgam with several names can come twice in a visit, so only those need a distinct count.
+    richness = "count_if(NOT several_names) + count(DISTINCT if(several_names, amalgam_code, NULL))"
     measures = [
-        F.expr("count(DISTINCT if(n_forms > 0, amalgam_code, NULL)) AS species_rich"),
+        F.expr(f"{richness} AS species_rich"),
         shannon("cover", "n_forms").alias("species_shannon"),
         *(known_total("cover", chosen).alias(name) for name, chosen in parts.items()),
     ]

@@ -40,9 +40,7 @@ class Predictor:
             share = f"coalesce(named['simo_{half}_' || term], 0.5D)"
             return f"transform({listed}, term -> {slope}) || transform({listed}, term -> {slope} * {share})"
 
-        # Each gathered row fans out over a grid, so its few bytes must not be coalesced into few tasks.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        per_draw = draws.repartition(tasks, "model_id", *DRAW).groupBy(*FIT, *DRAW)
+        per_draw = draws.groupBy(*FIT, *DRAW)
         self._vectors = per_draw.agg(F.expr(f"map_from_entries(collect_list({entry})) AS named")).selectExpr(
             *FIT, *DRAW, f"{vector('b')} AS b", f"if(family = 'hurdle_gamma', {vector('hu')}, NULL) AS hu"
         )

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coppice import protocol
-from coppice.functions.aggregates import strict
 from coppice.functions.dates import parse_day_first
 from coppice.functions.values import look_up
-from coppice.operators.keys import attach
+from coppice.operators.keys import attach, union_all
 from coppice.protocol import PLOT, VISIT
 from coppice.session import literal_table
 
@@ -48,13 +47,25 @@ def wave_of_year(year: str, waves: Sequence[int] = protocol.WAVES) -> Column:
     return look_up(year, {protocol.WAVE_YEARS[wave]: wave for wave in waves})
 
 
+def _new_plots(descriptors_new: DataFrame) -> GroupedData:
+    started = F.when(is_start_date(), parse_day_first("description"))
+    return plot_descriptors(descriptors_new).withColumn("started", started).groupBy(PLOT)
+
+
+def _start_date() -> Column:
+    """A plot's earliest start date. If any of them is unreadable, the earliest is unknown."""
+    return F.when(~F.bool_or(is_start_date() & F.isnull("started")), F.min("started")).alias("visit_date")
+
+
+def _disease_status(keyword: str = protocol.DISEASE_KEYWORD) -> Column:
+    diseased = F.bool_or(mentions_disease(keyword))
+    return F.when(diseased, protocol.DISEASED).otherwise(protocol.NOT_DISEASED).alias("dieback")
+
+
 def new_visit_dates(descriptors_new: DataFrame) -> DataFrame:
-    """Each plot's earliest start date. If one is unreadable the earliest is unknown: no row."""
-    starts = plot_descriptors(descriptors_new).where(is_start_date())
-    per_plot = starts.withColumn("visit_date", parse_day_first("description")).groupBy(PLOT)
-    return per_plot.agg(
-        F.lit(protocol.NEW_WAVE).alias("wave"), strict(F.min, "visit_date").alias("visit_date")
-    ).where("visit_date IS NOT NULL")
+    """The start date of each plot in the new wave, where it is known."""
+    per_plot = _new_plots(descriptors_new.where(is_start_date()))
+    return per_plot.agg(F.lit(protocol.NEW_WAVE).alias("wave"), _start_date()).where("visit_date IS NOT NULL")
 
 
 def old_visit_dates(
@@ -83,39 +94,38 @@ def visit_dates(descriptors_new: DataFrame, descriptors_old: DataFrame) -> DataF
 
 def disease_flags(descriptors_new: DataFrame, keyword: str = protocol.DISEASE_KEYWORD) -> DataFrame:
     """Whether any description of a plot mentions the disease."""
-    diseased = F.bool_or(mentions_disease(keyword))
-    status = F.when(diseased, protocol.DISEASED).otherwise(protocol.NOT_DISEASED)
-    return plot_descriptors(descriptors_new).groupBy(PLOT).agg(status.alias("dieback"))
+    return plot_descriptors(descriptors_new).groupBy(PLOT).agg(_disease_status(keyword))
 
 
 def visit_metadata(
-    dates: DataFrame, flags: DataFrame, hand_entered: Sequence[tuple] = protocol.HAND_ENTERED_VISITS
+    descriptors_new: DataFrame, descriptors_old: DataFrame, hand_entered: Sequence[tuple] = protocol.HAND_ENTERED_VISITS
 ) -> DataFrame:
-    """Survey day and disease status per visit.
+    """Survey day and disease status per visit, from one scan of the long field notes.
 
     The status marks the plots that the disease would go on to reach, so it holds for all their
-    waves. A flagged plot without any date keeps one row with no wave. Hand-entered visits fill gaps
-    only. A plot has a handful of rows here, so one window replaces two outer joins.
+    waves. A plot of the new wave without any date keeps one row with no wave. Hand-entered visits
+    fill gaps only. A plot has a handful of rows here, so one window replaces two outer joins.
     """
-    columns = "site_no bigint, plot_no bigint, wave int, day_of_year int, dieback string"
-    by_hand = literal_table(dates.sparkSession, hand_entered, columns)
-    facts = (
-        by_hand.selectExpr("*", "'hand' AS origin")
-        .unionByName(dates.selectExpr(*VISIT, "day_of_year", "'date' AS origin"), allowMissingColumns=True)
-        .unionByName(flags.selectExpr("*", "'flag' AS origin"), allowMissingColumns=True)
+    columns = "site_no bigint, plot_no bigint, hand_wave int, hand_day int, hand_status string"
+    new = _new_plots(descriptors_new).agg(_start_date(), _disease_status())
+    facts = union_all(
+        [
+            new.selectExpr("*", f"nvl2(visit_date, {protocol.NEW_WAVE}, NULL) AS wave"),
+            old_visit_dates(descriptors_old),
+            literal_table(descriptors_new.sparkSession, hand_entered, columns),
+        ]
     )
-    plot = Window.partitionBy(PLOT)
-    in_context = facts.withColumns(
-        {
-            "status": F.expr("max(if(origin = 'flag', dieback, NULL))").over(plot),
-            "dated_waves": F.expr("collect_list(if(origin = 'date', wave, NULL))").over(plot),
-        }
+    plot = "OVER (PARTITION BY site_no, plot_no)"
+    return (
+        facts.selectExpr("*", f"max(dieback) {plot} AS status", f"collect_list(wave) {plot} AS dated")
+        .where("nvl2(hand_wave, NOT array_contains(dated, hand_wave), wave IS NOT NULL OR size(dated) = 0)")
+        .selectExpr(
+            *PLOT,
+            "coalesce(hand_wave, wave) AS wave",
+            "coalesce(hand_day, dayofyear(visit_date)) AS day_of_year",
+            "coalesce(hand_status, status) AS dieback",
+        )
     )
-    return in_context.where(
-        """CASE origin WHEN 'date' THEN true
-                       WHEN 'flag' THEN size(dated_waves) = 0
-                       WHEN 'hand' THEN NOT array_contains(dated_waves, wave) END"""
-    ).selectExpr(*VISIT, "day_of_year", "coalesce(dieback, status) AS dieback")
 
 
 def regeneration_records(descriptors_new: DataFrame, descriptors_old: DataFrame) -> DataFrame:

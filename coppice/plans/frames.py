@@ -47,7 +47,7 @@ def site_cohort(spark: SparkSession, source: str) -> DataFrame:
 
 def analysis_table(spark: SparkSession, source: str) -> DataFrame:
     """The one table of the path models: responses, exposure, deer risk and climate of each visit."""
-    table = materialise(Study(spark, source).analysis_table)
+    table = Study(spark, source).analysis_table
     require_unique(table, VISIT, "analysis_table")
     return table
 

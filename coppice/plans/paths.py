@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from coppice import protocol
 from coppice.functions.dates import day_label
 from coppice.models import gradients, validation
 from coppice.models.catalogue import CHOSEN_VARIANT, COMPARISONS, COVERS, PATH_VARIANTS, WINTER, path_models
-from coppice.models.posterior import estimates_as_draws, posterior_draws
+from coppice.models.posterior import N_DRAWS, estimates_as_draws, posterior_draws
 from coppice.models.scoring import pooled_residual
 from coppice.models.spec import Model
 from coppice.operators import residuals
 from coppice.operators.cells import BAND, Cells, Layout
+from coppice.operators.draws import DRAW
 from coppice.operators.predictions import Point, Predictor
 from coppice.plans.fit_job import FitJob, cross_validate
 from coppice.plans.reports import write_draws, write_fitted_visits
@@ -212,3 +214,24 @@ def path_model_report(spark: SparkSession, source: str, output: str | None = Non
     return levels.join(sizes, ["wave", "level"], "left").selectExpr(
         "response", "wave", "level", "coalesce(`count`, 0) AS n_rows", "median AS estimate", "lower95", "upper95"
     )
+
+
+def path_direct_deer_effects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Expected richness and regeneration by wave and deer risk, where deer also act other than by cover.
+
+    The model is the hierarchical variant without direct disease effects. Plots with and without ash
+    weigh the same, and covers, climate and survey day are held at their means.
+    """
+    models = [model for model in path_models("no_direct_disease", hierarchical=True) if model.response not in COVERS]
+    job = _job(Study(spark, source), output, models)
+    predictor = Predictor(posterior_draws(spark, job.fits), _terms(models), N_DRAWS)
+    held = gradients.at_means(gradients.predictor_spreads(job.panel.rows, PREDICTORS))
+    layout = Layout(deer=protocol.DEER_LEVELS, held=held)
+    points = [
+        (model.response, wave, deer, {**layout.point(wave, exposure, deer), "ash": ash})
+        for model, (wave, exposure, deer), ash in product(models, layout.cells(), (0, 1))
+    ]
+    cell = ["response", "wave", "deer"]
+    per_draw = predictor.at("wave int, deer string", points).groupBy(*cell, *DRAW)
+    bands = predictor.quantiles(per_draw.agg(F.avg("expected").alias("expected")), cell, "expected", BAND)
+    return bands.selectExpr(*cell, "median AS estimate", "lower95", "upper95")

@@ -146,6 +146,10 @@ def mixed_kfold_scores(spark: SparkSession, source: str, output: str | None = No
     """How well the hierarchical diversity model predicts the visits of sites it has not seen."""
     study = Study(spark, source)
     tables = TableStore(spark, output, study.version()).section("diversity_validation")
-    rows = partial(study.model_frame, ["species_shannon"], TIME)
-    scores = cross_validate(tables, TIME.name, rows, {"nested": [_nested("species_shannon")]})
+    model = _nested("species_shannon")
+
+    def used_rows() -> DataFrame:
+        return study.model_frame([model.response], TIME).dropna(subset=model.response)
+
+    scores = cross_validate(tables, TIME.name, used_rows, {"nested": [model]})
     return scores.select(*VISIT, "fold", "predicted", "elpd")

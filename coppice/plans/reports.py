@@ -31,7 +31,7 @@ from coppice import protocol
 from coppice.models import catalogue, scoring
 from coppice.models.catalogue import Design
 from coppice.models.effects import GroupEffects
-from coppice.models.posterior import CHAINS, DRAWS_PER_CHAIN, posterior_draws
+from coppice.models.posterior import N_DRAWS, posterior_draws
 from coppice.operators import cohorts, predictive, residuals
 from coppice.operators.cells import ALL, PREVALENCES, Cells, Layout
 from coppice.operators.draws import parameter_summary
@@ -43,7 +43,6 @@ from coppice.session import literal_table, side_by_side
 
 Builders = dict[str, Callable[[], DataFrame]]
 
-N_DRAWS = CHAINS * DRAWS_PER_CHAIN
 SUMMARIES_READ = ("plot_summary", "site_summary", "regeneration_flags", "reporting_regions")
 
 

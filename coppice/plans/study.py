@@ -1,4 +1,4 @@
-"""How the input tables feed the operators: the derived tables of one study, as lazy plans."""
+"""How the input tables feed the operators: the derived tables of one study."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from coppice import protocol
 from coppice.models.catalogue import TIME, Design
 from coppice.operators import climate, cohorts, flora, sites, stems, visits
 from coppice.operators.indicators import IndicatorLists
-from coppice.operators.keys import attach
 from coppice.operators.responses import (
     PLOT_RESPONSES,
     RESPONSES,
@@ -22,6 +21,7 @@ from coppice.operators.responses import (
     response_rows,
 )
 from coppice.protocol import SITE_WAVE, VISIT
+from coppice.session import materialise, side_by_side
 from coppice.sources.tables import Inputs
 
 DIVERSITY_COLUMNS = ["species_rich", "species_shannon", *protocol.COVER_FORMS]
@@ -72,7 +72,7 @@ class Study(Inputs):
 
     @cached_property
     def visit_metadata(self) -> DataFrame:
-        return visits.visit_metadata(self.visit_dates, visits.disease_flags(self["descriptors_new"]))
+        return visits.visit_metadata(self["descriptors_new"], self["descriptors_old"])
 
     @cached_property
     def regeneration_records(self) -> DataFrame:
@@ -161,6 +161,13 @@ class Study(Inputs):
 
     @cached_property
     def analysis_table(self) -> DataFrame:
-        cohort = self.joint_cohort(self.plot_frame(*PATH_COLUMNS))
-        with_climate = attach(cohort, climate.climate_covariates(self.site_climate), SITE_WAVE)
+        """The joint cohort with its climate. The two have nothing in common, and are computed together."""
+        cohort, covariates = side_by_side(
+            self.spark,
+            [
+                lambda: materialise(self.joint_cohort(self.plot_frame(*PATH_COLUMNS))),
+                lambda: materialise(climate.climate_covariates(self.site_climate)),
+            ],
+        )
+        with_climate = cohort.join(covariates, SITE_WAVE)
         return with_climate.select(*VISIT, "exposure", "ash", "deer_rank", "yday", *PATH_COLUMNS, *climate.MEASURES)

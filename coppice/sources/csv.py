@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -32,11 +34,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Empty text, NA and NaN become null. A missing column, files whose headers disagree, and a value
     that does not fit its type all stop the read.
     """
-    options = {**DIALECT, "multiLine": True, "lineSep": "\n"}
-    header = spark.read.options(**options).csv(path).columns
-    if header and header[-1].endswith("\r"):
-        del options["lineSep"]
-        header = spark.read.options(**options).csv(path).columns
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    (first_line,) = lines.first() or [""]
+    header = [name or DIALECT["nullValue"] for name in next(csv.reader([first_line]))]
+    line_ends = {} if first_line.endswith("\r") else {"lineSep": "\n"}
+    options = {**DIALECT, **line_ends, "multiLine": True}
 
     declared = {field.name.lower(): field.dataType for field in schema}
     missing = declared.keys() - {name.lower() for name in header}
