@@ -238,14 +238,18 @@ def integrate_plots(
     B = -np.swapaxes(plots.per_site(by_parameter) @ Z, 1, 2)
     at_centre = SiteLikelihoods(plots.per_site(slope) @ Z, A, channels.curvature_slopes(), B)
     sites, lost_value, lost_gradient = at_centre.recentred(-centre)
+    information[-1, -1] -= _through_variance(lost_gradient[-1], plots.sd)
     return Quadratic(values.sum() + lost_value, gradient + lost_gradient, information), sites
 
 
-def integrate_sites(sites: SiteLikelihoods, factor: np.ndarray, region_effect: float = 0.0) -> Quadratic:
-    """What whole sites add once their effects, with Cholesky ``factor``, are integrated out.
+def _through_variance(slope: float, sd: float) -> float:
+    """The curvature in the plots' standard deviation of a term that is linear in their variance."""
+    return slope / sd if abs(sd) > 1e-12 else 0.0
 
-    The result extends the parameters by the factor's entries.
-    """
+
+def integrate_sites(sites: SiteLikelihoods, part: Part, theta: np.ndarray, region_effect: float) -> Quadratic:
+    """What whole sites add, in all parameters up to their own, once their effects are integrated out."""
+    factor = part.site_factor(theta)
     A, prior, prior_mean = sites.A, factor @ factor.T, region_effect * np.eye(len(factor))[0]
     covariance = posterior_covariance(prior, A)
     mean = np.matvec(covariance, sites.h - A @ prior_mean)
@@ -268,7 +272,9 @@ def integrate_sites(sites: SiteLikelihoods, factor: np.ndarray, region_effect: f
         - excess[np.ix_(rows, rows)] * np.equal.outer(columns, columns)
     )
     cross = np.tensordot(B - A @ absorbed, moved_score, ([0, 1], [0, 1]))
-    information = np.block([[-np.tensordot(B, absorbed, ([0, 1], [0, 1])), cross], [cross.T, own]])
+    below = -np.tensordot(B, absorbed, ([0, 1], [0, 1]))
+    below[-1, -1] -= _through_variance(gradient[-1], part.spread(theta, "plot"))
+    information = np.block([[below, cross], [cross.T, own]])
     return Quadratic(value, np.r_[gradient, np.tensordot(moves, excess) / 2], information)
 
 

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 import numpy as np
 
 from coppice.models.passes import Evaluation, Trial
-from coppice.models.priors import Flat, Normal, Quadratic
+from coppice.models.priors import Normal, Quadratic
 from coppice.models.spec import Part
 
-MAX_PASSES = 80
+MAX_PASSES = 60
 
 # A search ends when the step left is this short, measured in standard errors. An approximate
 # likelihood does not repay the precision that an exact one does, and draws need still less.
@@ -97,10 +97,9 @@ class Search:
         for sign, places in zip(signs, part.steps.values()):
             (self.lower if sign > 0 else self.upper)[places] = 0.0
         if part.dispersion:
-            prior, place = part.prior(part.dispersion), len(part.columns)
-            self.lower[place], self.upper[place] = np.log([1e-8, prior.upper if isinstance(prior, Flat) else 1e8])
-        approximate = part.model.groups and part.family != "gaussian"
-        self.tolerance = APPROXIMATE_TOLERANCE if approximate else EXACT_TOLERANCE
+            self.lower[len(part.columns)], self.upper[len(part.columns)] = part.log_dispersion_limits
+        self._approximate = part.model.groups and part.family != "gaussian"
+        self.tolerance = APPROXIMATE_TOLERANCE if self._approximate else EXACT_TOLERANCE
         if part.model.for_draws:
             self.tolerance = DRAWS_TOLERANCE
 
@@ -133,7 +132,8 @@ class Search:
         following = np.clip(self.theta + step, self.lower, self.upper)
         if self.converged:
             self.theta = following
-        ended = self.converged or self.passes >= MAX_PASSES
+        stalled = self.evaluation is not evaluation and step @ self._curvature @ step < (self.tolerance / 100) ** 2
+        ended = self.converged or stalled or self.passes >= MAX_PASSES
         self.trial = None if ended else Trial(self.part, following, self.evaluation.regions)
 
     @property
@@ -151,7 +151,7 @@ class Search:
             return False
         if self.posterior is None or posterior.value >= self.posterior.value:
             return True
-        noise = 1e-6 + (1e-4 if self.part.model.groups else 1e-12) * abs(posterior.value)
+        noise = 1 + 1e-4 * abs(posterior.value) if self._approximate else 1e-6 + 1e-11 * abs(posterior.value)
         close = self.posterior.value - posterior.value < noise
         return close and self._newton_step(theta, posterior.gradient)[1] < self._distance
 

@@ -172,9 +172,9 @@ def _scan_sites(block: Block, index: int, trial: Trial, sums: Sums) -> None:
 
 
 def _add_whole_sites(index: int, trial: Trial, region: str | None, packed: np.ndarray, sums: Sums) -> None:
-    sites, factor = SiteLikelihoods.unpack(packed, trial.part), trial.part.site_factor(trial.theta)
+    sites = SiteLikelihoods.unpack(packed, trial.part)
     probes = (0.0,) if region is None else integrals.REGION_PROBES
-    totals = [integrals.integrate_sites(sites, factor, effect) for effect in probes]
+    totals = [integrals.integrate_sites(sites, trial.part, trial.theta, effect) for effect in probes]
     sums.add((index, region, None), [_pack(total, trial.part, n_sites=len(packed)) for total in totals])
 
 

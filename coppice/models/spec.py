@@ -9,7 +9,7 @@ from itertools import combinations
 
 import numpy as np
 
-from coppice.models.priors import Normal, Prior
+from coppice.models.priors import Flat, Normal, Prior
 
 FAMILIES = ("gaussian", "poisson", "negbinomial", "gamma", "hurdle_gamma", "bernoulli", "binomial")
 DISPERSIONS = {"gaussian": "sigma", "negbinomial": "shape", "gamma": "shape"}
@@ -167,6 +167,11 @@ class Part:
     def group_name(self, kind: str, *effects: str) -> str:
         return "_".join([kind, *(["hu"] if self.prefix == "hu" else []), *effects])
 
+    @property
+    def log_dispersion_limits(self) -> np.ndarray:
+        prior = self.prior(self.dispersion)
+        return np.log([1e-8, prior.upper if isinstance(prior, Flat) else 1e8])
+
     def log_dispersion(self, theta: np.ndarray) -> float:
         return theta[len(self.columns)] if self.dispersion else 0.0
 
@@ -187,7 +192,7 @@ class Part:
             total = theta[:, first] + theta[:, second]
             values[f"simo_{name}"] = np.abs(_ratio(theta[:, first], total, 0.5))
         if self.dispersion:
-            values[self.dispersion] = np.exp(theta[:, len(self.columns)])
+            values[self.dispersion] = np.exp(np.clip(theta[:, len(self.columns)], *self.log_dispersion_limits))
         sds = {effect: np.linalg.norm(theta[:, places], axis=1) for effect, places in self.spreads.items()}
         sds = {effect: np.where(sd < NEGLIGIBLE_SD, 0.0, sd) for effect, sd in sds.items()}
         values |= {self.group_name("sd", effect): sd for effect, sd in sds.items()}

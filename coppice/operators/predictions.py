@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coppice.functions.distributions import expected_response
 from coppice.operators import ranks
 from coppice.operators.draws import DRAW
-from coppice.session import literal_table
+from coppice.session import literal_table, over_all_cores
 
 FIT = ["model_id", "response", "family", "design"]
 
@@ -22,9 +22,9 @@ Point = Mapping[str, float]
 class Predictor:
     """Each draw's coefficients as one row, ready to meet a small grid of points.
 
-    Gathering the coefficients is the only shuffle, and what it gathers is bounded by ``terms``. Grids
-    are constants of the question asked, keyed by design, so they are broadcast however many fits
-    there are. ``bound`` is a bound on the draws of one fit, if known.
+    What a row gathers is bounded by ``terms``. Grids are constants of the question asked, keyed by
+    design, so they are broadcast however many fits there are, and a comparison of two points needs
+    no self-join. ``bound`` is a bound on the draws of one fit, if known.
     """
 
     def __init__(self, draws: DataFrame, terms: Iterable[str], bound: int | None = None):
@@ -40,8 +40,8 @@ class Predictor:
             share = f"coalesce(named['simo_{half}_' || term], 0.5D)"
             return f"transform({listed}, term -> {slope}) || transform({listed}, term -> {slope} * {share})"
 
-        per_draw = draws.groupBy(*FIT, *DRAW)
-        self._vectors = per_draw.agg(F.expr(f"map_from_entries(collect_list({entry})) AS named")).selectExpr(
+        gathered = draws.groupBy(*FIT, *DRAW).agg(F.expr(f"map_from_entries(collect_list({entry})) AS named"))
+        self._vectors = over_all_cores(gathered, "model_id", *DRAW).selectExpr(
             *FIT, *DRAW, f"{vector('b')} AS b", f"if(family = 'hurdle_gamma', {vector('hu')}, NULL) AS hu"
         )
 

@@ -77,6 +77,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are few in bytes but costly to process, which Spark would pack into few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of constants, held in the plan itself so that reading it starts no Python worker."""
     fields = StructType.fromDDL(schema)
