@@ -22,10 +22,6 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def nan_to_null(value: Column | str) -> Column:
-    return F.nanvl(value, F.lit(None))
-
-
 def code_tenths(code: Column | str) -> Column:
     """A taxon code in whole tenths, halves to even: the cheap form in which field records are matched."""
     return F.rint(finite(code) * 10).try_cast("bigint")

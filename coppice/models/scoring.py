@@ -99,6 +99,6 @@ class ImportedFits:
         return (
             covered.withColumns({"mean": self._mean, "trials": F.lit(1)})
             .withColumn("random", random_response("family", "mean", "shape", "trials", key))
-            .selectExpr("model_id", f"inline({both})")
+            .selectExpr("model_id", *VISIT, f"inline({both})")
             .where("replicate IS NOT NULL")
         )

@@ -23,7 +23,12 @@ RECORD_SCHEMA = """
     std_errors map<string, double>,
     parts array<struct<theta: array<double>, precision: array<array<double>>, regions: map<string, array<double>>,
                        n_rows: bigint, n_sites: bigint, passes: int, converged: boolean,
-                       mixture: array<struct<weight: double, theta: array<double>, precision: array<array<double>>>>>>"""
+                       mixture: array<struct<weight: double, theta: array<double>,
+                                             precision: array<array<double>>>>>>"""
+
+
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
 class ModelStore:
@@ -40,7 +45,7 @@ class ModelStore:
         self.reused: set[Model] = set()
 
     def fit_id(self, model: Model) -> str:
-        return hashlib.sha256(f"{self.input_version} {model.description}".encode()).hexdigest()[:24]
+        return digest(f"{self.input_version} {model.description}")
 
     def fit(
         self, models: Sequence[Model], panel: Callable[[], Panel], warm_starts: Mapping[Model, Fit] | None = None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations, product
 from typing import NamedTuple
 
@@ -71,13 +71,13 @@ class Cells:
         """Each cell's expected response as a median with central 66% and 95% intervals."""
         return self.predictor.quantiles(self.draws(), ["model_id", *CELL, "response"], "expected", NESTED_BANDS)
 
-    def marginal_means(self) -> DataFrame:
-        """Each wave's mean over its cells with equal weights, on the link and the response scale."""
+    def marginal_means(self, by: Sequence[str] = ("wave",)) -> DataFrame:
+        """Means over the other factors' levels with equal weights, on the link and the response scale."""
         quantities = ["eta", "eta_hu", "expected"]
-        keys = [*LABELS, "wave", *DRAW]
+        keys = [*LABELS, *by, *DRAW]
         means = self.draws().groupBy(keys).agg(*(F.avg(name).alias(name) for name in quantities))
         values = means.unpivot(keys, quantities, "quantity", "value").where("value IS NOT NULL")
-        return self.predictor.quantiles(values, [*LABELS, "wave", "quantity"], "value", BAND).drop("n_draws")
+        return self.predictor.quantiles(values, [*LABELS, *by, "quantity"], "value", BAND).drop("n_draws")
 
     def contrasts(self) -> DataFrame:
         """Differences between the levels of one factor with the others fixed.

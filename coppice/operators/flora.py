@@ -107,6 +107,12 @@ def flora_visits(seen: DataFrame, forms: DataFrame) -> DataFrame:
     return seen.join(forms, "amalgam_code", "left_semi").select(VISIT).distinct()
 
 
+def plot_richness(seen: DataFrame, forms: DataFrame) -> DataFrame:
+    """The richness of :func:`plot_diversity` by itself, without the work of harmonising covers."""
+    species = seen.join(forms, "amalgam_code", "left_semi")
+    return species.groupBy(VISIT).agg(F.count_distinct("amalgam_code").alias("species_rich"))
+
+
 def plot_diversity(
     flora: DataFrame,
     forms: DataFrame,

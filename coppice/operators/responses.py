@@ -83,6 +83,10 @@ def response_rows(grains: Iterable[Grain], keep: Sequence[str] = ()) -> DataFram
     return union_all(stacked)
 
 
+def usable_rows(grains: Iterable[Grain], keep: Sequence[str] = ()) -> DataFrame:
+    return response_rows(grains, keep).where("reason IS NULL").drop("reason")
+
+
 def response_columns(grains: Iterable[Grain]) -> DataFrame:
     """The form that fits read: one column per response, null where the row cannot be used for it.
 
@@ -99,9 +103,10 @@ def response_columns(grains: Iterable[Grain]) -> DataFrame:
     )
 
 
-def dropped_rows(rows: DataFrame) -> DataFrame:
+def dropped_rows(grains: Iterable[Grain]) -> DataFrame:
     """How many rows each response loses, by reason."""
-    return rows.where("reason IS NOT NULL").groupBy("response", "reason").agg(F.count("*").alias("n_rows"))
+    dropped = response_rows(grains).where("reason IS NOT NULL")
+    return dropped.groupBy("response", "reason").agg(F.count("*").alias("n_rows"))
 
 
 def _observation() -> Column:

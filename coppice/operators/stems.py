@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice import protocol
 from coppice.functions.aggregates import strict
 from coppice.functions.values import class_radius, diameter_class, recode, taxon_code
+from coppice.operators.keys import GrainError
 from coppice.operators.ranks import number_rows
 from coppice.protocol import PLOT, VISIT
 
@@ -20,21 +21,20 @@ _MEASURED_STEM = "site_no IS NOT NULL AND plot_no IS NOT NULL AND dbh IS NOT NUL
 
 
 def woody_taxa(tree_taxa: DataFrame) -> DataFrame:
-    """The names of trees (kind T) and shrubs (S), flagging canonical codes that are listed as both."""
-    woody = tree_taxa.where("dbh_tree_shrub IN ('T', 'S')").select(
+    """The names and codes of trees (kind T) and shrubs (S). Other woody plants are not counted."""
+    return tree_taxa.where("dbh_tree_shrub IN ('T', 'S')").select(
         F.col("amalgam_names").alias("name"),
         F.col("amalg_brc_code").alias("source_code"),
         taxon_code("actual_amalg_brc_code").alias("tree_code"),
         F.col("dbh_tree_shrub").alias("kind"),
     )
-    same_code = Window.partitionBy("tree_code")
-    return woody.withColumn("ambiguous", F.min("kind").over(same_code) != F.max("kind").over(same_code))
 
 
-def _checked_code() -> Column:
-    """The canonical code of a counted stem. The job stops at a code that is both tree and shrub."""
-    complaint = "concat('tree code ', tree_code, ' is listed as both tree and shrub')"
-    return F.expr(f"if(ambiguous, raise_error({complaint}), tree_code) AS tree_code")
+def require_one_kind(stems: DataFrame, woody: DataFrame) -> None:
+    """Raise if a counted stem's code is both tree and shrub. The stems are read only if there is such a code."""
+    ambiguous = woody.groupBy("tree_code").agg(F.expr("min(kind) < max(kind) AS mixed")).where("mixed")
+    if ambiguous.first() and (used := stems.join(ambiguous, "tree_code", "left_semi").first()):
+        raise GrainError(f"tree code {used.tree_code} is listed as both tree and shrub")
 
 
 def new_stems(
@@ -55,7 +55,7 @@ def new_stems(
     return counted.select(
         *PLOT,
         F.lit(protocol.NEW_WAVE).alias("wave"),
-        _checked_code(),
+        "tree_code",
         "dbh_class",
         F.expr("dead IS DISTINCT FROM 'Yes' AS live"),
         F.expr("1L AS n_stems"),
@@ -75,7 +75,7 @@ def old_stems(stems_old: DataFrame, woody: DataFrame) -> DataFrame:
         "coalesce(`count`, 1L) AS n_stems",
     )
     counted = tallies.where(F.col("wave").isin(*protocol.OLD_WAVES)).join(woody, ["source_code", "name"])
-    return counted.select(*VISIT, _checked_code(), "dbh_class", "live", "n_stems")
+    return counted.select(*VISIT, "tree_code", "dbh_class", "live", "n_stems")
 
 
 def tally_stems(stems: DataFrame) -> DataFrame:

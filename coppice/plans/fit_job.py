@@ -13,14 +13,15 @@ from coppice.models import validation
 from coppice.models.fitting import Fit
 from coppice.models.panel import Panel
 from coppice.models.spec import Model
-from coppice.models.store import ModelStore
+from coppice.models.store import ModelStore, digest
 from coppice.operators.keys import attach
 from coppice.session import literal_table, materialise
+from coppice.sources.files import Folder
 from coppice.sources.tables import TableStore
 
 ESTIMATES_SCHEMA = """response string, parameter string, estimate double, std_error double,
                       n_rows bigint, n_sites bigint, converged boolean"""
-_SCORED = "scores.parquet/_SCORED"
+_SCORED = "_SCORED"
 
 
 class FitJob:
@@ -79,17 +80,15 @@ def cross_validate(
         for variant, models in variants.items()
         for fold in range(1, validation.FOLDS + 1)
     }
-    scored = set(tables.folder.read_text(_SCORED).splitlines()) & set(stamps.values())
-    pending = [key for key, stamp in stamps.items() if stamp not in scored]
-    path = tables.folder / "scores.parquet"
-
-    if pending:
+    folder = Folder(tables.spark, tables.folder / f"scores-{digest(job.store.input_version)}.parquet")
+    scored = set(folder.read_text(_SCORED).splitlines()) & set(stamps.values())
+    if pending := [key for key, stamp in stamps.items() if stamp not in scored]:
         scores = validation.held_out_scores(job.panel, _refit(job, variants, pending))
-        tables.folder.write_text(_SCORED, "\n".join(scored))
+        folder.write_text(_SCORED, "\n".join(scored))
         writer = scores.hint("rebalance", "variant", "fold").write.partitionBy("variant", "fold")
-        writer.option("partitionOverwriteMode", "dynamic" if scored else "static").parquet(path, mode="overwrite")
-        tables.folder.write_text(_SCORED, "\n".join(stamps.values()))
-    stored = tables.spark.read.schema(validation.SCORES_SCHEMA).parquet(path)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, mode="overwrite")
+        folder.write_text(_SCORED, "\n".join(stamps.values()))
+    stored = tables.spark.read.schema(validation.SCORES_SCHEMA).parquet(folder.path)
     return stored.where(F.col("variant").isin(*variants))
 
 

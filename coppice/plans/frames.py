@@ -10,15 +10,14 @@ from coppice.operators import cohorts, responses
 from coppice.operators.keys import require_unique
 from coppice.plans.study import Study
 from coppice.protocol import COVER_FORMS, SITE_WAVE, VISIT
-from coppice.session import materialise
 from coppice.sources.tables import TableStore
 
 
 def model_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The usable rows of all 15 responses in one long table. The others are counted in ``dropped_rows``."""
-    candidates = materialise(responses.response_rows(Study(spark, source).grains(), ["yday", "awi_region"]))
-    TableStore(spark, output).write("dropped_rows", responses.dropped_rows(candidates))
-    usable = candidates.where("reason IS NULL")
+    grains = Study(spark, source).stored_grains()
+    TableStore(spark, output).write("dropped_rows", responses.dropped_rows(grains))
+    usable = responses.usable_rows(grains, ["yday", "awi_region"])
     return usable.select("response", *VISIT, "family", "y", "trials", "yday", "awi_region")
 
 
@@ -66,7 +65,7 @@ def joint_design_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def wave_means(spark: SparkSession, source: str) -> DataFrame:
     """How every response changed over the three waves, before any model is fitted."""
-    return responses.wave_means(Study(spark, source).model_rows())
+    return responses.wave_means(responses.usable_rows(Study(spark, source).stored_grains()))
 
 
 def paired_change_by_cohort(spark: SparkSession, source: str) -> DataFrame:

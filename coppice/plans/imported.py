@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from coppice.models.design import crossed
 from coppice.models.scoring import ImportedFits
 from coppice.operators import chains, cohorts, draws, predictive, residuals
 from coppice.operators.cells import ALL, CELL, PREVALENCES, Cells, Layout
+from coppice.operators.density import kernel_density
 from coppice.operators.predictions import Predictor
 from coppice.plans.study import Study
 from coppice.protocol import DEER_LEVELS, EXPOSURES
@@ -53,9 +54,9 @@ def _cells_on_mean_day(spark: SparkSession, source: str) -> Cells:
     return _cells(spark, source, yday)
 
 
-def _scored_fits(study: Study) -> ImportedFits:
-    fits = study["model_draws"].where((F.col("design") == "time") & F.col("response").isin(*SCORED_RESPONSES))
-    return ImportedFits(fits, materialise(study.model_rows(SCORED_RESPONSES, ["yday"])))
+def _scored_fits(study: Study, responses: Sequence[str] = SCORED_RESPONSES) -> ImportedFits:
+    fits = study["model_draws"].where((F.col("design") == "time") & F.col("response").isin(*responses))
+    return ImportedFits(fits, materialise(study.model_rows(responses, ["yday"])))
 
 
 def parameter_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -161,6 +162,12 @@ def predictive_ecdf_check(spark: SparkSession, source: str) -> DataFrame:
     return shares.withColumn("threshold", F.col("threshold").cast("bigint"))
 
 
+def predictive_density_check(spark: SparkSession, source: str) -> DataFrame:
+    """A density curve of observed richness (replicate 0) and of 20 data sets replicated from each fit."""
+    datasets = materialise(_scored_fits(Study(spark, source), ["species_rich"]).datasets())
+    return kernel_density(datasets, ["model_id", "replicate"], "y")
+
+
 def predictive_stat_check(
     spark: SparkSession, source: str, *, more_statistics: Mapping[str, predictive.Statistic] | None = None
 ) -> DataFrame:

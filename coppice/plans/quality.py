@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators import audits, sites
-from coppice.operators.responses import dropped_rows, response_rows
+from coppice.operators.responses import dropped_rows
 from coppice.plans.study import Study
 
 
@@ -49,4 +49,4 @@ def country_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 def dropped_model_rows(spark: SparkSession, source: str) -> DataFrame:
     """How many rows of each response no fit can use, by reason."""
-    return dropped_rows(response_rows(Study(spark, source).grains()))
+    return dropped_rows(Study(spark, source).grains())

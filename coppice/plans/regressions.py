@@ -17,7 +17,6 @@ from coppice.operators.responses import RESPONSES, response_columns, response_ro
 from coppice.plans.fit_job import FitJob, cross_validate
 from coppice.plans.study import Study
 from coppice.protocol import PLOT, VISIT, WAVES
-from coppice.session import materialise, side_by_side
 from coppice.sources.tables import TableStore
 
 POOLED_COLUMNS = ["response", "parameter", "estimate", "std_error", "n_rows"]
@@ -82,8 +81,7 @@ def fit_binomial(spark: SparkSession, source: str, output: str | None = None) ->
     """
     study, models = Study(spark, source), _family_models("binomial")
     tables = TableStore(spark, output, study.version())
-    summaries, measured = zip(*study.grains([model.response for model in models]))
-    grains = list(zip(side_by_side(spark, [partial(materialise, rows) for rows in summaries]), measured))
+    grains = study.stored_grains([model.response for model in models])
     tables.write("excess_successes", response_rows(grains).where("y > trials").drop("reason"))
     return FitJob(tables, TIME.name, partial(response_columns, grains), models).estimates().select(POOLED_COLUMNS)
 

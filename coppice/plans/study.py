@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from coppice.operators.responses import (
     SITE_RESPONSES,
     Grain,
     response_columns,
-    response_rows,
+    usable_rows,
 )
 from coppice.protocol import SITE_WAVE, VISIT
 from coppice.session import materialise, side_by_side
@@ -29,7 +29,7 @@ METADATA_COLUMNS = ["day_of_year", "dieback"]
 INDICATOR_COLUMNS = ["awi_rich", "awi_region"]
 STAND_COLUMNS = ["stem_count", "mean_basal_area", "sum_basal_area", "tree_richness"]
 REGENERATION_COLUMNS = ["regen", "ash_regen"]
-FLORA_COLUMNS = [*DIVERSITY_COLUMNS, "bramble", *INDICATOR_COLUMNS]
+COVER_BASED_COLUMNS = ["species_shannon", *protocol.COVER_FORMS, "bramble"]
 SUMMARY_COLUMNS = [*DIVERSITY_COLUMNS, *METADATA_COLUMNS, "bramble", *INDICATOR_COLUMNS, *STAND_COLUMNS]
 PATH_COLUMNS = ["species_rich", "forb_cover", "grass_cover", "bramble", *REGENERATION_COLUMNS]
 
@@ -64,7 +64,9 @@ class Study(Inputs):
     @cached_property
     def counted_stems(self) -> DataFrame:
         woody = stems.woody_taxa(self["tree_taxa"])
-        return stems.new_stems(self["stems_new"], woody).unionByName(stems.old_stems(self["stems_old"], woody))
+        counted = stems.new_stems(self["stems_new"], woody).unionByName(stems.old_stems(self["stems_old"], woody))
+        stems.require_one_kind(counted, woody)
+        return counted
 
     @cached_property
     def visit_dates(self) -> DataFrame:
@@ -110,9 +112,11 @@ class Study(Inputs):
         def needs(group: Sequence[str]) -> bool:
             return not set(columns).isdisjoint(group)
 
-        if needs(FLORA_COLUMNS):
+        if needs(COVER_BASED_COLUMNS + INDICATOR_COLUMNS):
             indicators = self.indicator_lists if needs(INDICATOR_COLUMNS) else None
             rows = flora.plot_diversity(self.harmonised_flora, self.growth_forms, indicators)
+        elif "species_rich" in columns:
+            rows = flora.plot_richness(self.sightings, self.growth_forms)
         else:
             rows = self.flora_visits
         if needs(METADATA_COLUMNS):
@@ -149,11 +153,16 @@ class Study(Inputs):
             return [(cohorts.with_deer_risk(rows, self["site_register"]), found) for rows, found in grains]
         return grains
 
+    def stored_grains(self, names: Collection[str] = RESPONSES) -> list[Grain]:
+        """:meth:`grains`, computed once for a job that reads them more than once."""
+        summaries, responses = zip(*self.grains(names))
+        return list(zip(side_by_side(self.spark, [partial(materialise, rows) for rows in summaries]), responses))
+
     def model_rows(
         self, names: Collection[str] = RESPONSES, keep: Sequence[str] = (), design: Design = TIME
     ) -> DataFrame:
         """One row per named response and visit that a fit can use, with the columns to ``keep``."""
-        return response_rows(self.grains(names, design), keep).where("reason IS NULL").drop("reason")
+        return usable_rows(self.grains(names, design), keep)
 
     def model_frame(self, names: Collection[str], design: Design) -> DataFrame:
         """The same rows with one column per response."""

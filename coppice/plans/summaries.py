@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -15,8 +16,8 @@ from coppice.operators.visits import with_regeneration
 from coppice.plans.quality import country_conflicts
 from coppice.plans.study import SUMMARY_COLUMNS, Study
 from coppice.protocol import PLOT, SITE_WAVE, VISIT
-from coppice.session import side_by_side
-from coppice.sources.tables import TableStore
+from coppice.session import materialise, side_by_side
+from coppice.sources.tables import Inputs, TableStore
 
 FLORA_TABLES = ("flora_new", "flora_old", "taxa")
 STEM_TABLES = ("stems_new", "stems_old", "tree_taxa")
@@ -51,13 +52,48 @@ SUMMARIES = {
     "site_climate": Summary(["site_no"], (*DESCRIPTOR_TABLES, "climate_grid"), lambda study: study.site_climate),
 }
 
+# Chains run side by side. The regeneration flags wait for the plot summary, which lists their visits.
+CHAINS = (
+    ("plot_summary", "regeneration_flags"),
+    ("site_summary",),
+    ("site_climate",),
+    ("reporting_regions", "host_plots"),
+)
 
-def publish_summaries(study: Study, names: Sequence[str], output: str | None = None) -> TableStore:
+
+class _SharingStudy(Study):
+    """A study for a run of several summaries, which spares them scanning the field tables for the same thing."""
+
+    def __init__(self, spark: SparkSession, source: str, store: TableStore):
+        super().__init__(spark, source)
+        self._store, self._lock, self._metadata = store, threading.Lock(), None
+
+    @property
+    def visit_metadata(self) -> DataFrame:
+        with self._lock:
+            if self._metadata is None:
+                self._metadata = materialise(super().visit_metadata)
+        return self._metadata
+
+    @property
+    def flora_visits(self) -> DataFrame:
+        stored = self._store.finished("plot_summary")
+        return self._store.read("plot_summary").select(VISIT) if stored else super().flora_visits
+
+
+def publish_summaries(spark: SparkSession, source: str, names: Sequence[str], output: str | None = None) -> TableStore:
     """Check the inputs, then publish those of the named tables that are not finished for these inputs."""
-    inputs = {table for name in names for table in SUMMARIES[name].inputs}
-    version, *_ = side_by_side(study.spark, [study.version, *(partial(study.check, table) for table in inputs)])
-    store = TableStore(study.spark, output, version)
-    side_by_side(study.spark, [partial(_publish, study, store, name) for name in names if not store.finished(name)])
+    inputs, tables = Inputs(spark, source), {table for name in names for table in SUMMARIES[name].inputs}
+    version, *_ = side_by_side(spark, [inputs.version, *(partial(inputs.check, table) for table in tables)])
+    store = TableStore(spark, output, version)
+    study = _SharingStudy(spark, source, store)
+
+    def publish_in_turn(chain: Sequence[str]) -> None:
+        for name in chain:
+            if name in names and not store.finished(name):
+                _publish(study, store, name)
+
+    side_by_side(spark, [partial(publish_in_turn, chain) for chain in CHAINS])
     return store
 
 
@@ -72,7 +108,7 @@ class SummarisedStudy(Study):
 
     def __init__(self, spark: SparkSession, source: str, output: str | None, names: Sequence[str]):
         super().__init__(spark, source)
-        self.store = publish_summaries(Study(spark, source), names, output)
+        self.store = publish_summaries(spark, source, names, output)
 
     def plot_measures(self, columns: Sequence[str]) -> DataFrame:
         flagged = self.store.read("plot_summary").join(self.store.read("regeneration_flags"), VISIT)
@@ -93,7 +129,7 @@ class SummarisedStudy(Study):
 
 def summary_tables_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish all six summary tables, and count the rows, sites and nulls that their CSV files hold."""
-    store = publish_summaries(Study(spark, source), list(SUMMARIES), output)
+    store = publish_summaries(spark, source, list(SUMMARIES), output)
 
     def describe(name: str) -> DataFrame:
         published = store.read_published(name)

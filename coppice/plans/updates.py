@@ -63,7 +63,7 @@ def plot_summary_wave_merge(spark: SparkSession, source: str, output: str | None
 def _replayed(inputs: Inputs, table: str, output: str | None) -> tuple[DataFrame, str]:
     """A field table as a stream, and the folder for its state. Changed inputs start afresh."""
     folder = f"{output_folder(inputs.spark, output)}/replays/{inputs.version()}/{table}"
-    return replay(inputs[table], f"{folder}/inbox", table, REPLAY_BATCHES), folder
+    return replay(inputs[table], folder, table, REPLAY_BATCHES), folder
 
 
 def stream_plot_diversity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ _COMMITTED = "_COMMITTED"
 class KeyedTable:
     """Numbered batches of changed rows, in which the latest row of each key wins.
 
-    A batch becomes visible when its marker is written and is never touched again, so a writer that
+    Every attempt writes a new folder, which counts only once it has its marker, so a writer that
     stops leaves the table as it was. After ``snapshot_every`` batches the merged table is written
-    out, which keeps the number of folders that a read has to merge small.
+    out. Reads start from there, and the owner of the table may discard the folders before it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 32):
@@ -59,17 +60,16 @@ class KeyedTable:
         return rows.select(columns)
 
     def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
-        name = f"{batch:012d}-{kind}"
-        numbered = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        numbered.write.parquet(self.folder / name, mode="overwrite")
+        name = f"{batch:012d}-{kind}-{uuid.uuid4().hex}"
+        rows.withColumn("_batch", F.lit(batch).cast("bigint")).write.parquet(self.folder / name)
         self.folder.write_text(f"{name}/{_COMMITTED}", "")
 
     def _live_folders(self) -> list[str]:
         """Committed folders from the newest back to the latest snapshot."""
         live = []
         for name in sorted(self.folder.names(), reverse=True):
-            if re.fullmatch(r"\d+-(changes|snapshot)", name) and self.folder.has(f"{name}/{_COMMITTED}"):
+            if re.fullmatch(r"\d+-(changes|snapshot)-\w+", name) and self.folder.has(f"{name}/{_COMMITTED}"):
                 live.append(name)
-                if name.endswith("snapshot"):
+                if "snapshot" in name:
                     break
         return live

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from math import ceil
 
@@ -21,19 +22,22 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
 
 
-def replay(rows: DataFrame, inbox: str, table: str, batches: int) -> DataFrame:
+def replay(rows: DataFrame, folder: str, table: str, batches: int) -> DataFrame:
     """Stream a stored field table in several batches that cut across its plots, as for a backfill.
 
-    The inbox is filled only once, because files under new names would count as new arrivals.
+    The rows are copied to a new inbox under ``folder`` only once, because another copy would count
+    as new arrivals.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, inbox)
-    if not folder.read_text(_DELIVERED):
+    files = Folder(spark, folder)
+    if not files.has(_DELIVERED):
+        inbox = f"inbox-{uuid.uuid4().hex}"
         parcels = rows.withColumn("parcel", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
-        parcels.write.parquet(inbox, mode="overwrite", partitionBy="parcel")
-        n_files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-        folder.write_text(_DELIVERED, str(n_files))
-    return read_inbox(spark, inbox, table, max(1, ceil(int(folder.read_text(_DELIVERED)) / batches)))
+        parcels.write.parquet(files / inbox, partitionBy="parcel")
+        n_files = len(spark.read.schema(rows.schema).parquet(files / inbox).inputFiles())
+        files.publish_text(_DELIVERED, f"{inbox} {max(1, ceil(n_files / batches))}")
+    inbox, files_per_batch = files.read_text(_DELIVERED).split()
+    return read_inbox(spark, files / inbox, table, int(files_per_batch))
 
 
 def catch_up(changes: DataFrame, progress: str, store_batch: Callable[[DataFrame, int], None]) -> None:

@@ -39,7 +39,7 @@ def test_a_large_site_is_split_when_its_aggregate_is_joined_back(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     visits = session.range(60_000).selectExpr("if(id % 3 > 0, 0, id % 500) AS site_no", "xxhash64(id) AS plot_no")
-    joined = attach(visits, visits.groupBy("site_no").count(), ["site_no"]).selectExpr("max(plot_no), max(`count`)".split(", "))
+    joined = attach(visits, visits.groupBy("site_no").count(), ["site_no"]).groupBy().max("plot_no", "count")
     assert joined.collect()[0][1] > 40_000
     assert "skew=true" in plan_of(joined)
 

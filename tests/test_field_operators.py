@@ -53,13 +53,14 @@ def test_stand_structure_follows_the_old_quarter_rules(rows_of):
 
 def test_a_code_that_is_tree_and_shrub_stops_the_job_only_if_used(rows_of):
     woody = stems.woody_taxa(rows_of("tree_taxa", *TREES, (3.0, 2.0, "Filbert", "T")))
-    assert len(stems.tally_stems(stems.new_stems(rows_of("stems_new", (1, 1, 1, "Oak", 9.0)), woody)).collect()) == 1
-    with pytest.raises(PySparkException, match="tree code 2.0 is listed as both"):
-        stems.tally_stems(stems.old_stems(rows_of("stems_old", (1, 1, 1, 2, 2.0, "Hazel")), woody)).collect()
+    stems.require_one_kind(stems.new_stems(rows_of("stems_new", (1, 1, 1, "Oak", 9.0)), woody), woody)
+    with pytest.raises(GrainError, match="tree code 2.0 is listed as both"):
+        stems.require_one_kind(stems.old_stems(rows_of("stems_old", (1, 1, 1, 2, 2.0, "Hazel", "Dead")), woody), woody)
 
 
 def test_hand_entered_visit_does_not_replace_a_recorded_one(rows_of):
-    new = rows_of("descriptors_new", (71, 6, "", "", "Survey start date", 1, "5-Jul-21"), (71, 7, *[None] * 4, "Chalara"))
+    dated, undated = (71, 6, "", "", "Survey start date", 1, "5-Jul-21"), (71, 7, "", "", "Note", 1, "Chalara")
+    new = rows_of("descriptors_new", dated, undated)
     found = visits.visit_metadata(new, rows_of("descriptors_old")).orderBy("plot_no").collect()
     assert found == [(71, 6, 3, 186, "Not present"), (71, 7, None, None, "Present")]
 

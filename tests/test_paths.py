@@ -102,14 +102,15 @@ def test_scores_come_from_fits_without_the_fold(results, rows):
 
 def test_ranking_resumes_from_the_stored_scores(spark, source, results, tmp_path):
     folder = shutil.copytree(results.output("path_kfold_scores"), tmp_path / "output") / "pooled_validation"
-    ledger = Folder(spark, str(folder / "scores.parquet"))
+    (stored,) = folder.glob("scores-*")
+    ledger = Folder(spark, str(stored))
     lines = ledger.read_text("_SCORED").splitlines()
     ledger.write_text("_SCORED", "\n".join(line for line in lines if not line.startswith("winter 1 ")))
-    before = set(folder.glob("scores.parquet/*/*/part-*")) | set(folder.glob("fits/fits-*"))
+    before = set(stored.glob("*/*/part-*")) | set(folder.glob("fits/fits-*"))
 
     ranking = path_model_ranking(spark, source, str(folder.parent)).toArrow().to_pandas()
-    added = (set(folder.glob("scores.parquet/*/*/part-*")) | set(folder.glob("fits/fits-*"))) - before
-    assert {file.parent for file in added} == {folder / "scores.parquet" / "variant=winter" / "fold=1"}
+    added = (set(stored.glob("*/*/part-*")) | set(folder.glob("fits/fits-*"))) - before
+    assert {file.parent for file in added} == {stored / "variant=winter" / "fold=1"}
 
     scores = results["path_kfold_scores"].pivot(index=VISIT, columns="variant", values="elpd")
     for comparison, variants in catalogue.COMPARISONS.items():
@@ -173,7 +174,8 @@ def test_random_folds_are_balanced_and_ignore_layout(spark, results, stated):
     stored = results["site_folds"]
     assert dict(zip(stored.site_no, stored.n_rows)) == dict(stated("analysis_table").to_pandas().site_no.value_counts())
 
-    visits = literal_table(spark, [(site * 2**33,) for site in range(47) for _ in range(1 + site % 3)], "site_no bigint")
+    sites = [(site * 2**33,) for site in range(47) for _ in range(1 + site % 3)]
+    visits = literal_table(spark, sites, "site_no bigint")
     once, again = (sorted(validation.deal_folds(rows, seed=1).collect()) for rows in (visits, visits.repartition(5)))
     folds = [row.fold for row in once]
     assert once == again and folds != [site % 10 + 1 for site in range(47)]

@@ -102,7 +102,8 @@ def test_edge_cases_and_what_the_store_will_not_reuse(spark, tmp_path):
     ]
     schema = """site_no bigint, plot_no bigint, wave int, yday double, deer_rank int,
                 stem_count double, regen double, tree_richness double"""
-    models = [pooled_model(RESPONSES["stem_count"], BROWSING), *map(pooled_model, (RESPONSES["regen"], RESPONSES["tree_richness"]))]
+    models = [pooled_model(RESPONSES["stem_count"], BROWSING)]
+    models += [pooled_model(RESPONSES[name]) for name in ("regen", "tree_richness")]
     panel = Panel(literal_table(spark, rows, schema), models)
     counts, flag, unobserved = fits = ModelStore(spark, str(tmp_path), "first").fit(models, lambda: panel)
 

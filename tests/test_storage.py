@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from coppice.operators.keys import GrainError
 from coppice.plans import summaries, updates
-from coppice.plans.study import Study
 from coppice.session import literal_table
 from coppice.sources.csv import read_csv, write_csv
 from coppice.sources.ingest import store_grid
@@ -32,7 +31,8 @@ def failing(rows):
 
 def test_csv_returns_every_value_unchanged(spark, tmp_path):
     # Texts made up to trip a CSV reader.
-    notes = [" a ", "\t", '"', '""', 'a"b,', "\\", '\\"', "\r", "a\r\nb\n", "\n", "#x", "id", " NA", "tŷ 🌳", "a\0b", "\ufeff"]
+    notes = [" a ", "\t", '"', '""', 'a"b,', "\\", '\\"', "\r", "a\r\nb\n", "\n"]
+    notes += ["#x", "id", " NA", "tŷ 🌳", "a\0b", "\ufeff"]
     sizes = [float("inf"), float("-inf"), 1e-310, 0.1 + 0.2] * 4
     rows = [(2**62 + n, note, size) for n, (note, size) in enumerate(zip(notes, sizes))]
     blanks = [(1, "", float("nan")), (2, "NA", None), (None, None, None)]
@@ -80,7 +80,7 @@ def test_restarted_run_redoes_only_the_unfinished_table(spark, source, results,
     folder = shutil.copytree(results.output("summary_tables_run"), tmp_path / "output")
     TableStore(spark, str(folder)).folder.write_text("host_plots.parquet/_RECEIPT", '{"input_ver')
     before = set(folder.glob("*/part-*"))
-    store = summaries.publish_summaries(Study(spark, source), list(summaries.SUMMARIES), str(folder))
+    store = summaries.publish_summaries(spark, source, list(summaries.SUMMARIES), str(folder))
     assert {file.parent.stem for file in set(folder.glob("*/part-*")) ^ before} == {"host_plots"}
     counts = results["summary_tables_run"].set_index("table_name").n_rows
     assert store.read_published("host_plots").count() == counts["host_plots"]
@@ -109,7 +109,8 @@ def test_keyed_table_survives_a_stop_a_repeat_and_a_snapshot(spark, tmp_path):
     for batch in (2, 3):
         table.upsert(literal_table(spark, [(3, "c", float(batch))], NOTES), batch)
     assert sorted(table.read().collect()) == [(1, "a", 1.0), (2, None, 3.0), (3, "c", 3.0)]
-    assert {Path(file).parent.name[-10:] for file in table.read().inputFiles()} == {"2-snapshot", "03-changes"}
+    folders = {Path(file).parent.name.lstrip("0").rpartition("-")[0] for file in table.read().inputFiles()}
+    assert folders == {"2-snapshot", "3-changes"}
 
 
 def test_merging_a_wave_again_changes_nothing(spark, source, results, tmp_path):

@@ -57,7 +57,8 @@ def test_later_covers_replace_earlier_ones(follow, rows_of):
 def test_equal_stems_count_once_each(follow, rows_of):
     oak = (1, 1, 1, "Oak", 12.0)
     deliveries = [[oak, (1, 2, 1, "Oak", 12.0)], [oak, oak], [oak, (1, 2, 1, "Oak", 300.0)]]
-    assert follow(live.follow_stand_structure, "stems_new", deliveries, rows_of("tree_taxa", (1.0, 1.0, "Oak", "T"))) == [
+    tree_taxa = rows_of("tree_taxa", (1.0, 1.0, "Oak", "T"))
+    assert follow(live.follow_stand_structure, "stems_new", deliveries, tree_taxa) == [
         (1, 1, 4, pytest.approx(122.718463), pytest.approx(4 * 122.718463), 1),
         (1, 2, 2, None, 0, 1),
     ]
