@@ -124,6 +124,8 @@ class Block:
         if grouped:
             new_piece = _changes(table, "site_no") | _changes(table, "piece")
             new_plot = new_piece | _changes(table, "plot_no")
+            if not np.all((new_plot | _changes(table, "wave")) & np.isin(table["wave"], WAVES)):
+                raise ValueError("a model with group effects needs one row per visit, in a known wave")
             self.first_rows = np.flatnonzero(new_plot)
             self.piece_of_plot = np.cumsum(new_piece)[self.first_rows]
             self._cells = (np.searchsorted(WAVES, table["wave"].to_numpy()), np.cumsum(new_plot) - 1)

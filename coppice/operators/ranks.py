@@ -26,23 +26,37 @@ def fits_one_task(largest_group: int | None) -> bool:
     return largest_group is not None and largest_group <= ONE_TASK_ROWS
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Add ``position`` (from 1) and ``group_size``, counting through each group partition by partition.
+def _with_slice_offsets(sliced: DataFrame, keys: Sequence[str], size: Column, *per_slice: Column) -> DataFrame:
+    """Add the ``group_size`` and the ``_offset`` that a group's earlier slices amount to.
 
-    The local numbering is checkpointed, so a lost executor cannot change it between its two uses.
+    The windows see one row per slice. ``sliced`` must be checkpointed, or a lost executor could make
+    its two uses disagree on which slice a row is in.
     """
-    local_ids = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    local = materialise(rows.sortWithinPartitions(*keys, *order).withColumns(local_ids))
-    slices = local.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
+    slices = sliced.groupBy(*keys, "_slice").agg(size.alias("_size"), *per_slice)
     group = Window.partitionBy(*keys)
-    offsets = slices.select(
-        *keys,
-        "_slice",
-        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_offset"),
-        F.sum("_rows").over(group).alias("group_size"),
-    )
-    numbered = attach_null_safe(local, offsets, [*keys, "_slice"])
-    return numbered.select(*rows.columns, F.expr("_row + _offset AS position"), "group_size")
+    offset = F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")
+    offsets = slices.withColumns({"_offset": offset, "group_size": F.sum("_size").over(group)})
+    return attach_null_safe(sliced, offsets, [*keys, "_slice"])
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Add ``position`` (from 1) and ``group_size``, counting through each group partition by partition."""
+    local_ids = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced = materialise(rows.sortWithinPartitions(*keys, *order).withColumns(local_ids))
+    numbered = _with_slice_offsets(sliced, keys, F.count("*"), F.min("_row").alias("_first"))
+    return numbered.select(*rows.columns, F.expr("_offset + _row - _first + 1 AS position"), "group_size")
+
+
+def positioned_tallies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values, with the ``position`` of their last copy and the ``group_size``.
+
+    That is enough for :func:`quantile`, and sorts far less than :func:`with_position` if values repeat.
+    """
+    tallies = rows.groupBy(*keys, value).count().repartitionByRange(*keys, value)
+    sliced = materialise(tallies.withColumn("_slice", F.spark_partition_id()))
+    so_far = F.sum("count").over(Window.partitionBy(*keys, "_slice").orderBy(value))
+    numbered = _with_slice_offsets(sliced, keys, F.sum("count"))
+    return numbered.select(*keys, value, (F.col("_offset") + so_far).alias("position"), "group_size")
 
 
 def with_position(
@@ -87,7 +101,7 @@ def with_mean_rank(
 
 def order_statistic(value: str, probability: float, side: str = "floor") -> Column:
     """Aggregate over positioned rows: the value next below (``floor``) or above (``ceil``) a quantile."""
-    return F.expr(f"max(if(position = 1 + {side}((group_size - 1) * {probability}D), `{value}`, NULL))")
+    return F.expr(f"min(if(position > {side}((group_size - 1) * {probability}D), `{value}`, NULL))")
 
 
 def quantile(value: str, probability: float) -> Column:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.aggregates import standard_error
 from coppice.operators.keys import union_all
-from coppice.operators.ranks import quantile, with_position
-from coppice.protocol import PLOT, VISIT
+from coppice.operators.ranks import positioned_tallies, quantiles
+from coppice.protocol import PLOT, SITE_WAVE, VISIT
 
 
 class Response(NamedTuple):
@@ -109,34 +109,46 @@ def dropped_rows(grains: Iterable[Grain]) -> DataFrame:
     return dropped.groupBy("response", "reason").agg(F.count("*").alias("n_rows"))
 
 
-def _observation() -> Column:
-    return F.expr("if(trials IS NULL, y, try_divide(y, trials))").alias("observation")
+def _observations(frame: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The named columns of :func:`response_columns`, with a binomial response as its share."""
+    values = (f"try_divide({name}, {name}_trials) AS {name}" if RESPONSES[name].trials else name for name in names)
+    return frame.selectExpr(*VISIT, *keep, *values)
 
 
-def wave_means(rows: DataFrame) -> DataFrame:
-    """Size, mean, spread, exact median and zeros of each response in each wave."""
-    group = ["response", "wave"]
-    ordered = with_position(rows.select("response", *VISIT, _observation()), group, ["observation", *PLOT])
-    return ordered.groupBy(group).agg(
+def wave_means(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Size, mean, spread, exact median and zeros of each response column in each wave.
+
+    ``frame`` is read three times, and each time reduced before anything is shuffled per response.
+    """
+    group, names = ["response", "wave"], list(names)
+    rows = _observations(frame, names).unpivot("wave", names, "response", "y").where("y IS NOT NULL")
+    moments = rows.groupBy(group).agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("site_no").alias("n_sites"),
-        F.avg("observation").alias("mean_y"),
-        F.stddev_samp("observation").alias("sd_y"),
-        quantile("observation", 0.5).alias("median_y"),
-        F.count_if(F.abs("observation") < NEARLY_ZERO).alias("n_zero"),
+        F.avg("y").alias("mean_y"),
+        F.stddev_samp("y").alias("sd_y"),
+        F.count_if(F.abs("y") < NEARLY_ZERO).alias("n_zero"),
     )
+    medians = quantiles(positioned_tallies(rows, group, "y"), group, "y", {"median_y": 0.5})
+    per_site = frame.groupBy(SITE_WAVE).agg(*(F.count(name).alias(name) for name in names))
+    sites = per_site.unpivot("wave", names, "response", "n").groupBy(group).agg(F.expr("count_if(n > 0) AS n_sites"))
+    together = moments.join(sites, group).join(medians, group)
+    return together.select(*group, "n_rows", "n_sites", "mean_y", "sd_y", "median_y", "n_zero")
 
 
-def paired_change(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Mean within-plot change from each wave to the next, which cancels lasting plot differences."""
-    history = Window.partitionBy("response", *PLOT).orderBy("wave")
-    follows = F.lead("wave").over(history) == F.col("wave") + 1
-    change = F.when(follows, F.lead("observation").over(history) - F.col("observation"))
+def paired_change(frame: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Mean change of each response column within a plot from one wave to the next.
+
+    Pairing cancels lasting differences between plots. Visits are paired once for all responses.
+    """
+    following = F.lead(F.struct("wave", *names)).over(Window.partitionBy(PLOT).orderBy("wave"))
     return (
-        rows.select("response", *VISIT, *by, _observation())
-        .withColumn("change", change)
+        _observations(frame, names, by)
+        .withColumn("later", following)
+        .where("later.wave = wave + 1")
+        .selectExpr("wave AS from_wave", *by, *(f"later.{name} - {name} AS {name}" for name in names))
+        .unpivot(["from_wave", *by], None, "response", "change")
         .where("change IS NOT NULL")
-        .groupBy("response", F.col("wave").alias("from_wave"), *by)
+        .groupBy("response", "from_wave", *by)
         .agg(
             F.count("*").alias("n_plots"),
             F.avg("change").alias("mean_change"),

@@ -65,13 +65,14 @@ def joint_design_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def wave_means(spark: SparkSession, source: str) -> DataFrame:
     """How every response changed over the three waves, before any model is fitted."""
-    return responses.wave_means(responses.usable_rows(Study(spark, source).stored_grains()))
+    frame = responses.response_columns(Study(spark, source).stored_grains())
+    return responses.wave_means(frame, list(responses.RESPONSES))
 
 
 def paired_change_by_cohort(spark: SparkSession, source: str) -> DataFrame:
     """Within-plot change between successive waves, by disease exposure and deer risk."""
-    names, classes = [response.name for response in responses.PLOT_RESPONSES], ["exposure", "deer"]
-    return responses.paired_change(Study(spark, source).model_rows(names, classes, JOINT), classes)
+    names = [response.name for response in responses.PLOT_RESPONSES]
+    return responses.paired_change(Study(spark, source).model_frame(names, JOINT), names, ["exposure", "deer"])
 
 
 def approx_response_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -158,14 +158,12 @@ class Study(Inputs):
         summaries, responses = zip(*self.grains(names))
         return list(zip(side_by_side(self.spark, [partial(materialise, rows) for rows in summaries]), responses))
 
-    def model_rows(
-        self, names: Collection[str] = RESPONSES, keep: Sequence[str] = (), design: Design = TIME
-    ) -> DataFrame:
+    def model_rows(self, names: Collection[str] = RESPONSES, keep: Sequence[str] = ()) -> DataFrame:
         """One row per named response and visit that a fit can use, with the columns to ``keep``."""
-        return usable_rows(self.grains(names, design), keep)
+        return usable_rows(self.grains(names), keep)
 
     def model_frame(self, names: Collection[str], design: Design) -> DataFrame:
-        """The same rows with one column per response."""
+        """The rows of a design with one column per named response, as fits read them."""
         return response_columns(self.grains(names, design))
 
     @cached_property

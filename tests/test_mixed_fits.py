@@ -9,7 +9,7 @@ from coppice.models import passes
 from coppice.models.catalogue import pooled_model, with_groups
 from coppice.models.effects import GroupEffects
 from coppice.models.fitting import fit_models
-from coppice.models.panel import Panel, read_blocks
+from coppice.models.panel import Block, Panel, read_blocks
 from coppice.models.spec import Groups
 from coppice.operators.responses import RESPONSES
 from tests import brute
@@ -203,3 +203,8 @@ def test_arrow_batches_never_cut_a_site(forest):
     table = pa.Table.from_pandas(forest.assign(piece=0))
     blocks = [set(block.table["site_no"].to_pylist()) for block in read_blocks(iter(table.to_batches(25)), True)]
     assert len(blocks) > 2 and sorted(site for block in blocks for site in block) == sorted(set(forest.site_no))
+
+
+def test_a_repeated_visit_is_refused(forest):
+    with pytest.raises(ValueError, match="one row per visit"):
+        Block(pa.Table.from_pandas(forest.assign(piece=0).iloc[[0, 0, 1]]), grouped=True)

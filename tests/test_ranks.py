@@ -34,10 +34,14 @@ def values_of(sample, key):
     return np.sort(sample.x[sample.key.isna() if key is None else sample.key == key])
 
 
-@BOUNDS
+@pytest.mark.parametrize("bound", [5000, None, "tallied"])
 def test_quantiles(rows, sample, bound):
     named = {"low": 0.0, "tail": 0.025, "middle": 0.5, "upper": 0.83, "high": 1.0}
-    found = ranks.quantiles(ranks.with_position(rows, ["key"], ["x", "id"], bound), ["key"], "x", named).collect()
+    if bound == "tallied":
+        ordered = ranks.positioned_tallies(rows, ["key"], "x")
+    else:
+        ordered = ranks.with_position(rows, ["key"], ["x", "id"], bound)
+    found = ranks.quantiles(ordered, ["key"], "x", named).collect()
     assert len(found) == 5
     for key, *quantiles in found:
         assert quantiles == pytest.approx(np.quantile(values_of(sample, key), list(named.values())))
