@@ -20,7 +20,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coppice.models import integrals
 from coppice.models.integrals import Plots, SiteLikelihoods
@@ -31,7 +32,10 @@ from coppice.models.spec import Part
 # The sums of up to this many tasks, and of this many split sites and regions, may be collected.
 COLLECTED_TASKS = 16
 COLLECTED_GROUPS = 128
+# Beyond this many tasks, sums are first added within runs of this many, as the lower level of a tree.
+MERGED_TASKS = 1024
 
+KEY = ("part", "region", "site_no")
 SUMS_SCHEMA = "part int, region string, site_no bigint, numbers binary"
 
 RegionEffects = Mapping[str, tuple[float, float]]
@@ -62,7 +66,7 @@ class Sums(dict):
         types = (pa.int32(), pa.string(), pa.int64())
         keys = [pa.array([key[place] for key in self], kind) for place, kind in enumerate(types)]
         numbers = pa.array([array.tobytes() for array in self.values()], pa.binary())
-        return pa.record_batch([*keys, numbers], ["part", "region", "site_no", "numbers"])
+        return pa.record_batch([*keys, numbers], [*KEY, "numbers"])
 
     @classmethod
     def of(cls, batches: Iterable[pa.RecordBatch]) -> Sums:
@@ -76,12 +80,15 @@ class Sums(dict):
 def evaluate(panel: Panel, trials: Sequence[Trial]) -> list[Evaluation]:
     """Evaluate all trials in one scan of the panel."""
     rows = panel.rows.mapInArrow(partial(_scan, trials, panel.grouped), SUMS_SCHEMA)
+    if panel.tasks > MERGED_TASKS:
+        rows = _add_up(rows, F.expr(f"spark_partition_id() div {MERGED_TASKS}"), "part")
     many_groups = panel.split_sites + panel.regions > COLLECTED_GROUPS
     if many_groups:
-        rows = _add_up(rows, partial(_close_sites, trials))
-        rows = _add_up(rows, partial(_close_regions, trials)) if panel.regions > COLLECTED_GROUPS else rows
+        rows = _add_up(rows, *KEY, close=partial(_close_sites, trials))
+    if panel.regions > COLLECTED_GROUPS:
+        rows = _add_up(rows, *KEY, close=partial(_close_regions, trials))
     if many_groups or panel.tasks > COLLECTED_TASKS:
-        rows = _add_up(rows)
+        rows = _add_up(rows, *KEY)
 
     sums = Sums.of(rows.toArrow().to_batches())
     with np.errstate(all="ignore"):
@@ -94,7 +101,7 @@ def evaluate(panel: Panel, trials: Sequence[Trial]) -> list[Evaluation]:
     return results
 
 
-def _add_up(rows: DataFrame, close: Callable[[Sums], object] | None = None) -> DataFrame:
+def _add_up(rows: DataFrame, *together: Column | str, close: Callable[[Sums], object] | None = None) -> DataFrame:
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = Sums.of(batches)
         if close:
@@ -102,7 +109,7 @@ def _add_up(rows: DataFrame, close: Callable[[Sums], object] | None = None) -> D
                 close(sums)
         yield sums.to_batch()
 
-    return rows.repartition("part", "region", "site_no").mapInArrow(combine, SUMS_SCHEMA)
+    return rows.repartition(*together).mapInArrow(combine, SUMS_SCHEMA)
 
 
 def _scan(trials: Sequence[Trial], grouped: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

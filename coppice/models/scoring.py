@@ -13,6 +13,7 @@ from coppice.operators.draws import DRAW, PARAMETER
 from coppice.operators.keys import attach
 from coppice.operators.predictive import REPLICATES
 from coppice.protocol import VISIT, WAVES
+from coppice.session import over_all_cores
 
 
 def pooled_residual(fit: Fit) -> Column:
@@ -93,7 +94,7 @@ class ImportedFits:
         # A site belongs to the parameter, so a draw that omits it must not shorten its replicate.
         site = F.max("site_no").over(Window.partitionBy(PARAMETER))
         intercepts = attach(self._draws, first_draws, ["model_id", *DRAW]).withColumn("site_no", site)
-        covered = self._rows.join(intercepts, ["response", "site_no"])
+        covered = self._rows.join(over_all_cores(intercepts, "model_id", "number"), ["response", "site_no"])
         key = F.xxhash64(F.lit(seed), "model_id", "number", *VISIT)
         both = "array(struct(number AS replicate, random AS y), struct(if(number = 1, 0, NULL) AS replicate, y))"
         return (

@@ -103,6 +103,12 @@ def _publish(study: Study, store: TableStore, name: str) -> DataFrame:
     return store.publish(name, SUMMARIES[name].build(study), SUMMARIES[name].key)
 
 
+def _publish_alone(spark: SparkSession, source: str, output: str | None, name: str) -> DataFrame:
+    """Replace one summary. In a folder that the caller chose, later jobs can then take it as finished."""
+    study = Study(spark, source)
+    return _publish(study, TableStore(spark, output, study.version()) if output else TableStore(spark), name)
+
+
 class SummarisedStudy(Study):
     """A study that takes its summary tables from the output folder, publishing any that are missing."""
 
@@ -145,29 +151,29 @@ def summary_tables_run(spark: SparkSession, source: str, output: str | None = No
 
 def plot_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the main table: flora, indicator, date, disease and stand measures of every visit."""
-    return _publish(Study(spark, source), TableStore(spark, output), "plot_summary")
+    return _publish_alone(spark, source, output, "plot_summary")
 
 
 def site_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish plots visited, mean survey day, disease prevalence and richness per site and wave."""
-    return _publish(Study(spark, source), TableStore(spark, output), "site_summary")
+    return _publish_alone(spark, source, output, "site_summary")
 
 
 def reporting_regions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish each site's reporting region, and list the sites whose headers disagree on the country."""
-    return _publish(Study(spark, source), TableStore(spark, output), "reporting_regions")
+    return _publish_alone(spark, source, output, "reporting_regions")
 
 
 def host_plots(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the plots of study sites where ash stood in the new wave."""
-    return _publish(Study(spark, source), TableStore(spark, output), "host_plots")
+    return _publish_alone(spark, source, output, "host_plots")
 
 
 def regeneration_flags(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish, for every visit, whether young trees and young ash were recorded."""
-    return _publish(Study(spark, source), TableStore(spark, output), "regeneration_flags")
+    return _publish_alone(spark, source, output, "regeneration_flags")
 
 
 def site_climate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish each site's four seasonal climate means for each of the three waves."""
-    return _publish(Study(spark, source), TableStore(spark, output), "site_climate")
+    return _publish_alone(spark, source, output, "site_climate")

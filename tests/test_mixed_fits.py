@@ -190,9 +190,10 @@ def test_sites_split_over_tasks_give_the_same_fit(spark, forest, monkeypatch):
         wanted = gaussian_effects(forest, fit.estimates, key, fit.estimates[f"sd_{level}"])
         np.testing.assert_allclose(found[["effect", "effect_sd"]], wanted, atol=1e-8)
 
-    # With too many open groups to collect, every level is summed behind a shuffle instead.
+    # With too many tasks and open groups to collect, every level is summed behind a shuffle instead.
     (collected,) = passes.evaluate(panel, [fit.parts[0].trial])
     monkeypatch.setattr(panel, "regions", 10**6)
+    monkeypatch.setattr(panel, "tasks", 10**6)
     (shuffled,) = passes.evaluate(panel, [fit.parts[0].trial])
     assert (shuffled.n_rows, shuffled.n_sites) == (collected.n_rows, collected.n_sites)
     for found, wanted in zip(shuffled.likelihood, collected.likelihood):
