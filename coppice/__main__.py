@@ -1,54 +1,6 @@
-"""Run any job from the command line: ``python -m coppice JOB INPUT_FOLDER [OUTPUT_FOLDER]``."""
-
-from __future__ import annotations
-
-import argparse
-import inspect
-import logging
-import pkgutil
-from collections.abc import Callable, Sequence
-from importlib import import_module
-
-from pyspark.sql import DataFrame
-
-from coppice import plans
-from coppice.session import build_session
-from coppice.sources.tables import TableStore
-
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of :mod:`coppice.plans` that need only a session and an input folder."""
-    found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if required == ["spark", "source"] and not name.startswith("_"):
-                found[name] = function
-    return dict(sorted(found.items()))
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = jobs()
-    listing = "\n".join(f"  {name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in known.items())
-    parser = argparse.ArgumentParser(
-        "coppice", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    parser.add_argument("job", choices=known, metavar="job")
-    parser.add_argument("source", help="folder of input tables")
-    parser.add_argument("output", nargs="?", help="folder for all results; without it the first rows are shown")
-    options = parser.parse_args(arguments)
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("coppice").setLevel(logging.INFO)
-    spark, job = build_session(), known[options.job]
-    stores_tables = "output" in inspect.signature(job).parameters
-    result = job(spark, options.source, options.output) if stores_tables else job(spark, options.source)
-    if options.output:
-        TableStore(spark, options.output).section("results").write(options.job, result)
-    else:
-        result.show(truncate=False)
+"""``python -m coppice``, and the script to give to ``spark-submit``."""
 
+from coppice.cli import main
 
 if __name__ == "__main__":
     main()

@@ -11,8 +11,8 @@ import numpy as np
 
 Values = np.ndarray | float
 
-# Keeps exp() finite at the wild points that a line search may try.
-MAX_ETA = 60.0
+# Keeps exp() finite at the wild points that a search may try.
+MAX_ETA = 650.0
 
 # Bernoulli numbers B2 to B12 of Stirling's series, which is used from an argument of 10 upward.
 BERNOULLI = (1 / 6, -1 / 30, 1 / 42, -1 / 30, 5 / 66, -691 / 2730)
@@ -85,10 +85,10 @@ def log_density(family: str, y: np.ndarray, trials: Values, eta: np.ndarray, t:
         return LogDensity(kernel - (np.log(y) + constant), d_e, d_ee, -d_ee, d_t, d_tt, d_e, d_ee)
 
     odds = _exp(eta - t)
-    log_total, failure = np.log1p(odds), 1 / (1 + odds)
+    log_total, failure = np.maximum(np.log1p(odds), eta - t), 1 / (1 + odds)
     d_eee = d_ee * (2 * failure - 1)
     if family != "negbinomial":
-        value = y * np.minimum(eta, MAX_ETA) - trials * log_total
+        value = y * eta - trials * log_total
         if family == "binomial":
             value += log_factorial(trials) - log_factorial(y) - log_factorial(trials - y)
         return LogDensity(value, d_e, d_ee, d_eee)
@@ -96,7 +96,7 @@ def log_density(family: str, y: np.ndarray, trials: Values, eta: np.ndarray, t:
     # Counts take few distinct values, so the special functions are evaluated once for each.
     counts, which = np.unique(y, return_inverse=True)
     rising, first, second = ((a - b)[which] for a, b in zip(log_gamma(counts + shape), log_gamma(shape)))
-    value = rising - log_gamma(counts + 1)[0][which] + y * np.minimum(eta - t, MAX_ETA) - (y + shape) * log_total
+    value = rising - log_gamma(counts + 1)[0][which] + y * (eta - t) - (y + shape) * log_total
     pull = shape * odds * failure
     d_et = -pull - d_ee
     through_shape = shape * (first - log_total)

@@ -40,8 +40,8 @@ class Predictor:
             share = f"coalesce(named['simo_{half}_' || term], 0.5D)"
             return f"transform({listed}, term -> {slope}) || transform({listed}, term -> {slope} * {share})"
 
-        gathered = draws.groupBy(*FIT, *DRAW).agg(F.expr(f"map_from_entries(collect_list({entry})) AS named"))
-        self._vectors = over_all_cores(gathered, "model_id", *DRAW).selectExpr(
+        per_draw = over_all_cores(draws, "model_id", *DRAW).groupBy("model_id", *DRAW, *FIT[1:])
+        self._vectors = per_draw.agg(F.expr(f"map_from_entries(collect_list({entry})) AS named")).selectExpr(
             *FIT, *DRAW, f"{vector('b')} AS b", f"if(family = 'hurdle_gamma', {vector('hu')}, NULL) AS hu"
         )
 

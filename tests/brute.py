@@ -42,6 +42,19 @@ def log_density(family: str, y, eta, dispersion=None, trials=1.0):
     return ways + y * eta - trials * np.logaddexp(0, eta)
 
 
+def log_prior(family: str, estimates: dict) -> float:
+    """The priors of a single-response model."""
+    level = {"gaussian": (6, 2), "bernoulli": (0, 1), "binomial": (0, 1)}.get(family, (2, 1))
+    waves = {f"b_wave{wave}": level for wave in (1, 2, 3)} | {f"hu_wave{wave}": (-1, 1) for wave in (1, 2, 3)}
+    total = -estimates["shape"] if "gamma" in family else 0.0
+    for name, value in estimates.items():
+        if name.startswith(("b_", "hu_")):
+            total += normal(value, *waves.get(name, (0, 1)))
+        elif name.startswith(("sigma", "sd_")):
+            total += student(value, 5, 0, 3 if family == "gaussian" else 1)
+    return total
+
+
 def factor_values(rows: pd.DataFrame) -> dict[str, np.ndarray]:
     values = {name: rows[name].to_numpy(float) for name in rows.select_dtypes(["number", "bool"])}
     values |= {f"wave{wave}": values["wave"] == wave for wave in (1, 2, 3)} | {"intercept": np.ones(len(rows))}

@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from coppice.__main__ import jobs
+from coppice.cli import jobs
 from coppice.plans.sql import statement
 from coppice.session import build_session, literal_table
 from coppice.sources.schemas import SCHEMAS

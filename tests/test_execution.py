@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from coppice.__main__ import main
+from coppice.cli import main
 from coppice.operators.climate import measure_layers
 from coppice.operators.keys import attach
 from coppice.plans.study import DIVERSITY_COLUMNS, SUMMARY_COLUMNS, Study

@@ -4,14 +4,19 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from coppice.operators import climate, flora, stems, visits
 from coppice.operators.keys import GrainError, require_unique
+from coppice.plans.summaries import plot_summary
+from coppice.protocol import VISIT
 from coppice.session import literal_table
+from coppice.sources.schemas import FIELD_TABLES, LOOKUPS
 
-JOBS = ["stem_tree_ids", "approx_taxon_occupancy", "approx_response_quantiles"]
+JOBS = ["plot_summary", "stem_tree_ids", "approx_taxon_occupancy", "approx_response_quantiles"]
 
 TAXA = [(1.0, 1.0, "Forb", "f"), (1.1, 1.0, "Forb", "f"), (2.0, 2.0, "Fern", "fe"), (3.0, 3.0, "Grass", "g")]
 TREES = [(1.0, 1.0, "Oak", "T"), (2.0, 2.0, "Hazel", "S")]
@@ -79,6 +84,17 @@ def test_repeated_keys_are_reported(spark):
         require_unique(literal_table(spark, [(1,), (None,), (None,)], "site_no bigint"), ["site_no"], "sites")
 
 
+def test_a_whole_delivery_entered_twice_changes_nothing_but_the_stems(spark, source, results, tmp_path):
+    for name in (*FIELD_TABLES, *LOOKUPS):
+        table = pq.read_table(f"{source}/{name}.parquet")
+        copies = 1 if name in ("site_register", "tree_taxa") else 2
+        pq.write_table(pa.concat_tables([table] * copies)[::-1], tmp_path / f"{name}.parquet")
+    twice = plot_summary(spark, str(tmp_path)).toArrow().to_pandas()
+    twice[["stem_count", "sum_basal_area"]] /= 2
+    once, halved = (table.set_index(VISIT).sort_index() for table in (results["plot_summary"], twice))
+    pd.testing.assert_frame_equal(once, halved, check_dtype=False, rtol=1e-12)
+
+
 def test_trees_are_numbered_without_gaps(results, source):
     trees = results["stem_tree_ids"]
     for _, numbers in trees.groupby(["site_no", "plot_no"]).tree_no:

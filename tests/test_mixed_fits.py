@@ -13,7 +13,6 @@ from coppice.models.panel import Block, Panel, read_blocks
 from coppice.models.spec import Groups
 from coppice.operators.responses import RESPONSES
 from tests import brute
-from tests.test_pooled_fits import log_prior
 
 JOBS = [
     "mixed_nested_fit",
@@ -52,7 +51,7 @@ def gaussian_posterior(rows: pd.DataFrame, independent: str = "site_no"):
     groups = [(brute.factor_values(group), visit_covariance(group)) for _, group in rows.groupby(independent)]
 
     def objective(point: dict) -> float:
-        total = log_prior("gaussian", point)
+        total = brute.log_prior("gaussian", point)
         for values, covariance in groups:
             residual, matrix = values["y"] - brute.linear(values, point), covariance(point)
             total -= (residual @ np.linalg.solve(matrix, residual) + np.linalg.slogdet(matrix)[1]) / 2
@@ -85,7 +84,7 @@ def gridded_posterior(family: str, rows: pd.DataFrame):
             curves = nest @ curves
             peaks = curves.max(axis=1, keepdims=True)
             curves = peaks + np.log(np.exp(curves - peaks) @ (blur / blur.sum(axis=0)) + 1e-300)
-        return curves[:, len(offsets) // 2].sum() + log_prior(family, point)
+        return curves[:, len(offsets) // 2].sum() + brute.log_prior(family, point)
 
     return objective
 

@@ -57,6 +57,13 @@ def test_log_densities_and_their_derivatives(family):
         np.testing.assert_allclose(getattr(terms, name), wanted, rtol=1e-6, atol=1e-7, err_msg=name)
 
 
+@pytest.mark.parametrize("family", RESPONSES)
+def test_far_out_predictions_keep_their_exact_score(family):
+    y, trials, eta = np.array(RESPONSES[family]), trials_of(family), np.array([300.0, -300.0, 120.0])
+    wanted = brute.log_density(family, y, eta, 1.0, trials)
+    np.testing.assert_allclose(families.log_density(family, y, trials, eta, 0.0).value, wanted, atol=1e-9)
+
+
 @pytest.mark.parametrize("family", RESPONSES)
 def test_predictive_density_equals_the_integral(family):
     y, trials, z = np.array(RESPONSES[family]), trials_of(family), np.linspace(-8, 8, 4001)[:, None]

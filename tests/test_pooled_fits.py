@@ -19,21 +19,9 @@ FAMILY_JOBS = sorted({f"fit_{response.family}" for response in RESPONSES.values(
 JOBS = [*FAMILY_JOBS, "fit_monotonic_deer", "model_store_resume"]
 
 
-def log_prior(family: str, estimates: dict) -> float:
-    level = {"gaussian": (6, 2), "bernoulli": (0, 1), "binomial": (0, 1)}.get(family, (2, 1))
-    waves = {f"b_wave{wave}": level for wave in (1, 2, 3)} | {f"hu_wave{wave}": (-1, 1) for wave in (1, 2, 3)}
-    total = -estimates["shape"] if "gamma" in family else 0.0
-    for name, value in estimates.items():
-        if name.startswith(("b_", "hu_")):
-            total += brute.normal(value, *waves.get(name, (0, 1)))
-        elif name.startswith(("sigma", "sd_")):
-            total += brute.student(value, 5, 0, 3 if family == "gaussian" else 1)
-    return total
-
-
 def log_posterior(family: str, rows: pd.DataFrame):
     values = brute.factor_values(rows)
-    return lambda point: brute.row_scores(family, values["y"], values, point).sum() + log_prior(family, point)
+    return lambda point: brute.row_scores(family, values["y"], values, point).sum() + brute.log_prior(family, point)
 
 
 @pytest.fixture(scope="module")

@@ -80,4 +80,7 @@ def write_untidy_copy(tidy: Path, folder: Path) -> None:
             renumbered = RENUMBERED.get(column, {})
             columns[column] = [renumbered.get(value, value) for value in values]
             columns[column] += [row[place] for row in ADDED.get(name, ())]
+        if name == "model_draws":
+            # One draw of a site effect that omits its site.
+            columns["site_no"][columns["site_no"].index(1)] = None
         pq.write_table(pa.table(columns, table.schema), folder / f"{name}.parquet")
