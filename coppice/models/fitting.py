@@ -162,7 +162,8 @@ def _guess(part: Part, moments: Row) -> np.ndarray:
     else:
         mean = max(mean, 0.01)
         excess = np.clip((variance - (0 if part.family == "gamma" else mean)) / mean**2, 0.02, 2)
-        level, dispersion, between = np.log(mean), 1 / (own_share * excess), np.log1p(excess / 2)
+        dispersion, between = 1 / (own_share * excess), np.log1p(excess / 2)
+        level = np.log(mean) - (1 - own_share) * between
 
     theta = np.zeros(part.size)
     levels = ["intercept"] if "intercept" in part.columns else [f"wave{wave}" for wave in WAVES]

@@ -22,7 +22,7 @@ from coppice.models.spec import Part
 from coppice.protocol import WAVES
 
 N_WAVES = len(WAVES)
-QUADRATURE_NODES = {"gaussian": 3, "poisson": 5, "negbinomial": 5, "gamma": 5, "binomial": 5, "bernoulli": 9}
+QUADRATURE_NODES = {"gaussian": 3, "poisson": 5, "negbinomial": 5, "gamma": 5, "binomial": 5, "bernoulli": 7}
 MODE_STEPS, MODE_TOLERANCE = 50, 0.01
 
 # A site's curvature is taken to change linearly over at most this variance of its linear predictor.
@@ -37,34 +37,36 @@ def normal_rule(nodes: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SiteLikelihoods(NamedTuple):
-    """Per site, the log-likelihood in its effects u and a change d of parameters: u'(h - (A + Td)u/2 - Bd).
+    """Per site, the log-likelihood in its effects u and a change d of parameters: u'(h - Au/2 - Bd - Ds - Tsu/2).
 
-    T covers only the last parameters, the dispersion and the plots' standard deviation, because only
-    they change a Gaussian site's curvature.
+    s is the last part of d, the dispersion and the plots' standard deviation, which alone change a
+    Gaussian site's curvature. D is 0 at the point of expansion and takes up T when the origin moves.
+    Both enter gradients only: the coefficients have no such terms to balance them in the information.
     """
 
     h: np.ndarray
     A: np.ndarray
-    T: np.ndarray
     B: np.ndarray
+    D: np.ndarray
+    T: np.ndarray
 
     def packed(self) -> np.ndarray:
-        return np.concatenate([self.h[:, :, None], self.A, self.T.reshape(*self.h.shape, -1), self.B], axis=2)
+        return np.concatenate([terms.reshape(*self.h.shape, -1) for terms in self], axis=2)
 
     @classmethod
     def unpack(cls, packed: np.ndarray, part: Part) -> SiteLikelihoods:
         sites, effects, _ = packed.shape
         scales = bool(part.dispersion) + ("plot" in part.spreads)
-        h, A, T, B = np.split(packed, np.cumsum([1, effects, effects * scales]), axis=2)
-        return cls(h[:, :, 0], A, T.reshape(sites, effects, effects, scales), B)
+        h, A, B, D, T = np.split(packed, np.cumsum([1, effects, len(part.columns) + scales, scales]), axis=2)
+        return cls(h[:, :, 0], A, B, D, T.reshape(sites, effects, effects, scales))
 
     def recentred(self, origin: np.ndarray) -> tuple[SiteLikelihoods, float, np.ndarray]:
         """The same likelihoods in effects measured from ``origin``, and their total value and gradient there."""
-        h, A, T, B = self
-        pull, bend = np.matvec(A, origin), np.zeros_like(B)
-        bend[:, :, B.shape[2] - T.shape[3] :] = np.einsum("sije,sj->sie", T, origin)
-        value, gradient = np.sum(origin * (h - pull / 2)), -np.tensordot(origin, B + bend / 2)
-        return SiteLikelihoods(h - pull, A, T, B + bend), value, gradient
+        h, A, B, D, T = self
+        pull, bend = np.matvec(A, origin), np.einsum("sije,sj->sie", T, origin)
+        gradient = -np.tensordot(origin, B)
+        gradient[B.shape[2] - D.shape[2] :] -= np.tensordot(origin, D + bend / 2)
+        return SiteLikelihoods(h - pull, A, B, D + bend, T), np.sum(origin * (h - pull / 2)), gradient
 
 
 def posterior_covariance(prior: np.ndarray, information: np.ndarray) -> np.ndarray:
@@ -236,7 +238,8 @@ def integrate_plots(
     gradient = np.r_[flat_design @ slope.ravel(), by_scale.sum(axis=1)]
 
     B = -np.swapaxes(plots.per_site(by_parameter) @ Z, 1, 2)
-    at_centre = SiteLikelihoods(plots.per_site(slope) @ Z, A, channels.curvature_slopes(), B)
+    T = channels.curvature_slopes()
+    at_centre = SiteLikelihoods(plots.per_site(slope) @ Z, A, B, np.zeros_like(T[:, 0]), T)
     sites, lost_value, lost_gradient = at_centre.recentred(-centre)
     information[-1, -1] -= _through_variance(lost_gradient[-1], plots.sd)
     return Quadratic(values.sum() + lost_value, gradient + lost_gradient, information), sites
@@ -253,7 +256,7 @@ def integrate_sites(sites: SiteLikelihoods, part: Part, theta: np.ndarray, regio
     A, prior, prior_mean = sites.A, factor @ factor.T, region_effect * np.eye(len(factor))[0]
     covariance = posterior_covariance(prior, A)
     mean = np.matvec(covariance, sites.h - A @ prior_mean)
-    (score, _, T, B), value, gradient = sites.recentred(prior_mean + mean)
+    (score, _, B, _, T), value, gradient = sites.recentred(prior_mean + mean)
     value -= (np.sum(score * mean) + np.linalg.slogdet(np.eye(len(prior)) + prior @ A)[1].sum()) / 2
     gradient[B.shape[2] - T.shape[3] :] -= np.tensordot(covariance, T, 3) / 2
     absorbed = covariance @ B

@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coppice.session import materialise
+
 REPLICATES = 20
 
 Statistic = Callable[[Column], Column]
@@ -19,7 +21,41 @@ STATISTICS: Mapping[str, Statistic] = {"mean": F.avg, "sd": F.stddev_samp, "zero
 def compare_statistics(datasets: DataFrame, fit: str, statistics: Mapping[str, Statistic] = STATISTICS) -> DataFrame:
     """Each statistic, a function from ``y`` to an aggregate, of the observed data and of each replicate."""
     values = [statistic(F.col("y")).cast("double").alias(name) for name, statistic in statistics.items()]
-    per_dataset = datasets.groupBy(fit, "replicate").agg(F.count("*").alias("n_rows"), *values)
+    return _beside_observed(datasets.groupBy(fit, "replicate").agg(F.count("*").alias("n_rows"), *values), fit)
+
+
+def compare_distributions(datasets: DataFrame, fit: str, replicates: int = REPLICATES) -> DataFrame:
+    """For a count response, the observed and replicated shares at or below each distinct observed value."""
+    return _cumulative_shares(datasets.groupBy(fit, "replicate", "y").count(), fit, replicates)
+
+
+class BinnedDatasets:
+    """Both checks for responses of any family, from one pass that reduces each data set to a few bins."""
+
+    def __init__(self, datasets: DataFrame, fit: str, replicates: int = REPLICATES):
+        self.fit, self.replicates = fit, replicates
+        per_bin = datasets.groupBy(fit, "replicate", coarsened("y").alias("bin"))
+        self._bins = materialise(
+            per_bin.agg(F.count("*").alias("count"), F.sum("y").alias("total"), F.expr("sum(y * y) AS squares"))
+        )
+
+    def statistics(self) -> DataFrame:
+        """As :func:`compare_statistics` with its default statistics, which binning does not change."""
+        n, deviations = "sum(`count`)", "greatest(sum(squares) - pow(sum(total), 2) / sum(`count`), 0)"
+        per_dataset = self._bins.groupBy(self.fit, "replicate").agg(
+            F.expr(f"{n} AS n_rows"),
+            F.expr(f"sum(total) / {n} AS mean"),
+            F.expr(f"sqrt(try_divide({deviations}, {n} - 1)) AS sd"),
+            F.expr("double(sum(if(bin = 0, `count`, 0))) AS zeros"),
+        )
+        return _beside_observed(per_dataset, self.fit)
+
+    def distributions(self) -> DataFrame:
+        """As :func:`compare_distributions`, at the upper edge of each bin that holds an observed value."""
+        return _cumulative_shares(self._bins.withColumnRenamed("bin", "y"), self.fit, self.replicates)
+
+
+def _beside_observed(per_dataset: DataFrame, fit: str) -> DataFrame:
     observed = F.expr("max(if(replicate = 0, replicated, NULL))").over(Window.partitionBy(fit, "statistic"))
     return (
         per_dataset.unpivot([fit, "replicate", "n_rows"], None, "statistic", "replicated")
@@ -28,14 +64,9 @@ def compare_statistics(datasets: DataFrame, fit: str, statistics: Mapping[str, S
     )
 
 
-def compare_distributions(datasets: DataFrame, fit: str, replicates: int = REPLICATES) -> DataFrame:
-    """The shares of observed and of replicated values at or below each distinct observed value.
-
-    The running totals go over tallies of distinct values, not rows. Pass a continuous response
-    through :func:`coarsened` first to keep those few.
-    """
-    tallies = datasets.groupBy(fit, F.col("replicate").alias("dataset"), "y").count()
-    paired = tallies.selectExpr(
+def _cumulative_shares(tallies: DataFrame, fit: str, replicates: int) -> DataFrame:
+    """The running totals go over tallies of distinct values, not over visits."""
+    paired = tallies.withColumnRenamed("replicate", "dataset").selectExpr(
         fit,
         f"explode(if(dataset = 0, sequence(1, {replicates}), array(dataset))) AS replicate",
         "y",

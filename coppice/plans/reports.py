@@ -62,14 +62,12 @@ def write_draws(job: FitJob) -> tuple[Predictor, Builders]:
 def write_fitted_visits(job: FitJob, regions: DataFrame) -> tuple[DataFrame, Builders]:
     """Store every visit's expected response and residual. Returns them and the builders of the checks."""
     fitted = job.tables.write("fitted_visits", scoring.with_residuals(GroupEffects(job.panel, job.fits).visits()))
-    datasets = scoring.replicate_fitted(fitted)
+    datasets = predictive.BinnedDatasets(scoring.replicate_fitted(fitted), "response")
     return fitted, {
         "residuals_by_site": partial(residuals.boxes_by_site, fitted, regions, "response", job.panel.largest_site),
         "residuals_by_region": partial(residuals.means_by_region, fitted, regions, "response"),
-        "predictive_statistics": partial(predictive.compare_statistics, datasets, "response"),
-        "predictive_distributions": lambda: predictive.compare_distributions(
-            datasets.withColumn("y", predictive.coarsened("y")), "response"
-        ),
+        "predictive_statistics": datasets.statistics,
+        "predictive_distributions": datasets.distributions,
     }
 
 

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from coppice.operators.keys import GrainError
-from coppice.plans import summaries, updates
+from coppice.plans import loading, summaries, updates
 from coppice.session import literal_table
 from coppice.sources.csv import read_csv, write_csv
 from coppice.sources.ingest import store_grid
@@ -58,6 +58,11 @@ def test_ingested_folder_is_a_study_with_its_quarantine(spark, results):
     assert not aside[aside.reason == "unknown wave"].yr_2.isin([1, 2]).any()
 
 
+def test_a_load_never_replaces_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="must differ from the input folder"):
+        loading.survey_ingest(spark, str(tmp_path), f"file:{tmp_path}/")
+
+
 def test_loading_a_year_again_replaces_only_that_year(rows_of, tmp_path):
     first = [("rainfall", year, 1, ix, 0, 1.0) for year in (2000, 2001, None) for ix in (0, 1)]
     store_grid(rows_of("climate_grid", *first), str(tmp_path))
