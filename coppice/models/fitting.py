@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Row
 
-from coppice.models.mixture import Component, components, grid_trials
+from coppice.models.mixture import Component, abandon_outliers, components, grid_searches
 from coppice.models.newton import Search
 from coppice.models.panel import Panel
 from coppice.models.passes import RegionEffects, Trial, evaluate
@@ -85,44 +85,41 @@ def fit_models(
     if any(bool(model.groups) != panel.grouped for model in models):
         raise ValueError("models with and without group effects need separate panels")
     starts = {model: _starts(panel, model, warm_starts or {}) for model in models}
-    running = {model: list(map(_searches, model.parts, starts[model])) for model in starts}
-    fits, awaiting_grid = {}, []
-
-    def finish(finished: list[Fit]) -> None:
+    running = {model: list(map(_PartRun, model.parts, starts[model])) for model in starts}
+    fits = {}
+    while running:
+        active = [search for runs in running.values() for run in runs for search in run.searches if search.trial]
+        for search, evaluation in zip(active, evaluate(panel, [search.trial for search in active])):
+            search.advance(evaluation)
+        ended = [model for model, runs in running.items() if all([run.move_on() for run in runs])]
+        finished = [Fit(model, tuple(run.fitted for run in running.pop(model))) for model in ended]
         for fit in finished:
             fits[fit.model] = fit
             level, outcome = (logging.INFO, "converged") if fit.converged else (logging.WARNING, "did not converge")
             log.log(level, "the fit of %s to %d rows %s", fit.model.response, fit.n_rows, outcome)
         if finished and on_finished:
             on_finished(finished)
-
-    while running:
-        active = [search for parts in running.values() for rivals in parts for search in rivals if search.trial]
-        for search, evaluation in zip(active, evaluate(panel, [search.trial for search in active])):
-            search.advance(evaluation)
-        unfinished = {search.part.model for search in active if search.trial}
-        finished = []
-        for model in [model for model in running if model not in unfinished]:
-            fit = Fit(model, tuple(map(_best, running.pop(model))))
-            (awaiting_grid if any(map(_grid, fit.parts)) else finished).append(fit)
-        finish(finished)
-    if awaiting_grid:
-        finish(_with_mixtures(panel, awaiting_grid))
     return fits
 
 
-def _grid(fitted: PartFit) -> list[Trial]:
-    return grid_trials(fitted.trial, fitted.n_sites)
-
-
-def _with_mixtures(panel: Panel, fits: Sequence[Fit]) -> list[Fit]:
-    evaluations = iter(evaluate(panel, [trial for fit in fits for fitted in fit.parts for trial in _grid(fitted)]))
-
-    def mixed(fitted: PartFit) -> PartFit:
-        trials = _grid(fitted)
-        return fitted._replace(mixture=components(trials, [next(evaluations) for _ in trials], fitted.precision))
-
-    return [Fit(fit.model, tuple(map(mixed, fit.parts))) for fit in fits]
+class _PartRun:
+    """The searches of one part: first for its mode and then, if it has few groups, for its mixture."""
+
+    def __init__(self, part: Part, start: np.ndarray):
+        self.searches = _searches(part, start)
+        self.fitted: PartFit | None = None
+
+    def move_on(self) -> bool:
+        """Begin the next stage if the current searches have ended. True when there is none left."""
+        if self.fitted:
+            abandon_outliers(self.searches)
+        if self.searches and not any(search.trial for search in self.searches):
+            if self.fitted is None:
+                self.fitted = _best(self.searches)
+                self.searches = grid_searches(self.fitted.trial, self.fitted.n_sites)
+            else:
+                self.fitted, self.searches = self.fitted._replace(mixture=components(self.searches)), []
+        return not self.searches
 
 
 def _searches(part: Part, start: np.ndarray) -> list[Search]:

@@ -29,6 +29,9 @@ MODE_STEPS, MODE_TOLERANCE = 50, 0.01
 # Unlimited, the correction would run away at sites that never show a rare event.
 LINEAR_VARIANCE = 4.0
 
+# A visit's variance on the link scale grows as this power of the family's dispersion parameter.
+VARIANCE_POWERS = {"sigma": 2, "shape": -1}
+
 
 def normal_rule(nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """Gauss-Hermite nodes and weights for an expectation under the standard normal."""
@@ -277,10 +280,32 @@ def integrate_sites(sites: SiteLikelihoods, part: Part, theta: np.ndarray, regio
     cross = np.tensordot(B - A @ absorbed, moved_score, ([0, 1], [0, 1]))
     below = -np.tensordot(B, absorbed, ([0, 1], [0, 1]))
     below[-1, -1] -= _through_variance(gradient[-1], part.spread(theta, "plot"))
+    if part.dispersion:
+        scales = slice(len(part.columns), None)
+        with_factor, with_scales = _determinant_curvature(sites, covariance, moves, VARIANCE_POWERS[part.dispersion])
+        cross[scales] += with_factor
+        below[scales, scales] += with_scales
     information = np.block([[below, cross], [cross.T, own]])
     return Quadratic(value, np.r_[gradient, np.tensordot(moves, excess) / 2], information)
 
 
+def _determinant_curvature(
+    sites: SiteLikelihoods, covariance: np.ndarray, moves: np.ndarray, power: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """What the sites' log determinants add to the information of the scales; it matters in small sites.
+
+    The inverse of A is taken as linear in the variances of visits and plots, as it is for equal plots.
+    """
+    T = np.moveaxis(sites.T, 3, 1)
+    unabsorbed = (np.eye(covariance.shape[1]) - covariance @ sites.A)[:, None]
+    with_factor = np.tensordot(T, unabsorbed @ moves @ np.swapaxes(unabsorbed, 2, 3), ([0, 2, 3], [0, 2, 3])) / 2
+    first = covariance[:, None] @ T
+    second = (np.linalg.pinv(np.nan_to_num(sites.A), 1e-8, hermitian=True) - covariance / 2)[:, None] @ T
+    with_scales = np.tensordot(first, second, ([0, 2, 3], [0, 3, 2]))
+    with_scales[0, 0] += power * np.einsum("sii->", first[:, 0]) / 2
+    return with_factor, with_scales
+
+
 # A region's summed sites are exactly quadratic in its effect, so these three values describe them.
 REGION_PROBES = (-1.0, 0.0, 1.0)
 

@@ -2,7 +2,7 @@
 
 A handful of sites or regions leaves that standard deviation with a long tail, or even a second peak
 where the groups absorb a conflict between priors and data. One normal misses both, so the posterior is
-approximated anew at each value of a grid (Rue, Martino and Chopin 2009). This takes one more pass.
+approximated anew at each value of a grid (Rue, Martino and Chopin 2009).
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from coppice.models.newton import log_posterior, positive_definite
-from coppice.models.passes import Evaluation, Trial
-from coppice.models.spec import Part
+from coppice.models.newton import Search
+from coppice.models.passes import Trial
 
 FEW_GROUPS = 30
 LOG_STEP = 0.3
 LOG_GRID = LOG_STEP * np.arange(-5, 9)
 LEAST_WEIGHT = 0.002
+NEGLIGIBLE_DROP, GRID_PASSES = 10.0, 8
 
 
 class Component(NamedTuple):
@@ -28,36 +28,33 @@ class Component(NamedTuple):
     precision: np.ndarray
 
 
-def _top_scale(part: Part) -> int:
-    return part.spreads.get("region", part.spreads["site"])[0]
-
-
-def grid_trials(estimate: Trial, n_sites: int) -> list[Trial]:
-    """The estimate with its top standard deviation moved over the grid; none if one normal will do."""
+def grid_searches(estimate: Trial, n_sites: int) -> list[Search]:
+    """One search per grid value of the top standard deviation; none if a single normal will do."""
     part, theta, regions = estimate
     model, groups = part.model, len(regions) if "region" in part.spreads else n_sites
     if not model.for_draws or model.holdout or not 0 < groups <= FEW_GROUPS:
         return []
-    moved = np.arange(part.size) == _top_scale(part)
-    return [Trial(part, theta * np.exp(step * moved), regions) for step in LOG_GRID]
+    top = part.spreads.get("region", part.spreads["site"])[0]
+    moved = np.arange(part.size) == top
+    return [Search(part, theta * np.exp(step * moved), held=top, regions=regions) for step in LOG_GRID]
 
 
-def components(trials: Sequence[Trial], evaluations: Sequence[Evaluation], precision: np.ndarray) -> list[Component]:
-    """One normal per grid value, weighted by its mass. Other scales keep their spread under ``precision``."""
-    found = []
-    for (part, theta, _), evaluation in zip(trials, evaluations):
-        width, top = len(part.columns), _top_scale(part)
-        value, gradient, information = log_posterior(part, theta, evaluation.likelihood)
-        curvature, _ = positive_definite(information[:width, :width])
-        step = np.linalg.solve(curvature, gradient[:width])
-        log_mass = value + (step @ gradient[:width] - np.linalg.slogdet(curvature)[1]) / 2
-
-        given = np.zeros_like(precision)
-        given[:width, :width], given[width:, width:] = curvature, precision[width:, width:]
-        given[top] = given[:, top] = 0.0
-        given[top, top] = 12 / (LOG_STEP * theta[top]) ** 2
-        found.append((log_mass, np.r_[theta[:width] + step, theta[width:]], given))
+def abandon_outliers(searches: Sequence[Search]) -> None:
+    """End the searches far out on the grid that stay too low, or go on too long, to matter."""
+    best = max((search.peak for search in searches if search.converged), default=-np.inf)
+    for search in searches:
+        if search.peak < best - NEGLIGIBLE_DROP or search.passes >= GRID_PASSES:
+            search.trial = None
 
+
+def components(searches: Sequence[Search]) -> list[Component]:
+    """One normal for each search that found its peak, weighted by its mass and as wide as a grid step."""
+    found = []
+    for search in searches:
+        if search.converged:
+            precision, top, width = search.precision.copy(), search.held, len(search.part.columns)
+            precision[top, top] = 12 / (LOG_STEP * search.theta[top]) ** 2
+            found.append((search.peak - np.linalg.slogdet(precision[:width, :width])[1] / 2, search.theta, precision))
     total = np.logaddexp.reduce([log_mass for log_mass, _, _ in found])
     weighted = (Component(float(np.exp(log_mass - total)), *normal) for log_mass, *normal in found)
     return [component for component in weighted if component.weight > LEAST_WEIGHT]

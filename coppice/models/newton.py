@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from coppice.models.passes import Evaluation, Trial
+from coppice.models.passes import Evaluation, RegionEffects, Trial
 from coppice.models.priors import Normal, Quadratic
 from coppice.models.spec import Part
 
@@ -88,11 +88,19 @@ def boxed_step(information: np.ndarray, gradient: np.ndarray, lower: np.ndarray,
 class Search:
     """A damped Newton search for one part's posterior mode, fed with one evaluation per pass.
 
-    ``signs`` confines the steps of each monotonic term to one side of 0.
+    ``signs`` confines the steps of each monotonic term to one side of 0, and the parameter at ``held``
+    stays at its start. ``regions`` are region effects known from an earlier search.
     """
 
-    def __init__(self, part: Part, start: np.ndarray, signs: Sequence[int] = ()):
-        self.part = part
+    def __init__(
+        self,
+        part: Part,
+        start: np.ndarray,
+        signs: Sequence[int] = (),
+        held: int | None = None,
+        regions: RegionEffects | None = None,
+    ):
+        self.part, self.held = part, held
         self.lower, self.upper = np.full(part.size, -np.inf), np.full(part.size, np.inf)
         for sign, places in zip(signs, part.steps.values()):
             (self.lower if sign > 0 else self.upper)[places] = 0.0
@@ -104,7 +112,7 @@ class Search:
             self.tolerance = DRAWS_TOLERANCE
 
         self.theta = np.clip(start, self.lower, self.upper)
-        self.trial: Trial | None = Trial(part, self.theta, {})
+        self.trial: Trial | None = Trial(part, self.theta, regions or {})
         self.evaluation: Evaluation | None = None
         self.posterior: Quadratic | None = None
         self._curvature = np.eye(part.size)
@@ -116,6 +124,10 @@ class Search:
         """Take in the evaluation of ``trial`` and set the next one, or None if the search has ended."""
         theta = self.trial.theta
         posterior = log_posterior(self.part, theta, evaluation.likelihood)
+        if self.held is not None:
+            free = np.arange(self.part.size) != self.held
+            information = np.where(np.outer(free, free), posterior.information, np.eye(self.part.size))
+            posterior = Quadratic(posterior.value, posterior.gradient * free, information)
         self.passes += 1
         if self._improves(theta, posterior):
             if self.part.model.groups and self.posterior:
@@ -136,6 +148,11 @@ class Search:
         ended = self.converged or stalled or self.passes >= MAX_PASSES
         self.trial = None if ended else Trial(self.part, following, self.evaluation.regions)
 
+    @property
+    def peak(self) -> float:
+        """The height of the posterior that the last step is expected to reach."""
+        return self.posterior.value + self._distance**2 / 2
+
     @property
     def precision(self) -> np.ndarray:
         """The posterior's curvature as measured, if that is a peak's; else as corrected on the way."""
@@ -147,7 +164,7 @@ class Search:
 
         Close to the mode, differences in height drown in the error of sums and approximations.
         """
-        if not all(np.isfinite(entry).all() for entry in posterior):
+        if not posterior.finite:
             return False
         if self.posterior is None or posterior.value >= self.posterior.value:
             return True
@@ -167,7 +184,7 @@ class Search:
         return step, np.sqrt(max(step @ gradient, 0.0))
 
     def _learn_curvature(self, theta: np.ndarray, posterior: Quadratic) -> None:
-        """A secant correction for the second derivatives of Laplace's determinant, which passes omit."""
+        """A secant correction for the second derivatives of Laplace's determinant, which passes approximate."""
         moved = theta - self.theta
         known = (posterior.information + self.posterior.information) / 2 + self._missing_curvature
         surprise = self.posterior.gradient - posterior.gradient - known @ moved

@@ -96,7 +96,7 @@ def evaluate(panel: Panel, trials: Sequence[Trial]) -> list[Evaluation]:
         regions = _close_regions(trials, sums)
     results = []
     for index, (part, _, _) in enumerate(trials):
-        numbers = sums.get((index, None, None), _pack(Quadratic(0.0, np.zeros(0), np.zeros((0, 0))), part))
+        numbers = sums.get((index, None, None), _pack(_constant(0.0), part))
         results.append(Evaluation(_unpack(numbers, part), int(numbers[0]), int(numbers[1]), regions[index]))
     return results
 
@@ -117,7 +117,11 @@ def _scan(trials: Sequence[Trial], grouped: bool, batches: Iterator[pa.RecordBat
     with np.errstate(all="ignore"):
         for block in read_blocks(batches, grouped):
             for index, trial in enumerate(trials):
-                (_scan_sites if grouped else _scan_rows)(block, index, trial, sums)
+                try:
+                    (_scan_sites if grouped else _scan_rows)(block, index, trial, sums)
+                except np.linalg.LinAlgError:
+                    # A trial far enough out to overflow is one to step back from, like any worse trial.
+                    sums.add((index, None, None), _pack(_constant(-np.inf), trial.part))
     yield sums.to_batch()
 
 
@@ -203,6 +207,10 @@ def _close_regions(trials: Sequence[Trial], sums: Sums) -> list[RegionEffects]:
     return effects
 
 
+def _constant(value: float) -> Quadratic:
+    return Quadratic(value, np.zeros(0), np.zeros((0, 0)))
+
+
 def _pack(total: Quadratic, part: Part, n_rows: float = 0, n_sites: float = 0) -> np.ndarray:
     """Counts and derivatives as one array, with zeros for the parameters of higher levels."""
     known = len(total.gradient)

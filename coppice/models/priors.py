@@ -15,6 +15,10 @@ class Quadratic(NamedTuple):
     gradient: np.ndarray
     information: np.ndarray
 
+    @property
+    def finite(self) -> bool:
+        return all(np.isfinite(entry).all() for entry in self)
+
 
 @dataclass(frozen=True)
 class Normal:

@@ -199,6 +199,15 @@ def test_sites_split_over_tasks_give_the_same_fit(spark, forest, monkeypatch):
         np.testing.assert_allclose(found, wanted, atol=1e-8)
 
 
+def test_sites_of_one_or_two_plots_converge(spark, forest):
+    small = forest[forest.plot_no <= forest.site_no % 2]
+    model = with_groups(pooled_model(RESPONSES["species_shannon"]), Groups())
+    frame = spark.createDataFrame(pa.Table.from_pandas(small.rename(columns={"y": "species_shannon"})))
+    fit = fit_models(Panel(frame, [model]), [model])[model]
+    step, _ = brute.newton_step(gaussian_posterior(small), fit.estimates, list(fit.estimates))
+    assert fit.converged and np.abs(step).max() < 1e-7
+
+
 def test_arrow_batches_never_cut_a_site(forest):
     table = pa.Table.from_pandas(forest.assign(piece=0))
     blocks = [set(block.table["site_no"].to_pylist()) for block in read_blocks(iter(table.to_batches(25)), True)]
