@@ -19,8 +19,8 @@ from coppice.session import materialise, side_by_side
 
 # A site with more rows than this is cut by plot into pieces, which go to different tasks.
 PIECE_ROWS = 2048
-# A task gets at least this many rows times fits, to be worth starting, and at most this many rows.
-LEAST_TASK_WORK = 10_000
+# A further task is worth starting for this many rows times fits, and none gets more than this many rows.
+LEAST_TASK_WORK = 2_500
 MOST_TASK_ROWS = 1_000_000
 
 
@@ -38,7 +38,8 @@ class Panel:
     def __init__(self, frame: DataFrame, models: Sequence[Model], piece_rows: int = PIECE_ROWS):
         self.spark = frame.sparkSession
         self.grouped = any(model.groups for model in models)
-        rows = materialise(frame.selectExpr(*_needed_columns(models), *({"fold"} & set(frame.columns))))
+        folds = ["fold"] if "fold" in frame.columns else []
+        rows = materialise(frame.selectExpr(*_needed_columns(models), *folds))
         probes = [lambda: _response_moments(rows, models)]
         if self.grouped:
             probes.append(lambda: _group_sizes(rows, piece_rows))
@@ -48,7 +49,7 @@ class Panel:
 
         work = self.n_rows * sum(len(model.parts) for model in models)
         busy_cores = min(ceil(work / LEAST_TASK_WORK), self.spark.sparkContext.defaultParallelism)
-        self.tasks = max(1, busy_cores, ceil(self.n_rows / MOST_TASK_ROWS))
+        self.tasks = max(2, busy_cores, ceil(self.n_rows / MOST_TASK_ROWS))
         if self.grouped:
             pieces = _with_pieces(rows, piece_rows, self.split_sites > 0)
             rows = pieces.repartition(self.tasks, "site_no", "piece")

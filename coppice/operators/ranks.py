@@ -9,12 +9,13 @@ exchanged to turn local positions into global ones.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.operators.keys import attach_null_safe
-from coppice.session import materialise
+from coppice.session import literal_table, materialise
 
 ONE_TASK_ROWS = 500_000
 
@@ -29,10 +30,17 @@ def fits_one_task(largest_group: int | None) -> bool:
 def _with_slice_offsets(sliced: DataFrame, keys: Sequence[str], size: Column, *per_slice: Column) -> DataFrame:
     """Add the ``group_size`` and the ``_offset`` that a group's earlier slices amount to.
 
-    The windows see one row per slice. ``sliced`` must be checkpointed, or a lost executor could make
-    its two uses disagree on which slice a row is in.
+    Only one row per slice is brought together. ``sliced`` must be checkpointed, or a lost executor
+    could make its two uses disagree on which slice a row is in.
     """
     slices = sliced.groupBy(*keys, "_slice").agg(size.alias("_size"), *per_slice)
+    if not keys:
+        # A whole table has one slice per partition, so its few counts are added up here.
+        counted = sorted(slices.collect())
+        *starts, total = accumulate((row["_size"] for row in counted), initial=0)
+        schema = ", ".join(f"{name} bigint" for name in (*slices.columns, "_offset", "group_size"))
+        offsets = literal_table(sliced.sparkSession, [(*row, n, total) for row, n in zip(counted, starts)], schema)
+        return sliced.join(offsets, "_slice")
     group = Window.partitionBy(*keys)
     offset = F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")
     offsets = slices.withColumns({"_offset": offset, "group_size": F.sum("_size").over(group)})

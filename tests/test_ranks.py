@@ -47,6 +47,11 @@ def test_quantiles(rows, sample, bound):
         assert quantiles == pytest.approx(np.quantile(values_of(sample, key), list(named.values())))
 
 
+def test_positions_in_a_whole_table(rows, sample):
+    found = ranks.with_position(rows, [], ["x", "id"]).select("position", "id", "group_size").collect()
+    assert sorted(found) == [(n, row, len(sample)) for n, row in enumerate(sample.sort_values(["x", "id"]).id, 1)]
+
+
 @BOUNDS
 def test_mean_ranks(rows, sample, bound):
     found = ranks.with_mean_rank(rows, ["key"], "x", ["id"], bound).select("id", "rank").collect()
