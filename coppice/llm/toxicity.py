@@ -3,12 +3,14 @@
 The kernel between two sentences adds up a subsequence kernel over their pairs of words, and Nyström landmarks
 make it a short vector. Labels belong to texts, which may be single sentences or whole documents. Every
 sentence of a clean text is clean; which sentences of a toxic text are to blame is estimated in turn with the
-machine (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002).
+machine (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Those are also shown
+with a letter inserted, so that the margin is wide enough for an insult that the kernel only partly recognises.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 from coppice.llm.frames import Shared, join_splitting_hot_keys
 from coppice.llm.linear import fit_logistic, fit_svm, sigmoid
 from coppice.llm.subsequences import Landmarks
-from coppice.llm.text import CHUNK_BYTES, WordCache, map_texts, slices_by_weight, spans, split_words
+from coppice.llm.text import CHUNK_BYTES, WordCache, map_texts, offsets_of, slices_by_weight, spans, split_words
 from coppice.session import materialise
 
 SENTENCE_WORDS = 32
+MISSPELLED_ONE_IN = 2
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,11 @@ class Sentences(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.starts, append=len(self.words))
 
+    def select(self, chosen: np.ndarray) -> Sentences:
+        lengths = self.lengths[chosen]
+        words = self.words[spans(self.starts[chosen], lengths)]
+        return self._replace(words=words, starts=offsets_of(lengths)[:-1], text=self.text[chosen])
+
     def sums(self, per_word: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_word[self.words], self.starts, dtype=np.float64)
 
@@ -159,16 +167,29 @@ def _suspect_words(sentences: Sentences, toxic: np.ndarray, limit: int) -> np.nd
     return chosen
 
 
-def _sentence_vectors(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks, basis: np.ndarray) -> np.ndarray:
-    lengths = sentences.lengths[chosen]
-    vectors = np.empty((len(chosen), basis.shape[1]), np.float32)
+def _misspelled(sentences: Sentences, suspicion: np.ndarray, random: np.random.Generator) -> Sentences:
+    """The sentences with a random letter inserted into the most suspect word of each."""
+    sentence = np.repeat(np.arange(len(sentences.starts)), sentences.lengths)
+    worst = np.lexsort((-suspicion[sentences.words], sentence))[sentences.starts]
+    originals = sentences.distinct.take(sentences.words[worst]).to_pylist()
+    places = random.integers(1, [max(len(word), 2) for word in originals])
+    letters = random.choice(list(ascii_lowercase), len(originals))
+    variants = pa.array([word[:at] + letter + word[at:] for word, at, letter in zip(originals, places, letters)])
+    words = sentences.words.copy()
+    words[worst] = len(sentences.distinct) + np.arange(len(worst))
+    return sentences._replace(distinct=pa.concat_arrays([sentences.distinct, variants]), words=words)
+
+
+def _vectors(sentences: Sentences, landmarks: Landmarks, basis: np.ndarray) -> np.ndarray:
+    """Each sentence's Nyström vector, the sum of those of its words."""
+    lengths = sentences.lengths
+    sums = np.empty((len(lengths), len(basis)), np.float32)
     for some in slices_by_weight(lengths, 1024):
-        words = sentences.words[spans(sentences.starts[chosen[some]], lengths[some])]
-        distinct, column = np.unique(words, return_inverse=True)
+        distinct, column = np.unique(sentences.words[spans(sentences.starts[some], lengths[some])], return_inverse=True)
         counts = np.zeros((len(lengths[some]), len(distinct)), np.float32)
         np.add.at(counts, (np.repeat(np.arange(len(counts)), lengths[some]), column), 1)
-        vectors[some] = counts @ landmarks.kernel(sentences.distinct.take(distinct)) @ basis
-    return vectors
+        sums[some] = counts @ landmarks.kernel(sentences.distinct.take(distinct))
+    return sums @ basis
 
 
 def train(texts: pa.Array, toxic: np.ndarray, represents: np.ndarray, settings: Training = Training()) -> ToxicityModel:
@@ -182,25 +203,26 @@ def train(texts: pa.Array, toxic: np.ndarray, represents: np.ndarray, settings:
         odds = (represents[toxic].sum() + 0.5) / (represents[~toxic].sum() + 1)
         return ToxicityModel(Landmarks(pa.array([], pa.string())), np.zeros(0), -1.0, (np.zeros(3), np.log(odds)))
 
-    association = _suspect_words(sentences, toxic, settings.landmarks * 3 // 4)
+    suspicion = _suspect_words(sentences, toxic, settings.landmarks * 3 // 4)
     significant = np.log(len(sentences.distinct))
-    margins = np.maximum.reduceat(association[sentences.words], sentences.starts) - significant
-    frequency = np.bincount(sentences.words, minlength=len(association))
-    chosen = np.lexsort((-frequency, -association))[: settings.landmarks]
-    landmarks = Landmarks(sentences.distinct.take(chosen))
+    margins = np.maximum.reduceat(suspicion[sentences.words], sentences.starts) - significant
+    frequency = np.bincount(sentences.words, minlength=len(suspicion))
+    landmarks = Landmarks(sentences.distinct.take(np.lexsort((-frequency, -suspicion))[: settings.landmarks]))
     basis = landmarks.nystroem_map()
-    clean = random.permutation(np.flatnonzero(~in_toxic))
-    negatives = np.empty(0, np.int64)
+    unused, negatives = random.permutation(np.flatnonzero(~in_toxic)), []
     for _ in range(settings.rounds):
         blamed = in_toxic & (margins >= np.minimum(sentences.greatest(margins, -np.inf), 0)[sentences.text])
-        positives = random.permutation(np.flatnonzero(blamed))[: settings.sentences_per_class]
-        hardest = clean[np.argsort(-margins[clean], kind="stable")[: settings.sentences_per_class // settings.rounds]]
-        negatives = np.union1d(negatives, hardest)
-        examples = np.concatenate([positives, negatives])
-        vectors = _sentence_vectors(sentences, examples, landmarks, basis)
-        direction, intercept = fit_svm(vectors, in_toxic[examples], settings.penalty)
+        chosen = random.permutation(np.flatnonzero(blamed))[: settings.sentences_per_class]
+        disguised = _misspelled(sentences.select(chosen[::MISSPELLED_ONE_IN]), suspicion, random)
+        positives = [_vectors(some, landmarks, basis) for some in (sentences.select(chosen), disguised)]
+        by_margin = unused[np.argsort(-margins[unused], kind="stable")]
+        hardest, unused = np.split(by_margin, [settings.sentences_per_class // settings.rounds])
+        negatives.append(_vectors(sentences.select(hardest), landmarks, basis))
+        vectors = np.concatenate(positives + negatives)
+        direction, intercept = fit_svm(vectors, np.arange(len(vectors)) < sum(map(len, positives)), settings.penalty)
         weights = (basis @ direction).astype(np.float32)
-        margins = sentences.sums(landmarks.combine(sentences.distinct, weights)) + intercept
+        suspicion = landmarks.combine(sentences.distinct, weights)
+        margins = sentences.sums(suspicion) + intercept
     calibration = fit_logistic(_evidence(sentences, margins), toxic, represents / represents.mean(), penalty=1.0)
     return ToxicityModel(landmarks, weights, intercept, calibration)
 
