@@ -11,6 +11,7 @@ import logging
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -115,17 +116,27 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _route(layout: Shared[tuple[Codebooks, np.ndarray]], shard_rows: int, budget: int, batches: Batches) -> Batches:
+class _Budget(NamedTuple):
+    """A walk ends once its cells hold this many ``entries``, counting at most ``per_cell`` for each.
+
+    A crowded cell is still searched whole, but the queries that have to cross it do not lengthen all other walks.
+    """
+
+    entries: int
+    per_cell: int
+
+
+def _route(layout: Shared[tuple[Codebooks, np.ndarray]], shard_rows: int, budget: _Budget, batches: Batches) -> Batches:
     """A row for each query and each shard that holds some of its nearest cells, listing those cells."""
     codebooks, sizes = layout.value
-    starts, size_of = offsets_of(sizes), sizes.tolist()
+    starts, size_of = offsets_of(sizes), sizes.clip(max=budget.per_cell).tolist()
 
     def destinations(query: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         visited, held = [], 0
         for cell in codebooks.traverse(query):
             if size_of[cell]:
                 visited.append(cell)
-                if (held := held + size_of[cell]) >= budget:
+                if (held := held + size_of[cell]) >= budget.entries:
                     break
         cells = np.sort(visited)
         first = starts[cells] // shard_rows
@@ -196,18 +207,20 @@ class VectorIndex:
         truth = materialise(self._brute_force(_sample(asked, n_queries, trial_queries), k))
         return 1 - truth.join(found, ["query_id", "vec_id"], "left_anti").count() / max(truth.count(), 1)
 
-    def _budget(self, trials: pa.Table, k: int, recall: float) -> int:
-        """How many entries a walk must cover to meet the share ``recall`` of the trial queries' true neighbours."""
+    def _budget(self, trials: pa.Table, k: int, recall: float) -> _Budget:
+        """How far a walk must go to meet the share ``recall`` of the trial queries' true neighbours."""
+        enough = k + self.entries.groupBy("vec_id").count().agg(F.max("count")).first()[0]
+        per_cell = max(enough, math.ceil(self.count / np.count_nonzero(self.sizes)))
+        counted = self.sizes.clip(max=per_cell)
         truth, depths = self._brute_force(trials, k).select("query", "cell").toArrow(), [0]
         for key, query in zip(trials["query"].to_pylist(), _matrix(trials["embedding"], self.codebooks.width)):
             distances = np.add.outer(*self.codebooks.half_distances(query)).ravel()
             wanted = distances[truth["cell"].to_numpy()[truth["query"].to_numpy() == key]]
             nearer = np.flatnonzero(distances < wanted.max(initial=-np.inf))
             nearer = nearer[np.argsort(distances[nearer])]
-            depths.extend(offsets_of(self.sizes[nearer])[np.searchsorted(distances[nearer], wanted)] + 1)
-        most_with_one_id = self.entries.groupBy("vec_id").count().agg(F.max("count")).first()[0]
-        budget = int(max(np.quantile(depths, recall, method="higher"), k + most_with_one_id))
-        logger.info("a recall of %.2f takes %d of %d entries per query", recall, budget, self.count)
+            depths.extend(offsets_of(counted[nearer])[np.searchsorted(distances[nearer], wanted)] + 1)
+        budget = _Budget(int(max(np.quantile(depths, recall, method="higher"), enough)), per_cell)
+        logger.info("a recall of %.2f takes %d of %d counted entries per query", recall, budget.entries, counted.sum())
         return budget
 
     def _numbered(self, queries: DataFrame) -> DataFrame:
