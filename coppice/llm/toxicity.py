@@ -76,7 +76,8 @@ class Sentences(NamedTuple):
 def split_sentences(texts: pa.Array) -> Sentences:
     """Sentences end at line breaks, at words that end in ``.``, ``!`` or ``?``, and after ``SENTENCE_WORDS`` words.
 
-    Words keep only their letters and digits, in lower case, and letters spelled out one by one form a word.
+    Words keep only their letters and digits, in lower case, and letters spelled out one by one form a word. A
+    sentence holds each word once, so that repeating a harmless one cannot add up to an insult.
     """
     raw = split_words(pc.replace_substring(texts, "\n", ". "))
     coded = raw.items.dictionary_encode()
@@ -95,9 +96,11 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     opens = (opens_text | np.roll(closes, 1))[~continues]
     place = np.arange(len(opens))
-    starts = np.flatnonzero((place - np.maximum.accumulate(place * opens)) % SENTENCE_WORDS == 0)
-    ids = merged.indices.to_numpy()[words[~continues]]
-    return Sentences(merged.dictionary, ids, starts, raw.owner[~continues][starts], len(texts))
+    begins = (place - np.maximum.accumulate(place * opens)) % SENTENCE_WORDS == 0
+    uses = np.sort(np.cumsum(begins) << 32 | merged.indices.to_numpy()[words[~continues]])
+    uses = uses[np.diff(uses, prepend=0) > 0]
+    starts = np.flatnonzero(np.diff(uses >> 32, prepend=0))
+    return Sentences(merged.dictionary, uses.astype(np.int32), starts, raw.owner[~continues][begins], len(texts))
 
 
 def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
@@ -203,26 +206,32 @@ def train(texts: pa.Array, toxic: np.ndarray, represents: np.ndarray, settings:
         odds = (represents[toxic].sum() + 0.5) / (represents[~toxic].sum() + 1)
         return ToxicityModel(Landmarks(pa.array([], pa.string())), np.zeros(0), -1.0, (np.zeros(3), np.log(odds)))
 
-    suspicion = _suspect_words(sentences, toxic, settings.landmarks * 3 // 4)
+    association = suspicion = _suspect_words(sentences, toxic, settings.landmarks * 3 // 4)
     significant = np.log(len(sentences.distinct))
-    margins = np.maximum.reduceat(suspicion[sentences.words], sentences.starts) - significant
-    frequency = np.bincount(sentences.words, minlength=len(suspicion))
-    landmarks = Landmarks(sentences.distinct.take(np.lexsort((-frequency, -suspicion))[: settings.landmarks]))
-    basis = landmarks.nystroem_map()
-    unused, negatives = random.permutation(np.flatnonzero(~in_toxic)), []
+    margins = np.maximum.reduceat(association[sentences.words], sentences.starts) - significant
+    unused, negatives = random.permutation(np.flatnonzero(~in_toxic)), np.empty(0, np.int64)
+    clean_uses = np.bincount(sentences.select(unused).words, minlength=len(association))
+    mistaken = np.zeros(len(association))
     for _ in range(settings.rounds):
+        # Landmarks are the suspect words and the clean words most mistaken for them, so that both can be told apart.
+        landmarks = Landmarks(
+            sentences.distinct.take(np.lexsort((-clean_uses, -mistaken, -association))[: settings.landmarks])
+        )
         blamed = in_toxic & (margins >= np.minimum(sentences.greatest(margins, -np.inf), 0)[sentences.text])
-        chosen = random.permutation(np.flatnonzero(blamed))[: settings.sentences_per_class]
-        disguised = _misspelled(sentences.select(chosen[::MISSPELLED_ONE_IN]), suspicion, random)
-        positives = [_vectors(some, landmarks, basis) for some in (sentences.select(chosen), disguised)]
+        positives = random.permutation(np.flatnonzero(blamed))[: settings.sentences_per_class]
+        disguised = _misspelled(sentences.select(positives[::MISSPELLED_ONE_IN]), suspicion, random)
         by_margin = unused[np.argsort(-margins[unused], kind="stable")]
         hardest, unused = np.split(by_margin, [settings.sentences_per_class // settings.rounds])
-        negatives.append(_vectors(sentences.select(hardest), landmarks, basis))
-        vectors = np.concatenate(positives + negatives)
-        direction, intercept = fit_svm(vectors, np.arange(len(vectors)) < sum(map(len, positives)), settings.penalty)
+        negatives = np.append(negatives, hardest)
+
+        examples, basis = (sentences.select(np.append(positives, negatives)), disguised), landmarks.nystroem_map()
+        vectors = np.concatenate([_vectors(some, landmarks, basis) for some in examples])
+        labels = np.concatenate([toxic[some.text] for some in examples])
+        direction, intercept = fit_svm(vectors, labels, settings.penalty)
         weights = (basis @ direction).astype(np.float32)
         suspicion = landmarks.combine(sentences.distinct, weights)
         margins = sentences.sums(suspicion) + intercept
+        mistaken = np.maximum(mistaken, suspicion.clip(0) ** 2 * np.log1p(clean_uses))
     calibration = fit_logistic(_evidence(sentences, margins), toxic, represents / represents.mean(), penalty=1.0)
     return ToxicityModel(landmarks, weights, intercept, calibration)
 
