@@ -14,16 +14,22 @@ MONTHS = "january february march april may june july august september october no
 CENTURY_PIVOT = 69
 
 _MONTH_NAMES = "|".join(MONTHS + [name[:3] for name in MONTHS])
-_DAY_FIRST = rf"(?i)\A *(\d\d?)[-/. ](\d\d?|{_MONTH_NAMES})[-/. ](\d\d|\d\d\d\d) *\z"
+_SEPARATOR = "[-/. ]"
+_DAY_FIRST = rf"(?i)\A *(\d\d?{_SEPARATOR}(?:\d\d?|{_MONTH_NAMES}){_SEPARATOR}(?:\d\d|\d\d\d\d)) *\z"
 
 
 def parse_day_first(text: str) -> Column:
-    """Read a column of dates such as ``5-Jul-21``, ``08/09/71`` or ``24 June 2021``; else null."""
-    day, month, year = (f"regexp_extract(`{text}`, r'{_DAY_FIRST}', {part})" for part in (1, 2, 3))
+    """Read a column of dates such as ``5-Jul-21``, ``08/09/71`` or ``24 June 2021``; else null.
+
+    The text is matched once. Its three parts are bound to a lambda variable, which the optimiser cannot inline.
+    """
+    parts = f"split(regexp_extract(`{text}`, r'{_DAY_FIRST}', 1), '{_SEPARATOR}')"
+    day, month, year = (f"part[{place}]" for place in range(3))
     named_month = f"find_in_set(lower(left({month}, 3)), '{','.join(name[:3] for name in MONTHS)}')"
     full_year = f"nullif(right(if({year} >= '{CENTURY_PIVOT}', '19', '20') || {year}, 4), '0000')"
     month_no = f"if(length({month}) > 2, string({named_month}), {month})"
-    return F.expr(f"try_cast({full_year} || '-' || {month_no} || '-' || nullif({day}, '') AS date)")
+    date = f"try_cast({full_year} || '-' || {month_no} || '-' || {day} AS date)"
+    return F.expr(f"transform(array({parts}), part -> if(size(part) = 3, {date}, NULL))[0]")
 
 
 def scaled_day(day_of_year: Column | str) -> Column:

@@ -7,40 +7,45 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from coppice.llm.text import WordCache, binary_array, raw_bytes, slices_by_weight
 
 # First bytes, in UTF-8, of every white-space character outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# How byte-level tokenizers split a text before merging, and the bytes that their vocabularies spell as themselves.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# Short words in scripts that all Unicode versions class alike, and a mark that no word can contain.
+_PLAIN_WORD = r"^[\x00-\x{4FF}]{1,100}$"
+_BETWEEN_WORDS = " ! ?"
 
 
 class Encoder:
     """Gives the ids that the ``tokenizers`` definition gives, with special tokens' names read as plain text.
 
     A byte-level tokenizer always starts a new token at a space that precedes a visible character. Texts are
-    cut there, and since most of the pieces have been seen before, few reach the tokenizer.
+    cut there into words, most of which have been seen before. New plain words go to ``tiktoken`` with the same
+    vocabulary, which takes them all in one call and is several times faster; the rest go to ``tokenizers``.
     """
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        splitter = settings.get("pre_tokenizer") or {}
+        splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
         by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         plain = not settings.get("normalizer") and all(token["special"] for token in settings["added_tokens"])
         if not (by_words and plain) or splitter["add_prefix_space"]:
             raise ValueError("expected a byte-level tokenizer without normaliser, prefix space or added words")
-        self.largest_id = max(settings["model"]["vocab"].values())
+        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("expected a byte-level tokenizer whose ids follow the order of its merges")
+        self.largest_id = max(model["vocab"].values())
         self._definition = definition
         self._cache = WordCache()
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets between the texts."""
         data, offsets = raw_bytes(texts)
@@ -49,12 +54,40 @@ class Encoder:
         is_cut[spaces[~np.isin(data[spaces + 1], _WIDE_SPACE_LEADS)]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        ids = self._cache.values(words.dictionary, self._encode_words).take(words.indices)
+        ids = self._cache.values(words.dictionary.cast(pa.string()), self._encode_words).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        def encode(some: pa.Array) -> pa.Array:
-            encoded = self._tokenizer.encode_batch_fast(some.cast(pa.string()).to_pylist(), add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = words.filter(~plain)
+        steps = slices_by_weight(pc.binary_length(others).to_numpy(), 1 << 14)
+        ids = [self._encode_together(words.filter(plain)), *(self._encode_singly(others[some]) for some in steps)]
+        return pa.concat_arrays(ids).take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        joined, _ = raw_bytes(pc.binary_join_element_wise(words, "", _BETWEEN_WORDS))
+        ids = self._ranks.encode_to_numpy(joined.tobytes().decode(), allowed_special="all")
+        marks = np.flatnonzero(ids > self.largest_id)
+        return pa.ListArray.from_arrays(np.append(0, marks - np.arange(len(marks))), np.delete(ids, marks))
 
-        return pa.concat_arrays([encode(words[some]) for some in slices_by_weight(np.ones(len(words), int), 1024)])
+    def _encode_singly(self, words: pa.Array) -> pa.Array:
+        encoded = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _ranks(self) -> Encoding:
+        invisible = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+        to_byte = dict(enumerate(invisible, 256))
+        special = self._tokenizer.get_added_tokens_decoder()
+        vocabulary = self._tokenizer.get_vocab().items()
+        ranks = {token.translate(to_byte).encode("latin-1"): rank for token, rank in vocabulary if rank not in special}
+        marks = {_BETWEEN_WORDS: self.largest_id + 1}
+        return Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=marks)

@@ -60,6 +60,7 @@ TIME = Design("time", disease=False, deer=False)
 DISEASE = Design("disease", disease=True, deer=False)
 BROWSING = Design("deer", disease=False, deer=True)
 JOINT = Design("joint", disease=True, deer=True)
+DESIGNS = (TIME, DISEASE, BROWSING, JOINT)
 
 
 def pooled_model(response: Response, design: Design = TIME) -> Model:

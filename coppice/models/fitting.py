@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from itertools import product
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Row
 
-from coppice.models.mixture import Component, abandon_outliers, components, grid_searches
+from coppice.models.mixture import Mixture, fit_mixtures
 from coppice.models.newton import Search
 from coppice.models.panel import Panel
-from coppice.models.passes import RegionEffects, Trial, evaluate
+from coppice.models.passes import RegionEffects, SplitSites, Trial, evaluate
 from coppice.models.spec import Model, Part
 from coppice.protocol import WAVES
 
@@ -21,21 +21,22 @@ log = logging.getLogger(__name__)
 
 
 class PartFit(NamedTuple):
-    """A part's estimates and their posterior precision, with a ``mixture`` where one normal is too crude."""
+    """A part's estimates and their posterior precision, with a ``mixture`` if it is hierarchical and for draws."""
 
     part: Part
     theta: np.ndarray
     precision: np.ndarray
     regions: RegionEffects
+    sites: SplitSites
     n_rows: int
     n_sites: int
     passes: int
     converged: bool
-    mixture: Sequence[Component] = ()
+    mixture: Mixture | None = None
 
     @property
     def trial(self) -> Trial:
-        return Trial(self.part, self.theta, self.regions)
+        return Trial(self.part, self.theta, self.regions, self.sites)
 
 
 class Fit(NamedTuple):
@@ -80,70 +81,67 @@ def fit_models(
     """Find the posterior mode of each distinct model, with its group effects integrated out.
 
     ``warm_starts`` gives fits of the same shape to begin from. ``on_finished`` is called after each
-    pass with the fits that it completed, so that they can be saved while the others go on.
+    pass with the fits that it completed, so that they can be saved while the others go on. The fits
+    that need a mixture are completed together, in one last pass.
     """
     if any(bool(model.groups) != panel.grouped for model in models):
         raise ValueError("models with and without group effects need separate panels")
-    starts = {model: _starts(panel, model, warm_starts or {}) for model in models}
-    running = {model: list(map(_PartRun, model.parts, starts[model])) for model in starts}
-    fits = {}
-    while running:
-        active = [search for runs in running.values() for run in runs for search in run.searches if search.trial]
-        for search, evaluation in zip(active, evaluate(panel, [search.trial for search in active])):
-            search.advance(evaluation)
-        ended = [model for model, runs in running.items() if all([run.move_on() for run in runs])]
-        finished = [Fit(model, tuple(run.fitted for run in running.pop(model))) for model in ended]
+    running = {model: list(map(_searches, _starts(panel, model, warm_starts or {}))) for model in models}
+    fits, unmixed = {}, []
+
+    def finish(finished: list[Fit]) -> None:
         for fit in finished:
             fits[fit.model] = fit
             level, outcome = (logging.INFO, "converged") if fit.converged else (logging.WARNING, "did not converge")
             log.log(level, "the fit of %s to %d rows %s", fit.model.response, fit.n_rows, outcome)
         if finished and on_finished:
             on_finished(finished)
+
+    while running:
+        active = [search for parts in running.values() for search in chain(*parts) if search.trial]
+        for search, evaluation in zip(active, evaluate(panel, [search.trial for search in active])):
+            search.advance(evaluation)
+        ended = [model for model, parts in running.items() if not any(search.trial for search in chain(*parts))]
+        found = [Fit(model, tuple(map(_best, running.pop(model)))) for model in ended]
+        unmixed += [fit for fit in found if panel.grouped and fit.model.for_draws]
+        finish([fit for fit in found if not (panel.grouped and fit.model.for_draws)])
+    if unmixed:
+        finish(_with_mixtures(panel, unmixed))
     return fits
 
 
-class _PartRun:
-    """The searches of one part: first for its mode and then, if it has few groups, for its mixture."""
+def _with_mixtures(panel: Panel, fits: Sequence[Fit]) -> list[Fit]:
+    mixtures = iter(fit_mixtures(panel, [(fitted.trial, fitted.precision) for fit in fits for fitted in fit.parts]))
 
-    def __init__(self, part: Part, start: np.ndarray):
-        self.searches = _searches(part, start)
-        self.fitted: PartFit | None = None
+    def mixed(fitted: PartFit) -> PartFit:
+        mixture = next(mixtures)
+        return fitted._replace(mixture=mixture, converged=fitted.converged and mixture.support(fitted.part) >= 0.5)
 
-    def move_on(self) -> bool:
-        """Begin the next stage if the current searches have ended. True when there is none left."""
-        if self.fitted:
-            abandon_outliers(self.searches)
-        if self.searches and not any(search.trial for search in self.searches):
-            if self.fitted is None:
-                self.fitted = _best(self.searches)
-                self.searches = grid_searches(self.fitted.trial, self.fitted.n_sites)
-            else:
-                self.fitted, self.searches = self.fitted._replace(mixture=components(self.searches)), []
-        return not self.searches
+    return [Fit(fit.model, tuple(map(mixed, fit.parts))) for fit in fits]
 
 
-def _searches(part: Part, start: np.ndarray) -> list[Search]:
+def _searches(start: Trial) -> list[Search]:
     """A monotonic term rises or falls, and each combination has one peak, so all are searched."""
-    constrained = 0 if part.model.for_draws else len(part.steps)
-    return [Search(part, start, signs) for signs in product((1, -1), repeat=constrained)]
+    constrained = 0 if start.part.model.for_draws else len(start.part.steps)
+    return [Search(start, signs) for signs in product((1, -1), repeat=constrained)]
 
 
 def _best(rivals: list[Search]) -> PartFit:
     best = max(rivals, key=lambda search: search.posterior.value)
-    theta, (likelihood, n_rows, n_sites, regions) = best.theta.copy(), best.evaluation
+    theta, (likelihood, n_rows, n_sites, _, regions, sites) = best.theta.copy(), best.evaluation
     for places in best.part.steps.values():
         # Without rows at the middle level the two steps cannot be told apart, and are taken as equal.
         block = likelihood.information[np.ix_(places, places)]
         if abs(block.trace() - 2 * block[0, 1]) <= 1e-10 * abs(block.trace()):
             theta[places] = theta[places].mean()
     converged = all(search.converged for search in rivals)
-    return PartFit(best.part, theta, best.precision, regions, n_rows, n_sites, best.passes, converged)
+    return PartFit(best.part, theta, best.precision, regions, sites, n_rows, n_sites, best.passes, converged)
 
 
-def _starts(panel: Panel, model: Model, warm_starts: Mapping[Model, Fit]) -> list[np.ndarray]:
+def _starts(panel: Panel, model: Model, warm_starts: Mapping[Model, Fit]) -> list[Trial]:
     if model in warm_starts:
-        return [fitted.theta for fitted in warm_starts[model].parts]
-    return [_guess(part, panel.moments[model.response]) for part in model.parts]
+        return [fitted.trial._replace(part=part) for part, fitted in zip(model.parts, warm_starts[model].parts)]
+    return [Trial(part, _guess(part, panel.moments[model.response])) for part in model.parts]
 
 
 def _guess(part: Part, moments: Row) -> np.ndarray:

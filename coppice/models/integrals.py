@@ -105,7 +105,7 @@ class Plots:
         self.part, self.data = part, data
         self.fixed = np.tensordot(theta[: len(part.columns)], data.design, 1)
         self.sd, self.t = part.spread(theta, "plot"), part.log_dispersion(theta)
-        self.loadings = wave_loadings(part)
+        self.loadings, self.settled = wave_loadings(part), True
         _, self.site_starts, self.site = np.unique(piece_of_plot[data.units], True, True)
 
     def per_site(self, values: np.ndarray) -> np.ndarray:
@@ -117,7 +117,7 @@ class Plots:
         return (self.loadings @ effects.T).take(self.site, axis=1)
 
     def joint_mode(self, prior_mean: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The most likely site effects and b, and b's precision, by Newton steps of limited length."""
+        """The most likely site effects and b, and b's precision, by Newton steps; clears ``settled`` if they run out."""
         data, Z = self.data, self.loadings
         u, b = prior_mean.copy(), np.zeros(len(self.site))
         limit = np.inf if self.part.family == "gaussian" else 0.85
@@ -140,6 +140,8 @@ class Plots:
             u, b = u + du, b + db / np.maximum(1, plot_moves / limit)
             if np.isinf(limit) or not max(site_moves.max(), plot_moves.max()) > MODE_TOLERANCE:
                 break
+        else:
+            self.settled = False
         return u, b, precision
 
     def quadrature(
@@ -215,13 +217,19 @@ class _Channels:
         return direct + self.mean(self.centred[:, :N_WAVES], curvature / 2)
 
 
+def skew_covariance(part: Part, prior: np.ndarray, A: np.ndarray) -> np.ndarray:
+    """The covariance of a whole site's effects over which its skewness is averaged."""
+    Z = wave_loadings(part)
+    return posterior_covariance(prior, A + Z.T @ Z / LINEAR_VARIANCE)
+
+
 def integrate_plots(
-    plots: Plots, prior_mean: np.ndarray, prior: np.ndarray, pieces: np.ndarray
+    plots: Plots, prior_mean: np.ndarray, prior: np.ndarray, pieces: np.ndarray, held_covariance: np.ndarray
 ) -> tuple[Quadratic, SiteLikelihoods]:
     """Integrate the plot effects out, leaving a total at zero site effects and each site's own terms.
 
-    A piece is expanded around its own most likely site effects. It holds hundreds of plots, so that
-    point is close to the whole site's, and nothing has to be remembered from pass to pass.
+    Each site is expanded around its most likely effects. The pieces of a split site cannot find those alone.
+    They are held there by a ``prior`` of 0, and get the whole site's :func:`skew_covariance` as ``held_covariance``.
     """
     design, Z = plots.data.design, plots.loadings
     centre, mode, precision = plots.joint_mode(prior_mean, prior)
@@ -231,8 +239,7 @@ def integrate_plots(
     between_waves, with_scales = np.split(channels.hessian[:N_WAVES], [N_WAVES], axis=1)
     A = -(Z.T @ plots.per_site(between_waves) @ Z)
     if plots.part.family != "gaussian":
-        whole_site = A * pieces[:, None, None] + Z.T @ Z / LINEAR_VARIANCE
-        slope = slope + channels.skew(posterior_covariance(prior, whole_site))
+        slope = slope + channels.skew(skew_covariance(plots.part, prior, A * pieces[:, None, None]) + held_covariance)
 
     by_parameter = np.concatenate([np.einsum("wvp,kvp->kwp", between_waves, design), np.swapaxes(with_scales, 0, 1)])
     flat_design = design.reshape(len(design), -1)

@@ -1,60 +1,247 @@
-"""The posterior of a model with few top-level groups, as a mixture over their standard deviation.
+"""The posterior of a hierarchical part, as a mixture over the covariance of its site and region effects.
 
-A handful of sites or regions leaves that standard deviation with a long tail, or even a second peak
-where the groups absorb a conflict between priors and data. One normal misses both, so the posterior is
-approximated anew at each value of a grid (Rue, Martino and Chopin 2009).
+That covariance is where one normal fails: few regions leave a long tail, and a standard deviation that the
+data cannot tell from 0 piles up there however many sites there are. Given the covariance the coefficients
+are close to normal (Rue, Martino and Chopin 2009). So a fixed set of covariances is spread around the
+estimate, and each gets its normal and its importance weight in closed form from the sites' sums. That takes
+one more pass for all parts, and another for those whose weight turns out to lie elsewhere. The method is the
+same at every size, and no component is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from coppice.models.newton import Search
-from coppice.models.passes import Trial
-
-FEW_GROUPS = 30
-LOG_STEP = 0.3
-LOG_GRID = LOG_STEP * np.arange(-5, 9)
-LEAST_WEIGHT = 0.002
-NEGLIGIBLE_DROP, GRID_PASSES = 10.0, 8
-
-
-class Component(NamedTuple):
-    weight: float
-    theta: np.ndarray
-    precision: np.ndarray
-
-
-def grid_searches(estimate: Trial, n_sites: int) -> list[Search]:
-    """One search per grid value of the top standard deviation; none if a single normal will do."""
-    part, theta, regions = estimate
-    model, groups = part.model, len(regions) if "region" in part.spreads else n_sites
-    if not model.for_draws or model.holdout or not 0 < groups <= FEW_GROUPS:
-        return []
-    top = part.spreads.get("region", part.spreads["site"])[0]
-    moved = np.arange(part.size) == top
-    return [Search(part, theta * np.exp(step * moved), held=top, regions=regions) for step in LOG_GRID]
-
-
-def abandon_outliers(searches: Sequence[Search]) -> None:
-    """End the searches far out on the grid that stay too low, or go on too long, to matter."""
-    best = max((search.peak for search in searches if search.converged), default=-np.inf)
-    for search in searches:
-        if search.peak < best - NEGLIGIBLE_DROP or search.passes >= GRID_PASSES:
-            search.trial = None
-
-
-def components(searches: Sequence[Search]) -> list[Component]:
-    """One normal for each search that found its peak, weighted by its mass and as wide as a grid step."""
-    found = []
-    for search in searches:
-        if search.converged:
-            precision, top, width = search.precision.copy(), search.held, len(search.part.columns)
-            precision[top, top] = 12 / (LOG_STEP * search.theta[top]) ** 2
-            found.append((search.peak - np.linalg.slogdet(precision[:width, :width])[1] / 2, search.theta, precision))
-    total = np.logaddexp.reduce([log_mass for log_mass, _, _ in found])
-    weighted = (Component(float(np.exp(log_mass - total)), *normal) for log_mass, *normal in found)
-    return [component for component in weighted if component.weight > LEAST_WEIGHT]
+from coppice.models.newton import step_gap_prior
+from coppice.models.panel import Panel, read_blocks
+from coppice.models.passes import KEY, SUMS_SCHEMA, Sums, Trial, add_up, block_sites, merge_tasks
+from coppice.models.spec import Part
+
+# A part with n parameters in that covariance gets this many points times n squared.
+POINTS_PER_AXIS = 24
+# Points are spread anew, up to so many times in all, until the weight rests on this many of them per parameter.
+# A fit that ends below half of that has not converged.
+MIXTURE_PASSES, EFFECTIVE_POINTS = 4, 8
+SITES_PER_STEP = 32
+
+
+class Mixture(NamedTuple):
+    """Weighted parameter vectors. Around each, the coefficients are normal with ``scales`` along common ``axes``.
+
+    ``blur`` is the relative width of the stretch that a point stands for, per site or region standard deviation.
+    """
+
+    weights: np.ndarray
+    centres: np.ndarray
+    axes: np.ndarray
+    scales: np.ndarray
+    blur: np.ndarray
+
+    @classmethod
+    def single(cls, part: Part, theta: np.ndarray, precision: np.ndarray) -> Mixture:
+        width = len(part.columns)
+        axes = np.linalg.inv(np.linalg.cholesky(precision[:width, :width])).T
+        return cls(np.ones(1), theta[None], axes, np.ones((1, width)), np.zeros((1, len(part.upper_spreads))))
+
+    def support(self, part: Part) -> float:
+        """The effective number of points, as a share of the number wanted."""
+        return float(1 / np.sum(self.weights**2) / EFFECTIVE_POINTS / sum(map(len, part.upper_spreads.values())))
+
+
+class _Points(NamedTuple):
+    """Parameter vectors that differ in the covariance, and the prior mass that each stands for."""
+
+    trial: Trial
+    thetas: np.ndarray
+    log_mass: np.ndarray
+    blur: np.ndarray
+
+
+def _unconstrained(part: Part, thetas: np.ndarray) -> np.ndarray:
+    """Per site or region effect: the inverse tanh of its partial correlations, then its log standard deviation."""
+    columns = []
+    for places in part.upper_spreads.values():
+        entries = thetas[:, places]
+        rest = np.sqrt(np.cumsum(entries[:, ::-1] ** 2, axis=1))[:, ::-1]
+        columns += [np.arcsinh(entries[:, :-1] / rest[:, 1:]), np.log(rest[:, :1])]
+    return np.hstack(columns)
+
+
+def _sd_columns(part: Part) -> np.ndarray:
+    return np.cumsum([len(places) for places in part.upper_spreads.values()]) - 1
+
+
+def _around_estimate(trial: Trial, precision: np.ndarray) -> _Points:
+    part = trial.part
+    centre, *nudged = _unconstrained(part, trial.theta + 1e-7 * np.eye(part.size + 1, part.size, -1))
+    slopes = (np.array(nudged) - centre) / 1e-7
+    return _spread_points(trial, centre, np.linalg.solve(np.linalg.cholesky(precision), slopes))
+
+
+def _around_mixture(trial: Trial, mixture: Mixture) -> _Points:
+    """Points where a mixture has its weight. The fewer of its points carry that, the more of their spread is kept."""
+    values, sds, weights = _unconstrained(trial.part, mixture.centres), _sd_columns(trial.part), mixture.weights
+    centre = weights @ values
+    centre[sds] = np.log(weights @ np.exp(values[:, sds]))
+    moves = values - centre
+    moves[:, sds] = np.maximum(moves[:, sds], 0) + np.expm1(np.minimum(moves[:, sds], 0))
+    return _spread_points(trial, centre, moves * np.sqrt(weights + weights @ weights / len(weights))[:, None])
+
+
+def _spread_points(trial: Trial, centre: np.ndarray, deviations: np.ndarray) -> _Points:
+    """An even lattice under a long-tailed (Tukey lambda) distribution, as wide as the ``deviations``' cross product."""
+    part, theta, size, root = trial.part, trial.theta, len(centre), np.linalg.qr(deviations, mode="r")
+    count, tail = POINTS_PER_AXIS * size**2, -0.5 / size
+    lattice = np.outer(np.arange(count), [1 / count, *np.sqrt([2, 3, 5, 7, 11, 13])][:size]) % 1
+    u = (lattice.argsort(axis=0).argsort(axis=0) + 0.5) / count
+    unit = np.sqrt(2 * np.pi) / 2 ** (2 - tail)
+    moves, widths = unit * (u**tail - (1 - u) ** tail) / tail @ root, unit * (u ** (tail - 1) + (1 - u) ** (tail - 1))
+    # A standard deviation moves in proportion above the centre, but evenly below, so that points reach 0.
+    sds = _sd_columns(part)
+    positive = (moves[:, sds] > -1).all(axis=1)
+    moves, widths = moves[positive], widths[positive]
+    shrunk = 1 + np.minimum(moves[:, sds], 0)
+    moves[:, sds] = np.maximum(moves[:, sds], 0) + np.log(shrunk)
+
+    thetas, log_mass = np.tile(theta, (len(moves), 1)), np.log(widths).sum(axis=1) - np.log(shrunk).sum(axis=1)
+    for (effect, places), (*angles, log_sd) in zip(part.upper_spreads.items(), np.split((centre + moves).T, sds + 1)):
+        prior, rest = part.prior(part.group_name("sd", effect)), np.exp(log_sd)
+        log_mass += log_sd + [prior.at(sd).value for sd in rest[:, None]]
+        for column, angle in enumerate(angles):
+            thetas[:, places[column]], rest = rest * np.tanh(angle), rest / np.cosh(angle)
+            log_mass -= (len(part.site_effects) - column) * np.log(np.cosh(angle))
+        thetas[:, places[-1]] = np.copysign(rest, theta[places[-1]])
+    return _Points(trial, thetas, log_mass, np.minimum((widths @ np.abs(root))[:, sds] / count / shrunk, 2))
+
+
+def _integrate_sites(points: _Points, terms: np.ndarray) -> np.ndarray:
+    """Per point, the matrix M that makes w'Mw / 2 the whole sites' log-likelihood without their own effects.
+
+    w is 1, minus the change of the coefficients, and minus the region's effect. ``terms`` are each site's h, B and A.
+    """
+    effects, size = terms.shape[1], terms.shape[2] - terms.shape[1] + 1
+    factors = points.trial.part.site_factor(points.thetas)
+    both_sides = np.einsum("kia,kjb->kijab", factors, factors).reshape(-1, effects**2, effects**2)
+    total = np.zeros((len(factors), size, size))
+    for some in np.array_split(terms, -(-len(terms) // SITES_PER_STEP)):
+        z, A = some[:, :, :size], some[:, :, -effects:].reshape(len(some), -1).T
+        swept = (both_sides.mT @ A).reshape(-1, effects, effects, len(some)) + np.eye(effects)[:, :, None]
+        for i in range(effects):  # the sweep operator inverts all these small matrices at once
+            pivot = swept[:, i, i].copy()
+            row = swept[:, i] / pivot[:, None]
+            swept -= swept[:, :, i, None] * row[:, None]
+            swept[:, i], swept[:, :, i], swept[:, i, i] = row, row, -1 / pivot
+            total[:, 0, 0] -= np.log(pivot).sum(axis=1)
+        covariances = (both_sides @ -swept.reshape(len(factors), effects**2, -1)).reshape(len(factors), -1)
+        total += (covariances @ np.einsum("sia,sjb->ijsab", z, z).reshape(-1, size**2)).reshape(total.shape)
+    direct = terms[:, 0, :size].sum(axis=0)
+    total[:, -1] -= direct
+    total[:, :-1, -1] -= direct[:-1]
+    return total
+
+
+def _forms(points: _Points, numbers: np.ndarray | float = 0.0) -> np.ndarray:
+    size = len(points.trial.part.columns) + 2
+    return (np.zeros(len(points.thetas) * size**2) + numbers).reshape(-1, size, size)
+
+
+def _scan(parts: Sequence[_Points], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = Sums({(index, None, None): _forms(points).ravel() for index, points in enumerate(parts)})
+    for block in read_blocks(batches, True):
+        for index, points in enumerate(parts):
+            if sites := block_sites(block, points.trial):
+                (h, A, B, *_), (_, gradient, information) = sites.likelihoods, sites.total
+                width, rows = len(points.trial.part.columns), _forms(points)
+                rows[:, 0, 1:-1] = rows[:, 1:-1, 0] = -gradient[:width]
+                rows[:, 1:-1, 1:-1] = -information[:width, :width]
+                sums.add((index, None, None), rows)
+                terms = np.concatenate([h[:, :, None], B[:, :, :width], A], axis=2)
+                for region, places in sites.add_pieces(index, terms, sums).items():
+                    sums.add((index, region, None), _integrate_sites(points, terms[places]))
+    yield sums.to_batch()
+
+
+def _close_sites(parts: Sequence[_Points], sums: Sums) -> None:
+    for index, region, site_no in [key for key in sums if key[2] is not None]:
+        terms = sums.pop((index, region, site_no)).reshape(1, len(parts[index].trial.part.site_effects), -1)
+        sums.add((index, region, None), _integrate_sites(parts[index], terms))
+
+
+def _close_regions(parts: Sequence[_Points], sums: Sums) -> None:
+    for index, region, _ in [key for key in sums if key[1] is not None]:
+        points = parts[index]
+        forms = _forms(points, sums.pop((index, region, None)))
+        prior = points.trial.part.spread(points.thetas, "region") ** 2
+        spread = 1 - prior * forms[:, -1, -1]
+        forms += np.einsum("k,ki,kj->kij", prior / spread, forms[:, -1], forms[:, -1])
+        forms[:, 0, 0] -= np.log(spread)
+        sums.add((index, None, None), forms)
+
+
+def _coefficient_priors(part: Part, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and precision of normal stand-ins for the coefficients' priors, which stay proper far away."""
+    unit, values = np.eye(len(part.columns)), theta[: len(part.columns)]
+    terms = [(unit[places].mean(axis=0), part.prior(name)) for name, places in part.coefficients.items()]
+    terms += [(unit[first] - unit[second], step_gap_prior(part, name)) for name, (first, second) in part.steps.items()]
+    loadings = np.array([loading for loading, _ in terms])
+    means, sds = np.transpose([astuple(prior.as_normal(loading @ values)) for loading, prior in terms])
+    return (means - loadings @ values) / sds**2 @ loadings, loadings.T / sds**2 @ loadings
+
+
+def _weigh(points: _Points, forms: np.ndarray) -> Mixture:
+    part, theta = points.trial.part, points.trial.theta
+    width = len(part.columns)
+    prior_pull, prior_precision = _coefficient_priors(part, theta)
+    pulls = prior_pull - forms[:, 1:-1, 0]
+    strengths, directions = np.linalg.eigh(prior_precision - forms[:, 1:-1, 1:-1])
+    covariances = directions / np.abs(strengths)[:, None] @ directions.mT
+    steps, centres = np.matvec(covariances, pulls), points.thetas.copy()
+    centres[:, :width] += steps
+    log_mass = points.log_mass + (forms[:, 0, 0] + np.vecdot(pulls, steps) - np.log(np.abs(strengths)).sum(axis=1)) / 2
+    weights = np.exp(log_mass - log_mass.max())
+    weights /= weights.sum()
+
+    # Axes that keep the average covariance exactly, turned to the directions in which the points differ most.
+    root = np.linalg.cholesky(np.tensordot(weights, covariances, 1))
+    relative = np.linalg.inv(root) @ covariances @ np.linalg.inv(root).T
+    turn = np.linalg.eigh(np.tensordot(weights, relative @ relative, 1)).eigenvectors
+    return Mixture(weights, centres, root @ turn, np.sqrt((relative @ turn * turn).sum(axis=1)), points.blur)
+
+
+def fit_mixtures(panel: Panel, estimates: Sequence[tuple[Trial, np.ndarray]]) -> list[Mixture]:
+    """The mixture of each part, given its estimates and their precision."""
+    mixtures = _weigh_all(panel, [_around_estimate(*estimate) for estimate in estimates])
+    for _ in range(MIXTURE_PASSES - 1):
+        if thin := [n for n, (trial, _) in enumerate(estimates) if mixtures[n].support(trial.part) < 1]:
+            again = _weigh_all(panel, [_around_mixture(estimates[n][0], mixtures[n]) for n in thin])
+            for n, mixture in zip(thin, again):
+                mixtures[n] = mixture
+    return mixtures
+
+
+def _weigh_all(panel: Panel, parts: Sequence[_Points]) -> list[Mixture]:
+    """One pass over the panel. All sums stay in Spark, and only the finished mixtures are collected."""
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (index, _, _), numbers in Sums.of(batches).items():
+            mixture = _weigh(parts[index], _forms(parts[index], numbers))
+            yield pa.record_batch({"part": [index], "arrays": [[array.tobytes() for array in mixture]]})
+
+    rows = merge_tasks(panel, panel.rows.mapInArrow(partial(_scan, parts), SUMS_SCHEMA))
+    for is_open, close in ((panel.split_sites, _close_sites), (panel.regions, _close_regions)):
+        if is_open:
+            rows = add_up(rows, *KEY, close=partial(close, parts))
+    finished = rows.repartition(panel.tasks, "part").mapInArrow(finish, "part bigint, arrays array<binary>")
+    mixtures = []
+    for points, arrays in zip(parts, finished.toArrow().sort_by("part")["arrays"].to_pylist(), strict=True):
+        weights, centres, axes, scales, blur = map(np.frombuffer, arrays)
+        by_point, square = (len(weights), -1), (len(points.trial.part.columns), -1)
+        shaped = centres.reshape(by_point), axes.reshape(square), scales.reshape(by_point), blur.reshape(by_point)
+        mixtures.append(Mixture(weights, *shaped))
+    return mixtures

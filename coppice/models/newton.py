@@ -6,14 +6,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from coppice.models.passes import Evaluation, RegionEffects, Trial
+from coppice.models.passes import Evaluation, Trial
 from coppice.models.priors import Normal, Quadratic
 from coppice.models.spec import Part
 
 MAX_PASSES = 60
 
 # A search ends when the step left is this short, measured in standard errors. An approximate
-# likelihood does not repay the precision that an exact one does, and draws need still less.
+# likelihood does not repay the precision that an exact one does. A fit for draws only has to come
+# close, because the pass that builds its mixture takes one more full step from there.
 EXACT_TOLERANCE, APPROXIMATE_TOLERANCE, DRAWS_TOLERANCE = 1e-6, 1e-2, 0.5
 
 
@@ -23,6 +24,16 @@ def step_gap_prior(part: Part, slope: str) -> Normal:
     return Normal(0, 2 * np.hypot(prior.mean, prior.sd) / np.sqrt(3))
 
 
+def _tail_powers(entries: int, effects: int) -> np.ndarray:
+    """For a row of the Cholesky factor: the power of each tail's length in the density of the unconstrained scales.
+
+    A log standard deviation gains the whole row's length. Under a flat prior on the correlations of n effects,
+    the inverse tanh of a partial correlation r in column j has the density (1 - r^2)^((n - j) / 2) (Lewandowski,
+    Kurowicka and Joe 2009), and the root of 1 - r^2 is the ratio of two successive tails.
+    """
+    return -np.diff([1, *(effects - np.arange(entries - 1)), 0])
+
+
 def log_posterior(part: Part, theta: np.ndarray, likelihood: Quadratic) -> Quadratic:
     """The likelihood times the part's priors, around ``theta``."""
     value, gradient, information = likelihood.value, likelihood.gradient.copy(), likelihood.information.copy()
@@ -49,9 +60,11 @@ def log_posterior(part: Part, theta: np.ndarray, likelihood: Quadratic) -> Quadr
         value, gradient[place] = value + bulk * theta[place], gradient[place] + bulk
     for effect, places in part.spreads.items():
         add(places, part.prior(part.group_name("sd", effect)).at(theta[places]), np.eye(len(places)))
-        if bulk:
-            own = theta[places[-1:]]
-            add(places[-1:], Quadratic(np.log(abs(own[0])), 1 / own, np.diag(own**-2.0)), np.eye(1))
+        for start, power in enumerate(_tail_powers(len(places), len(part.site_effects)) if bulk else ()):
+            tail, identity = theta[places[start:]], np.eye(len(places) - start)
+            square = tail @ tail
+            bend = (2 * np.outer(tail, tail) / square - identity) / square
+            add(places[start:], Quadratic(power * np.log(square) / 2, power * tail / square, power * bend), identity)
     return Quadratic(value, gradient, information)
 
 
@@ -88,19 +101,11 @@ def boxed_step(information: np.ndarray, gradient: np.ndarray, lower: np.ndarray,
 class Search:
     """A damped Newton search for one part's posterior mode, fed with one evaluation per pass.
 
-    ``signs`` confines the steps of each monotonic term to one side of 0, and the parameter at ``held``
-    stays at its start. ``regions`` are region effects known from an earlier search.
+    ``signs`` confines the steps of each monotonic term to one side of 0.
     """
 
-    def __init__(
-        self,
-        part: Part,
-        start: np.ndarray,
-        signs: Sequence[int] = (),
-        held: int | None = None,
-        regions: RegionEffects | None = None,
-    ):
-        self.part, self.held = part, held
+    def __init__(self, start: Trial, signs: Sequence[int] = ()):
+        self.part = part = start.part
         self.lower, self.upper = np.full(part.size, -np.inf), np.full(part.size, np.inf)
         for sign, places in zip(signs, part.steps.values()):
             (self.lower if sign > 0 else self.upper)[places] = 0.0
@@ -111,8 +116,8 @@ class Search:
         if part.model.for_draws:
             self.tolerance = DRAWS_TOLERANCE
 
-        self.theta = np.clip(start, self.lower, self.upper)
-        self.trial: Trial | None = Trial(part, self.theta, regions or {})
+        self.theta = np.clip(start.theta, self.lower, self.upper)
+        self.trial: Trial | None = start._replace(theta=self.theta)
         self.evaluation: Evaluation | None = None
         self.posterior: Quadratic | None = None
         self._curvature = np.eye(part.size)
@@ -124,10 +129,6 @@ class Search:
         """Take in the evaluation of ``trial`` and set the next one, or None if the search has ended."""
         theta = self.trial.theta
         posterior = log_posterior(self.part, theta, evaluation.likelihood)
-        if self.held is not None:
-            free = np.arange(self.part.size) != self.held
-            information = np.where(np.outer(free, free), posterior.information, np.eye(self.part.size))
-            posterior = Quadratic(posterior.value, posterior.gradient * free, information)
         self.passes += 1
         if self._improves(theta, posterior):
             if self.part.model.groups and self.posterior:
@@ -135,7 +136,7 @@ class Search:
             self.theta, self.evaluation, self.posterior = theta, evaluation, posterior
             self._curvature, concave = positive_definite(posterior.information + self._missing_curvature)
             step, self._distance = self._newton_step(theta, posterior.gradient)
-            self.converged = bool(self._distance < self.tolerance and concave)
+            self.converged = bool(self._distance < self.tolerance and concave and evaluation.settled)
         elif self.evaluation is None:
             raise ValueError(f"the likelihood of {self.part.model.response} is not finite at its starting values")
         else:
@@ -146,12 +147,7 @@ class Search:
             self.theta = following
         stalled = self.evaluation is not evaluation and step @ self._curvature @ step < (self.tolerance / 100) ** 2
         ended = self.converged or stalled or self.passes >= MAX_PASSES
-        self.trial = None if ended else Trial(self.part, following, self.evaluation.regions)
-
-    @property
-    def peak(self) -> float:
-        """The height of the posterior that the last step is expected to reach."""
-        return self.posterior.value + self._distance**2 / 2
+        self.trial = None if ended else Trial(self.part, following, self.evaluation.regions, self.evaluation.sites)
 
     @property
     def precision(self) -> np.ndarray:

@@ -17,8 +17,9 @@ from coppice.operators.keys import attach
 from coppice.protocol import PLOT, VISIT, WAVES
 from coppice.session import materialise, side_by_side
 
-# A site with more rows than this is cut by plot into pieces, which go to different tasks.
-PIECE_ROWS = 2048
+# A large site is cut by plot into pieces for different tasks, which does not change the fit. Pieces have at least
+# this many rows and grow with the panel up to a task's rows, so split sites number at most this many, or one per task.
+PIECE_ROWS, SPLIT_SITES = 2048, 1024
 # A further task is worth starting for this many rows times fits, and none gets more than this many rows.
 LEAST_TASK_WORK = 2_500
 MOST_TASK_ROWS = 1_000_000
@@ -32,20 +33,21 @@ class Panel:
     ``awi_region`` and a holdout needs ``fold``. Site-level rows have a null ``plot_no``.
 
     For models with group effects, the visits of a plot, and the plots of a site or of one piece of a
-    large site, lie next to each other in one partition.
+    large site, lie next to each other in one partition. A ``stored`` frame, which is cheap to read
+    again, is not checkpointed before it is laid out.
     """
 
-    def __init__(self, frame: DataFrame, models: Sequence[Model], piece_rows: int = PIECE_ROWS):
+    def __init__(self, frame: DataFrame, models: Sequence[Model], piece_rows: int = PIECE_ROWS, stored: bool = False):
         self.spark = frame.sparkSession
         self.grouped = any(model.groups for model in models)
         folds = ["fold"] if "fold" in frame.columns else []
-        rows = materialise(frame.selectExpr(*_needed_columns(models), *folds))
-        probes = [lambda: _response_moments(rows, models)]
-        if self.grouped:
-            probes.append(lambda: _group_sizes(rows, piece_rows))
-        self.moments, *groups = side_by_side(self.spark, probes)
+        rows = frame.selectExpr(*_needed_columns(models), *folds)
+        rows = rows if stored else materialise(rows)
+        self.moments = _response_moments(rows, models)
         self.n_rows = self.moments["n_rows"]
-        self.largest_site, self.split_sites, self.regions = groups[0] if groups else (None, 0, 0)
+        piece_rows = max(piece_rows, min(self.n_rows // SPLIT_SITES, MOST_TASK_ROWS))
+        groups = _group_sizes(rows, piece_rows) if self.grouped else (None, 0, 0)
+        self.largest_site, self.split_sites, self.regions = groups
 
         work = self.n_rows * sum(len(model.parts) for model in models)
         busy_cores = min(ceil(work / LEAST_TASK_WORK), self.spark.sparkContext.defaultParallelism)

@@ -6,6 +6,7 @@ Tasks emit *sums*: arrays, keyed by part, region and site, that add up under an
 (part, region, site)      one piece of a split site, to be integrated once all pieces are added
 (part, region, no site)   whole sites of a region, to be integrated once all its sites are added
 (part, neither)           everything that is finished
+(~part, no region, site)  where the next pass is to expand all pieces of a split site
 ========================  ==========================================================================
 
 Each level is added up and closed behind a shuffle of its own. Only when the panel has counted few
@@ -39,21 +40,39 @@ KEY = ("part", "region", "site_no")
 SUMS_SCHEMA = "part int, region string, site_no bigint, numbers binary"
 
 RegionEffects = Mapping[str, tuple[float, float]]
+# Per split site, side by side: its most likely effects at parameters of 0, their skew covariance, and how they
+# fall as each parameter rises.
+SplitSites = Mapping[int, np.ndarray]
 
 
 class Trial(NamedTuple):
-    """A part, parameters to evaluate it at, and any known mean and variance of each region's effect."""
+    """A part, parameters to evaluate it at, and what the last pass learned of groups that no task sees whole."""
 
     part: Part
     theta: np.ndarray
-    regions: RegionEffects
+    regions: RegionEffects = {}
+    sites: SplitSites = {}
+
+    def site_priors(self, regions: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The prior mean and covariance of what a site and its region add, for sites in these regions."""
+        factor = self.part.site_factor(self.theta)
+        mean, covariance = np.zeros((len(regions), len(factor))), np.tile(factor @ factor.T, (len(regions), 1, 1))
+        if "region" in self.part.spreads:
+            unknown = (0.0, self.part.spread(self.theta, "region") ** 2)
+            mean[:, 0], variance = np.transpose([self.regions.get(region, unknown) for region in regions])
+            covariance[:, 0, 0] += variance
+        return mean, covariance
 
 
 class Evaluation(NamedTuple):
+    """``settled`` says whether every site's and plot's most likely effects were found."""
+
     likelihood: Quadratic
     n_rows: int
     n_sites: int
+    settled: bool
     regions: RegionEffects
+    sites: SplitSites
 
 
 class Sums(dict):
@@ -79,29 +98,37 @@ class Sums(dict):
 
 def evaluate(panel: Panel, trials: Sequence[Trial]) -> list[Evaluation]:
     """Evaluate all trials in one scan of the panel."""
-    rows = panel.rows.mapInArrow(partial(_scan, trials, panel.grouped), SUMS_SCHEMA)
-    if panel.tasks > MERGED_TASKS:
-        rows = _add_up(rows, F.expr(f"spark_partition_id() div {MERGED_TASKS}"), "part")
+    rows = merge_tasks(panel, panel.rows.mapInArrow(partial(_scan, trials, panel.grouped), SUMS_SCHEMA))
     many_groups = panel.split_sites + panel.regions > COLLECTED_GROUPS
     if many_groups:
-        rows = _add_up(rows, *KEY, close=partial(_close_sites, trials))
+        rows = add_up(rows, *KEY, close=partial(_close_sites, trials))
     if panel.regions > COLLECTED_GROUPS:
-        rows = _add_up(rows, *KEY, close=partial(_close_regions, trials))
+        rows = add_up(rows, *KEY, close=partial(_close_regions, trials))
     if many_groups or panel.tasks > COLLECTED_TASKS:
-        rows = _add_up(rows, *KEY)
+        rows = add_up(rows, *KEY)
 
     sums = Sums.of(rows.toArrow().to_batches())
     with np.errstate(all="ignore"):
         _close_sites(trials, sums)
         regions = _close_regions(trials, sums)
-    results = []
-    for index, (part, _, _) in enumerate(trials):
+    results, sites = [], [{} for _ in trials]
+    for (index, _, site_no), numbers in sums.items():
+        if index < 0:
+            sites[~index][site_no] = numbers.reshape(len(trials[~index].part.site_effects), -1)
+    for index, (part, *_) in enumerate(trials):
         numbers = sums.get((index, None, None), _pack(_constant(0.0), part))
-        results.append(Evaluation(_unpack(numbers, part), int(numbers[0]), int(numbers[1]), regions[index]))
+        n_rows, n_sites, unsettled = map(int, numbers[:3])
+        results.append(Evaluation(_unpack(numbers, part), n_rows, n_sites, not unsettled, regions[index], sites[index]))
     return results
 
 
-def _add_up(rows: DataFrame, *together: Column | str, close: Callable[[Sums], object] | None = None) -> DataFrame:
+def merge_tasks(panel: Panel, rows: DataFrame) -> DataFrame:
+    if panel.tasks <= MERGED_TASKS:
+        return rows
+    return add_up(rows, F.expr(f"spark_partition_id() div {MERGED_TASKS}"), "part")
+
+
+def add_up(rows: DataFrame, *together: Column | str, close: Callable[[Sums], object] | None = None) -> DataFrame:
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = Sums.of(batches)
         if close:
@@ -140,46 +167,48 @@ class BlockSites(NamedTuple):
     n_rows: np.ndarray
     likelihoods: SiteLikelihoods
     total: Quadratic
+    settled: bool
+
+    def add_pieces(self, index: int, terms: np.ndarray, sums: Sums) -> dict[str | None, list[int]]:
+        """Add the ``terms`` of pieces to their sites' sums, and give the places of the whole sites by region."""
+        whole = {}
+        for place, (site_no, region, pieces) in enumerate(zip(self.site_no, self.region, self.pieces.tolist())):
+            if pieces > 1:
+                sums.add((index, region, site_no), terms[place])
+            else:
+                whole.setdefault(region, []).append(place)
+        return whole
 
 
 def block_sites(block: Block, trial: Trial) -> BlockSites | None:
     """Integrate a block's plots out; None if the part has no rows there."""
-    part, theta, known_regions = trial
+    part, theta, *_ = trial
     data = block.observations(part)
     if not len(data.units):
         return None
     plots = Plots(part, theta, data, block.piece_of_plot)
     first_plots = data.units[plots.site_starts]
-    pieces = block.labels("pieces", first_plots).to_numpy()
+    site_no, pieces = block.labels("site_no", first_plots).to_pylist(), block.labels("pieces", first_plots).to_numpy()
+    regions = block.labels("awi_region", first_plots).to_pylist() if "region" in part.spreads else [None] * len(pieces)
 
-    factor = part.site_factor(theta)
-    prior_mean = np.zeros((len(pieces), len(factor)))
-    prior = np.tile(factor @ factor.T, (len(pieces), 1, 1))
-    regions = [None] * len(pieces)
-    if "region" in part.spreads:
-        regions = block.labels("awi_region", first_plots).to_pylist()
-        unknown = (0.0, part.spread(theta, "region") ** 2)
-        prior_mean[:, 0], variance = np.transpose([known_regions.get(region, unknown) for region in regions])
-        prior[:, 0, 0] += variance
+    mean, prior = trial.site_priors(regions)
+    held_covariance = np.zeros_like(prior)
+    for place in np.flatnonzero(pieces > 1):
+        if site_no[place] in trial.sites:
+            at_zero, held_covariance[place], fall = np.hsplit(trial.sites[site_no[place]], [1, 1 + mean.shape[1]])
+            mean[place], prior[place] = at_zero[:, 0] - fall @ theta[: fall.shape[1]], 0.0
 
-    total, likelihoods = integrals.integrate_plots(plots, prior_mean, prior, pieces)
-    site_no, n_rows = block.labels("site_no", first_plots).to_pylist(), plots.per_site(data.seen.sum(axis=0))
-    return BlockSites(site_no, regions, pieces, n_rows, likelihoods, total)
+    total, likelihoods = integrals.integrate_plots(plots, mean, prior, pieces, held_covariance)
+    n_rows = plots.per_site(data.seen.sum(axis=0))
+    return BlockSites(site_no, regions, pieces, n_rows, likelihoods, total, plots.settled)
 
 
 def _scan_sites(block: Block, index: int, trial: Trial, sums: Sums) -> None:
-    sites = block_sites(block, trial)
-    if sites is None:
-        return
-    sums.add((index, None, None), _pack(sites.total, trial.part, n_rows=sites.n_rows.sum()))
-    packed, whole = sites.likelihoods.packed(), {}
-    for place, (site_no, region, pieces) in enumerate(zip(sites.site_no, sites.region, sites.pieces.tolist())):
-        if pieces > 1:
-            sums.add((index, region, site_no), packed[place])
-        else:
-            whole.setdefault(region, []).append(place)
-    for region, places in whole.items():
-        _add_whole_sites(index, trial, region, packed[places], sums)
+    if sites := block_sites(block, trial):
+        sums.add((index, None, None), _pack(sites.total, trial.part, sites.n_rows.sum(), unsettled=not sites.settled))
+        packed = sites.likelihoods.packed()
+        for region, places in sites.add_pieces(index, packed, sums).items():
+            _add_whole_sites(index, trial, region, packed[places], sums)
 
 
 def _add_whole_sites(index: int, trial: Trial, region: str | None, packed: np.ndarray, sums: Sums) -> None:
@@ -190,15 +219,21 @@ def _add_whole_sites(index: int, trial: Trial, region: str | None, packed: np.nd
 
 
 def _close_sites(trials: Sequence[Trial], sums: Sums) -> None:
-    for index, region, site_no in [key for key in sums if key[2] is not None]:
-        packed = sums.pop((index, region, site_no)).reshape(1, len(trials[index].part.site_effects), -1)
-        _add_whole_sites(index, trials[index], region, packed, sums)
+    for index, region, site_no in [key for key in sums if key[0] >= 0 and key[2] is not None]:
+        trial = trials[index]
+        packed = sums.pop((index, region, site_no)).reshape(1, len(trial.part.site_effects), -1)
+        _add_whole_sites(index, trial, region, packed, sums)
+        (h, A, B, *_), (mean, prior) = SiteLikelihoods.unpack(packed, trial.part), trial.site_priors([region])
+        covariance = integrals.posterior_covariance(prior, A)
+        at_zero = mean + np.matvec(covariance, h - np.matvec(A, mean) + B @ trial.theta[: B.shape[2]])
+        centre = at_zero[:, :, None], integrals.skew_covariance(trial.part, prior, A), covariance @ B
+        sums.add((~index, None, site_no), np.concatenate(centre, axis=2))
 
 
 def _close_regions(trials: Sequence[Trial], sums: Sums) -> list[RegionEffects]:
     effects = [{} for _ in trials]
     for index, region, _ in [key for key in sums if key[1] is not None]:
-        part, theta, _ = trials[index]
+        part, theta, *_ = trials[index]
         probes = np.split(sums.pop((index, region, None)), len(integrals.REGION_PROBES))
         sd = part.spread(theta, "region")
         total, mean, variance = integrals.integrate_region([_unpack(probe, part) for probe in probes], sd)
@@ -211,14 +246,14 @@ def _constant(value: float) -> Quadratic:
     return Quadratic(value, np.zeros(0), np.zeros((0, 0)))
 
 
-def _pack(total: Quadratic, part: Part, n_rows: float = 0, n_sites: float = 0) -> np.ndarray:
+def _pack(total: Quadratic, part: Part, n_rows: float = 0, n_sites: float = 0, unsettled: bool = False) -> np.ndarray:
     """Counts and derivatives as one array, with zeros for the parameters of higher levels."""
     known = len(total.gradient)
     derivatives = np.zeros((part.size + 1, part.size))
     derivatives[0, :known], derivatives[1 : known + 1, :known] = total.gradient, total.information
-    return np.concatenate([[n_rows, n_sites, total.value], derivatives.ravel()])
+    return np.concatenate([[n_rows, n_sites, unsettled, total.value], derivatives.ravel()])
 
 
 def _unpack(numbers: np.ndarray, part: Part) -> Quadratic:
-    derivatives = numbers[3:].reshape(part.size + 1, part.size)
-    return Quadratic(numbers[2], derivatives[0], derivatives[1:])
+    derivatives = numbers[4:].reshape(part.size + 1, part.size)
+    return Quadratic(numbers[3], derivatives[0], derivatives[1:])

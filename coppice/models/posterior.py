@@ -1,13 +1,14 @@
 """Draws from a fit's approximate posterior, in the same long table as draws from an outside sampler.
 
-The likelihood is taken to be normal in the parameters around the estimates or, with few groups, a
-mixture of normals. Monotonic terms keep their exact prior, so that in every draw each of them rises or
+A draw picks a point of the fit's mixture, then the dispersion and the plots' standard deviation, and then
+normal coefficients. Monotonic terms keep their exact prior, so that in every draw each of them rises or
 falls steadily over the ordered levels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -15,52 +16,77 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.models.fitting import Fit, PartFit
-from coppice.models.mixture import Component
+from coppice.models.mixture import Mixture
 from coppice.models.newton import step_gap_prior
-from coppice.models.spec import Part
+from coppice.models.spec import NEGLIGIBLE_SD, Part
 from coppice.session import literal_table
 
-CHAINS, DRAWS_PER_CHAIN = 4, 250
-N_DRAWS = CHAINS * DRAWS_PER_CHAIN
-GIBBS_SWEEPS = 40
+CHAINS, N_DRAWS = 4, 4000
+# Monotonic terms come from many short Gibbs runs. Each gives a draw after these numbers of sweeps.
+KEPT_SWEEPS = range(40, 60, 5)
 
-DRAWS_SCHEMA = "model_id bigint, response string, family string, parameter string, chain int, draw int, value double"
+_FIT_SCHEMA = "model_id bigint, response string, family string, design string"
 
 
 def draw_parameters(fitted: PartFit, count: int, seed: Sequence[int]) -> np.ndarray:
-    """Independent draws of a part's parameter vector, the same for the same model and seed."""
-    part = fitted.part
+    """Joint draws of a part's parameter vector, the same for the same fit and seed."""
+    part, theta, precision, *_ = fitted
     random = np.random.default_rng([*seed, crc32(f"{part.prefix} {part.model.description}".encode())])
-    mixture = fitted.mixture or [Component(1.0, fitted.theta, fitted.precision)]
-    weights = np.array([component.weight for component in mixture])
-    counts = random.multinomial(count, weights / weights.sum())
-    return random.permutation(np.concatenate([_draw(part, one, n, random) for one, n in zip(mixture, counts) if n]))
-
-
-def _draw(part: Part, normal: Component, count: int, random: np.random.Generator) -> np.ndarray:
-    root = np.linalg.inv(np.linalg.cholesky(normal.precision))
-    draws = normal.theta + random.standard_normal((count, part.size)) @ root
-    if not (part.steps and part.model.for_draws):
-        return draws
-
-    # Redraw the steps under their exact prior, and move all other parameters along with them.
+    mixture, width = fitted.mixture or Mixture.single(part, theta, precision), len(part.columns)
+    monotonic = part.steps and part.model.for_draws
+    per_run = len(KEPT_SWEEPS) if monotonic else 1
+    chosen = random.choice(len(mixture.weights), -(-count // per_run), p=mixture.weights)
+    centres, roots = mixture.centres[chosen], mixture.axes * mixture.scales[chosen, None]
+
+    errors, moves = np.sqrt(np.linalg.inv(precision).diagonal()), np.zeros_like(centres)
+    if part.dispersion:
+        drawn = random.normal(theta[width], errors[width], len(chosen))
+        moves[:, width] = np.clip(drawn, *part.log_dispersion_limits) - theta[width]
+    for place in part.spreads.get("plot", ()):
+        moves[:, place] = _plot_spreads(theta[place], errors[place], len(chosen), random) - theta[place]
+    moves[:, :width] = -np.linalg.solve(precision[:width, :width], precision[:width] @ moves.T).T
+    centres += moves
+
+    draws = np.tile(centres, (per_run, 1, 1))
+    for places, blur in zip(part.upper_spreads.values(), mixture.blur[chosen].T):
+        draws[..., places] *= 1 + (blur * random.uniform(-0.5, 0.5, draws.shape[:2]))[..., None]
+    draws[..., :width] += np.matvec(roots, random.standard_normal((per_run, len(chosen), width)))
+    if monotonic:
+        _make_monotonic(part, draws[..., :width], centres[:, :width], roots, random)
+    return draws.reshape(-1, part.size)[:count]
+
+
+def _plot_spreads(estimate: float, error: float, count: int, random: np.random.Generator) -> np.ndarray:
+    """Draws of a standard deviation from a normal cut at 0, once the Jacobian that centred the fit is taken out."""
+    size = max(abs(estimate), NEGLIGIBLE_SD)
+    grid = np.linspace(max(size - 8 * error, 0), size + 8 * error, 1025)
+    excess = (grid[1:] + grid[:-1]) / 2 / size - 1
+    log_density = -excess - max((size / error) ** 2 - 1, 0) * excess**2 / 2
+    mass = np.append(0, np.cumsum(np.exp(log_density - log_density.max())))
+    return np.copysign(np.interp(random.uniform(0, mass[-1], count), mass, grid), estimate)
+
+
+def _make_monotonic(
+    part: Part, draws: np.ndarray, means: np.ndarray, roots: np.ndarray, random: np.random.Generator
+) -> None:
+    """Redraw the steps under their exact prior, and move all other coefficients along with them."""
     places = np.ravel(list(part.steps.values()))
-    covariance = root.T @ root[:, places]
-    precision = np.linalg.inv(covariance[places])
+    covariance = roots @ roots[:, places].mT
+    precision = np.linalg.inv(covariance[:, places])
     on_slopes = np.kron(np.diag([part.prior(name).sd ** -2 for name in part.steps]), np.full((2, 2), 1 / 4))
     on_gaps = np.kron(np.diag([step_gap_prior(part, name).sd ** -2 for name in part.steps]), [[1, -1], [-1, 1]])
     strengths, directions = np.linalg.eigh(precision - on_slopes - on_gaps)
-    kept = directions * np.maximum(strengths, 0) @ directions.T + on_slopes
-    steps = _monotonic_steps(draws[:, places], kept, (kept + on_gaps) @ normal.theta[places], random)
-    draws += (steps - draws[:, places]) @ precision @ covariance.T
-    draws[:, places] = steps
-    return draws
+    kept = directions * np.maximum(strengths, 0)[:, None] @ directions.mT + on_slopes
+    sweeps = _gibbs_sweeps(draws[0][:, places], kept, np.matvec(kept + on_gaps, means[:, places]), random)
+    steps = np.array(list(islice(sweeps, KEPT_SWEEPS.start - 1, KEPT_SWEEPS[-1], KEPT_SWEEPS.step)))
+    draws += np.matvec(covariance @ precision, steps - draws[..., places])
+    draws[..., places] = steps
 
 
-def _monotonic_steps(
+def _gibbs_sweeps(
     start: np.ndarray, precision: np.ndarray, pull: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """Steps 2bs and 2b(1 - s) with uniform shares s under a normal density, by Gibbs sweeps from ``start``.
+) -> Iterator[np.ndarray]:
+    """Steps 2bs and 2b(1 - s) with uniform shares s, under a normal density for each row of ``start``.
 
     Given the shares all slopes are jointly normal. Given the rest a share is a normal cut to [0, 1],
     whose slice is an interval in closed form (Neal 2003).
@@ -69,64 +95,78 @@ def _monotonic_steps(
     sizes = np.abs(start).reshape(count, terms, 2)
     shares = sizes[:, :, 0] / sizes.sum(axis=2)
     gaps = np.kron(np.eye(terms), [1.0, -1.0])
-    for _ in range(GIBBS_SWEEPS):
+    along_gaps = gaps @ precision
+    while True:
         loadings = 2 * (shares[:, :, None] * gaps + (gaps < 0))
-        slope_precision = loadings @ precision @ np.swapaxes(loadings, 1, 2)
+        slope_precision = loadings @ precision @ loadings.mT
         noise = np.matvec(np.linalg.cholesky(slope_precision), random.standard_normal((count, terms)))
-        slopes = np.linalg.solve(slope_precision, (loadings @ pull + noise)[:, :, None])[:, :, 0]
+        slopes = np.linalg.solve(slope_precision, (np.matvec(loadings, pull) + noise)[:, :, None])[:, :, 0]
         steps = np.vecmat(slopes, loadings)
         for term, gap in enumerate(gaps):
             scale = 2 * slopes[:, term]
-            rise = scale * (pull @ gap - steps @ (precision @ gap))
-            bend = np.maximum(scale**2 * (gap @ precision @ gap), 1e-12)
+            rise = scale * (pull @ gap - np.vecdot(steps, along_gaps[:, term]))
+            bend = np.maximum(scale**2 * (along_gaps[:, term] @ gap), 1e-12)
             reach = np.sqrt(rise**2 + 2 * bend * random.exponential(size=count))
             low, high = (np.clip(shares[:, term] + (rise + side * reach) / bend, 0, 1) for side in (-1, 1))
             change = random.uniform(low, high) - shares[:, term]
             shares[:, term] += change
             steps += np.outer(scale * change, gap)
-    return steps
+        yield steps
 
 
 def posterior_draws(
-    spark: SparkSession, fits: Sequence[Fit], chains: int = CHAINS, draws: int = DRAWS_PER_CHAIN, seed: int = 1
+    spark: SparkSession,
+    fits: Sequence[Fit],
+    designs: Sequence[str],
+    draws: int = N_DRAWS,
+    first_id: int = 1,
+    seed: int = 1,
 ) -> DataFrame:
-    """Draws of every parameter of ``fits``, numbered from 1. Each fit's response also names its design."""
+    """So many ``draws`` of every parameter of each fit and its design, with the columns of ``model_draws``."""
+    if draws < CHAINS or draws % CHAINS:
+        raise ValueError(f"the number of draws must be a positive multiple of {CHAINS}")
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chain, place in (divmod(task, len(fits)) for task in batch["id"].to_pylist()):
-                fit, values = fits[place], {}
-                for fitted in fit.parts:
-                    values |= fitted.part.named(draw_parameters(fitted, draws, (seed, chain)))
-                labels = {"model_id": place + 1, "response": fit.model.response, "family": fit.model.family}
-                columns = {name: [label] * len(values) for name, label in {**labels, "chain": chain + 1}.items()}
+                (model, parts), values = fits[place], {}
+                for fitted in parts:
+                    values |= fitted.part.named(draw_parameters(fitted, draws // CHAINS, (seed, chain)))
+                labels = {"model_id": first_id + place, "response": model.response, "family": model.family}
+                labels |= {"design": designs[place], "chain": chain + 1}
+                columns = {name: [label] * len(values) for name, label in labels.items()}
                 yield pa.record_batch({**columns, "parameter": list(values), "draws": list(values.values())})
 
-    schema = "model_id bigint, response string, family string, chain bigint, parameter string, draws array<double>"
-    series = _numbered_tasks(spark, len(fits) * chains).mapInArrow(generate, schema)
+    schema = f"{_FIT_SCHEMA}, chain bigint, parameter string, draws array<double>"
+    series = _numbered_tasks(spark, len(fits) * CHAINS).mapInArrow(generate, schema)
     return series.selectExpr("*", "posexplode(draws) AS (place, value)").selectExpr(
-        "model_id", "response", "family", "response AS design", "parameter", "int(chain)", "place + 1 AS draw", "value"
+        *series.columns[:4], "parameter", "bigint(NULL) AS site_no", "int(chain)", "place + 1 AS draw", "value"
     )
 
 
-def estimates_as_draws(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
+def estimates_as_draws(spark: SparkSession, fits: Sequence[Fit], designs: Sequence[str]) -> DataFrame:
     """The point estimates of ``fits`` as draw 0 of chain 0, to be scored like any other draw."""
     rows = [
-        (model_id, fit.model.response, fit.model.family, name, 0, 0, value)
-        for model_id, fit in enumerate(fits, 1)
+        (model_id, fit.model.response, fit.model.family, design, name, None, 0, 0, value)
+        for model_id, (fit, design) in enumerate(zip(fits, designs), 1)
         for name, value in fit.estimates.items()
     ]
-    return literal_table(spark, rows, DRAWS_SCHEMA).selectExpr("*", "response AS design")
+    return literal_table(spark, rows, f"{_FIT_SCHEMA}, parameter string, site_no long, chain int, draw int, value double")
 
 
 def coefficient_moments(
-    spark: SparkSession, parts: Sequence[PartFit], draws: int = 200, seed: int = 1
+    spark: SparkSession, parts: Sequence[PartFit], draws: int, seed: int = 1
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The posterior mean and covariance of each part's coefficients. Monotonic parts are drawn in tasks."""
+    """The posterior mean and covariance of each part's coefficients. Monotonic parts take ``draws``, in tasks."""
     moments, drawn = [], []
     for place, fitted in enumerate(parts):
         width = len(fitted.part.columns)
-        moments.append((fitted.theta[:width], np.linalg.inv(fitted.precision)[:width, :width]))
+        if fitted.mixture:
+            weights, centres, axes, *_ = fitted.mixture
+            between = np.cov(centres[:, :width].T, aweights=weights, ddof=0)
+            moments.append((weights @ centres[:, :width], axes @ axes.T + between))
+        else:
+            moments.append((fitted.theta[:width], np.linalg.inv(fitted.precision)[:width, :width]))
         if fitted.part.steps and fitted.part.model.for_draws:
             drawn.append((place, fitted))
 

@@ -30,6 +30,9 @@ class Normal:
         z = (x - self.mean) / self.sd
         return Quadratic(-z @ z / 2, -z / self.sd, np.eye(len(x)) / self.sd**2)
 
+    def as_normal(self, x: float) -> Normal:
+        return self
+
 
 @dataclass(frozen=True)
 class StudentT:
@@ -47,6 +50,10 @@ class StudentT:
         information = pull * (np.eye(len(x)) - 2 * np.outer(offset, offset) / spread)
         return Quadratic(-(self.df + 1) / 2 * np.log(spread), -pull * offset, information)
 
+    def as_normal(self, x: float) -> Normal:
+        """The normal with the same centre whose log density has the same slope at ``x``."""
+        return Normal(self.location, np.sqrt((self.df * self.scale**2 + (x - self.location) ** 2) / (self.df + 1)))
+
 
 @dataclass(frozen=True)
 class Gamma:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import DoubleType
 
-from coppice.functions.distributions import LOGIT_FAMILIES
 from coppice.functions.values import level_rank
-from coppice.models.families import log_factorial
 from coppice.models.spec import FAMILIES
 
-# Counts with a greater variance are drawn as the nearest whole number to a normal.
-NORMAL_VARIANCE = 1e6
+# Counts are exact at any size: a large one is split by the time of one of its events until at most about this
+# many are left to count one by one (Devroye, "Non-Uniform Random Variate Generation", chapter X).
+COUNTED_SINGLY = 64
 
 
 def random_response(family: str, mean: str, dispersion: str, trials: str, seed: Column) -> Column:
@@ -38,28 +35,11 @@ def random_response(family: str, mean: str, dispersion: str, trials: str, seed:
     return F.arrow_udf(draw, DoubleType())(level_rank(family, FAMILIES), *numbers, seed)
 
 
-def random_responses(count: int, seed: Column) -> Column:
-    """An array of ``count`` random values per fitted visit, each with linear predictors of its own."""
-
-    def draw(*columns: pa.Array) -> pa.Array:
-        rank, *parameters, seeds = (column.to_numpy(zero_copy_only=False) for column in columns)
-        streams = seeds.astype(np.uint64)[:, None] + np.arange(count, dtype=np.uint64)
-        y = np.empty(streams.shape)
-        for present in np.unique(rank):
-            rows, family = rank == present, FAMILIES[present - 1]
-            dispersion, trials, eta, eta_sd, eta_hu, eta_hu_sd = (np.repeat(one[rows], count) for one in parameters)
-            own = streams[rows].ravel()
-            mean = eta + eta_sd * normal(own, -2)
-            if family != "gaussian":
-                mean = 1 / (1 + np.exp(-mean)) if family in LOGIT_FAMILIES else np.exp(mean)
-            values = sample(family, mean, dispersion, trials, own)
-            if family == "hurdle_gamma":
-                values *= uniform(own, -3) < 1 / (1 + np.exp(eta_hu + eta_hu_sd * normal(own, -5)))
-            y[rows] = values.reshape(-1, count)
-        return pa.ListArray.from_arrays(np.arange(0, y.size + 1, count, dtype=np.int32), y.ravel())
-
-    numbers = ("dispersion", "trials", "eta", "eta_sd", "eta_hu", "eta_hu_sd")
-    return F.arrow_udf(draw, ArrayType(DoubleType()))(level_rank("family", FAMILIES), *numbers, seed)
+def substreams(seeds: np.ndarray | int, *keys: np.ndarray | int) -> np.ndarray:
+    """Unrelated seeds for each combination of a seed and integer keys."""
+    for key in keys:
+        seeds = _scramble(_scramble(np.atleast_1d(seeds).astype(np.uint64)) + np.atleast_1d(key).astype(np.uint64))
+    return seeds
 
 
 def sample(family: str, mean: np.ndarray, dispersion: np.ndarray, trials: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -76,12 +56,15 @@ def sample(family: str, mean: np.ndarray, dispersion: np.ndarray, trials: np.nda
     return _poisson(rate, seeds) if family in ("poisson", "negbinomial") else rate
 
 
-def uniform(seeds: np.ndarray, step: int) -> np.ndarray:
-    """The ``step``-th number of each seed's SplitMix64 stream (Steele, Lea and Flood 2014)."""
-    z = seeds + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64)
+def _scramble(z: np.ndarray) -> np.ndarray:
     z = (z ^ (z >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     z = (z ^ (z >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (((z ^ (z >> 31)) >> 12) + 0.5) / 2**52
+    return z ^ (z >> 31)
+
+
+def uniform(seeds: np.ndarray, step: int) -> np.ndarray:
+    """The ``step``-th number of each seed's SplitMix64 stream (Steele, Lea and Flood 2014)."""
+    return ((_scramble(seeds + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> 12) + 0.5) / 2**52
 
 
 def normal(seeds: np.ndarray, step: int) -> np.ndarray:
@@ -102,34 +85,41 @@ def _gamma(shape: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def _poisson(rate: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    def log_chance(k: np.ndarray) -> np.ndarray:
-        return k * np.log(np.maximum(rate, 1e-300)) - rate - log_factorial(k)
-
-    return _count(rate, rate, log_chance, np.zeros(len(rate)), rate, seeds)
+    """The events of a unit-rate process up to the time ``rate``; not a number if that is not finite."""
+    finite, seeds = np.isfinite(rate), seeds.copy()
+    counted, left = np.where(finite, 0.0, np.nan), np.where(finite, rate, 0.0)
+    while len(large := np.flatnonzero(left > COUNTED_SINGLY)):
+        number = np.floor(left[large] - np.sqrt(left[large]))
+        time = _gamma(number, seeds[large])
+        late = time > left[large]
+        number[late] = _binomial(number[late] - 1, (left[large] / time)[late], substreams(seeds[large[late]], 1))
+        counted[large] += number
+        left[large], seeds[large] = np.maximum(left[large] - time, 0), substreams(seeds[large], 2)
+    return counted + _invert(np.exp(-left), np.zeros(len(left)), left, seeds)
 
 
 def _binomial(trials: np.ndarray, chance: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    def log_chance(k: np.ndarray) -> np.ndarray:
-        ways = log_factorial(trials) - log_factorial(k) - log_factorial(trials - k)
-        return ways + k * np.log(chance) + (trials - k) * np.log1p(-chance)
-
-    mean, odds = trials * chance, chance / (1 - chance)
-    return np.minimum(_count(mean, mean * (1 - chance), log_chance, -odds, (trials + 1) * odds, seeds), trials)
-
-
-def _count(
-    mean: np.ndarray,
-    variance: np.ndarray,
-    log_chance: Callable[[np.ndarray], np.ndarray],
-    a: np.ndarray,
-    b: np.ndarray,
-    seeds: np.ndarray,
-) -> np.ndarray:
-    """Invert a distribution with P(k) = (a + b / k) P(k - 1), walking up from far below its mean."""
-    k = np.floor(np.maximum(mean - 8 * np.sqrt(variance) - 8, 0))
-    chance = np.exp(log_chance(k))
-    rest, wide = uniform(seeds, 0) - chance, variance > NORMAL_VARIANCE
-    walking = np.flatnonzero((rest > 0) & ~wide)
+    """How many of so many uniform points lie below ``chance``. Their median settles half of them at a time."""
+    counted, trials, chance, seeds = np.zeros(len(trials)), trials.copy(), chance.copy(), seeds.copy()
+    while len(large := np.flatnonzero(trials > COUNTED_SINGLY)):
+        n, p = trials[large], chance[large]
+        rank = np.ceil(n / 2)
+        before, after = _gamma(rank, seeds[large]), _gamma(n + 1 - rank, substreams(seeds[large], 1))
+        median = before / (before + after)
+        below = median < p
+        counted[large] += rank * below
+        trials[large], seeds[large] = np.where(below, n - rank, rank - 1), substreams(seeds[large], 2)
+        chance[large] = np.where(below, (p - median) / (1 - median), p / median)
+    rarer = np.minimum(chance, 1 - chance)
+    odds = rarer / (1 - rarer)
+    rest = np.minimum(_invert((1 - rarer) ** trials, -odds, (trials + 1) * odds, seeds), trials)
+    return counted + np.where(chance > rarer, trials - rest, rest)
+
+
+def _invert(chance: np.ndarray, a: np.ndarray, b: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Draw from the distribution with P(0) = ``chance`` and P(k) = (a + b / k) P(k - 1)."""
+    k, rest = np.zeros(len(chance)), uniform(seeds, 0) - chance
+    walking = np.flatnonzero(rest > 0)
     chance, rest = chance[walking], rest[walking]
     while len(walking):
         k[walking] += 1
@@ -137,5 +127,4 @@ def _count(
         rest -= chance
         further = (rest > 0) & (chance > 0)
         walking, chance, rest = walking[further], chance[further], rest[further]
-    k[wide] = np.rint(mean[wide] + np.sqrt(variance[wide]) * normal(seeds[wide], 0))
     return k

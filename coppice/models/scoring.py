@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from coppice.functions.distributions import LOGIT_FAMILIES, expected_response, inverse_link
 from coppice.models.design import term_sql
 from coppice.models.fitting import Fit
-from coppice.models.sampling import random_response, random_responses
+from coppice.models.sampling import random_response
 from coppice.operators.draws import DRAW, PARAMETER
 from coppice.operators.keys import attach
 from coppice.operators.predictive import REPLICATES
 from coppice.protocol import VISIT, WAVES
 from coppice.session import over_all_cores
 
+SALT_VISITS = 256
+
 
 def pooled_residual(fit: Fit) -> Column:
     """A row's response less its expected value at the estimates, for a model without group effects."""
@@ -43,13 +45,10 @@ def with_residuals(fitted: DataFrame) -> DataFrame:
     return fitted.withColumn("expected", expected).selectExpr("*", "observed - expected AS residual")
 
 
-def replicate_fitted(fitted: DataFrame, replicates: int = REPLICATES, seed: int = 1) -> DataFrame:
-    """The observed data (replicate 0) and replicates of :meth:`GroupEffects.visits`.
-
-    Each visit draws its linear predictors from their own posterior, independently of other visits.
-    """
-    drawn = random_responses(replicates, F.xxhash64(F.lit(seed), "response", *VISIT))
-    return fitted.select("response", F.posexplode_outer(F.concat(F.array("observed"), drawn)).alias("replicate", "y"))
+def fitted_datasets(fitted: DataFrame) -> DataFrame:
+    """The observed data (replicate 0) and the replicates of :meth:`GroupEffects.visits`, one ``y`` per row."""
+    both = F.concat(F.array("observed"), "replicated")
+    return fitted.select("response", *VISIT, F.posexplode_outer(both).alias("replicate", "y"))
 
 
 class ImportedFits:
@@ -69,7 +68,9 @@ class ImportedFits:
             F.expr(f"coalesce({value_of('b_yday')}, 0D) AS slope"),
             F.expr(f"{value_of('shape')} AS shape"),
         )
-        self._draws = draws.select("model_id", "response", "parameter", "site_no", *DRAW, "value")
+        # A site belongs to the parameter, so the draws that omit it count like the others.
+        sites = draws.where("site_no IS NOT NULL").groupBy(PARAMETER).agg(F.max("site_no").alias("site_no"))
+        self._draws = attach(draws.select(*PARAMETER, "response", *DRAW, "value"), sites, PARAMETER)
         self._rows = rows.fillna({"yday": 0.0})
         self._mean = inverse_link("family", F.expr("wave_means[wave - 1] + value + slope * yday"))
 
@@ -88,13 +89,18 @@ class ImportedFits:
         )
 
     def datasets(self, replicates: int = REPLICATES, seed: int = 1) -> DataFrame:
-        """The observed data (replicate 0), and one replicate from each of a fit's first draws."""
+        """The observed data (replicate 0), and one replicate from each of a fit's first draws.
+
+        A site's visits meet every replicate of every fit, so they are salted by plot to share that work out.
+        """
         number = F.row_number().over(Window.partitionBy("model_id").orderBy("draw", "chain"))
         first_draws = self._shared.withColumn("number", number).where(f"number <= {replicates}")
-        # A site belongs to the parameter, so a draw that omits it must not shorten its replicate.
-        site = F.max("site_no").over(Window.partitionBy(PARAMETER))
-        intercepts = attach(self._draws, first_draws, ["model_id", *DRAW]).withColumn("site_no", site)
-        covered = self._rows.join(over_all_cores(intercepts, "model_id", "number"), ["response", "site_no"])
+        intercepts = attach(self._draws, first_draws, ["model_id", *DRAW])
+        site = ["response", "site_no"]
+        salts = self._rows.groupBy(site).agg(F.ceil(F.count("*") / SALT_VISITS).alias("salts"))
+        visits = attach(self._rows, salts, site).withColumn("salt", F.expr("1 + pmod(xxhash64(plot_no), salts)"))
+        copies = attach(intercepts, salts, site).withColumn("salt", F.expr("explode(sequence(1L, salts))"))
+        covered = over_all_cores(visits, *site, "salt").join(copies.drop("salts"), [*site, "salt"])
         key = F.xxhash64(F.lit(seed), "model_id", "number", *VISIT)
         both = "array(struct(number AS replicate, random AS y), struct(if(number = 1, 0, NULL) AS replicate, y))"
         return (

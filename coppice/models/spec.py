@@ -44,8 +44,9 @@ class Model:
         An ordered factor of three levels. A term with it adds 0, 2bs and 2b, where b is its slope
         and the share s is uniform from 0 to 1 (Bürkner and Charpentier 2020).
     for_draws
-        Centre the fit where the posterior has its bulk rather than its peak: scales are optimised
-        as logarithms, which keeps them off 0, and monotonic terms are constrained when drawn.
+        Centre the fit where the posterior has its bulk: at the peak of its density in log scales and
+        unconstrained correlations. Group covariances get a mixture, and monotonic terms are
+        constrained when drawn.
     holdout
         Leave out the rows of this fold.
     """
@@ -151,6 +152,11 @@ class Part:
             places[effect], start = list(range(start, start + width)), start + width
         return places
 
+    @cached_property
+    def upper_spreads(self) -> dict[str, list[int]]:
+        """The :attr:`spreads` of sites and regions."""
+        return {effect: places for effect, places in self.spreads.items() if effect != "plot"}
+
     @cached_property
     def size(self) -> int:
         return len(self.columns) + bool(self.dispersion) + sum(map(len, self.spreads.values()))
@@ -173,16 +179,16 @@ class Part:
         return np.log([1e-8, prior.upper if isinstance(prior, Flat) else 1e8])
 
     def log_dispersion(self, theta: np.ndarray) -> float:
-        return theta[len(self.columns)] if self.dispersion else 0.0
+        return theta.take(len(self.columns), -1) if self.dispersion else 0.0
 
     def spread(self, theta: np.ndarray, effect: str) -> float:
         """The signed standard deviation of plots or regions; 0 if the model has no such effect."""
-        return theta[self.spreads[effect][0]] if effect in self.spreads else 0.0
+        return theta.take(self.spreads[effect][0], -1) if effect in self.spreads else 0.0
 
     def site_factor(self, theta: np.ndarray) -> np.ndarray:
-        factor = np.zeros((len(self.site_effects),) * 2)
+        factor = np.zeros(theta.shape[:-1] + (len(self.site_effects),) * 2)
         for row, effect in enumerate(self.site_effects):
-            factor[row, : row + 1] = theta[self.spreads[effect]]
+            factor[..., row, : row + 1] = theta[..., self.spreads[effect]]
         return factor
 
     def named(self, theta: np.ndarray) -> dict[str, np.ndarray]:

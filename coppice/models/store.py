@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from coppice.models.fitting import Fit, PartFit, fit_models
-from coppice.models.mixture import Component
+from coppice.models.mixture import Mixture
 from coppice.models.panel import Panel
 from coppice.models.spec import Model, Part
 from coppice.session import literal_table
@@ -22,9 +22,11 @@ RECORD_SCHEMA = """
     n_rows bigint, n_sites bigint, converged boolean, estimates map<string, double>,
     std_errors map<string, double>,
     parts array<struct<theta: array<double>, precision: array<array<double>>, regions: map<string, array<double>>,
+                       sites: map<string, array<array<double>>>,
                        n_rows: bigint, n_sites: bigint, passes: int, converged: boolean,
-                       mixture: array<struct<weight: double, theta: array<double>,
-                                             precision: array<array<double>>>>>>"""
+                       mixture: struct<weights: array<double>, centres: array<array<double>>,
+                                       axes: array<array<double>>, scales: array<array<double>>,
+                                       blur: array<array<double>>>>>"""
 
 
 def digest(text: str) -> str:
@@ -98,12 +100,16 @@ class ModelStore:
 
 
 def _saved(fitted: PartFit) -> dict:
-    fields = fitted._asdict() | {"mixture": [component._asdict() for component in fitted.mixture]}
+    fields = fitted._asdict() | {"mixture": fitted.mixture and fitted.mixture._asdict()}
     del fields["part"]
     return fields
 
 
 def _restored(part: Part, saved: Row) -> PartFit:
-    mixture = [Component(weight, np.array(theta), np.array(precision)) for weight, theta, precision in saved.mixture]
-    arrays = {"theta": np.array(saved.theta), "precision": np.array(saved.precision), "mixture": mixture}
+    arrays = {
+        "theta": np.array(saved.theta),
+        "precision": np.array(saved.precision),
+        "sites": {int(site_no): np.array(centre) for site_no, centre in saved.sites.items()},
+        "mixture": saved.mixture and Mixture(*map(np.array, saved.mixture)),
+    }
     return PartFit(part, **saved.asDict() | arrays)

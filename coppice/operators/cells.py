@@ -55,7 +55,7 @@ class Layout(NamedTuple):
 
 
 class Cells:
-    """The cells of the fits that ``predictor`` holds, for each design that has one of the ``layouts``."""
+    """The cells of the fits that ``predictor`` holds, under the ``layouts`` given for values of its grid key."""
 
     def __init__(self, predictor: Predictor, layouts: Mapping[str, Layout]):
         self.predictor, self.layouts = predictor, layouts
@@ -79,6 +79,17 @@ class Cells:
         values = means.unpivot(keys, quantities, "quantity", "value").where("value IS NOT NULL")
         return self.predictor.quantiles(values, [*LABELS, *by, "quantity"], "value", BAND).drop("n_draws")
 
+    def half_intervals(self) -> DataFrame:
+        """For hurdle models, each cell's mean where ``positive`` and its chance of ``zero``, with 95% intervals."""
+        halves = _halves(self.draws(), "exp(eta)", "1 / (1 + exp(-eta_hu))")
+        return self.predictor.quantiles(halves, [*LABELS, *CELL, "half"], "value", BAND).drop("n_draws")
+
+    def half_contrasts(self) -> DataFrame:
+        """Differences in those two values between the levels of one factor."""
+        zero = "1 / (1 + exp(-eta_hu_a)) - 1 / (1 + exp(-eta_hu_b))"
+        halves = _halves(self._differences(), "exp(eta_a) - exp(eta_b)", zero)
+        return self.predictor.shortest_interval(halves, [*LABELS, "half", *CONTRAST], "value")
+
     def contrasts(self) -> DataFrame:
         """Differences between the levels of one factor with the others fixed.
 
@@ -126,3 +137,8 @@ class Cells:
 
     def _by_prevalence(self) -> dict[str, Layout]:
         return {design: layout for design, layout in self.layouts.items() if layout.exposures == PREVALENCES}
+
+
+def _halves(scored: DataFrame, positive: str, zero: str) -> DataFrame:
+    both = f"stack(2, 'positive', {positive}, 'zero', {zero}) AS (half, value)"
+    return scored.where("family = 'hurdle_gamma'").selectExpr("*", both)

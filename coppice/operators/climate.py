@@ -108,14 +108,15 @@ def period_normals(periods: DataFrame, grid: DataFrame, measures: Mapping[str, M
     """Add each ``measure``'s mean ``value`` over the row's period in its cell, and the ``n_layers`` found.
 
     Absent years are skipped, but a missing value makes the mean null. Each cell and period is
-    averaged once however many sites share it, in one scan of the grid for all periods and measures.
+    averaged once however many sites share it, in one scan of the years that any period needs.
     """
     periods = materialise(periods)
     key = [*CELL, "period"]
     wanted = periods.where("period.first IS NULL OR period.first <= period.last").select(key).distinct()
+    n_periods, first, last = periods.selectExpr("count(*)", "min(period.first)", "max(period.last)").first()
     normals = (
-        measure_layers(grid, measures)
-        .join(broadcast_if_small(wanted, periods.count()), CELL)
+        measure_layers(grid.where(F.col("clim_year").between(first, last) | F.isnull("clim_year")), measures)
+        .join(broadcast_if_small(wanted, n_periods), CELL)
         .where("clim_year BETWEEN period.first AND period.last OR (clim_year IS NULL AND period.first IS NULL)")
         .groupBy(*key, "measure")
         .agg(strict(F.avg, "value").alias("value"), F.count("*").alias("n_layers"))

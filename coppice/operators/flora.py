@@ -119,12 +119,14 @@ def plot_diversity(
     indicators: IndicatorLists | None = None,
     cover_forms: Mapping[str, str] = protocol.COVER_FORMS,
     focal_taxa: Mapping[str, str] = protocol.FOCAL_TAXA,
+    list_species: bool = False,
 ) -> DataFrame:
     """Richness, Shannon diversity, and the cover of growth forms and focal taxa at each visit.
 
     An amalgam with two growth forms enters the diversity twice. One unknown cover makes the
     diversity null and the totals it belongs to 0. With ``indicators``, the same aggregation also
-    counts the rows that are listed for the site's region (``awi_rich``).
+    counts the rows that each region lists. With ``list_species`` it gives each visit's ``amalgam_codes``
+    too, and keeps the visits without ground flora, so that site richness needs no second scan.
     """
     entries = flora.join(forms, "amalgam_code", "left").withColumns(
         {"cover": trace_cover("cover"), "n_forms": F.array_size("forms")}
@@ -138,6 +140,8 @@ def plot_diversity(
         shannon("cover", "n_forms").alias("species_shannon"),
         *(known_total("cover", chosen).alias(name) for name, chosen in parts.items()),
     ]
+    if list_species:
+        return _summarise(entries, VISIT, [*measures, F.collect_set("amalgam_code").alias("amalgam_codes")], indicators)
     return _summarise(entries, VISIT, measures, indicators).where("species_rich > 0")
 
 
@@ -148,7 +152,8 @@ def site_richness(seen: DataFrame, forms: DataFrame, indicators: IndicatorLists
     Either count may be 0.
     """
     species = seen.select(*SITE_WAVE, "amalgam_code").distinct().join(forms, "amalgam_code", "left")
-    return _summarise(species, SITE_WAVE, [F.count("forms").alias("species_rich")], indicators)
+    richness = _summarise(species, SITE_WAVE, [F.count("forms").alias("species_rich")], indicators)
+    return indicators.with_own_count(richness) if indicators else richness
 
 
 def _summarise(

@@ -31,19 +31,18 @@ class IndicatorLists:
     regions: Sequence[str] = protocol.INDICATOR_REGIONS
 
     def summarise(self, species: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
-        """Aggregate species rows, adding the site's ``awi_region`` and the rows it lists (``awi_rich``).
+        """Aggregate species rows, also counting in a column per region the rows that it lists.
 
-        Rows are counted for every region at once and the site's own count is picked afterwards. The
-        register grows with the study, and this way it never has to meet the species rows.
+        :meth:`with_own_count` picks the site's count afterwards. The register grows with the study, and
+        this way it never has to meet the species rows.
         """
         lists = indicator_pairs(self.matrix, self.regions).groupBy("amalgam_code")
         listed = species.join(lists.agg(F.collect_set("awi_region").alias("lists")), "amalgam_code", "left")
         counts = [F.count_if(F.array_contains("lists", region)).alias(region) for region in self.regions]
+        return listed.groupBy(*keys).agg(*measures, *counts)
+
+    def with_own_count(self, summary: DataFrame) -> DataFrame:
+        """Replace the regions' counts by the site's ``awi_region`` and its count, ``awi_rich``."""
         own_count = look_up("awi_region", {region: F.col(region) for region in self.regions}, F.lit(0))
-        return (
-            listed.groupBy(*keys)
-            .agg(*measures, *counts)
-            .join(self.site_register.select("site_no", "awi_region"), "site_no", "left")
-            .withColumn("awi_rich", own_count)
-            .drop(*self.regions)
-        )
+        placed = summary.join(self.site_register.select("site_no", "awi_region"), "site_no", "left")
+        return placed.withColumn("awi_rich", own_count).drop(*self.regions)

@@ -22,36 +22,38 @@ Point = Mapping[str, float]
 class Predictor:
     """Each draw's coefficients as one row, ready to meet a small grid of points.
 
-    What a row gathers is bounded by ``terms``. Grids are constants of the question asked, keyed by
-    design, so they are broadcast however many fits there are, and a comparison of two points needs
-    no self-join. ``bound`` is a bound on the draws of one fit, if known.
+    What a row gathers is bounded by ``terms``, and other parameters are dropped before the shuffle. Grids
+    are constants of the question asked, keyed by the column ``grid_key``, so they are broadcast however
+    many fits there are, and a comparison of two points needs no self-join. ``bound`` is a bound on the
+    draws of one fit, if known.
     """
 
-    def __init__(self, draws: DataFrame, terms: Iterable[str], bound: int | None = None):
-        self.terms, self.bound = list(dict.fromkeys(terms)), bound
+    def __init__(self, draws: DataFrame, terms: Iterable[str], bound: int | None = None, grid_key: str = "design"):
+        self.terms, self.bound, self._grid_key = list(dict.fromkeys(terms)), bound, F.col(grid_key).cast("string")
         self.spark = draws.sparkSession
-        listed = f"array({', '.join(map(repr, self.terms))})"
-        names = [f"{prefix}_{term}" for prefix in ("b", "hu", "simo_b", "simo_hu") for term in self.terms]
-        entry = f"if(parameter IN ({', '.join(map(repr, names))}), struct(parameter, value), NULL)"
+        names = [f"{prefix}_{term}" for prefix in ("b", "simo_b", "hu", "simo_hu") for term in self.terms]
+        places = literal_table(self.spark, zip(names, range(len(names))), "parameter string, place int")
+        count = len(self.terms)
 
-        def vector(half: str) -> str:
+        def vector(first: int) -> str:
             """All slopes, followed by the part of each that is reached at Moderate."""
-            slope = f"coalesce(named['{half}_' || term], 0D)"
-            share = f"coalesce(named['simo_{half}_' || term], 0.5D)"
-            return f"transform({listed}, term -> {slope}) || transform({listed}, term -> {slope} * {share})"
-
-        per_draw = over_all_cores(draws, "model_id", *DRAW).groupBy("model_id", *DRAW, *FIT[1:])
-        self._vectors = per_draw.agg(F.expr(f"map_from_entries(collect_list({entry})) AS named")).selectExpr(
-            *FIT, *DRAW, f"{vector('b')} AS b", f"if(family = 'hurdle_gamma', {vector('hu')}, NULL) AS hu"
+            listed, slope = f"sequence({first}, {first + count - 1})", "coalesce(named[place], 0D)"
+            share = f"coalesce(named[place + {count}], 0.5D)"
+            return f"transform({listed}, place -> {slope}) || transform({listed}, place -> {slope} * {share})"
+
+        named = F.expr("map_from_entries(collect_list(nvl2(place, struct(place, value), NULL))) AS named")
+        per_draw = draws.join(F.broadcast(places), "parameter", "left").groupBy("model_id", *DRAW, *FIT[1:])
+        self._vectors = over_all_cores(per_draw.agg(named), "model_id", *DRAW).selectExpr(
+            *FIT, *DRAW, f"{vector(0)} AS b", f"if(family = 'hurdle_gamma', {vector(2 * count)}, NULL) AS hu"
         )
 
     def at(self, labels: str, points: Iterable[Sequence]) -> DataFrame:
-        """``eta``, ``eta_hu`` and ``expected`` of each draw at each ``(design, *labels, point)``."""
+        """``eta``, ``eta_hu`` and ``expected`` of each draw at each ``(key, *labels, point)``."""
         scored = self._score(labels, points, [""])
         return scored.withColumn("expected", expected_response("family", "eta", "eta_hu"))
 
     def between(self, labels: str, pairs: Iterable[Sequence]) -> DataFrame:
-        """The same quantities at the first less those at the second point of ``(design, *labels, a, b)``."""
+        """The same quantities at the first less those at the second point of ``(key, *labels, a, b)``."""
         scored = self._score(labels, pairs, ["_a", "_b"])
         first, second = (expected_response("family", f"eta_{side}", f"eta_hu_{side}") for side in "ab")
         return scored.withColumns(
@@ -88,11 +90,12 @@ class Predictor:
         for keys, points in split:
             padded = [pair for loadings in points for pair in loadings + [(0, 0.0)] * (width - len(loadings))]
             rows.append((*keys, *map(list, zip(*padded))))
-        grid = literal_table(self.spark, rows, f"design string, {labels}, places array<int>, weights array<double>")
+        grid = literal_table(self.spark, rows, f"grid_key string, {labels}, places array<int>, weights array<double>")
         sums = [
             " + ".join(f"weights[{k}] * {half}[places[{k}]]" for k in range(first * width, (first + 1) * width))
             + f" AS {name}{side}"
             for first, side in enumerate(sides)
             for half, name in (("b", "eta"), ("hu", "eta_hu"))
         ]
-        return self._vectors.join(F.broadcast(grid), "design").selectExpr(*FIT, *grid.columns[1:-2], *DRAW, *sums)
+        scored = self._vectors.join(F.broadcast(grid), self._grid_key == grid["grid_key"])
+        return scored.selectExpr(*FIT, *grid.columns[1:-2], *DRAW, *sums)

@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.session import materialise
+from coppice.functions.values import count_to
+from coppice.operators.ranks import running_totals
 
 REPLICATES = 20
 
@@ -25,34 +26,22 @@ def compare_statistics(datasets: DataFrame, fit: str, statistics: Mapping[str, S
 
 
 def compare_distributions(datasets: DataFrame, fit: str, replicates: int = REPLICATES) -> DataFrame:
-    """For a count response, the observed and replicated shares at or below each distinct observed value."""
-    return _cumulative_shares(datasets.groupBy(fit, "replicate", "y").count(), fit, replicates)
+    """The observed and replicated shares at or below each distinct observed value.
 
-
-class BinnedDatasets:
-    """Both checks for responses of any family, from one pass that reduces each data set to a few bins."""
-
-    def __init__(self, datasets: DataFrame, fit: str, replicates: int = REPLICATES):
-        self.fit, self.replicates = fit, replicates
-        per_bin = datasets.groupBy(fit, "replicate", coarsened("y").alias("bin"))
-        self._bins = materialise(
-            per_bin.agg(F.count("*").alias("count"), F.sum("y").alias("total"), F.expr("sum(y * y) AS squares"))
-        )
-
-    def statistics(self) -> DataFrame:
-        """As :func:`compare_statistics` with its default statistics, which binning does not change."""
-        n, deviations = "sum(`count`)", "greatest(sum(squares) - pow(sum(total), 2) / sum(`count`), 0)"
-        per_dataset = self._bins.groupBy(self.fit, "replicate").agg(
-            F.expr(f"{n} AS n_rows"),
-            F.expr(f"sum(total) / {n} AS mean"),
-            F.expr(f"sqrt(try_divide({deviations}, {n} - 1)) AS sd"),
-            F.expr("double(sum(if(bin = 0, `count`, 0))) AS zeros"),
-        )
-        return _beside_observed(per_dataset, self.fit)
-
-    def distributions(self) -> DataFrame:
-        """As :func:`compare_distributions`, at the upper edge of each bin that holds an observed value."""
-        return _cumulative_shares(self._bins.withColumnRenamed("bin", "y"), self.fit, self.replicates)
+    The running totals go over tallies of values, and a fit with many distinct values spans many tasks.
+    """
+    tallies = datasets.groupBy(fit, F.col("replicate").alias("dataset"), "y").count()
+    counts = [F.expr(f"if(dataset = {number}, `count`, 0)") for number in range(replicates + 1)]
+    totals = running_totals(tallies, [fit], "y", counts, F.col("dataset") == 0)
+    shares = totals.withColumn("replicate", count_to(replicates)).selectExpr(
+        fit,
+        "replicate",
+        "y AS threshold",
+        "in_all[0] AS n_rows",
+        "so_far[0] / in_all[0] AS observed_share",
+        "try_divide(so_far[replicate], in_all[replicate]) AS replicate_share",
+    )
+    return shares.where("replicate_share IS NOT NULL")
 
 
 def _beside_observed(per_dataset: DataFrame, fit: str) -> DataFrame:
@@ -62,37 +51,3 @@ def _beside_observed(per_dataset: DataFrame, fit: str) -> DataFrame:
         .select(fit, "replicate", "statistic", "n_rows", observed.alias("observed"), "replicated")
         .where("replicate > 0")
     )
-
-
-def _cumulative_shares(tallies: DataFrame, fit: str, replicates: int) -> DataFrame:
-    """The running totals go over tallies of distinct values, not over visits."""
-    paired = tallies.withColumnRenamed("replicate", "dataset").selectExpr(
-        fit,
-        f"explode(if(dataset = 0, sequence(1, {replicates}), array(dataset))) AS replicate",
-        "y",
-        "if(dataset = 0, `count`, 0) AS observed",
-        "if(dataset = 0, 0, `count`) AS replicated",
-    )
-    so_far = f"PARTITION BY {fit}, replicate ORDER BY y"
-    whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    shares = paired.selectExpr(
-        fit,
-        "replicate",
-        "y AS threshold",
-        f"sum(observed) OVER ({whole}) AS n_rows",
-        f"sum(observed) OVER ({so_far}) / sum(observed) OVER ({whole}) AS observed_share",
-        f"try_divide(sum(replicated) OVER ({so_far}), sum(replicated) OVER ({whole})) AS replicate_share",
-        "observed",
-    )
-    return shares.where("observed > 0 AND replicate_share IS NOT NULL").drop("observed")
-
-
-def coarsened(y: str, digits: int = 2) -> Column:
-    """The least number of ``digits`` significant digits that is not below ``y``.
-
-    Shares at or below such numbers are the same for the coarsened values as for the original ones.
-    """
-    power = f"({digits - 1} - floor(log10(abs({y}))))"
-    small = f"ceil({y} * pow(10, {power})) / pow(10, {power})"
-    large = f"ceil({y} / pow(10, -{power})) * pow(10, -{power})"
-    return F.expr(f"CASE WHEN abs({y}) < 1e-300 THEN 0D WHEN {power} > 0 THEN {small} ELSE {large} END")

@@ -67,6 +67,26 @@ def positioned_tallies(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     return numbered.select(*keys, value, (F.col("_offset") + so_far).alias("position"), "group_size")
 
 
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[Column], wanted: Column
+) -> DataFrame:
+    """The ``wanted`` rows, with their group's sum of each amount ``so_far``, ties included, and ``in_all``."""
+    names = [f"_amount{place}" for place in range(len(amounts))]
+    sliced = materialise(rows.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id()))
+    sliced = sliced.withColumns(dict(zip(names, amounts)))
+    group, in_slice = Window.partitionBy(*keys), Window.partitionBy(*keys, "_slice").orderBy(value)
+    per_slice = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in names))
+    offsets = per_slice.select(
+        *keys,
+        "_slice",
+        F.array(*(F.sum(name).over(group.orderBy("_slice")) - F.col(name) for name in names)).alias("_earlier"),
+        F.array(*(F.sum(name).over(group) for name in names)).alias("in_all"),
+    )
+    local = sliced.withColumns({name: F.sum(name).over(in_slice) for name in names}).where(wanted)
+    so_far = F.array(*(F.col("_earlier")[place] + F.col(name) for place, name in enumerate(names))).alias("so_far")
+    return attach_null_safe(local, offsets, [*keys, "_slice"]).select(*rows.columns, so_far, "in_all")
+
+
 def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], largest_group: int | None = None
 ) -> DataFrame:

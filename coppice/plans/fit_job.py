@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from coppice.models.panel import Panel
 from coppice.models.spec import Model
 from coppice.models.store import ModelStore, digest
 from coppice.operators.keys import attach
-from coppice.session import literal_table, materialise
+from coppice.session import literal_table, once
 from coppice.sources.files import Folder
 from coppice.sources.tables import TableStore
 
@@ -29,23 +28,37 @@ class FitJob:
 
     ``rows`` builds the model frame, and is called only if something is not finished yet. ``cohort``
     names that frame, so that the same model on other rows of the same input is not mistaken for it.
+    ``stored_rows`` says that the frame comes from checkpoints already.
     """
 
-    def __init__(self, tables: TableStore, cohort: str, rows: Callable[[], DataFrame], models: Sequence[Model]):
-        self.spark, self.tables, self.models, self._rows = tables.spark, tables, list(models), rows
+    def __init__(
+        self,
+        tables: TableStore,
+        cohort: str,
+        rows: Callable[[], DataFrame],
+        models: Sequence[Model],
+        stored_rows: bool = False,
+    ):
+        self.spark, self.tables, self.models = tables.spark, tables, list(models)
         self.store = ModelStore(self.spark, tables.folder / "fits", f"{tables.input_version} {cohort}")
+        self._panel = once(lambda: Panel(rows(), self.models, stored=stored_rows))
+        self._fits = once(lambda: self.fit(self.models))
 
-    @cached_property
+    @property
     def panel(self) -> Panel:
-        return Panel(self._rows(), self.models)
+        return self._panel()
 
-    @cached_property
+    @property
     def fits(self) -> list[Fit]:
-        return self.fit(self.models)
+        return self._fits()
 
     def fit(self, models: Sequence[Model], warm_starts: Mapping[Model, Fit] | None = None) -> list[Fit]:
         return self.store.fit(models, lambda: self.panel, warm_starts)
 
+    def results(self, *settings: object) -> TableStore:
+        """The job's folder, for tables that are finished only for these very models and ``settings``."""
+        return self.tables.depending_on(digest(repr([*map(self.store.fit_id, self.models), *settings])))
+
     def estimates(self) -> DataFrame:
         """One row per response and parameter."""
         rows = []
@@ -61,29 +74,31 @@ def cross_validate(
     rows: Callable[[], DataFrame],
     variants: Mapping[str, Sequence[Model]],
     seed: int | None = None,
+    draws: int = validation.MOMENT_DRAWS,
 ) -> DataFrame:
     """Score every visit under each variant refitted without the visit's fold of sites.
 
     The folds are stored, and the scores go to a folder per variant and fold; those finished for the
-    same input and models are skipped. All refits advance together from the fits to all rows.
+    same input and models are skipped. All refits advance together from the fits to all rows. ``rows``
+    is read several times, and should come from checkpoints.
     """
 
     def with_folds() -> DataFrame:
-        frame = materialise(rows())
+        frame = rows()
         folds = tables.write("folds", validation.deal_folds(frame, seed=seed))
         return attach(frame, folds.select("site_no", "fold"), ["site_no"])
 
     equations = list(dict.fromkeys(model for models in variants.values() for model in models))
-    job = FitJob(tables, f"{cohort}, folds from seed {seed}", with_folds, equations)
+    job = FitJob(tables, f"{cohort}, folds from seed {seed}", with_folds, equations, stored_rows=True)
     stamps = {
-        (variant, fold): " ".join([variant, str(fold), *map(job.store.fit_id, models)])
+        (variant, fold): " ".join([variant, str(fold), str(draws), *map(job.store.fit_id, models)])
         for variant, models in variants.items()
         for fold in range(1, validation.FOLDS + 1)
     }
     folder = Folder(tables.spark, tables.folder / f"scores-{digest(job.store.input_version)}.parquet")
     scored = set(folder.read_text(_SCORED).splitlines()) & set(stamps.values())
     if pending := [key for key, stamp in stamps.items() if stamp not in scored]:
-        scores = validation.held_out_scores(job.panel, _refit(job, variants, pending))
+        scores = validation.held_out_scores(job.panel, _refit(job, variants, pending), draws)
         folder.write_text(_SCORED, "\n".join(scored))
         writer = scores.hint("rebalance", "variant", "fold").write.partitionBy("variant", "fold")
         writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, mode="overwrite")

@@ -56,7 +56,8 @@ def _cells_on_mean_day(spark: SparkSession, source: str) -> Cells:
 
 def _scored_fits(study: Study, responses: Sequence[str] = SCORED_RESPONSES) -> ImportedFits:
     fits = study["model_draws"].where((F.col("design") == "time") & F.col("response").isin(*responses))
-    return ImportedFits(fits, materialise(study.model_rows(responses, ["yday"])))
+    covered = study.at_sites(fits.select("site_no"))
+    return ImportedFits(fits, materialise(covered.model_rows(responses, ["yday"])))
 
 
 def parameter_summary(spark: SparkSession, source: str) -> DataFrame:

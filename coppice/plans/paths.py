@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,14 @@ from coppice.models.scoring import pooled_residual
 from coppice.models.spec import Model
 from coppice.operators import residuals
 from coppice.operators.cells import BAND, Cells, Layout
-from coppice.operators.draws import DRAW
+from coppice.operators.draws import DRAW, parameter_summary
 from coppice.operators.predictions import Point, Predictor
 from coppice.plans.fit_job import FitJob, cross_validate
-from coppice.plans.reports import write_draws, write_fitted_visits
+from coppice.plans.reports import checks, fitted_visits
 from coppice.plans.study import Study
+from coppice.plans.summaries import study_and_store
 from coppice.protocol import VISIT
-from coppice.session import literal_table, materialise, side_by_side
+from coppice.session import literal_table, side_by_side
 from coppice.sources.tables import TableStore
 
 COHORT = "complete analysis rows"
@@ -52,9 +53,12 @@ def _complete_rows(study: Study) -> DataFrame:
     return study.analysis_table.dropna()
 
 
-def _job(study: Study, output: str | None, models: Sequence[Model], rows: DataFrame | None = None) -> FitJob:
-    tables = TableStore(study.spark, output, study.version())
-    return FitJob(tables, COHORT, lambda: _complete_rows(study) if rows is None else rows, models)
+def _job(study: Study, output: str | None, models: Sequence[Model]) -> FitJob:
+    return _job_in(study, TableStore(study.spark, output, study.version()), models)
+
+
+def _job_in(study: Study, tables: TableStore, models: Sequence[Model]) -> FitJob:
+    return FitJob(tables, COHORT, partial(_complete_rows, study), models, stored_rows=True)
 
 
 def _slope_questions(models: Sequence[Model], predictors: Sequence[str]) -> list[tuple[Model, str]]:
@@ -66,25 +70,63 @@ def _curve_questions(models: Sequence[Model]) -> list[tuple[Model, str, Point]]:
     return [(model, name, COVER_CONDITIONS if name in COVERS else BASELINE_CONDITIONS) for model, name in asked]
 
 
-def _terms(models: Sequence[Model]) -> list[str]:
-    return [term for model in models for term in model.terms]
+def _predictor(job: FitJob, draws: DataFrame, bound: int | None = None) -> Predictor:
+    return Predictor(draws, (term for model in job.models for term in model.terms), bound, "response")
+
+
+def _designs(job: FitJob) -> list[str]:
+    return ["path"] * len(job.models)
+
+
+class _Drawn:
+    """Hierarchical equations of one variant, with their fits and draws saved in a section of the output folder."""
+
+    def __init__(
+        self, spark: SparkSession, source: str, output: str | None, section: str, models: Sequence[Model], count: int
+    ):
+        self.study, store = study_and_store(spark, source, output)
+        self.job = job = _job_in(self.study, store.section(section), models)
+        self.tables = job.results(count)
+        self.draws = self.tables.ensure("draws", lambda: posterior_draws(spark, job.fits, _designs(job), count))
+        self.predictor = _predictor(job, self.draws, count)
+        described = self.tables.ensure_all({"level_sizes": self._level_sizes, "predictors": self._predictor_spreads})
+        self.level_sizes = described["level_sizes"]
+        self.spreads = {name: gradients.Spread(*values) for name, *values in described["predictors"].collect()}
+
+    def parameters(self) -> DataFrame:
+        """The posterior summary of every parameter, and whether its fit converged."""
+        outcomes = [(n, fit.model.response, fit.n_rows, fit.converged) for n, fit in enumerate(self.job.fits, 1)]
+        fits = literal_table(self.job.spark, outcomes, "model_id long, response string, n_rows long, converged boolean")
+        return fits.join(parameter_summary(self.draws, self.predictor.bound), "model_id")
+
+    def with_size(self, cells: DataFrame, level: str, size: str = "n_rows") -> DataFrame:
+        """Add the number of fitted rows in each cell's wave and at its level of exposure or deer risk."""
+        return cells.join(self.level_sizes.toDF("wave", level, size), ["wave", level], "left").fillna(0, [size])
+
+    def _level_sizes(self) -> DataFrame:
+        levels = F.explode(F.array("exposure", F.lit(list(protocol.DEER_LEVELS))[F.col("deer_rank") - 1]))
+        return _complete_rows(self.study).select("wave", levels.alias("level")).groupBy("wave", "level").count()
+
+    def _predictor_spreads(self) -> DataFrame:
+        spreads = gradients.predictor_spreads(self.job.panel.rows, PREDICTORS)
+        schema = "predictor string, least double, mean double, greatest double"
+        return literal_table(self.job.spark, [(name, *spread) for name, spread in spreads.items()], schema).coalesce(1)
 
 
 def _pooled_residuals(spark: SparkSession, source: str, output: str | None) -> tuple[DataFrame, FitJob]:
     """Each visit's residuals under the chosen variant, in a column per response."""
     study = Study(spark, source)
-    rows = materialise(_complete_rows(study))
-    job = _job(study, output, path_models(CHOSEN_VARIANT), rows)
-    return rows.select(*VISIT, *(pooled_residual(fit).alias(fit.model.response) for fit in job.fits)), job
+    job = _job(study, output, path_models(CHOSEN_VARIANT))
+    each = (pooled_residual(fit).alias(fit.model.response) for fit in job.fits)
+    return _complete_rows(study).select(*VISIT, *each), job
 
 
 def _validate(
-    spark: SparkSession, source: str, output: str | None, section: str, hierarchical: bool, seed: int | None
+    spark: SparkSession, source: str, output: str | None, section: str, hierarchical: bool, **settings: int
 ) -> DataFrame:
-    study = Study(spark, source)
-    tables = TableStore(spark, output, study.version()).section(section)
+    study, store = study_and_store(spark, source, output)
     variants = {name: path_models(name, hierarchical) for name in PATH_VARIANTS}
-    return cross_validate(tables, COHORT, partial(_complete_rows, study), variants, seed)
+    return cross_validate(store.section(section), COHORT, partial(_complete_rows, study), variants, **settings)
 
 
 def site_folds(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -109,7 +151,7 @@ def path_variant_fits(spark: SparkSession, source: str, output: str | None = Non
 
 def path_kfold_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every visit's log predictive density under each pooled variant refitted without its fold of sites."""
-    scores = _validate(spark, source, output, "pooled_validation", hierarchical=False, seed=None)
+    scores = _validate(spark, source, output, "pooled_validation", hierarchical=False)
     return scores.select("variant", *VISIT, "fold", "elpd")
 
 
@@ -118,13 +160,15 @@ def path_model_ranking(spark: SparkSession, source: str, output: str | None = No
     return validation.rank_models(path_kfold_scores(spark, source, output), COMPARISONS)
 
 
-def path_model_selection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def path_model_selection(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = validation.MOMENT_DRAWS
+) -> DataFrame:
     """The hierarchical variants ranked by held-out fit over ten random folds of sites.
 
     A variant within two standard errors of the best is ``comparable``, and the comparable one with the
     fewest coefficients is ``preferred``: a simpler model that predicts as well.
     """
-    scores = _validate(spark, source, output, "path_selection", hierarchical=True, seed=FOLD_SEED)
+    scores = _validate(spark, source, output, "path_selection", hierarchical=True, seed=FOLD_SEED, draws=draws)
     sizes = [(name, sum(len(model.terms) * len(model.parts) for model in path_models(name))) for name in PATH_VARIANTS]
     ranking = validation.rank_models(scores, COMPARISONS)
     sized = ranking.join(literal_table(spark, sizes, "variant string, n_coefficients int"), "variant")
@@ -133,14 +177,17 @@ def path_model_selection(spark: SparkSession, source: str, output: str | None =
     return judged.withColumn("preferred", F.expr(simplest))
 
 
-def path_cover_trends(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def path_cover_trends(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
     """The change in each response per extra percent of a cover, in the chosen pooled variant.
 
     The interval is the slope give or take 1.96 standard deviations of its posterior draws.
     """
     job = _job(Study(spark, source), output, path_models(CHOSEN_VARIANT))
-    draws = estimates_as_draws(spark, job.fits).unionByName(posterior_draws(spark, job.fits))
-    predictor, spreads = Predictor(draws, _terms(job.models)), gradients.predictor_spreads(job.panel.rows, PREDICTORS)
+    drawn = posterior_draws(spark, job.fits, _designs(job), draws)
+    predictor = _predictor(job, estimates_as_draws(spark, job.fits, _designs(job)).unionByName(drawn))
+    spreads = gradients.predictor_spreads(job.panel.rows, PREDICTORS)
     slopes = gradients.average_slopes(predictor, _slope_questions(job.models, COVERS), spreads)
     slope = F.expr("max(if(chain = 0, slope, NULL))")
     margin = residuals.NORMAL_95 * F.expr("stddev_samp(if(chain > 0, slope, NULL))")
@@ -152,7 +199,7 @@ def path_cover_trends(spark: SparkSession, source: str, output: str | None = Non
 def path_effect_curves(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each response of the chosen pooled variant over the range of each cover, climate measure and day."""
     job = _job(Study(spark, source), output, path_models(CHOSEN_VARIANT))
-    predictor = Predictor(estimates_as_draws(spark, job.fits), _terms(job.models))
+    predictor = _predictor(job, estimates_as_draws(spark, job.fits, _designs(job)))
     spreads = gradients.predictor_spreads(job.panel.rows, PREDICTORS)
     curves = gradients.curves(predictor, _curve_questions(job.models), spreads)
     label = F.when(F.col("predictor") == "yday", day_label("x"))
@@ -173,20 +220,18 @@ def path_residual_smooth(spark: SparkSession, source: str, output: str | None =
     return residuals.smooth_trend(wide, "regen", "species_rich")
 
 
-def path_model_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def path_model_report(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
     """Expected forb cover by dieback exposure, and grass and bramble by deer risk, in the chosen model.
 
     Writes to ``path`` what the other reports write, and also ``trends`` and ``curves`` in cover,
     climate and survey day, and the ``residual_correlations`` of the five equations.
     """
-    study = Study(spark, source)
-    rows = materialise(_complete_rows(study))
-    tables = TableStore(spark, output, study.version()).section("path")
-    job = FitJob(tables, COHORT, lambda: rows, path_models(CHOSEN_VARIANT, hierarchical=True))
-    _, spreads = side_by_side(spark, [lambda: job.fits, partial(gradients.predictor_spreads, rows, PREDICTORS)])
+    drawn = _Drawn(spark, source, output, "path", path_models(CHOSEN_VARIANT, hierarchical=True), draws)
+    job, tables, predictor, spreads = drawn.job, drawn.tables, drawn.predictor, drawn.spreads
 
     def question() -> DataFrame:
-        predictor, builders = write_draws(job)
         held = gradients.at_means(spreads)
         cells = Cells(predictor, {name: layout._replace(held=held) for name, layout in COVER_LAYOUTS.items()})
 
@@ -198,40 +243,63 @@ def path_model_report(spark: SparkSession, source: str, output: str | None = Non
             drawn = gradients.curves(predictor, _curve_questions(job.models), spreads)
             return predictor.quantiles(drawn, ["response", "predictor", "point", "x"], "expected", BAND)
 
-        builders |= {"cells": cells.intervals, "contrasts": cells.contrasts, "trends": trends, "curves": curves}
-        return tables.write_all(builders)["cells"]
+        builders = {"cells": cells.intervals, "contrasts": cells.contrasts, "trends": trends, "curves": curves}
+        return tables.ensure_all({"parameters": drawn.parameters, **builders})["cells"]
 
     def check() -> None:
-        fitted, builders = write_fitted_visits(job, study.reporting_regions)
-        responses = [model.response for model in job.models]
-        correlations = partial(residuals.rank_correlations, fitted, responses, job.panel.n_rows)
-        tables.write_all(builders | {"residual_correlations": correlations})
+        fitted = tables.ensure("fitted_visits", partial(fitted_visits, job))
 
-    cells, _ = side_by_side(spark, [question, check])
-    deer = F.lit(list(protocol.DEER_LEVELS))[F.col("deer_rank") - 1]
-    sizes = rows.select("wave", F.explode(F.array("exposure", deer)).alias("level")).groupBy("wave", "level").count()
-    levels = cells.withColumn("level", F.expr("if(deer = 'all', exposure, deer)"))
-    return levels.join(sizes, ["wave", "level"], "left").selectExpr(
-        "response", "wave", "level", "coalesce(`count`, 0) AS n_rows", "median AS estimate", "lower95", "upper95"
-    )
+        def correlations() -> DataFrame:
+            return residuals.rank_correlations(fitted, [model.response for model in job.models], job.fits[0].n_rows)
 
+        tables.ensure_all({"residual_correlations": correlations, **checks(job, fitted, drawn.study.reporting_regions)})
 
-def path_direct_deer_effects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Expected richness and regeneration by wave and deer risk, where deer also act other than by cover.
+    cells, _ = side_by_side(spark, [question, check])
+    sized = drawn.with_size(cells.withColumn("level", F.expr("if(deer = 'all', exposure, deer)")), "level")
+    return sized.selectExpr("response", "wave", "level", "n_rows", "median AS estimate", "lower95", "upper95")
 
-    The model is the hierarchical variant without direct disease effects. Plots with and without ash
-    weigh the same, and covers, climate and survey day are held at their means.
-    """
+
+def _direct_deer_cells(spark: SparkSession, source: str, output: str | None, draws: int) -> tuple[_Drawn, DataFrame]:
+    """Each draw's ``expected`` richness and regeneration by wave and deer risk. Fits and ``parameters`` are stored."""
     models = [model for model in path_models("no_direct_disease", hierarchical=True) if model.response not in COVERS]
-    job = _job(Study(spark, source), output, models)
-    predictor = Predictor(posterior_draws(spark, job.fits), _terms(models), N_DRAWS)
-    held = gradients.at_means(gradients.predictor_spreads(job.panel.rows, PREDICTORS))
-    layout = Layout(deer=protocol.DEER_LEVELS, held=held)
+    drawn = _Drawn(spark, source, output, "direct_deer", models, draws)
+    drawn.tables.ensure("parameters", drawn.parameters)
+    layout = Layout(deer=protocol.DEER_LEVELS, held=gradients.at_means(drawn.spreads))
     points = [
         (model.response, wave, deer, {**layout.point(wave, exposure, deer), "ash": ash})
         for model, (wave, exposure, deer), ash in product(models, layout.cells(), (0, 1))
     ]
+    per_draw = drawn.predictor.at("wave int, deer string", points).groupBy("response", "wave", "deer", *DRAW)
+    return drawn, per_draw.agg(F.avg("expected").alias("expected"))
+
+
+def path_direct_deer_effects(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
+    """Expected richness and regeneration by wave and deer risk, where deer also act other than by cover.
+
+    The model is the hierarchical variant without direct disease effects. Plots with and without ash
+    weigh the same, and covers, climate and survey day are held at their means. The fits, their draws and
+    whether they converged are kept in ``direct_deer``.
+    """
+    drawn, per_draw = _direct_deer_cells(spark, source, output, draws)
     cell = ["response", "wave", "deer"]
-    per_draw = predictor.at("wave int, deer string", points).groupBy(*cell, *DRAW)
-    bands = predictor.quantiles(per_draw.agg(F.avg("expected").alias("expected")), cell, "expected", BAND)
-    return bands.selectExpr(*cell, "median AS estimate", "lower95", "upper95")
+    sized = drawn.with_size(drawn.predictor.quantiles(per_draw, cell, "expected", BAND), "deer")
+    return sized.selectExpr(*cell, "n_rows", "median AS estimate", "lower95", "upper95")
+
+
+def path_direct_deer_contrasts(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
+    """Whether deer change richness and regeneration beyond their effect through cover.
+
+    Each two risk levels of :func:`path_direct_deer_effects` are subtracted within a wave, draw by draw.
+    """
+    drawn, per_draw = _direct_deer_cells(spark, source, output, draws)
+    by_level = per_draw.groupBy("response", "wave", *DRAW).pivot("deer", list(protocol.DEER_LEVELS)).max("expected")
+    pairs = [f"'{a}', '{b}', `{a}` - `{b}`" for a, b in combinations(protocol.DEER_LEVELS, 2)]
+    gaps = by_level.selectExpr("*", f"stack({len(pairs)}, {', '.join(pairs)}) AS (level_a, level_b, gap)")
+    key = ["response", "wave", "level_a", "level_b"]
+    contrasts = drawn.predictor.shortest_interval(gaps, key, "gap")
+    sized = drawn.with_size(drawn.with_size(contrasts, "level_a", "n_rows_a"), "level_b", "n_rows_b")
+    return sized.select(*key, "n_rows_a", "n_rows_b", "median", "hpd_lower", "hpd_upper")

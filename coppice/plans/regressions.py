@@ -17,6 +17,7 @@ from coppice.operators.responses import RESPONSES, response_columns, response_ro
 from coppice.plans.fit_job import FitJob, cross_validate
 from coppice.plans.study import Study
 from coppice.protocol import PLOT, VISIT, WAVES
+from coppice.session import materialise
 from coppice.sources.tables import TableStore
 
 POOLED_COLUMNS = ["response", "parameter", "estimate", "std_error", "n_rows"]
@@ -83,7 +84,8 @@ def fit_binomial(spark: SparkSession, source: str, output: str | None = None) ->
     tables = TableStore(spark, output, study.version())
     grains = study.stored_grains([model.response for model in models])
     tables.write("excess_successes", response_rows(grains).where("y > trials").drop("reason"))
-    return FitJob(tables, TIME.name, partial(response_columns, grains), models).estimates().select(POOLED_COLUMNS)
+    job = FitJob(tables, TIME.name, partial(response_columns, grains), models, stored_rows=True)
+    return job.estimates().select(POOLED_COLUMNS)
 
 
 def fit_monotonic_deer(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -127,7 +129,7 @@ def mixed_count_fit(spark: SparkSession, source: str, output: str | None = None)
     """Plot richness and stem count with site and plot intercepts, which are written as tables."""
     job = _job(spark, source, output, [_nested("species_rich"), _nested("stem_count")])
     effects = GroupEffects(job.panel, job.fits)
-    job.tables.write_all({"count_site_effects": effects.sites, "count_plot_effects": effects.plots})
+    job.results().ensure_all({"count_site_effects": effects.sites, "count_plot_effects": effects.plots})
     return job.estimates().select("response", *MIXED_COLUMNS)
 
 
@@ -136,7 +138,7 @@ def mixed_region_fit(spark: SparkSession, source: str, output: str | None = None
     job = _job(spark, source, output, [_nested("awi_share", Groups(region=True))])
     effects = GroupEffects(job.panel, job.fits)
     levels = {"region": effects.regions, "site": effects.sites, "plot": effects.plots}
-    job.tables.write_all({f"indicator_{level}_effects": table for level, table in levels.items()})
+    job.results().ensure_all({f"indicator_{level}_effects": table for level, table in levels.items()})
     return job.estimates().select(MIXED_COLUMNS)
 
 
@@ -147,7 +149,7 @@ def mixed_kfold_scores(spark: SparkSession, source: str, output: str | None = No
     model = _nested("species_shannon")
 
     def used_rows() -> DataFrame:
-        return study.model_frame([model.response], TIME).dropna(subset=model.response)
+        return materialise(study.model_frame([model.response], TIME).dropna(subset=model.response))
 
     scores = cross_validate(tables, TIME.name, used_rows, {"nested": [model]})
     return scores.select(*VISIT, "fold", "predicted", "elpd")

@@ -1,136 +1,243 @@
 """The four reports: all 15 responses under one design, fitted hierarchically, questioned and checked.
 
 A report reads the summary tables in its output folder, publishing any that are missing, and writes to
-a folder named after its design:
+a folder named after its design. Started again, it builds only the tables that are not finished.
 
 ==============================  ====================================================================
-``fits``, ``draws``             every fit, which a restarted report reuses, and its posterior draws
+``fits``, ``draws``             every fit, and its posterior draws in the layout of ``model_draws``
+``fit_list``                    each fit's design, rows, mean survey day and whether it converged
 ``parameters``                  posterior summary of every parameter, and whether its fit converged
 ``cells``                       expected response per wave, exposure and deer level
 ``contrasts``, ``ratios``       comparisons of each two levels; ratios keep hurdle halves apart
 ``prevalence_trends``           site-level slopes in prevalence, in the designs with disease
 ``prevalence_curves``           site-level responses over the observed prevalence, likewise
 ``risk_by_exposure``            plots per deer level and exposure, in the joint design
-``fitted_visits``               every visit's expected response and residual
+``fitted_visits``               every visit's expected response, residual and replicated responses
 ``residuals_by_site``           box plot figures of the residuals
 ``residuals_by_region``         mean residuals
 ``predictive_statistics``       observed against replicated mean, spread and zeros
-``predictive_distributions``    observed against replicated cumulative shares
+``predictive_distributions``    observed against replicated shares at every observed value
 ==============================  ====================================================================
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property, partial
+from itertools import product
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice import protocol
+from coppice.functions.values import count_to, grid_point
 from coppice.models import catalogue, scoring
 from coppice.models.catalogue import Design
 from coppice.models.effects import GroupEffects
 from coppice.models.posterior import N_DRAWS, posterior_draws
 from coppice.operators import cohorts, predictive, residuals
-from coppice.operators.cells import ALL, PREVALENCES, Cells, Layout
-from coppice.operators.draws import parameter_summary
-from coppice.operators.predictions import Predictor
+from coppice.operators.cells import CURVE_POINTS
+from coppice.operators.density import kernel_density
+from coppice.operators.keys import union_all
 from coppice.operators.responses import RESPONSES, SITE_RESPONSES
 from coppice.plans.fit_job import FitJob
+from coppice.plans.saved_fits import FIT_LIST_SCHEMA, DrawnFits, question_saved_fits
 from coppice.plans.summaries import SummarisedStudy
-from coppice.session import literal_table, side_by_side
+from coppice.session import literal_table, materialise, side_by_side
+from coppice.sources.tables import TableStore
 
 Builders = dict[str, Callable[[], DataFrame]]
 
 SUMMARIES_READ = ("plot_summary", "site_summary", "regeneration_flags", "reporting_regions")
+HURDLE_RESPONSES = tuple(name for name, response in RESPONSES.items() if response.family == "hurdle_gamma")
+DENSITY_RESPONSES = ("awi_share", "ash_regen", "regen")
 
 
-def write_draws(job: FitJob) -> tuple[Predictor, Builders]:
-    """Store posterior draws of a job's fits. Returns their predictor and the builder of ``parameters``."""
-    draws = job.tables.write("draws", posterior_draws(job.spark, job.fits))
+def fitted_visits(job: FitJob) -> DataFrame:
+    """Every visit's expected response, residual and replicated responses under a job's fits."""
+    return scoring.with_residuals(GroupEffects(job.panel, job.fits, predictive.REPLICATES).visits())
 
-    def parameters() -> DataFrame:
-        outcomes = [(n, fit.model.response, fit.n_rows, fit.converged) for n, fit in enumerate(job.fits, 1)]
-        fits = literal_table(job.spark, outcomes, "model_id bigint, response string, n_rows bigint, converged boolean")
-        return fits.join(parameter_summary(draws, N_DRAWS), "model_id")
 
-    terms = (term for model in job.models for term in model.terms)
-    return Predictor(draws, terms, N_DRAWS), {"parameters": parameters}
-
-
-def write_fitted_visits(job: FitJob, regions: DataFrame) -> tuple[DataFrame, Builders]:
-    """Store every visit's expected response and residual. Returns them and the builders of the checks."""
-    fitted = job.tables.write("fitted_visits", scoring.with_residuals(GroupEffects(job.panel, job.fits).visits()))
-    datasets = predictive.BinnedDatasets(scoring.replicate_fitted(fitted), "response")
-    return fitted, {
-        "residuals_by_site": partial(residuals.boxes_by_site, fitted, regions, "response", job.panel.largest_site),
+def checks(job: FitJob, fitted: DataFrame, regions: DataFrame) -> Builders:
+    """The builders of the residual and predictive checks on stored :func:`fitted_visits`."""
+    datasets = scoring.fitted_datasets(fitted)
+    return {
+        "residuals_by_site": lambda: residuals.boxes_by_site(fitted, regions, "response", job.panel.largest_site),
         "residuals_by_region": partial(residuals.means_by_region, fitted, regions, "response"),
-        "predictive_statistics": datasets.statistics,
-        "predictive_distributions": datasets.distributions,
+        "predictive_statistics": partial(predictive.compare_statistics, datasets, "response"),
+        "predictive_distributions": partial(predictive.compare_distributions, datasets, "response"),
     }
 
 
-def _report(spark: SparkSession, source: str, output: str | None, design: Design) -> DataFrame:
-    study = SummarisedStudy(spark, source, output, SUMMARIES_READ + (("host_plots",) if design.disease else ()))
-    models = [catalogue.report_model(response, design) for response in RESPONSES.values()]
-    job = FitJob(study.store.section(design.name), design.name, partial(study.model_frame, RESPONSES, design), models)
-    rows = job.panel.rows
-    _, used = side_by_side(spark, [lambda: job.fits, partial(_rows_used, rows)])
-
-    def question() -> DataFrame:
-        predictor, builders = write_draws(job)
-        cells = Cells(predictor, {name: _layout(name, design, used[name].yday) for name in RESPONSES})
-        builders |= {"cells": cells.intervals, "contrasts": cells.contrasts, "ratios": cells.ratios}
+class _Report:
+    """The fits of some responses under one design. All jobs on a design share the fits saved in its folder."""
+
+    def __init__(self, study: SummarisedStudy, design: Design, draws: int, names: Collection[str] = RESPONSES):
+        self.study, self.design, self.n_draws = study, design, draws
+        self.rows = partial(study.model_frame, names, design)
+        models = [catalogue.report_model(RESPONSES[name], design) for name in names]
+        self.job = FitJob(study.store.section(design.name), design.name, self.rows, models)
+        self.tables: TableStore = self.job.results(draws)
+        self._first_id = 1 + len(RESPONSES) * catalogue.DESIGNS.index(design)
+        by_prevalence = [design.disease and RESPONSES[name] in SITE_RESPONSES for name in names]
+        self._designs = [f"site_{design.name}" if site_level else design.name for site_level in by_prevalence]
+
+    def draws(self) -> DataFrame:
+        return posterior_draws(self.job.spark, self.job.fits, self._designs, self.n_draws, self._first_id)
+
+    def fit_list(self) -> DataFrame:
+        def profile(name: str) -> str:
+            counts = ", ".join(f"count_if(wave = {wave} AND {name} IS NOT NULL)" for wave in protocol.WAVES)
+            return f"struct(array({counts}), avg(nvl2({name}, yday, NULL)))"
+
+        used = self.job.panel.rows.selectExpr(*(profile(model.response) for model in self.job.models)).first()
+        listed = [
+            (model_id, fit.model.response, design, fit.n_rows, *rows, self.n_draws, fit.converged)
+            for model_id, (fit, design, rows) in enumerate(zip(self.job.fits, self._designs, used), self._first_id)
+        ]
+        return literal_table(self.job.spark, listed, FIT_LIST_SCHEMA).coalesce(1)
+
+    @cached_property
+    def saved(self) -> DrawnFits:
+        """The stored draws. Their list is written last, and marks them as complete."""
+        return DrawnFits(self.tables.ensure("draws", self.draws), self.tables.ensure("fit_list", self.fit_list))
+
+    def write_answers(self) -> DataFrame:
+        """Write what the draws say, and return each cell's expected response."""
+        cells, design = self.saved.cells, self.design
+        builders = {"parameters": self.saved.parameters, "cells": cells.intervals}
+        builders |= {"contrasts": cells.contrasts, "ratios": cells.ratios}
         if design.disease:
-            observed = rows.agg(F.min("prevalence"), F.max("prevalence"))
+            ends = F.min("prevalence"), F.max("prevalence")
             builders["prevalence_trends"] = cells.prevalence_trends
-            builders["prevalence_curves"] = lambda: cells.prevalence_curves(*observed.first())
+            builders["prevalence_curves"] = lambda: cells.prevalence_curves(*self.job.panel.rows.agg(*ends).first())
         if design.disease and design.deer:
-            builders["risk_by_exposure"] = lambda: cohorts.risk_by_exposure(study.joint_cohort(study.plot_frame()))
-        return job.tables.write_all(builders)["cells"]
-
-    def check() -> None:
-        _, builders = write_fitted_visits(job, study.reporting_regions)
-        job.tables.write_all(builders)
+            cohort = self.study.joint_cohort(self.study.plot_frame())
+            builders["risk_by_exposure"] = partial(cohorts.risk_by_exposure, cohort)
+        sized = self.tables.ensure_all(builders)["cells"].join(self.saved.fits.select("model_id", "wave_rows"), "model_id")
+        levels = [name for name, varies in (("exposure", design.disease), ("deer", design.deer)) if varies]
+        estimates = "wave_rows[wave - 1] AS n_rows", "median AS estimate", "lower95", "upper95"
+        return sized.selectExpr("response", "wave", *levels, *estimates)
 
-    cells, _ = side_by_side(spark, [question, check])
-    sizes = [(name, wave, n_rows) for name in RESPONSES for wave, n_rows in zip(protocol.WAVES, used[name].n_rows)]
-    sized = cells.join(literal_table(spark, sizes, "response string, wave int, n_rows bigint"), ["response", "wave"])
-    levels = [name for name, varies in (("exposure", design.disease), ("deer", design.deer)) if varies]
-    return sized.selectExpr("response", "wave", *levels, "n_rows", "median AS estimate", "lower95", "upper95")
+    def write_checks(self) -> None:
+        fitted = self.tables.ensure("fitted_visits", partial(fitted_visits, self.job))
+        self.tables.ensure_all(checks(self.job, fitted, self.study.reporting_regions))
 
 
-def _rows_used(rows: DataFrame) -> Row:
-    """Per response, the number of rows in each wave and their mean survey day."""
+def _study(spark: SparkSession, source: str, output: str | None, designs: Sequence[Design]) -> SummarisedStudy:
+    hosts = ("host_plots",) if any(design.disease for design in designs) else ()
+    return SummarisedStudy(spark, source, output, SUMMARIES_READ + hosts)
 
-    def profile(name: str) -> str:
-        counts = ", ".join(f"count_if(wave = {wave} AND {name} IS NOT NULL)" for wave in protocol.WAVES)
-        return f"struct(array({counts}) AS n_rows, avg(nvl2({name}, yday, NULL)) AS yday) AS {name}"
 
-    return rows.selectExpr(*map(profile, RESPONSES)).first()
+def _report(spark: SparkSession, source: str, output: str | None, design: Design, draws: int) -> DataFrame:
+    report = _Report(_study(spark, source, output, [design]), design, draws)
+    return side_by_side(spark, [report.write_answers, report.write_checks])[0]
 
 
-def _layout(response: str, design: Design, yday: float | None) -> Layout:
-    exposures = PREVALENCES if RESPONSES[response] in SITE_RESPONSES else protocol.EXPOSURES
-    return Layout(exposures if design.disease else ALL, protocol.DEER_LEVELS if design.deer else ALL, {"yday": yday})
-
-
-def change_over_time_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def change_over_time_report(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
     """The expected value of every response in each wave, for a typical site and plot."""
-    return _report(spark, source, output, catalogue.TIME)
+    return _report(spark, source, output, catalogue.TIME, draws)
 
 
-def dieback_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dieback_report(spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS) -> DataFrame:
     """The expected value of every response by wave and exposure to ash dieback, at sites with ash."""
-    return _report(spark, source, output, catalogue.DISEASE)
+    return _report(spark, source, output, catalogue.DISEASE, draws)
 
 
-def deer_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def deer_report(spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS) -> DataFrame:
     """The expected value of every response by wave and ordered deer risk."""
-    return _report(spark, source, output, catalogue.BROWSING)
+    return _report(spark, source, output, catalogue.BROWSING, draws)
 
 
-def dieback_deer_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def dieback_deer_report(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
     """The expected value of every response by wave, dieback exposure and deer risk together."""
-    return _report(spark, source, output, catalogue.JOINT)
+    return _report(spark, source, output, catalogue.JOINT, draws)
+
+
+def saved_fit_questions(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
+    """Save the draws of all 60 hierarchical fits, then answer every pairwise contrast from what was saved."""
+    study = _study(spark, source, output, catalogue.DESIGNS)
+
+    def save(design: Design) -> DrawnFits:
+        return _Report(study, design, draws).saved
+
+    side_by_side(spark, [partial(save, design) for design in catalogue.DESIGNS])
+    return question_saved_fits(spark, study.store.folder.path)
+
+
+def hurdle_half_means(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
+    """How often each plant group is absent, and how much it covers where present, by wave and deer risk.
+
+    It uses the cover fits of the time and deer reports. To ``hurdle_halves`` it writes their ``fit_list``, each
+    half's ``wave_contrasts`` over time and its ``deer_ratios`` within each wave.
+    """
+    designs = catalogue.TIME, catalogue.BROWSING
+    study = _study(spark, source, output, designs)
+    reports = [_Report(study, design, draws, HURDLE_RESPONSES) for design in designs]
+    fit_list = union_all(side_by_side(spark, [report.fit_list for report in reports]))
+    tables = study.store.section("hurdle_halves").depending_on(" ".join(one.tables.input_version for one in reports))
+    cells = DrawnFits(tables.ensure("draws", lambda: union_all(report.draws() for report in reports)), fit_list).cells
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return fit_list.select("model_id", "design").join(rows, "model_id").drop("model_id")
+
+    builders = {
+        "fit_list": lambda: fit_list,
+        "means": lambda: labelled(cells.half_intervals()),
+        "wave_contrasts": lambda: labelled(cells.half_contrasts()).where("design = 'time'"),
+        "deer_ratios": lambda: labelled(cells.ratios().where("factor = 'deer'")),
+    }
+    key = ["design", "response", "wave", "deer", "half"]
+    sized = tables.ensure_all(builders)["means"].join(union_all(map(_half_sizes, reports)), key, "left")
+    return sized.selectExpr(*key, "coalesce(n_rows, 0) AS n_rows", "median AS estimate", "lower95", "upper95")
+
+
+def _half_sizes(report: _Report) -> DataFrame:
+    """The rows behind each half in each wave and at each deer level: all for one, the positive for the other."""
+    labels = {"design": F.lit(report.design.name), "deer": F.col("deer") if report.design.deer else F.lit("all")}
+    covers = report.rows().withColumns(labels).unpivot(["design", "wave", "deer"], HURDLE_RESPONSES, "response", "y")
+    counts = covers.groupBy("design", "response", "wave", "deer").agg(
+        F.count("y").alias("zero"), F.count_if(F.col("y") > 0).alias("positive")
+    )
+    return counts.unpivot(counts.columns[:4], None, "half", "n_rows")
+
+
+def report_density_check(
+    spark: SparkSession, source: str, output: str | None = None, *, responses: Sequence[str] = DENSITY_RESPONSES
+) -> DataFrame:
+    """The observed density of indicator species and regeneration beside 20 replicates from the joint fits.
+
+    All curves of a response are taken over its observed range, and a constant series has none. Whether each fit
+    converged is written to ``density_check``.
+    """
+    report = _Report(_study(spark, source, output, [catalogue.JOINT]), catalogue.JOINT, N_DRAWS, responses)
+    outcomes = report.job.estimates().select("response", "n_rows", "converged").distinct()
+    report.study.store.section("density_check").write("fit_list", outcomes)
+    datasets, series = scoring.fitted_datasets(materialise(fitted_visits(report.job))), ["response", "replicate"]
+
+    totals = "count(*) AS n_rows", "min(y) AS low", "max(y) AS high", "avg(y) AS mean"
+    summaries = materialise(datasets.groupBy(series).agg(*map(F.expr, totals)))
+    ranges = summaries.where("replicate = 0").select("response", "low", "high")
+    curves = kernel_density(datasets, series, "y", report.job.panel.n_rows, CURVE_POINTS, ranges)
+    points = summaries.withColumn("point", count_to(CURVE_POINTS))
+    each = points.join(curves.select(*series, "point", "density"), [*series, "point"], "left")
+    observed = "max(if(replicate = 0, struct(low, high, mean, density), NULL)) OVER (PARTITION BY response, point)"
+    paired = each.withColumn("observed", F.expr(observed)).where("replicate > 0")
+    return paired.withColumn("x", grid_point("observed.low", "observed.high", "point", CURVE_POINTS)).selectExpr(
+        *series,
+        "point",
+        "n_rows",
+        "x",
+        "observed.density AS observed_density",
+        "density AS replicate_density",
+        "observed.mean AS observed_mean",
+        "mean AS replicate_mean",
+    )

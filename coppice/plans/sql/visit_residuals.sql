@@ -4,10 +4,12 @@ WITH shared AS (
     FROM model_draws
     WHERE site_no IS NULL
     GROUP BY ALL
+), site_effects AS (
+    SELECT * REPLACE (max(site_no) OVER (PARTITION BY model_id, parameter) AS site_no) FROM model_draws
 ), scored AS (
     SELECT model_id, site_no, plot_no, wave, response, y,
            coalesce(coefficients['b_wave' || wave], 0) + value + coalesce(coefficients['b_yday'] * yday, 0) AS eta
-    FROM model_draws
+    FROM site_effects
     JOIN shared USING (model_id, chain, draw)
     JOIN model_rows USING (response, site_no)
     WHERE design = 'time' AND response IN ('species_rich', 'regen')

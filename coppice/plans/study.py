@@ -12,6 +12,7 @@ from coppice import protocol
 from coppice.models.catalogue import TIME, Design
 from coppice.operators import climate, cohorts, flora, sites, stems, visits
 from coppice.operators.indicators import IndicatorLists
+from coppice.operators.keys import broadcast_if_small
 from coppice.operators.responses import (
     PLOT_RESPONSES,
     RESPONSES,
@@ -22,6 +23,7 @@ from coppice.operators.responses import (
 )
 from coppice.protocol import SITE_WAVE, VISIT
 from coppice.session import materialise, side_by_side
+from coppice.sources.schemas import FIELD_TABLES
 from coppice.sources.tables import Inputs
 
 DIVERSITY_COLUMNS = ["species_rich", "species_shannon", *protocol.COVER_FORMS]
@@ -37,6 +39,10 @@ PATH_COLUMNS = ["species_rich", "forb_cover", "grass_cover", "bramble", *REGENER
 class Study(Inputs):
     """A folder of input tables, with everything that can be derived from them."""
 
+    def at_sites(self, chosen: DataFrame) -> Study:
+        """The study with its field tables cut down to the given values of ``site_no`` as they are scanned."""
+        return _SomeSites(self, chosen)
+
     @cached_property
     def flora_records(self) -> DataFrame:
         return flora.new_records(self["flora_new"]).unionByName(flora.old_records(self["flora_old"]))
@@ -112,21 +118,25 @@ class Study(Inputs):
         def needs(group: Sequence[str]) -> bool:
             return not set(columns).isdisjoint(group)
 
-        if needs(COVER_BASED_COLUMNS + INDICATOR_COLUMNS):
-            indicators = self.indicator_lists if needs(INDICATOR_COLUMNS) else None
-            rows = flora.plot_diversity(self.harmonised_flora, self.growth_forms, indicators)
-        elif "species_rich" in columns:
-            rows = flora.plot_richness(self.sightings, self.growth_forms)
-        else:
-            rows = self.flora_visits
+        rows = self._flora_measures(columns)
         if needs(METADATA_COLUMNS):
             rows = rows.join(self.visit_metadata, VISIT, "left")
         if needs(STAND_COLUMNS):
             rows = stems.with_stands(rows, stems.stand_structure(self.counted_stems))
         if needs(REGENERATION_COLUMNS):
             rows = visits.with_regeneration(rows, self.regeneration_records)
+        if needs(INDICATOR_COLUMNS):
+            # This join is by site, and comes last so that those by visit share one partitioning.
+            rows = self.indicator_lists.with_own_count(rows)
         return rows.select(*VISIT, *columns)
 
+    def _flora_measures(self, columns: Sequence[str]) -> DataFrame:
+        """The visits with ground flora, with at least those of the named measures that plant records give."""
+        indicators = None if set(columns).isdisjoint(INDICATOR_COLUMNS) else self.indicator_lists
+        if indicators or not set(columns).isdisjoint(COVER_BASED_COLUMNS):
+            return flora.plot_diversity(self.harmonised_flora, self.growth_forms, indicators)
+        return flora.plot_richness(self.sightings, self.growth_forms) if "species_rich" in columns else self.flora_visits
+
     def plot_frame(self, *columns: str) -> DataFrame:
         """:meth:`plot_measures` with the disease status and the scaled survey day."""
         return cohorts.with_scaled_day(self.plot_measures(list(dict.fromkeys([*columns, *METADATA_COLUMNS]))))
@@ -155,7 +165,9 @@ class Study(Inputs):
 
     def stored_grains(self, names: Collection[str] = RESPONSES) -> list[Grain]:
         """:meth:`grains`, computed once for a job that reads them more than once."""
-        summaries, responses = zip(*self.grains(names))
+        by_site = {response.name for response in SITE_RESPONSES}
+        study = _OneScan(self) if by_site & set(names) and set(names) - by_site else self
+        summaries, responses = zip(*study.grains(names))
         return list(zip(side_by_side(self.spark, [partial(materialise, rows) for rows in summaries]), responses))
 
     def model_rows(self, names: Collection[str] = RESPONSES, keep: Sequence[str] = ()) -> DataFrame:
@@ -178,3 +190,29 @@ class Study(Inputs):
         )
         with_climate = cohort.join(covariates, SITE_WAVE)
         return with_climate.select(*VISIT, "exposure", "ash", "deer_rank", "yday", *PATH_COLUMNS, *climate.MEASURES)
+
+
+class _SomeSites(Study):
+    def __init__(self, whole: Study, chosen: DataFrame):
+        super().__init__(whole.spark, whole.folder)
+        distinct = materialise(chosen.select("site_no").dropna().distinct())
+        self._chosen = broadcast_if_small(distinct, distinct.count())
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = super().__getitem__(name)
+        site = "site" if "site" in rows.columns else "site_no"
+        return rows.join(self._chosen.toDF(site), site, "left_semi") if name in FIELD_TABLES else rows
+
+
+class _OneScan(Study):
+    """A study whose plot and site tables share one pass over the plant records and one over the visit sheets."""
+
+    def __init__(self, plain: Study):
+        super().__init__(plain.spark, plain.folder)
+        listed = flora.plot_diversity(plain.harmonised_flora, plain.growth_forms, plain.indicator_lists, list_species=True)
+        shared = [partial(materialise, rows) for rows in (listed, plain.visit_metadata)]
+        self._listed, self.visit_metadata = side_by_side(self.spark, shared)
+        self.sightings = self._listed.select(*VISIT, F.explode("amalgam_codes").alias("amalgam_code"))
+
+    def _flora_measures(self, columns: Sequence[str]) -> DataFrame:
+        return self._listed.where("species_rich > 0")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -16,7 +15,7 @@ from coppice.operators.visits import with_regeneration
 from coppice.plans.quality import country_conflicts
 from coppice.plans.study import SUMMARY_COLUMNS, Study
 from coppice.protocol import PLOT, SITE_WAVE, VISIT
-from coppice.session import materialise, side_by_side
+from coppice.session import materialise, once, side_by_side
 from coppice.sources.tables import Inputs, TableStore
 
 FLORA_TABLES = ("flora_new", "flora_old", "taxa")
@@ -66,14 +65,11 @@ class _SharingStudy(Study):
 
     def __init__(self, spark: SparkSession, source: str, store: TableStore):
         super().__init__(spark, source)
-        self._store, self._lock, self._metadata = store, threading.Lock(), None
+        self._store, self._metadata = store, once(lambda: materialise(Study(spark, source).visit_metadata))
 
     @property
     def visit_metadata(self) -> DataFrame:
-        with self._lock:
-            if self._metadata is None:
-                self._metadata = materialise(super().visit_metadata)
-        return self._metadata
+        return self._metadata()
 
     @property
     def flora_visits(self) -> DataFrame:
@@ -132,6 +128,17 @@ class SummarisedStudy(Study):
     def host_plots(self) -> DataFrame:
         return self.store.read("host_plots")
 
+    @cached_property
+    def site_climate(self) -> DataFrame:
+        return self.store.read("site_climate")
+
+
+def study_and_store(spark: SparkSession, source: str, output: str | None) -> tuple[Study, TableStore]:
+    """The study and its output folder. If all summary tables are finished there, the study reads those."""
+    study = Study(spark, source)
+    store = TableStore(spark, output, study.version())
+    return SummarisedStudy(spark, source, output, ()) if all(map(store.finished, SUMMARIES)) else study, store
+
 
 def summary_tables_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish all six summary tables, and count the rows, sites and nulls that their CSV files hold."""

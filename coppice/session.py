@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+COSTLY_TASK_BYTES = 8 << 20
+
 _checkpoint_lock = threading.Lock()
 
 
@@ -78,8 +81,14 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that are few in bytes but costly to process, which Spark would pack into few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Spread rows that are few in bytes but costly to process, which Spark would pack into few tasks.
+
+    There is a task per core, and more as the rows' estimated size grows, up to the session's shuffle partitions.
+    """
+    spark = rows.sparkSession
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(size // COSTLY_TASK_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -89,6 +98,17 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that runs when it is first needed, however many steps running side by side ask for it."""
+    lock, remembered = threading.Lock(), cache(step)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent steps together, so that one's small stages fill the slots another leaves idle."""
     with ThreadPoolExecutor(max_workers=12) as pool:

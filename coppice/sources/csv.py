@@ -28,17 +28,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, single_lines: bool = False) -> DataFrame:
     """Read the declared columns by header name, in any order and case; other columns are ignored.
 
     Empty text, NA and NaN become null. A missing column, files whose headers disagree, and a value
     that does not fit its type all stop the read.
+
+    A file whose values may span lines goes to one task. Declaring ``single_lines`` lets many tasks share
+    it; the files are then first searched for a line that ends inside quotes, which stops the read too.
     """
-    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    (first_line,) = lines.first() or [""]
+    lines = spark.read.text(path, lineSep="\n")
+    if single_lines and not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        raise SchemaError(f"{path} was declared to have single lines, but a quoted value spans lines")
+    (first_line,) = lines.where("_metadata.file_block_start = 0").first() or [""]
     header = [name or DIALECT["nullValue"] for name in next(csv.reader([first_line]))]
     line_ends = {} if first_line.endswith("\r") else {"lineSep": "\n"}
-    options = {**DIALECT, **line_ends, "multiLine": True}
+    options = {**DIALECT, **line_ends, "multiLine": not single_lines}
 
     declared = {field.name.lower(): field.dataType for field in schema}
     missing = declared.keys() - {name.lower() for name in header}

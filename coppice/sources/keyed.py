@@ -13,6 +13,7 @@ from coppice.session import literal_table
 from coppice.sources.files import Folder
 
 _COMMITTED = "_COMMITTED"
+BUCKETS = 4096
 
 
 class KeyedTable:
@@ -21,9 +22,21 @@ class KeyedTable:
     Every attempt writes a new folder, which counts only once it has its marker, so a writer that
     stops leaves the table as it was. After ``snapshot_every`` batches the merged table is written
     out. Reads start from there, and the owner of the table may discard the folders before it.
+
+    With ``bucket_by``, files are ordered by a hash bucket of those key columns. A read of matching rows
+    then skips the row groups and pages of all other buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        snapshot_every: int = 32,
+        bucket_by: Sequence[str] = (),
+    ):
+        self._bucket = F.pmod(F.hash(*bucket_by), F.lit(BUCKETS)).alias("_bucket") if bucket_by else None
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
@@ -50,9 +63,13 @@ class KeyedTable:
         live = self._live_folders()
         if not live:
             return literal_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*(self.folder / name for name in live))
-        columns = rows.columns[:-1]
+        reader = self.spark.read.schema(f"{self.schema}, _batch bigint, _bucket int")
+        rows = reader.parquet(*(self.folder / name for name in live))
+        columns = rows.columns[:-2]
         if matching is not None:
+            if self._bucket is not None:
+                touched = ", ".join(str(bucket) for (bucket,) in matching.select(self._bucket).distinct().collect())
+                rows = rows.where(f"_bucket IN ({touched or 'NULL'})")
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(live) > 1:
             latest = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.key]
@@ -61,6 +78,8 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
         name = f"{batch:012d}-{kind}-{uuid.uuid4().hex}"
+        if self._bucket is not None:
+            rows = rows.select("*", self._bucket).hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
         rows.withColumn("_batch", F.lit(batch).cast("bigint")).write.parquet(self.folder / name)
         self.folder.write_text(f"{name}/{_COMMITTED}", "")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +64,12 @@ class TableStore:
         """The store for one job's own tables, in a folder of that name."""
         return TableStore(self.spark, self.folder / name, self.input_version)
 
+    def depending_on(self, settings: str) -> TableStore:
+        """The same folder, for tables that must also be redone when these settings change."""
+        return TableStore(self.spark, self.folder.path, f"{self.input_version} {settings}")
+
     def finished(self, name: str) -> bool:
-        return self._receipt(name).get("input_version") == self.input_version
+        return self.version_of(name) == self.input_version
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self._schema(name)).parquet(self.folder / f"{name}.parquet")
@@ -88,13 +92,17 @@ class TableStore:
         self._sign(name, stored.schema)
         return stored
 
-    def write_all(self, builders: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build and write independent tables side by side."""
+    def ensure(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table, which is built and written only if it is not finished."""
+        return self.read(name) if self.finished(name) else self.write(name, build())
 
-        def write(name: str) -> DataFrame:
-            return self.write(name, builders[name]())
+    def ensure_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """:meth:`ensure` independent tables side by side."""
+        return dict(zip(builders, side_by_side(self.spark, [partial(self.ensure, *item) for item in builders.items()])))
 
-        return dict(zip(builders, side_by_side(self.spark, [partial(write, name) for name in builders])))
+    def version_of(self, name: str) -> str | None:
+        """The input version that a table was finished for; None if it is missing or half-written."""
+        return self._receipt(name).get("input_version")
 
     def _write_typed(self, name: str, rows: DataFrame) -> DataFrame:
         if self.folder.has(_receipt_file(name)):

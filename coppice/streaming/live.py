@@ -36,7 +36,7 @@ def follow_plot_diversity(flora_new: DataFrame, taxa: DataFrame, folder: str) ->
     greatest cover per plot and taxon is stored, and the plots in a batch are recomputed from it.
     """
     spark = flora_new.sparkSession
-    covers = KeyedTable(spark, f"{folder}/covers", COVERS_SCHEMA, [*VISIT, "tenths"])
+    covers = KeyedTable(spark, f"{folder}/covers", COVERS_SCHEMA, [*VISIT, "tenths"], bucket_by=PLOT)
     plots = KeyedTable(spark, f"{folder}/plots", DIVERSITY_SCHEMA, PLOT)
     forms = flora.growth_forms(taxa)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,8 @@ from coppice.session import build_session, literal_table
 from coppice.sources.schemas import SCHEMAS
 from tests.untidy import write_untidy_copy
 
+DRAWS = 1000
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -53,6 +56,14 @@ def rows_of(spark):
     return build
 
 
+@pytest.fixture(scope="session")
+def workers():
+    """Processes for the exact sampler, which would otherwise keep Spark's jobs waiting for the interpreter."""
+    pool = ProcessPoolExecutor(4, get_context("spawn"))
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 class Results:
     """Runs each job once. On a study this small a job is mostly planning, so several run at a time."""
 
@@ -78,9 +89,9 @@ class Results:
         return self._outputs / name
 
     def _run(self, name: str) -> pa.Table:
-        job = self._jobs[name]
-        output = [str(self._outputs / name)] if "output" in inspect.signature(job).parameters else []
-        return job(self._spark, self._source, *output).toArrow()
+        job, options = self._jobs[name], {"output": str(self._outputs / name), "draws": DRAWS}
+        accepted = {option: value for option, value in options.items() if option in inspect.signature(job).parameters}
+        return job(self._spark, self._source, **accepted).toArrow()
 
 
 @pytest.fixture(scope="session")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 
+from coppice.models.catalogue import WAVE_MEANS
 from coppice.models.priors import Flat
-from coppice.models.spec import Part
+from coppice.models.spec import Model, Part
 from tests import brute
 
 
@@ -102,13 +105,13 @@ class ExactPosterior:
         return value, gradient
 
     def sample(self, draws: int, leaps: int = 30) -> list[dict[str, float]]:
-        """Draws of the coefficients and shares, after as many moves to tune step length and scales."""
+        """Draws of the named parameters, after as many moves to tune step length and scales."""
         random = np.random.default_rng(0)
         x, scale, step, path = np.zeros(self.ends[-1]), np.ones(self.ends[-1]), 0.02, []
         for name, piece in self.split(x).items():
             piece[:] = -1.0 if name.startswith("sd_") else random.normal(size=piece.shape) * (name == "mix")
         if self.part.family in ("poisson", "negbinomial", "gamma"):
-            levels = np.isin(self.part.model.terms, ["wave1", "wave2", "wave3"])
+            levels = np.isin(self.part.model.terms, ["intercept"] if "intercept" in self.part.columns else WAVE_MEANS)
             self.split(x)["b"][levels] = np.log(self.y.mean())
         self.split(scale)["b"][:] = 1 / np.maximum(1, np.abs(self.fixed).max(axis=0))
         with np.errstate(all="ignore"):
@@ -129,8 +132,34 @@ class ExactPosterior:
                     step *= np.exp((chance - 0.8) * (0.3 if move < 0.8 * draws else 0.05))
                     if move in (draws // 3, 2 * draws // 3):
                         scale = np.std(path[move // 2 :], axis=0) + 0.01
-        names = list(self.part.coefficients)
-        return [
-            dict(zip(names, p["b"])) | {f"simo_{name}": s for name, s in zip(names, brute.logistic(p["share"]))}
-            for p in map(self.split, path[draws:])
-        ]
+        return [self.named(self.split(x)) for x in path[draws:]]
+
+    def named(self, p: dict[str, np.ndarray]) -> dict[str, float]:
+        part, unit = self.part, p["mix"] / np.linalg.norm(p["mix"], axis=1)[:, None]
+        values = dict(zip(part.coefficients, p["b"]))
+        values |= {f"simo_{name}": share for name, share in zip(part.coefficients, brute.logistic(p["share"]))}
+        log_sds = dict(zip(part.site_effects, p["sd_site"])) | {name: p[f"sd_{name}"][0] for name in self.members}
+        values |= {part.group_name("sd", effect): np.exp(log_sd) for effect, log_sd in log_sds.items()}
+        effects = [effect.removeprefix("site_") for effect in part.site_effects]
+        for (first, one), (second, other) in combinations(zip(effects, unit), 2):
+            values[part.group_name("cor", first, second)] = one @ other
+        return values | ({part.dispersion: np.exp(p["t"][0])} if part.dispersion else {})
+
+
+def exact_draws(model: Model, rows: pd.DataFrame, draws: int = 500) -> list[dict[str, float]]:
+    """Draws of all parameters of a model, whose response is the column ``y``."""
+    halves = [ExactPosterior(part, rows).sample(draws) for part in model.parts]
+    return [both[0] | both[-1] for both in zip(*halves)]
+
+
+def expected_draws(model: Model, draws: list[dict[str, float]], cells: pd.DataFrame) -> np.ndarray:
+    """The expected response of each cell (column) in each draw (row)."""
+    values = brute.factor_values(cells)
+    return np.array([brute.expected(model.family, values, draw) for draw in draws])
+
+
+def assert_close(exact: np.ndarray, estimate: pd.Series, lower: pd.Series, upper: pd.Series) -> None:
+    """Estimates lie well within a posterior standard deviation of the exact medians, in intervals of like width."""
+    assert np.max(np.abs(estimate - np.median(exact, axis=0)) / exact.std(axis=0)) < 0.6
+    widths = (upper - lower) / np.ptp(np.quantile(exact, [0.025, 0.975], axis=0), axis=0)
+    assert 0.6 < widths.median() < 1.25 and widths.between(0.5, 2).all(), list(widths)

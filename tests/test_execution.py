@@ -9,6 +9,7 @@ import pytest
 from coppice.cli import main
 from coppice.operators.climate import measure_layers
 from coppice.operators.keys import attach
+from coppice.plans import frames, imported, paths
 from coppice.plans.study import DIVERSITY_COLUMNS, SUMMARY_COLUMNS, Study
 from coppice.session import apply_runtime_settings, shared_folder
 
@@ -17,6 +18,22 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """A session of its own, and the plans of all that is checkpointed in it."""
+    session, plans, frame = spark.newSession(), [], type(spark.range(0))
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    checkpoint = frame.checkpoint
+
+    def record(rows):
+        if rows.sparkSession is session:
+            plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    return session, plans
+
+
 def test_plot_summary_stays_in_the_jvm_and_never_gathers(spark, source):
     plan = plan_of(Study(spark, source).plot_measures(SUMMARY_COLUMNS))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
@@ -32,6 +49,39 @@ def test_climate_filter_reaches_the_scan(spark, source):
     assert re.search(r"PushedFilters: \[.*variable", plan_of(measure_layers(Study(spark, source)["climate_grid"])))
 
 
+def test_only_the_years_of_some_period_are_scanned(checkpointed, source):
+    assert "GreaterThanOrEqual(clim_year,1951)" in plan_of(Study(checkpointed[0], source).site_climate)
+
+
+def test_each_date_column_is_matched_once(spark, source):
+    plan = Study(spark, source).visit_metadata._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") == 3
+
+
+def test_wave_means_read_each_flora_table_once(checkpointed, source):
+    session, plans = checkpointed
+    everything = plan_of(frames.wave_means(session, source)) + "".join(plans)
+    assert [everything.count(f"{table}.parquet") for table in ("flora_old", "flora_new")] == [1, 1]
+
+
+def test_a_path_fit_checkpoints_its_visits_twice(checkpointed, source):
+    session, plans = checkpointed
+    paths.path_residual_smooth(session, source)
+    assert sum("species_rich" in plan for plan in plans) == 2
+
+
+def test_residuals_read_only_the_sites_that_a_fit_covers(checkpointed, source):
+    session, plans = checkpointed
+    imported.visit_residuals(session, source)
+    scans = len(re.findall(r"(flora|descriptors)_(old|new)\.parquet", plans[-1]))
+    assert scans == len(re.findall(r"BroadcastHashJoin \[site(_no)?#\w+\], .*LeftSemi", plans[-1])) > 0
+
+
+def test_draws_are_reduced_before_their_first_shuffle(spark, source):
+    plan = plan_of(imported.ratio_contrasts(spark, source))
+    assert plan.rindex("Exchange hashpartitioning") < plan.rindex("partial_collect_list")
+
+
 def test_a_large_site_is_split_when_its_aggregate_is_joined_back(spark):
     session = spark.newSession()
     apply_runtime_settings(session)

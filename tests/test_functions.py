@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.functions import dates, distributions, values
-from coppice.operators.predictive import coarsened
 from coppice.session import literal_table
 
 NAN, INF = float("nan"), float("inf")
@@ -70,8 +69,3 @@ def test_normal_quantile_is_accurate_into_the_far_tails(evaluate):
 def test_logistic_survives_extreme_log_odds(evaluate):
     cases = {0.0: 0.5, -1000.0: 0.0, 1000.0: 1.0}
     assert evaluate(distributions.logistic, cases) == list(cases.values())
-
-
-def test_coarsening_goes_up_to_two_significant_digits(evaluate):
-    cases = {0.0: 0.0, 7.0: 7.0, 99.0: 99.0, 100.0: 100.0, 101.0: 110.0, 0.01234: 0.013, -1.27: -1.2}
-    assert evaluate(coarsened, cases) == list(cases.values())

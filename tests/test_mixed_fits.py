@@ -1,18 +1,22 @@
 """Fits with group effects against dense matrices and dense grids."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from coppice.models import passes
+from coppice.models import integrals, passes
 from coppice.models.catalogue import pooled_model, with_groups
 from coppice.models.effects import GroupEffects
 from coppice.models.fitting import fit_models
 from coppice.models.panel import Block, Panel, read_blocks
+from coppice.models.posterior import draw_parameters
 from coppice.models.spec import Groups
 from coppice.operators.responses import RESPONSES
 from tests import brute
+from tests.sampler import assert_close, exact_draws
 
 JOBS = [
     "mixed_nested_fit",
@@ -197,6 +201,61 @@ def test_sites_split_over_tasks_give_the_same_fit(spark, forest, monkeypatch):
     assert (shuffled.n_rows, shuffled.n_sites) == (collected.n_rows, collected.n_sites)
     for found, wanted in zip(shuffled.likelihood, collected.likelihood):
         np.testing.assert_allclose(found, wanted, atol=1e-8)
+    np.testing.assert_allclose(shuffled.sites[0], collected.sites[0], atol=1e-8)
+
+
+def test_splitting_a_site_changes_no_fit_of_any_family(spark, forest, monkeypatch):
+    monkeypatch.setattr("coppice.models.newton.APPROXIMATE_TOLERANCE", 1e-3)
+    random, level = np.random.default_rng(5), forest.y.to_numpy()
+    responses = {
+        "stem_count": random.negative_binomial(5, 5 / (5 + np.exp(level))),
+        "ash_regen": random.random(len(level)) < brute.logistic(2 * level - 5),
+        "forb_cover": random.gamma(3, np.exp(level) / 3) * (random.random(len(level)) > 0.05),
+    }
+    models = [with_groups(pooled_model(RESPONSES[name]), Groups()) for name in responses]
+    frame = spark.createDataFrame(pa.Table.from_pandas(forest.assign(**responses)))
+    whole, split = (fit_models(Panel(frame, models, piece_rows), models) for piece_rows in (1000, 20))
+    for model in models:
+        assert split[model].converged and split[model].parts[0].sites and not whole[model].parts[0].sites
+        assert split[model].estimates == pytest.approx(whole[model].estimates, abs=2e-3, rel=1e-3)
+
+
+def test_a_search_for_effects_that_runs_out_is_not_converged(spark, forest, monkeypatch):
+    monkeypatch.setattr(integrals, "MODE_TOLERANCE", -1)
+    monkeypatch.setattr("coppice.models.newton.MAX_PASSES", 8)
+    model = replace(with_groups(pooled_model(RESPONSES["tree_richness"]), Groups()), for_draws=True)
+    frame = spark.createDataFrame(pa.Table.from_pandas(forest.assign(tree_richness=np.exp(forest.y).round())))
+    assert not fit_models(Panel(frame, [model]), [model])[model].converged
+
+
+def test_many_sites_match_the_exact_posterior_too(spark, workers):
+    random = np.random.default_rng(2)
+    rows = pd.DataFrame(np.indices((48, 4, 3)).reshape(3, -1).T + [0, 0, 1], columns=["site_no", "plot_no", "wave"])
+    chance = brute.logistic(random.normal(0, 0.9, 48)[rows.site_no] - 0.4 * rows.wave)
+    rows["y"] = rows["ash_regen"] = 1.0 * (random.random(len(rows)) < chance)
+    model = replace(with_groups(pooled_model(RESPONSES["ash_regen"]), Groups(site_waves=(2, 3))), for_draws=True)
+    exact = workers.submit(exact_draws, model, rows, 800)
+    fit = fit_models(Panel(spark.createDataFrame(pa.Table.from_pandas(rows)), [model]), [model])[model]
+    found = pd.DataFrame(model.parts[0].named(draw_parameters(fit.parts[0], 4000, [0])))
+    assert fit.converged and len(found.columns) == 10
+    wanted = pd.DataFrame(exact.result())[found.columns].to_numpy()
+    assert_close(wanted, found.median(), found.quantile(0.025), found.quantile(0.975))
+
+
+def test_a_replicate_is_one_joint_draw_whatever_the_layout(spark, forest):
+    model = replace(with_groups(pooled_model(RESPONSES["species_shannon"]), Groups(region=True)), for_draws=True)
+    frame = spark.createDataFrame(pa.Table.from_pandas(forest.rename(columns={"y": "species_shannon"})))
+    panels = Panel(frame, [model]), Panel(frame.repartition(5), [model], piece_rows=40)
+    fit = fit_models(panels[0], [model])[model]
+    visits = (GroupEffects(panel, [fit], 300).visits().orderBy("site_no", "plot_no", "wave") for panel in panels)
+    replicated, again = (np.stack(rows.toArrow()["replicated"].to_numpy()) for rows in visits)
+    np.testing.assert_allclose(again, replicated, atol=1e-8)
+
+    # The data fix the mean of n visits that share their effects to sigma / sqrt(n), and new noise adds as much again.
+    for chosen in (forest.site_no >= 0, forest.site_no == 0, forest.awi_region == "r1"):
+        means, error = replicated[chosen].mean(axis=0), fit.estimates["sigma"] / np.sqrt(chosen.sum())
+        assert means.std() == pytest.approx(np.sqrt(2) * error, rel=0.15)
+        assert means.mean() == pytest.approx(forest.y[chosen].mean(), abs=0.6 * error)
 
 
 def test_sites_of_one_or_two_plots_converge(spark, forest):

@@ -102,6 +102,15 @@ def test_random_responses_have_their_family_s_moments(family, given_mean, disper
     assert y.var() == pytest.approx(variance, rel=0.06)
 
 
+@pytest.mark.parametrize(("family", "mean", "trials"), [("poisson", 3.0, 1), ("poisson", 300.0, 1), ("binomial", 0.02, 500)])
+def test_counts_have_their_exact_distribution_on_both_sides_of_a_split(family, mean, trials):
+    n, support = 200_000, np.arange(500.0)
+    y = sampling.sample(family, np.full(n, mean), np.full(n, np.nan), np.full(n, float(trials)), np.arange(n))
+    eta = np.log(mean / (1 - mean) if family == "binomial" else mean)
+    wanted = np.exp(brute.log_density(family, support, eta, trials=trials)).cumsum()
+    assert np.abs(np.bincount(y.astype(int), minlength=500).cumsum() / n - wanted).max() < 1.6 / np.sqrt(n)
+
+
 def test_priors_must_match_the_parameters():
     model = catalogue.path_models("no_climate")[0]
     with pytest.raises(ValueError, match="has no parameter b_winter_tasmin"):

@@ -50,6 +50,18 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path, header):
         read_csv(spark, str(file), StructType.fromDDL("id bigint, site_no bigint"))
 
 
+def test_a_file_of_single_lines_is_split_and_a_false_declaration_stops(spark, tmp_path):
+    session, file, schema = spark.newSession(), tmp_path / "notes.csv", StructType.fromDDL(NOTES)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    file.write_text("id,note,size\n" + "".join(f'{n},"a ""b"", c",NA\n' for n in range(1000)))
+    rows = read_csv(session, str(file), schema, single_lines=True).selectExpr("*", "spark_partition_id()").collect()
+    assert sorted(row[:3] for row in rows) == [(n, 'a "b", c', None) for n in range(1000)]
+    assert len({row[3] for row in rows}) > 3
+    file.write_text('id,size,note\n1,2.0,"broken\n3,4.0,line"\n')
+    with pytest.raises(SchemaError, match="spans lines"):
+        read_csv(session, str(file), schema, single_lines=True)
+
+
 def test_ingested_folder_is_a_study_with_its_quarantine(spark, results):
     folder = results.output("survey_ingest")
     Inputs(spark, str(folder)).check("flora_old")
@@ -118,6 +130,15 @@ def test_keyed_table_survives_a_stop_a_repeat_and_a_snapshot(spark, tmp_path):
     assert folders == {"2-snapshot", "3-changes"}
 
 
+def test_matching_rows_are_read_from_their_buckets_only(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), NOTES, ["id"], bucket_by=["id"])
+    for batch, note in enumerate("ab"):
+        table.upsert(literal_table(spark, [(n, note, 1.0) for n in range(batch, 100)], NOTES), batch)
+    rows = table.read(matching=spark.range(2))
+    assert sorted(rows.collect()) == [(0, "a", 1.0), (1, "b", 1.0)]
+    assert "PushedFilters: [In(_bucket" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merging_a_wave_again_changes_nothing(spark, source, results, tmp_path):
     folder = shutil.copytree(results.output("plot_summary_wave_merge"), tmp_path / "output")
     key = ["site_no", "plot_no", "wave"]
