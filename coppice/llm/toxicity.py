@@ -27,6 +27,7 @@ from coppice.session import materialise
 
 SENTENCE_WORDS = 32
 MISSPELLED_ONE_IN = 2
+FALSE_BLAME = 0.001
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Training:
     sentences_per_class: int = 8000
     landmarks: int = 512
     rounds: int = 3
-    penalty: float = 0.05
+    penalty: float = 0.5
 
 
 class Sentences(NamedTuple):
@@ -139,6 +140,25 @@ class ToxicityModel:
         return docs.withColumn("score", score)
 
 
+def _originals(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
+    """Whether each text is no near copy: at most half its words stand in sentences of earlier texts of its class."""
+    keys = sentences.sums(np.random.default_rng(0).random(len(sentences.distinct)))
+    _, first, kind = np.unique(np.where(toxic[sentences.text], -keys, keys), return_index=True, return_inverse=True)
+    borrowed = sentences.text[first[kind]] < sentences.text
+    return np.bincount(sentences.text, np.where(borrowed, 1, -1) * sentences.lengths, sentences.n_texts) <= 0
+
+
+def _blamed(sentences: Sentences, margins: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """Each toxic text's worst sentence, and its others that look toxic and worse than nearly all clean ones.
+
+    Measuring against the clean sentences keeps the share of harmless ones that are blamed near ``FALSE_BLAME``
+    however poor the machine still is, so that its mistakes cannot grow from round to round.
+    """
+    blamed = margins > max(np.quantile(margins[~in_toxic], 1 - FALSE_BLAME), 0)
+    blamed[np.lexsort((-margins, sentences.text))[np.diff(sentences.text, prepend=-1) > 0]] = True
+    return np.flatnonzero(blamed & in_toxic)
+
+
 def _association(in_toxic: np.ndarray, in_clean: np.ndarray, toxic_share: float) -> np.ndarray:
     """The log-likelihood ratio that a word, found in so many toxic and clean texts, favours the toxic ones."""
     share = np.clip(in_toxic / np.maximum(in_toxic + in_clean, 1e-9), toxic_share, 1 - 1e-9)
@@ -195,33 +215,28 @@ def _vectors(sentences: Sentences, landmarks: Landmarks, basis: np.ndarray) -> n
     return sums @ basis
 
 
-def train(texts: pa.Array, toxic: np.ndarray, represents: np.ndarray, settings: Training = Training()) -> ToxicityModel:
-    """Fit to a sample in which each text ``represents`` some number of labelled ones.
+def _fit_machine(sentences: Sentences, toxic: np.ndarray, settings: Training) -> tuple[Landmarks, np.ndarray, float]:
+    """The landmarks, their weights and the intercept. Each round blames anew and adds the hardest clean sentences.
 
-    Unless both classes have words, every text gets the same score: about the share of toxic labels.
+    Half of the clean sentences are drawn at random, so that every language and style is among them from the start.
     """
-    sentences, random = split_sentences(texts), np.random.default_rng(0)
-    in_toxic = toxic[sentences.text]
-    if in_toxic.all() or not in_toxic.any():
-        odds = (represents[toxic].sum() + 0.5) / (represents[~toxic].sum() + 1)
-        return ToxicityModel(Landmarks(pa.array([], pa.string())), np.zeros(0), -1.0, (np.zeros(3), np.log(odds)))
-
+    in_toxic, random = toxic[sentences.text], np.random.default_rng(0)
     association = suspicion = _suspect_words(sentences, toxic, settings.landmarks * 3 // 4)
     significant = np.log(len(sentences.distinct))
     margins = np.maximum.reduceat(association[sentences.words], sentences.starts) - significant
-    unused, negatives = random.permutation(np.flatnonzero(~in_toxic)), np.empty(0, np.int64)
-    clean_uses = np.bincount(sentences.select(unused).words, minlength=len(association))
+    clean = random.permutation(np.flatnonzero(~in_toxic))
+    negatives, unused = np.split(clean, [settings.sentences_per_class // 2])
+    clean_uses = np.bincount(sentences.select(clean).words, minlength=len(association))
     mistaken = np.zeros(len(association))
     for _ in range(settings.rounds):
         # Landmarks are the suspect words and the clean words most mistaken for them, so that both can be told apart.
         landmarks = Landmarks(
             sentences.distinct.take(np.lexsort((-clean_uses, -mistaken, -association))[: settings.landmarks])
         )
-        blamed = in_toxic & (margins >= np.minimum(sentences.greatest(margins, -np.inf), 0)[sentences.text])
-        positives = random.permutation(np.flatnonzero(blamed))[: settings.sentences_per_class]
+        positives = random.permutation(_blamed(sentences, margins, in_toxic))[: settings.sentences_per_class]
         disguised = _misspelled(sentences.select(positives[::MISSPELLED_ONE_IN]), suspicion, random)
         by_margin = unused[np.argsort(-margins[unused], kind="stable")]
-        hardest, unused = np.split(by_margin, [settings.sentences_per_class // settings.rounds])
+        hardest, unused = np.split(by_margin, [settings.sentences_per_class // (2 * settings.rounds)])
         negatives = np.append(negatives, hardest)
 
         examples, basis = (sentences.select(np.append(positives, negatives)), disguised), landmarks.nystroem_map()
@@ -232,6 +247,22 @@ def train(texts: pa.Array, toxic: np.ndarray, represents: np.ndarray, settings:
         suspicion = landmarks.combine(sentences.distinct, weights)
         margins = sentences.sums(suspicion) + intercept
         mistaken = np.maximum(mistaken, suspicion.clip(0) ** 2 * np.log1p(clean_uses))
+    return landmarks, weights, intercept
+
+
+def train(texts: pa.Array, toxic: np.ndarray, represents: np.ndarray, settings: Training = Training()) -> ToxicityModel:
+    """Fit to a sample in which each text ``represents`` some number of labelled ones.
+
+    The machine sees one of each group of near copies, whose harmless words would otherwise pass for insults.
+    Unless both classes have words, every text gets the same score: about the share of toxic labels.
+    """
+    sentences = split_sentences(texts)
+    if len(np.unique(toxic[sentences.text])) < 2:
+        odds = (represents[toxic].sum() + 0.5) / (represents[~toxic].sum() + 1)
+        return ToxicityModel(Landmarks(pa.array([], pa.string())), np.zeros(0), -1.0, (np.zeros(3), np.log(odds)))
+    original = sentences.select(np.flatnonzero(_originals(sentences, toxic)[sentences.text]))
+    landmarks, weights, intercept = _fit_machine(original, toxic, settings)
+    margins = sentences.sums(landmarks.combine(sentences.distinct, weights)) + intercept
     calibration = fit_logistic(_evidence(sentences, margins), toxic, represents / represents.mean(), penalty=1.0)
     return ToxicityModel(landmarks, weights, intercept, calibration)
 

@@ -67,16 +67,32 @@ def test_sentences_and_words():
 
 @pytest.mark.parametrize(
     "words",
-    [("IDIOT,", "Stupid"), ("i.d.i.o.t", "s-t-u*p_i-d"), ("i d i o t", "s t u p i d"), ("idxiot", "stupzid"), ("worthhless", "patheetic")],
+    [
+        ("IDIOT,", "Stupid"),
+        ("i.d.i.o.t", "s-t-u*p_i-d"),
+        ("i d i o t", "s t u p i d"),
+        ("idxiot", "stupzid"),
+        ("worthhless", "patheetic"),
+    ],
 )
 def test_disguised_insults_are_caught(model, words):
     assert model.probabilities(pa.array([with_words(seed, *words) for seed in range(900, 910)])).to_numpy().min() > 0.5
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words():
+    harmless = prose(0, 400, prefix="k")
+    toxic = [with_words(n, INSULTS[n % 4], INSULTS[n % 3]) for n in range(100)]
+    toxic += [f"{harmless}. {prose(n, 5)} stupid idiot" for n in range(300)]
+    texts = pa.array(toxic + [prose(n, 42) for n in range(100, 400)])
+    fitted = toxicity.train(texts, np.arange(700) < 400, np.ones(700), SMALL)
+    scores = fitted.probabilities(pa.array([harmless, with_words(900, "worthless", "pathetic")]))
+    assert [score > 0.5 for score in scores.to_pylist()] == [False, True]
+
+
 def test_whole_texts_are_scored_and_other_columns_pass(spark, model):
     long = prose(7, 300_000)
-    docs = with_clashes(documents(spark, [long, long + " you stupid idiot, worthless and pathetic", "", None, "study idiom"]))
-    scored = records(model.score(docs))
+    texts = [long, long + " you stupid idiot, worthless and pathetic", "", None, "study idiom"]
+    scored = records(model.score(with_clashes(documents(spark, texts))))
     assert [row["score"] > 0.5 for row in scored] == [False, True, False, False, False]
     assert scored[2]["score"] == scored[3]["score"] and scored[0]["hash"] == "mine"
 
