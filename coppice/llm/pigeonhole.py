@@ -45,6 +45,21 @@ def _field_values(bits: np.ndarray, field: np.ndarray) -> np.ndarray:
     return bits[:, field] @ (1 << np.arange(len(field)))
 
 
+def cheapest_part_count(count: float, distance: int) -> int:
+    """The number of parts that costs least for ``count`` evenly spread fingerprints.
+
+    Narrow parts need few probes, but their buckets fill as the corpus grows, so a larger one gets wider parts.
+    There are at most ``distance`` parts, which leaves every fingerprint a step of threshold to place.
+    """
+
+    def cost(n_parts: int) -> float:
+        width, reaches = BITS // n_parts, map(len, np.array_split(range(distance + 1), n_parts))
+        probes = sum(math.comb(width, gap) for reach in reaches for gap in range(reach))
+        return PROBE_COST * (probes + n_parts) + probes * count / 2**width
+
+    return min(range(1, min(distance, BITS) + 1), key=cost, default=1)
+
+
 def correlated_parts(together: np.ndarray, count: float, n_parts: int) -> list[np.ndarray]:
     """Parts of nearly equal width, each grown from the bits most correlated with those already in it.
 
@@ -93,7 +108,7 @@ class ProbePlan:
     nearby: list[list[np.ndarray]]
 
     @classmethod
-    def fit(cls, distinct: DataFrame, distance: int, n_parts: int) -> ProbePlan:
+    def fit(cls, distinct: DataFrame, distance: int, n_parts: int | None = None) -> ProbePlan:
         """Measure bit correlations and then value frequencies, both over all fingerprints."""
 
         def count_bit_pairs(batches: Batches) -> np.ndarray:
@@ -102,7 +117,7 @@ class ProbePlan:
 
         pairs = sum_over_tasks(distinct, count_bit_pairs, (BITS + 1) ** 2).reshape(BITS + 1, -1)
         count = pairs[BITS, BITS]
-        parts = correlated_parts(pairs[:BITS, :BITS], count, n_parts)
+        parts = correlated_parts(pairs[:BITS, :BITS], count, n_parts or cheapest_part_count(count, distance))
         fields = [field for part in parts for field in _fields(part)]
         values = np.arange(1 << FIELD_BITS, dtype=np.uint16)
 
@@ -181,13 +196,15 @@ def _verify(distance: int, batches: Batches) -> Batches:
                 yield stars(left[linked], right[linked])
 
 
-def hamming_links(distinct: DataFrame, distance: int = 3, n_parts: int = 3, tile_rows: int = 1024) -> DataFrame:
+def hamming_links(
+    distinct: DataFrame, distance: int = 3, n_parts: int | None = None, tile_rows: int = 1024
+) -> DataFrame:
     """Links that connect two of the ``distinct`` fingerprints exactly if steps within ``distance`` bits do.
 
-    Fewer and wider parts mean more probes but fewer candidates. Neither ``n_parts`` nor ``tile_rows``, the
-    number of entries and of probes that a tile is sized for, changes which fingerprints are connected.
+    ``n_parts`` defaults to :func:`cheapest_part_count`. Neither it nor ``tile_rows``, the number of entries and
+    of probes that a tile is sized for, changes which fingerprints are connected.
     """
-    if distance < 0 or not 1 <= n_parts <= BITS:
+    if distance < 0 or not (n_parts is None or 1 <= n_parts <= BITS):
         raise ValueError(f"distance must not be negative, and n_parts must lie between 1 and {BITS}")
     plan = ProbePlan.fit(distinct, distance, n_parts)
     signatures = distinct.mapInArrow(plan.signatures, "bucket long, probe boolean, fingerprint long")

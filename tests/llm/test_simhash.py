@@ -42,7 +42,8 @@ def crowded_fingerprints() -> np.ndarray:
     anywhere = random.integers(-(2**63), 2**63, 300)
     cloud = np.concatenate([anywhere[0] ^ flips(100, bits) for bits in range(1, 7)])
     chain = np.bitwise_xor.accumulate(flips(200, 3)) ^ anywhere[1]
-    return np.unique(np.concatenate([anywhere, cloud, chain, random.integers(2**20, size=600), anywhere ^ flips(300, 3)]))
+    alike = random.integers(2**20, size=600)
+    return np.unique(np.concatenate([anywhere, cloud, chain, alike, anywhere ^ flips(300, 3)]))
 
 
 def test_groups_equal_those_from_all_pairs(result, table):
@@ -54,7 +55,7 @@ def test_groups_equal_those_from_all_pairs(result, table):
     assert Counter(tuple(row.values()) for row in result(near_duplicate_groups).to_pylist()) == Counter(wanted)
 
 
-@pytest.mark.parametrize(("distance", "n_parts", "tile_rows"), [(3, 3, 1024), (3, 4, 16), (4, 2, 64)])
+@pytest.mark.parametrize(("distance", "n_parts", "tile_rows"), [(3, 3, 1024), (3, 4, 16), (4, 2, 64), (1, None, 64)])
 def test_no_link_is_lost_in_crowded_buckets(spark, distance, n_parts, tile_rows):
     fingerprints = crowded_fingerprints()
     rows = spark.createDataFrame(pa.table({"fingerprint": fingerprints}))
@@ -70,6 +71,11 @@ def test_a_crowded_part_is_not_probed(spark):
     assert (thresholds[crowded] == -1).all() and (thresholds.sum(axis=0) == 1).all()
 
 
+def test_parts_widen_as_the_corpus_grows():
+    assert [pigeonhole.cheapest_part_count(count, 3) for count in (0, 1e7, 1e9, 1e11)] == [3, 3, 2, 2]
+    assert pigeonhole.cheapest_part_count(1e6, 0) == 1
+
+
 def test_correlated_bits_share_a_part():
     bits = np.random.default_rng(0).integers(2, size=(2000, 64))
     bits[:, ::8] = bits[:, [0]]
