@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from coppice.llm import frames, queries
 from coppice.llm.simhash import near_duplicates
+from tests.llm.corpus import CLASHING, documents, prose, records, with_clashes
 
 QUERIES = [
     queries.toxicity_scores,
@@ -46,7 +47,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, output, result, table)
     assert len(filtered) > len(distinct) == round((1 / groups.group_size).sum())
     assert set(distinct.doc_id) == set(groups.component_id.fillna(-99))
 
-    assert sorted(redacted.doc_id) == sorted(distinct.doc_id) and list(redacted.n_chars) == list(redacted.text.str.len())
+    assert sorted(redacted.doc_id) == sorted(distinct.doc_id)
+    assert list(redacted.n_chars) == list(redacted.text.str.len())
     assert distinct.text.str.contains("@").any() and not redacted.text.str.contains("@").any()
     assert set(distinct.text[~distinct.text.str.contains("[0-9@]")]) <= set(redacted.text)
 
@@ -64,7 +66,20 @@ def test_a_second_run_redoes_only_the_unfinished_stage(spark, corpus, output):
     (output / "packing.parquet" / "_RECEIPT").write_text("")
     again = corpus_pipeline.run(spark, corpus, str(output)).toArrow().to_pandas()
     assert files()[:-1] == before[:-1] and files()[-1] != before[-1]
-    pd.testing.assert_frame_equal(*(rows.sort_values(["sequence_id", "offset"], ignore_index=True) for rows in (again, pieces)))
+    place = ["sequence_id", "offset"]
+    pd.testing.assert_frame_equal(*(rows.sort_values(place, ignore_index=True) for rows in (again, pieces)))
+
+
+def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, corpus):
+    texts, ids = [None, "", prose(0, 40), prose(0, 40), prose(1, 40)], [1, 2, 3, 3, None]
+    docs = with_clashes(documents(spark, texts, doc_id=ids, lang=[None] * 5, source=[None] * 5))
+    with ThreadPoolExecutor(5) as pool:
+        outputs = list(pool.map(lambda stage: records(stage[1](spark, docs, corpus)), corpus_pipeline.STAGES))
+    everything = [0, 1, 2, 3, 3]
+    kept = [sorted(row["doc_id"] or 0 for row in rows) for rows in outputs]
+    assert kept == [[0, 3, 3], [0, 1, 3], everything, everything, everything]
+    for row in (row for rows in outputs[:-1] for row in rows):
+        assert list(row) == docs.columns and {row[name] for name in CLASHING} == {"mine"}
 
 
 def test_empty_tables_give_empty_results_with_the_usual_columns(spark, table, result, tmp_path):
