@@ -117,7 +117,7 @@ class Plots:
         return (self.loadings @ effects.T).take(self.site, axis=1)
 
     def joint_mode(self, prior_mean: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The most likely site effects and b, and b's precision, by Newton steps; clears ``settled`` if they run out."""
+        """The most likely site effects and b, and b's precision. Clears ``settled`` if the Newton steps run out."""
         data, Z = self.data, self.loadings
         u, b = prior_mean.copy(), np.zeros(len(self.site))
         limit = np.inf if self.part.family == "gaussian" else 0.85

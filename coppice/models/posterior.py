@@ -151,7 +151,8 @@ def estimates_as_draws(spark: SparkSession, fits: Sequence[Fit], designs: Sequen
         for model_id, (fit, design) in enumerate(zip(fits, designs), 1)
         for name, value in fit.estimates.items()
     ]
-    return literal_table(spark, rows, f"{_FIT_SCHEMA}, parameter string, site_no long, chain int, draw int, value double")
+    schema = f"{_FIT_SCHEMA}, parameter string, site_no long, chain int, draw int, value double"
+    return literal_table(spark, rows, schema)
 
 
 def coefficient_moments(

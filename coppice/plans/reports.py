@@ -114,7 +114,8 @@ class _Report:
         if design.disease and design.deer:
             cohort = self.study.joint_cohort(self.study.plot_frame())
             builders["risk_by_exposure"] = partial(cohorts.risk_by_exposure, cohort)
-        sized = self.tables.ensure_all(builders)["cells"].join(self.saved.fits.select("model_id", "wave_rows"), "model_id")
+        written = self.tables.ensure_all(builders)
+        sized = written["cells"].join(self.saved.fits.select("model_id", "wave_rows"), "model_id")
         levels = [name for name, varies in (("exposure", design.disease), ("deer", design.deer)) if varies]
         estimates = "wave_rows[wave - 1] AS n_rows", "median AS estimate", "lower95", "upper95"
         return sized.selectExpr("response", "wave", *levels, *estimates)

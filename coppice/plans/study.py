@@ -135,7 +135,9 @@ class Study(Inputs):
         indicators = None if set(columns).isdisjoint(INDICATOR_COLUMNS) else self.indicator_lists
         if indicators or not set(columns).isdisjoint(COVER_BASED_COLUMNS):
             return flora.plot_diversity(self.harmonised_flora, self.growth_forms, indicators)
-        return flora.plot_richness(self.sightings, self.growth_forms) if "species_rich" in columns else self.flora_visits
+        if "species_rich" in columns:
+            return flora.plot_richness(self.sightings, self.growth_forms)
+        return self.flora_visits
 
     def plot_frame(self, *columns: str) -> DataFrame:
         """:meth:`plot_measures` with the disease status and the scaled survey day."""
@@ -209,7 +211,9 @@ class _OneScan(Study):
 
     def __init__(self, plain: Study):
         super().__init__(plain.spark, plain.folder)
-        listed = flora.plot_diversity(plain.harmonised_flora, plain.growth_forms, plain.indicator_lists, list_species=True)
+        listed = flora.plot_diversity(
+            plain.harmonised_flora, plain.growth_forms, plain.indicator_lists, list_species=True
+        )
         shared = [partial(materialise, rows) for rows in (listed, plain.visit_metadata)]
         self._listed, self.visit_metadata = side_by_side(self.spark, shared)
         self.sightings = self._listed.select(*VISIT, F.explode("amalgam_codes").alias("amalgam_code"))

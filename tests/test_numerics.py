@@ -102,7 +102,9 @@ def test_random_responses_have_their_family_s_moments(family, given_mean, disper
     assert y.var() == pytest.approx(variance, rel=0.06)
 
 
-@pytest.mark.parametrize(("family", "mean", "trials"), [("poisson", 3.0, 1), ("poisson", 300.0, 1), ("binomial", 0.02, 500)])
+@pytest.mark.parametrize(
+    ("family", "mean", "trials"), [("poisson", 3.0, 1), ("poisson", 300.0, 1), ("binomial", 0.02, 500)]
+)
 def test_counts_have_their_exact_distribution_on_both_sides_of_a_split(family, mean, trials):
     n, support = 200_000, np.arange(500.0)
     y = sampling.sample(family, np.full(n, mean), np.full(n, np.nan), np.full(n, float(trials)), np.arange(n))

@@ -52,7 +52,8 @@ def test_a_point_on_an_edge_lies_in_the_cell_east_and_north_of_it(study):
 
 
 def test_climate_windows_include_both_ends_and_nothing_else(study):
-    years = {1950: 900, 1951: 10, 1970: 20, 1971: 900, None: 33, 1997: 900, 1998: 1, 2002: 2, 2003: 6, 2021: 8, 2022: 900}
+    years = {1950: 900, 1951: 10, 1970: 20, 1971: 900, None: 33}
+    years |= {1997: 900, 1998: 1, 2002: 2, 2003: 6, 2021: 8, 2022: 900}
     run = study(
         descriptors_old=[header(site, at=(0.0, 0.0)) for site in (1, 2)],
         descriptors_new=[started(1, 1, "1-May-03"), started(1, 2, "1-May-21"), started(2, 1, "1-May-23")],
@@ -73,7 +74,12 @@ def test_climate_windows_include_both_ends_and_nothing_else(study):
 def test_agreed_dates_override_the_sheets_and_an_unreadable_one_hides_its_visit(study):
     run = study(
         descriptors_old=[header(53, "1/1/71", "2/2/03"), header(53, "x", "1/2/03"), (53, 1), (68, 4, 2001), (5, 1)],
-        descriptors_new=[started(5, 1, "9-Jul-21"), started(5, 1, "1 March 2020"), started(5, 2, "9-Jul-21"), started(5, 2, "")],
+        descriptors_new=[
+            started(5, 1, "9-Jul-21"),
+            started(5, 1, "1 March 2020"),
+            started(5, 2, "9-Jul-21"),
+            started(5, 2, ""),
+        ],
     )
     assert run(conditions.visit_dates, "site_no plot_no wave visit_date day_of_year") == [
         (5, 1, 3, date(2020, 3, 1), 61),
@@ -87,7 +93,11 @@ def test_an_unticked_box_is_false_only_at_a_surveyed_visit(study):
     run = study(
         taxa=TAXA,
         flora_new=[(1, 1, "", 1.0, 5.0), (1, 2, "", 1.0, 5.0), (1, 3, "", 2.0, 5.0)],
-        descriptors_new=[(1, 1, "Other", "B", "", 16), (1, 2, "", "B", "", 100), (1, 3, "Plot description", "C", "", 16)],
+        descriptors_new=[
+            (1, 1, "Other", "B", "", 16),
+            (1, 2, "", "B", "", 100),
+            (1, 3, "Plot description", "C", "", 16),
+        ],
         descriptors_old=[(1, 1, 1971, "Plot descriptions", 34), (1, 1, 2001, "", 35), (1, 1, 2003, "", 16)],
     )
     assert run(summaries.regeneration_flags, "plot_no wave regen ash_regen") == [
@@ -104,7 +114,8 @@ def test_countries_come_before_merged_regions(study):
         descriptors_old=[header(site, country=name) for site, name in countries.items()] + [header(2, country="Wales")],
         site_register=[(1, "WalesandNW"), (2, "WalesandNW"), (3, "East"), (5, "East")],
     )
-    assert run(summaries.reporting_regions, "site_no region") == [(1, "Wales"), (2, "NorthWest"), (3, "SouthEast"), (4, None)]
+    regions = run(summaries.reporting_regions, "site_no region")
+    assert regions == [(1, "Wales"), (2, "NorthWest"), (3, "SouthEast"), (4, None)]
 
 
 def test_indicators_prevalence_and_exposure_of_one_site(study):
