@@ -80,6 +80,11 @@ def posterior_covariance(prior: np.ndarray, information: np.ndarray) -> np.ndarr
     return np.linalg.solve(spread, np.broadcast_to(prior, spread.shape))
 
 
+def posterior_mean(prior_mean: np.ndarray, prior: np.ndarray, h: np.ndarray, A: np.ndarray) -> np.ndarray:
+    """The peak of a normal prior times the likelihood whose logarithm is u'(h - Au/2)."""
+    return prior_mean + np.matvec(posterior_covariance(prior, A), h - np.matvec(A, prior_mean))
+
+
 def wave_loadings(part: Part) -> np.ndarray:
     """Which site effects apply in which wave."""
     return np.array([[1.0, *(wave == own for own in part.model.groups.site_waves)] for wave in WAVES])
@@ -105,7 +110,7 @@ class Plots:
         self.part, self.data = part, data
         self.fixed = np.tensordot(theta[: len(part.columns)], data.design, 1)
         self.sd, self.t = part.spread(theta, "plot"), part.log_dispersion(theta)
-        self.loadings, self.settled = wave_loadings(part), True
+        self.loadings, self.settled, self.mode_terms = wave_loadings(part), True, None
         _, self.site_starts, self.site = np.unique(piece_of_plot[data.units], True, True)
 
     def per_site(self, values: np.ndarray) -> np.ndarray:
@@ -117,7 +122,10 @@ class Plots:
         return (self.loadings @ effects.T).take(self.site, axis=1)
 
     def joint_mode(self, prior_mean: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The most likely site effects and b, and b's precision. Clears ``settled`` if the Newton steps run out."""
+        """The most likely site effects and b, and b's precision. Clears ``settled`` if the Newton steps run out.
+
+        ``mode_terms`` keeps each site's h and A of the last step. Their sums locate the mode of a split site.
+        """
         data, Z = self.data, self.loadings
         u, b = prior_mean.copy(), np.zeros(len(self.site))
         limit = np.inf if self.part.family == "gaussian" else 0.85
@@ -131,8 +139,8 @@ class Plots:
 
             A = np.einsum("sw,wi,wj->sij", self.per_site(weight), Z, Z)
             A -= self.per_site(coupling[:, None] * (coupling / precision))
-            h = self.per_site(Z.T @ score - coupling * own_step) + np.matvec(A, u - prior_mean)
-            du = prior_mean + np.matvec(posterior_covariance(prior, A), h) - u
+            h = self.per_site(Z.T @ score - coupling * own_step) + np.matvec(A, u)
+            du = posterior_mean(prior_mean, prior, h, A) - u
             site_moves = np.abs(du @ Z.T).max(axis=1)
             du /= np.maximum(1, site_moves / limit)[:, None]
             db = own_step - (coupling * du.T.take(self.site, axis=1)).sum(axis=0) / precision
@@ -142,6 +150,7 @@ class Plots:
                 break
         else:
             self.settled = False
+        self.mode_terms = np.concatenate([h[:, :, None], A], axis=2)
         return u, b, precision
 
     def quadrature(

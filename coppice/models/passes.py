@@ -168,6 +168,7 @@ class BlockSites(NamedTuple):
     likelihoods: SiteLikelihoods
     total: Quadratic
     settled: bool
+    mode_terms: np.ndarray
 
     def add_pieces(self, index: int, terms: np.ndarray, sums: Sums) -> dict[str | None, list[int]]:
         """Add the ``terms`` of pieces to their sites' sums, and give the places of the whole sites by region."""
@@ -200,14 +201,15 @@ def block_sites(block: Block, trial: Trial) -> BlockSites | None:
 
     total, likelihoods = integrals.integrate_plots(plots, mean, prior, pieces, held_covariance)
     n_rows = plots.per_site(data.seen.sum(axis=0))
-    return BlockSites(site_no, regions, pieces, n_rows, likelihoods, total, plots.settled)
+    return BlockSites(site_no, regions, pieces, n_rows, likelihoods, total, plots.settled, plots.mode_terms)
 
 
 def _scan_sites(block: Block, index: int, trial: Trial, sums: Sums) -> None:
     if sites := block_sites(block, trial):
         sums.add((index, None, None), _pack(sites.total, trial.part, sites.n_rows.sum(), unsettled=not sites.settled))
         packed = sites.likelihoods.packed()
-        for region, places in sites.add_pieces(index, packed, sums).items():
+        terms = np.concatenate([sites.mode_terms, packed], axis=2)
+        for region, places in sites.add_pieces(index, terms, sums).items():
             _add_whole_sites(index, trial, region, packed[places], sums)
 
 
@@ -220,13 +222,14 @@ def _add_whole_sites(index: int, trial: Trial, region: str | None, packed: np.nd
 
 def _close_sites(trials: Sequence[Trial], sums: Sums) -> None:
     for index, region, site_no in [key for key in sums if key[0] >= 0 and key[2] is not None]:
-        trial = trials[index]
-        packed = sums.pop((index, region, site_no)).reshape(1, len(trial.part.site_effects), -1)
+        trial, effects = trials[index], len(trials[index].part.site_effects)
+        terms = sums.pop((index, region, site_no)).reshape(1, effects, -1)
+        mode_h, mode_A, packed = np.split(terms, [1, 1 + effects], axis=2)
         _add_whole_sites(index, trial, region, packed, sums)
-        (h, A, B, *_), (mean, prior) = SiteLikelihoods.unpack(packed, trial.part), trial.site_priors([region])
-        covariance = integrals.posterior_covariance(prior, A)
-        at_zero = mean + np.matvec(covariance, h - np.matvec(A, mean) + B @ trial.theta[: B.shape[2]])
-        centre = at_zero[:, :, None], integrals.skew_covariance(trial.part, prior, A), covariance @ B
+        (_, A, B, *_), (mean, prior) = SiteLikelihoods.unpack(packed, trial.part), trial.site_priors([region])
+        fall = integrals.posterior_covariance(prior, A) @ B
+        at_zero = integrals.posterior_mean(mean, prior, mode_h[:, :, 0], mode_A) + fall @ trial.theta[: B.shape[2]]
+        centre = at_zero[:, :, None], integrals.skew_covariance(trial.part, prior, A), fall
         sums.add((~index, None, site_no), np.concatenate(centre, axis=2))
 
 
