@@ -10,7 +10,7 @@ from typing import Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.keys import attach
@@ -73,8 +73,9 @@ def with_range_offsets(ranged: DataFrame, size: Column) -> DataFrame:
     ``range`` is the partition that a row was in, so only one number per partition is brought together.
     """
     sizes = dict(sorted(ranged.groupBy("range").agg(size).collect()))
-    offsets = zip(sizes, accumulate(sizes.values(), initial=0))
-    return ranged.join(F.broadcast(literal_table(ranged.sparkSession, offsets, "range int, range_offset long")), "range")
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    offsets = literal_table(ranged.sparkSession, starts, "range int, range_offset long")
+    return ranged.join(F.broadcast(offsets), "range")
 
 
 def sum_over_tasks(rows: DataFrame, summarise: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:

@@ -47,7 +47,8 @@ def test_payloads_come_back_exactly_from_their_offsets(spark, tmp_path):
     # Made up for the test: a payload that imitates the end of one record and the start of another.
     forged = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n" * 5
     htmls = [forged, forged, "", None, prose(0, 400_000)]
-    pages = literal_table(spark, [(n, f"http://a.example/{n} x\r\n", html, None) for n, html in enumerate(htmls)], PAGES)
+    rows = [(n, f"http://a.example/{n} x\r\n", html, None) for n, html in enumerate(htmls)]
+    pages = literal_table(spark, rows, PAGES)
     warc.write_archives(with_clashes(pages).coalesce(1), str(tmp_path / "my crawl"))
     (archive,) = (tmp_path / "my crawl" / "archives").iterdir()
     assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")

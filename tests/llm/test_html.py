@@ -15,11 +15,17 @@ SHOWN_TAGS = "p div b a ul ol li dl dd h1 h2 br pre table tbody tr td th caption
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<h1>Title</h1><p>one  <b>t</b>wo\n three<p>four<br>five<br><br>six", "Title\n\none two three\n\nfour\nfive\n\nsix"),
+        (
+            "<h1>Title</h1><p>one  <b>t</b>wo\n three<p>four<br>five<br><br>six",
+            "Title\n\none two three\n\nfour\nfive\n\nsix",
+        ),
         ("<div>a</div> <div> b </div>c<span style='display:block'>d</span>", "a\nb\nc\nd"),
         ("a &amp; b&nbsp;&nbsp;&lt;p&gt; &#233;&copy 1 < 2", "a & b  <p> é© 1 < 2"),
         ("<pre>\n  a\n\n  <i>b</i>\n</pre>c", "  a\n\n  b\n\nc"),
-        ("<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><li>f</ul>g", "- a\n- b\n  9. c\n     d\n  10. e\n- f\n\ng"),
+        (
+            "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><li>f</ul>g",
+            "- a\n- b\n  9. c\n     d\n  10. e\n- f\n\ng",
+        ),
         ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
         ("<a title='1 > 0' href=/x>a</a><!-- <p>b --><?c?></ d>e</q></p>f", "ae\n\nf"),
     ],
@@ -80,6 +86,7 @@ def test_the_corpus_keeps_its_rows_and_loses_its_markup(result, table):
 
 
 def test_odd_rows_and_other_columns_pass(spark):
-    pages = with_clashes(literal_table(spark, [(None, "old"), ("", "old"), *[("<p>a", "old")] * 2], "html string, text string"))
+    rows = [(None, "old"), ("", "old"), *[("<p>a", "old")] * 2]
+    pages = with_clashes(literal_table(spark, rows, "html string, text string"))
     wanted = [row | {"text": text} for row, text in zip(records(pages.drop("html")), ["", "", "a", "a"])]
     assert records(extract_text(pages)) == wanted

@@ -24,7 +24,8 @@ def test_cells_come_by_rising_summed_distance():
 
 
 def test_recall_scores_and_ties(result, table):
-    rows = [row for row in table("embeddings").to_pylist() if row["vec_id"] is not None and not 1000 <= row["vec_id"] < 2000]
+    named = [row for row in table("embeddings").to_pylist() if row["vec_id"] is not None]
+    rows = [row for row in named if not 1000 <= row["vec_id"] < 2000]
     ids, vectors = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding"))
     found, recalls = result(nearest_vectors).to_pandas().sort_values("rank"), []
     assert set(found.query_id) == set(ids[ids % 20 == 0])

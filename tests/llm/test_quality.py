@@ -44,7 +44,8 @@ def test_the_same_text_is_judged_by_its_own_source(spark):
     texts = [prose(seed, 100) for seed in range(250)] + [code(seed) for seed in range(60)] + [code(0)] * 3
     sources = ["news"] * 250 + ["code"] * 60 + ["news", "tiny", None]
     rejected = quality.assess_quality(documents(spark, texts, source=sources)).where("NOT kept")
-    assert sorted(rejected.selectExpr("doc_id", "failed_rules[0]").collect()) == [(n, "symbols") for n in (310, 311, 312)]
+    reasons = sorted(rejected.selectExpr("doc_id", "failed_rules[0]").collect())
+    assert reasons == [(n, "symbols") for n in (310, 311, 312)]
 
 
 def test_filtering_leaves_rows_and_clashing_columns_unchanged(spark):
