@@ -4,7 +4,7 @@ That covariance is where one normal fails: few regions leave a long tail, and a
 data cannot tell from 0 piles up there however many sites there are. Given the covariance the coefficients
 are close to normal (Rue, Martino and Chopin 2009). So a fixed set of covariances is spread around the
 estimate, and each gets its normal and its importance weight in closed form from the sites' sums. That takes
-one more pass for all parts, and another for those whose weight turns out to lie elsewhere. The method is the
+one more pass for all parts, and further ones for those whose weight turns out to lie elsewhere. The method is the
 same at every size, and no component is dropped.
 """
 
@@ -27,7 +27,7 @@ from coppice.models.spec import Part
 POINTS_PER_AXIS = 24
 # Points are spread anew, up to so many times in all, until the weight rests on this many of them per parameter.
 # A fit that ends below half of that has not converged.
-MIXTURE_PASSES, EFFECTIVE_POINTS = 4, 8
+MIXTURE_PASSES, EFFECTIVE_POINTS = 12, 8
 SITES_PER_STEP = 32
 
 
