@@ -80,17 +80,20 @@ def _count_words(size: ModelSize, batches: Batches) -> Batches:
         yield pa.record_batch({"word": pa.array([""], texts.type), "symbol": np.int32([END]), "count": [len(texts)]})
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """Up to ``limit`` short words by falling count, ties by word, found without sorting the vocabulary."""
+def _most_frequent(counts: DataFrame, size: ModelSize) -> pa.Table:
+    """The resident words: short ones by falling count, ties by word, found without sorting the vocabulary.
+
+    Of the many words that tie at the limit, only those needed as symbols are taken. The others are joined.
+    """
     short = counts.where(F.octet_length("word").between(1, RESIDENT_WORD_BYTES)).select("word", "symbol", "count")
     least, above = 0, 0
     # n tokens allow fewer than sqrt(2 n) different counts.
     for count, n_words in sorted(short.groupBy("count").agg(F.count("*")).collect(), reverse=True):
-        if above + n_words > limit:
+        if above + n_words > size.resident_words:
             least = count
             break
         above += n_words
-    tied = short.where(F.col("count") == least).orderBy("word").limit(limit - above)
+    tied = short.where(F.col("count") == least).orderBy("word").limit(max(size.frequent_words - above, 0))
     chosen = pa.concat_tables([short.where(F.col("count") > least).toArrow(), tied.toArrow()])
     return chosen.sort_by([("count", "descending"), ("word", "ascending")])
 
@@ -111,7 +114,7 @@ class Lexicon:
         tokens, distinct = np.zeros((2, size.n_symbols), np.int64)
         for symbol, *totals in counts.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect():
             tokens[symbol], distinct[symbol] = totals
-        words, symbols, resident = (column.combine_chunks() for column in _most_frequent(counts, size.resident_words))
+        words, symbols, resident = (column.combine_chunks() for column in _most_frequent(counts, size))
         first_word = FIRST_CLASS + size.word_classes
         own = resident.to_numpy()[: size.frequent_words] + SMOOTHING
         mass = tokens + SMOOTHING * distinct - np.bincount(symbols.to_numpy()[: len(own)], own, size.n_symbols)
