@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count, repeat
 from typing import NamedTuple
@@ -40,7 +39,7 @@ PREFORMATTED = tags("listing pre textarea xmp")
 INDENT = "  "
 CELL_GAP = " | "
 ALIGNED_WIDTH = 60
-MAX_COLUMN_SPAN = 64
+ALIGNED_COLUMNS = 64
 LAYOUT_DEPTH = 100
 
 _STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
@@ -205,20 +204,33 @@ def _table_rows(part: Element, context: _Context, page: _Page) -> Iterator[list[
         yield cells
 
 
-def _render_table(table: Element, context: _Context, page: _Page) -> None:
-    """Pad cells to their column's width. A cell wider than ``ALIGNED_WIDTH`` runs over, and is never cut."""
-    grid, widths, covered_until = [], defaultdict(int), defaultdict(int)
-    for number, cells in enumerate(_table_rows(table, context, page)):
-        row, column = [], 0
+def _grid(rows: Iterator[list[tuple[Element, list[str]]]]) -> list[list[tuple[range, list[str]]]]:
+    """Each row's cells with the columns that they take, and an empty cell wherever one from above reaches down.
+
+    A row wraps after ``ALIGNED_COLUMNS``, so that padding cannot grow with the square of a page's length.
+    """
+    grid, covered_until = [], [0] * ALIGNED_COLUMNS
+    for number, cells in enumerate(rows):
+        grid.append([])
+        column = 0
         for cell, lines in cells:
-            while covered_until[column] > number:
-                row.append((range(column, column + 1), []))
+            while column < ALIGNED_COLUMNS and covered_until[column] > number:
+                grid[-1].append((range(column, column + 1), []))
                 column += 1
-            columns = range(column, column + min(max(_number(cell, "colspan", 1), 1), MAX_COLUMN_SPAN))
-            covered_until.update(dict.fromkeys(columns, number + _number(cell, "rowspan", 1)))
-            row.append((columns, lines))
-            column = columns.stop
-        grid.append(row)
+            first = column % ALIGNED_COLUMNS
+            columns = range(first, min(first + max(_number(cell, "colspan", 1), 1), ALIGNED_COLUMNS))
+            if column < ALIGNED_COLUMNS:
+                covered_until[first : columns.stop] = [number + _number(cell, "rowspan", 1)] * len(columns)
+            elif not first:
+                grid.append([])
+            grid[-1].append((columns, lines))
+            column += len(columns)
+    return grid
+
+
+def _render_table(table: Element, context: _Context, page: _Page) -> None:
+    """Pad cells to their column's width. A cell wider than ``ALIGNED_WIDTH`` runs over, and is never cut."""
+    grid, widths = _grid(_table_rows(table, context, page)), [0] * ALIGNED_COLUMNS
 
     def room(columns: range) -> int:
         return sum(widths[column] for column in columns) + len(CELL_GAP) * (len(columns) - 1)

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coppice.llm.html_text import extract_text, visible_text
+from coppice.llm.html_text import ALIGNED_COLUMNS, extract_text, visible_text
 from coppice.llm.queries import visible_page_text
 from coppice.session import literal_table
 from tests.llm.corpus import records, with_clashes
@@ -66,6 +66,23 @@ def test_table_cells_line_up():
     ]
 
 
+def test_a_very_wide_row_wraps_in_reading_order():
+    cells = [f"{number:03}" for number in range(ALIGNED_COLUMNS + 2)]
+    lines = visible_text("<table><td>" + "<td>".join(cells) + "<tr><td>a<td>b").split("\n")
+    assert lines == [" | ".join(cells[:-2]), " | ".join(cells[-2:]), "a   | b"]
+
+
+@pytest.mark.parametrize(
+    ("first", "then"),
+    [("<tr><td rowspan=9999>w", ""), ("<td rowspan=9999>w", "<tr><td>w"), ("<td>w", "<br>w")],
+    ids=["staircase", "spans beside many rows", "tall cell after many"],
+)
+def test_table_padding_grows_only_in_step_with_the_page(first, then):
+    pages = ["<table>" + first * repeats + then * repeats for repeats in (8 * ALIGNED_COLUMNS, 16 * ALIGNED_COLUMNS)]
+    small, large = map(visible_text, pages)
+    assert large.count("w") == pages[1].count(">w") and len(large) < 2.2 * len(small)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in SHOWN_TAGS for slash in ("", "/")] + ["w"] * 20)))
 def test_no_word_is_lost_in_tag_soup(parts):
