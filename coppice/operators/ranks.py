@@ -70,21 +70,29 @@ def positioned_tallies(rows: DataFrame, keys: Sequence[str], value: str) -> Data
 def running_totals(
     rows: DataFrame, keys: Sequence[str], value: str, amounts: Sequence[Column], wanted: Column
 ) -> DataFrame:
-    """The ``wanted`` rows, with their group's sum of each amount ``so_far``, ties included, and ``in_all``."""
+    """At each ``value`` of a ``wanted`` row: its group's sum of each amount ``so_far``, ties included, and ``in_all``.
+
+    Every row is first added to the next wanted value in its slice, or to a null one if none follows. So only one
+    row per wanted value is checkpointed and accumulated, however many others lie between them.
+    """
     names = [f"_amount{place}" for place in range(len(amounts))]
-    sliced = materialise(rows.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumns(dict(zip(names, amounts)))
-    group, in_slice = Window.partitionBy(*keys), Window.partitionBy(*keys, "_slice").orderBy(value)
-    per_slice = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in names))
+    group, in_slice = Window.partitionBy(*keys), Window.partitionBy(*keys, "_slice")
+    sliced = rows.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id())
+    binned = sliced.withColumn("_next", F.min(F.when(wanted, F.col(value))).over(in_slice.orderBy(F.desc(value))))
+    sums = (F.sum(amount).alias(name) for name, amount in zip(names, amounts))
+    bins = materialise(binned.groupBy(*keys, "_slice", F.col("_next").alias(value)).agg(*sums))
+
+    per_slice = bins.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in names))
     offsets = per_slice.select(
         *keys,
         "_slice",
         F.array(*(F.sum(name).over(group.orderBy("_slice")) - F.col(name) for name in names)).alias("_earlier"),
         F.array(*(F.sum(name).over(group) for name in names)).alias("in_all"),
     )
-    local = sliced.withColumns({name: F.sum(name).over(in_slice) for name in names}).where(wanted)
+    rising = in_slice.orderBy(F.asc_nulls_last(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = bins.withColumns({name: F.sum(name).over(rising) for name in names}).where(F.isnotnull(value))
     so_far = F.array(*(F.col("_earlier")[place] + F.col(name) for place, name in enumerate(names))).alias("so_far")
-    return attach_null_safe(local, offsets, [*keys, "_slice"]).select(*rows.columns, so_far, "in_all")
+    return attach_null_safe(local, offsets, [*keys, "_slice"]).select(*keys, value, so_far, "in_all")
 
 
 def with_position(

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from coppice.operators import ranks
 
@@ -69,3 +70,18 @@ def test_shortest_intervals(rows, sample, bound):
         widths = x[span:] - x[: len(x) - span]
         start = np.argmax(widths <= widths.min() + 1e-9)
         assert interval == pytest.approx([np.median(x), x[start], x[start + span]])
+
+
+def test_running_totals_count_unwanted_rows_across_slices(spark, rows, sample):
+    """Few values are wanted, so some slices have none and must still count towards those after them."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    try:
+        totals = ranks.running_totals(rows, ["key"], "x", [F.lit(1), F.col("id")], F.expr("id % 1000 = 0 OR id > 3065"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    found, wanted = totals.collect(), sample.query("id % 1000 == 0 or id > 3065").drop_duplicates(["key", "x"])
+    assert sorted(row.x for row in found) == sorted(wanted.x)
+    for key, x, so_far, in_all in found:
+        group = sample[sample.key.isna() if key is None else sample.key == key]
+        assert so_far == [(group.x <= x).sum(), group.id[group.x <= x].sum()]
+        assert in_all == [len(group), group.id.sum()]
