@@ -10,6 +10,7 @@ import pandas as pd
 from coppice.models.catalogue import WAVE_MEANS
 from coppice.models.priors import Flat
 from coppice.models.spec import Model, Part
+from coppice.protocol import VISIT
 from tests import brute
 
 
@@ -147,7 +148,11 @@ class ExactPosterior:
 
 
 def exact_draws(model: Model, rows: pd.DataFrame, draws: int = 500) -> list[dict[str, float]]:
-    """Draws of all parameters of a model, whose response is the column ``y``."""
+    """Draws of all parameters of a model, whose response is the column ``y``.
+
+    A chain magnifies the rounding of its sums, so the rows are sorted to give the same draws in every run.
+    """
+    rows = rows.sort_values(list(VISIT))
     halves = [ExactPosterior(part, rows).sample(draws) for part in model.parts]
     return [both[0] | both[-1] for both in zip(*halves)]
 
