@@ -29,13 +29,15 @@ logger = logging.getLogger(__name__)
 MATCH_SCHEMA = "query long, query_id long, vec_id long, cell long, score double"
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 BLOCK_SCORES = 1 << 21
+LEAST_SHARDS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """Codebooks are fitted to at most ``sample_rows`` vectors and sized for ``cell_rows`` entries a cell.
 
-    Each has at most ``max_centroids``. A task reranks about ``shard_rows`` entries for about ``lane_queries``.
+    Each has at most ``max_centroids``. A task reranks about ``shard_rows`` entries for about ``lane_queries``, or
+    fewer entries where that would leave cores idle. Neither of these two changes the result.
     """
 
     sample_rows: int = 32_768
@@ -164,6 +166,8 @@ class VectorIndex:
         self.count, longest = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
         if not self.count:
             return
+        least_shards = LEAST_SHARDS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        self.shard_rows = min(settings.shard_rows, math.ceil(self.count / least_shards))
         sample = _matrix(_sample(usable, self.count, settings.sample_rows)["embedding"], longest + longest % 2)
         size = min(math.ceil(math.sqrt(self.count / settings.cell_rows)), settings.max_centroids)
         self.codebooks = codebooks = Codebooks.fit(sample, size)
@@ -189,7 +193,7 @@ class VectorIndex:
         if not self.count or not (n_queries := asked.count()):
             return literal_table(self.spark, [], RESULT_SCHEMA)
         budget = self._budget(_sample(asked, n_queries, trial_queries), k, recall)
-        route = partial(_route, Shared(self.spark, (self.codebooks, self.sizes)), self.settings.shard_rows, budget)
+        route = partial(_route, Shared(self.spark, (self.codebooks, self.sizes)), self.shard_rows, budget)
         probes = materialise(asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard long, cells array<int>"))
 
         lanes = probes.groupBy("shard").agg(F.ceil(F.count("*") / self.settings.lane_queries).alias("lanes"))
@@ -238,7 +242,7 @@ class VectorIndex:
 
     def _sharded(self) -> DataFrame:
         """The entries, each at a random place within its cell's stretch of the layout."""
-        sent, shard_rows = Shared(self.spark, (offsets_of(self.sizes), self.sizes)), self.settings.shard_rows
+        sent, shard_rows = Shared(self.spark, (offsets_of(self.sizes), self.sizes)), self.shard_rows
 
         def shard_of(cells: pa.Array, lots: pa.Array) -> pa.Array:
             start, size = (values[cells.to_numpy()] for values in sent.value)

@@ -55,6 +55,16 @@ def test_clustered_vectors_need_few_entries_although_one_cell_spans_shards(spark
     assert len(lists) == 600 and recall >= 0.9 and index.measure_recall(queries, found, k=10) == pytest.approx(recall)
 
 
+def test_shards_fill_the_cores_and_their_size_changes_no_result(spark):
+    vectors = np.random.default_rng(2).normal(size=(800, 8))
+    vectors[::3] = vectors[0]
+    rows, cores = literal_table(spark, enumerate(vectors.tolist()), VECTORS), spark.sparkContext.defaultParallelism
+    usual, tiny = VectorIndex(rows), VectorIndex(rows, IndexSettings(shard_rows=7, lane_queries=16))
+    assert usual.shard_rows * cores <= len(vectors)
+    first, second = (sorted(index.search(rows.where("vec_id % 20 = 0")).collect()) for index in (usual, tiny))
+    assert len(first) == 40 * 20 and first == second
+
+
 def test_few_ragged_and_repeated_vectors(spark):
     rows = literal_table(spark, [(0, [2.0]), (0, [2.0]), (1, [-1.0, 5.0, 1.0]), (2, [3.0, 0.0]), (2, [3.0])], VECTORS)
     found = VectorIndex(rows).search(rows.where("vec_id = 0"))
