@@ -93,11 +93,20 @@ def sum_over_tasks(rows: DataFrame, summarise: Callable[[Batches], np.ndarray],
 
 
 class Shared(Generic[Value]):
-    """A model of bounded size, sent with its code to each executor once and kept there between tasks."""
+    """A model of bounded size, sent with its code to each executor once and kept there between tasks.
+
+    In a ``with`` statement it is kept only until the end of the block.
+    """
 
     def __init__(self, spark: SparkSession, value: Value):
         self._sent = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
 
+    def __enter__(self) -> Shared[Value]:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._sent.destroy()
+
     @property
     def value(self) -> Value:
         held = self._sent.value
