@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 from typing import Generic, TypeVar
@@ -46,6 +47,19 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like :func:`stored`, as a bucketed table that stays in place when it is joined by ``key``.
+
+    The catalogue lists the table only until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"coppice_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, key).option("parquet.block.size", 32 << 20)
+    writer.saveAsTable(name, "parquet", path=output_folder(spark), compression="zstd")
+    opened = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return opened
+
+
 def join_splitting_hot_keys(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which a key that holds many of ``rows`` is split over many tasks."""
     apply_runtime_settings(rows.sparkSession)

@@ -13,7 +13,7 @@ from coppice.llm.language_model import score_documents
 from coppice.llm.mixing import mix_sources
 from coppice.llm.neighbours import VectorIndex
 from coppice.llm.packing import pack_along_curve
-from coppice.llm.sentence_pieces import Segmenter, decoded_text, encode_documents
+from coppice.llm.sentence_pieces import Segmenter, encode_documents
 from coppice.llm.simhash import near_duplicates
 from coppice.llm.toxicity import fit_toxicity
 from coppice.llm.warc import write_archives
@@ -106,10 +106,9 @@ def source_mixture(spark: SparkSession, source: str) -> DataFrame:
 
 def sentence_piece_digests(spark: SparkSession, source: str) -> DataFrame:
     """Every document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    segmenter = Segmenter.load()
-    return encode_documents(_table(spark, source, "documents"), segmenter).select(
+    return encode_documents(_table(spark, source, "documents"), Segmenter.load(), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoded_text(spark, "ids", segmenter), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

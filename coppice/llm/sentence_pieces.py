@@ -9,7 +9,7 @@ are those of its *chunks*, the marked words, end to end. So each distinct chunk
 3. The answers are joined to their block, and the ids are put back by position.
 
 A word that fills a third of the corpus is asked for once per block, so no bucket is hot, and the number of buckets
-follows the measured size of the lists. Occurrences travel as compressed numbers, never as rows or text.
+follows the measured size of the lists. Positions are stored as compressed numbers, and are never shuffled.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from coppice.llm.frames import Batches, Shared, stored
+from coppice.llm.frames import Batches, Shared, stored_in_buckets
 from coppice.llm.text import CHUNK_BYTES, binary_array, offsets_of, raw_bytes, slices_by_weight
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -85,23 +85,27 @@ class Segmenter:
         return pa.array([self._processor.decode(one) if one else "" for one in lists], pa.string(), mask=~usable)
 
 
-def encode_documents(docs: DataFrame, segmenter: Segmenter, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, segmenter: Segmenter, decode: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``doc_id`` and ``ids`` of every document, as SentencePiece encodes its whole text without begin or end ids.
 
+    With ``decode`` the same tasks also give ``decoded``, the :func:`decoded_text` of those ids.
+
     A null or empty text has no ids. Every row gets its own result, also with a null or repeated id, and an empty
     table gives no rows. A text longer than ``block_bytes`` stays whole in its block. Merges with equal scores are
     settled as SentencePiece settles them, leftmost first. Other columns are left out, whatever their names.
     Under a model whose pieces can cross markers, each whole text is one chunk.
     """
-    shared = Shared(docs.sparkSession, segmenter)
+    spark, shared = docs.sparkSession, Shared(docs.sparkSession, segmenter)
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_ids array<long>, layout array<binary>, chunks array<binary>, chunk_bytes long"
     cut = texts.mapInArrow(partial(_blocks, segmenter.keeps_words_apart(), block_bytes), schema)
     # Once stored, the blocks and their numbers stay the same whichever executors are lost.
-    blocks = stored(cut.withColumn("block", F.monotonically_increasing_id()))
+    blocks = stored_in_buckets(cut.withColumn("block", F.monotonically_increasing_id()), "block", tasks)
 
-    asked_bytes = blocks.agg(F.sum("chunk_bytes")).first()[0] or 0
-    buckets = max(4 * docs.sparkSession.sparkContext.defaultParallelism, ceil(asked_bytes / BUCKET_BYTES))
+    buckets = max(tasks, ceil((blocks.agg(F.sum("chunk_bytes")).first()[0] or 0) / BUCKET_BYTES))
     requests = blocks.select("block", "chunks").mapInArrow(
         partial(_requests, buckets), "block long, bucket long, slots binary, chunks array<binary>"
     )
@@ -110,8 +114,16 @@ def encode_documents(docs: DataFrame, segmenter: Segmenter, block_bytes: int = B
         return _answers(shared.value, asked)
 
     answers = requests.groupBy("bucket").applyInArrow(answer, "block long, slots binary, ids array<binary>")
-    together = blocks.select("block", "doc_ids", "layout").groupBy("block").cogroup(answers.groupBy("block"))
-    return together.applyInArrow(_placed, "doc_id long, ids array<int>")
+    # A block's answers together are as long as its own list of chunks.
+    per_block = answers.repartition(tasks, "block").groupBy("block")
+    gathered = per_block.agg(F.expr("collect_list(array_prepend(ids, slots)) AS answers"))
+    answered = blocks.select("block", "doc_ids", "layout").join(gathered.hint("merge"), "block", "left")
+
+    def place(batches: Batches) -> Batches:
+        for placed in (some for block in _rows(batches) for some in _placed(block)):
+            yield placed.append_column("decoded", shared.value.decode(placed["ids"])) if decode else placed
+
+    return answered.mapInArrow(place, "doc_id long, ids array<int>" + ", decoded string" * decode)
 
 
 def decoded_text(spark: SparkSession, ids: Column | str, segmenter: Segmenter) -> Column:
@@ -174,7 +186,7 @@ def _block(doc_ids: Sequence[pa.Array], chunks: Sequence[pa.Array], counts: Sequ
 
 def _requests(buckets: int, batches: Batches) -> Batches:
     """Per block and bucket, the chunks that it asks for and the gaps between their slots."""
-    for block in (row for batch in batches for row in _rows(batch)):
+    for block in _rows(batches):
         chunks = _unpack_chunks(block["chunks"])
         bucket = np.fromiter(map(crc32, chunks.to_numpy(zero_copy_only=False)), np.int64, len(chunks)) % buckets
         order = np.argsort(bucket, kind="stable")
@@ -199,23 +211,21 @@ def _answers(segmenter: Segmenter, requests: pa.Table) -> pa.Table:
     return requests.select(["block", "slots"]).append_column("ids", pa.array(packed))
 
 
-def _placed(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _placed(block: dict) -> Batches:
     """The ids of a block's documents: at each position, the answer for the slot that stands there."""
-    counts, slots = map(_unpack, block["layout"][0].as_py())
-    parts = [(np.cumsum(_unpack(row["slots"])), *map(_unpack, row["ids"])) for row in _rows(answers)]
+    counts, slots = map(_unpack, block["layout"])
+    parts = [(np.cumsum(_unpack(gaps)), *map(_unpack, ids)) for gaps, *ids in block["answers"] or ()]
     answered, lengths, ids = map(np.concatenate, zip(*parts, [np.zeros(0, np.int32)] * 3))
-    by_slot = pa.ListArray.from_arrays(offsets_of(lengths), ids).take(np.argsort(answered))
-
-    bounds, lists = offsets_of(counts), []
+    by_slot, bounds = pa.ListArray.from_arrays(offsets_of(lengths), ids).take(np.argsort(answered)), offsets_of(counts)
     for some in slices_by_weight(counts + 1, STEP_IDS):
         ends = bounds[some.start : some.stop + 1]
         placed = by_slot.take(slots[ends[0] : ends[-1]])
-        lists.append(pa.ListArray.from_arrays(placed.offsets.take(ends - ends[0]), placed.values))
-    return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "ids": pa.chunked_array(lists)})
+        lists = pa.ListArray.from_arrays(placed.offsets.take(ends - ends[0]), placed.values)
+        yield pa.record_batch({"doc_id": pa.array(block["doc_ids"][some], pa.int64()), "ids": lists})
 
 
-def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
-    return (table.slice(place, 1).to_pylist()[0] for place in range(len(table)))
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
 
 
 def _distinct(arrays: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray]:
