@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.values import as_column
@@ -21,6 +21,15 @@ def known_total(value: Column | str, chosen: Column) -> Column:
     return F.coalesce(strict(F.sum, F.when(chosen, as_column(value)).otherwise(0.0)), F.lit(0.0))
 
 
+def share_of_total(amount: Column | str, group: Sequence[str]) -> Column:
+    """A row's share of its group's total; null if any amount in the group is unknown, or the total is 0.
+
+    This is a window, for groups of bounded size such as the species of a visit.
+    """
+    amount, whole = as_column(amount), Window.partitionBy(*group)
+    return F.when(F.every(amount.isNotNull()).over(whole), F.try_divide(amount, F.sum(amount).over(whole)))
+
+
 def shannon(amount: Column | str, copies: Column | str) -> Column:
     """Shannon entropy of positive amounts, each counted ``copies`` times; null if one is unknown.
 

@@ -7,8 +7,8 @@ from dataclasses import replace
 from typing import NamedTuple
 
 from coppice import protocol
-from coppice.models.design import crossed
-from coppice.models.priors import Flat, Gamma, Normal, Prior, StudentT
+from coppice.models.design import Factor, crossed
+from coppice.models.priors import Dirichlet, Flat, Gamma, Normal, Prior, StudentT
 from coppice.models.spec import Groups, Model
 from coppice.operators.responses import RESPONSES, SITE_RESPONSES, Response
 
@@ -16,6 +16,10 @@ WAVE_MEANS = tuple(f"wave{wave}" for wave in protocol.WAVES)
 LATER_WAVES = WAVE_MEANS[1:]
 EXPOSURE = protocol.EXPOSURES[1:]
 PREVALENCE, DEER, ASH = ("prevalence",), ("deer",), ("ash",)
+# Declared as this factor, deer risk acts monotonically; otherwise it acts linearly.
+ORDERED_DEER = Factor("deer", levels=("1", "2", "3"), shares=Dirichlet(), column="deer_rank")
+# The register's own labels: any region that occurs, and all four ratings of deer risk.
+REGISTER_FACTORS = (Factor("awi_region"), Factor("deer", (*protocol.DEER_ALIASES, *protocol.DEER_LEVELS), Dirichlet()))
 
 JOINT_STEP_TERMS = ("wave1", *crossed(LATER_WAVES, EXPOSURE, ("deer2", "deer3")), "yday")
 
@@ -80,7 +84,7 @@ def pooled_model(response: Response, design: Design = TIME) -> Model:
         priors["shape"] = VAGUE_SHAPE_PRIOR if design.deer else SHAPE_PRIOR
     if family == "hurdle_gamma":
         priors |= {"hu": SLOPE_PRIOR, **{f"hu_{wave}": ZERO_WAVE_PRIOR for wave in WAVE_MEANS}}
-    return Model(response.name, family, terms, priors, monotonic="deer" if design.deer else None)
+    return Model(response.name, family, terms, priors, factors=(ORDERED_DEER,) if design.deer else ())
 
 
 def with_groups(model: Model, groups: Groups) -> Model:
@@ -91,6 +95,17 @@ def with_groups(model: Model, groups: Groups) -> Model:
     return replace(model, groups=groups, priors={**model.priors, **priors})
 
 
+def with_factors(model: Model, factors: Sequence[Factor]) -> Model:
+    """Add the main effect of each factor."""
+    return replace(model, terms=(*model.terms, *(one.name for one in factors)), factors=(*model.factors, *factors))
+
+
+def stem_size_model() -> Model:
+    """The log basal area of single stems by wave and tree taxon, with site and plot intercepts."""
+    by_wave = replace(pooled_model(Response("log_area", "gaussian", "log_area")), terms=WAVE_MEANS, weights="n_stems")
+    return with_factors(with_groups(by_wave, Groups()), [Factor("tree", column="tree_code")])
+
+
 def report_model(response: Response, design: Design) -> Model:
     """The hierarchical model of one response in one of the four reports.
 
@@ -177,6 +192,6 @@ def path_models(variant: str, hierarchical: bool = False) -> list[Model]:
             priors["hu"] = SLOPE_PRIOR
         model = Model(response, family, terms, priors)
         if hierarchical:
-            model = replace(with_groups(model, Groups()), monotonic="deer", for_draws=True)
+            model = replace(with_groups(model, Groups()), factors=(ORDERED_DEER,), for_draws=True)
         models.append(model)
     return models

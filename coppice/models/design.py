@@ -1,19 +1,24 @@
 """Regression terms and the columns behind them.
 
-A term is a product of factors joined by ``:``. A factor is one of :data:`FACTORS` or else the name of
-a numeric or boolean column.
+A term is a product of predictors joined by ``:``. A predictor is one of the model's :class:`Factor` objects, one of
+:data:`INDICATORS`, or else the name of a numeric or boolean column.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coppice import protocol
+from coppice.models.priors import Dirichlet
 
-FACTORS = {
+INDICATORS = {
     "intercept": "1",
     **{f"wave{wave}": f"wave = {wave}" for wave in protocol.WAVES},
     **{level: f"exposure = '{level}'" for level in protocol.EXPOSURES[1:]},
@@ -22,6 +27,64 @@ FACTORS = {
     "deer3": "deer_rank >= 3",
 }
 
+# The design column that is 1 where a factor's level lies between two positions, both included.
+LEVEL_SPAN = re.compile(r"(\w+)\[(\d+)-(\d+)\]")
+
+
+@dataclass(frozen=True)
+class Factor:
+    """A column of labels, by default the one called ``name``. Its first level is the baseline.
+
+    levels
+        The labels as text, in order. A row with any other label is not used. If they are left out,
+        :mod:`coppice.models.levels` finds them in the data.
+    shares
+        Makes the factor ordered. A term with it then has one slope b and adds, at level k of K, (K - 1) b times the
+        first k - 1 shares (Bürkner and Charpentier 2020). Otherwise every later level has its own coefficient.
+    """
+
+    name: str
+    levels: tuple[str, ...] | None = None
+    shares: Dirichlet | None = None
+    column: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.levels and len(set(self.levels)) < len(self.levels):
+            raise ValueError(f"the factor {self.name} lists a level twice")
+        if self.shares:
+            if len(self.levels or ()) < 2:
+                raise ValueError(f"the ordered factor {self.name} needs at least two declared levels")
+            self.shares.powers(len(self.levels) - 1)
+
+    @property
+    def labels(self) -> Column:
+        return F.col(f"`{self.column or self.name}`")
+
+    @property
+    def key(self) -> str:
+        """A name for the column of :meth:`position` that only factors with the same levels share."""
+        return "level_" + hashlib.sha256(repr((self.column or self.name, self.levels)).encode()).hexdigest()[:16]
+
+    def position(self) -> Column:
+        """The number of a row's level, from 1; null if it has none."""
+        found = F.array_position(F.lit(list(self.levels)).cast("array<string>"), self.labels.cast("string"))
+        return F.nullifzero(found).cast("int")
+
+    def coefficients(self) -> dict[str, list[str]]:
+        """The design columns behind each coefficient: one per later level, or one per step up if it is ordered."""
+        later, last = list(enumerate(self.levels or (), 1))[1:], len(self.levels or ())
+        if self.shares:
+            return {self.name: [f"{self.key}[{position}-{last}]" for position, _ in later]}
+        return {f"{self.name}_{level}": [f"{self.key}[{position}-{position}]"] for position, level in later}
+
+
+def expand_term(term: str, factors: Sequence[Factor]) -> dict[str, list[str]]:
+    """The coefficients of a term by name, each with its design columns."""
+    declared = {factor.name: factor.coefficients() for factor in factors}
+    choices = product(*(declared.get(name, {name: [name]}).items() for name in term.split(":")))
+    chosen = (zip(*choice) for choice in choices)
+    return {":".join(names): list(map(":".join, product(*columns))) for names, columns in chosen}
+
 
 def crossed(*factor_sets: Sequence[str]) -> tuple[str, ...]:
     """The main effects of each set of factors and all interactions between different sets."""
@@ -31,8 +94,13 @@ def crossed(*factor_sets: Sequence[str]) -> tuple[str, ...]:
 
 
 def term_sql(term: str) -> str:
-    """The value of a term as a SQL expression."""
-    return " * ".join(f"double({FACTORS.get(factor, f'`{factor}`')})" for factor in term.split(":"))
+    """The value of a term without declared factors, or of any design column, as a SQL expression."""
+
+    def value(name: str) -> str:
+        span = LEVEL_SPAN.fullmatch(name)
+        return "{} BETWEEN {} AND {}".format(*span.groups()) if span else INDICATORS.get(name, f"`{name}`")
+
+    return " * ".join(f"double({value(name)})" for name in term.split(":"))
 
 
 def design_entries(rows: DataFrame, keys: Sequence[str], terms: Sequence[str]) -> DataFrame:

@@ -104,6 +104,19 @@ def log_density(family: str, y: np.ndarray, trials: Values, eta: np.ndarray, t:
     return LogDensity(value, d_e, d_ee, d_eee, through_shape - d_e, d_tt, d_et, -pull * failure - d_eee)
 
 
+def log_kernel(family: str, y: np.ndarray, trials: Values, eta: np.ndarray, t: float) -> np.ndarray:
+    """The log density without its terms that are constant in eta, for integrals that need it at many points."""
+    if family == "gaussian":
+        return -np.exp(-2 * t) * (y - eta) ** 2 / 2
+    if family == "poisson":
+        return y * eta - _exp(eta)
+    if family == "gamma":
+        return -np.exp(t) * eta - y * _exp(t - eta)
+    if family == "negbinomial":
+        trials, eta = y + np.exp(t), eta - t
+    return y * eta - trials * np.maximum(np.log1p(_exp(eta)), eta)
+
+
 def _exp(x: Values) -> Values:
     return np.exp(np.minimum(x, MAX_ETA))
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from itertools import chain, product
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Row
 
 from coppice.models.mixture import Mixture, fit_mixtures
-from coppice.models.newton import Search
+from coppice.models.newton import Directions
 from coppice.models.panel import Panel
 from coppice.models.passes import RegionEffects, SplitSites, Trial, evaluate
 from coppice.models.spec import Model, Part
@@ -86,7 +86,7 @@ def fit_models(
     """
     if any(bool(model.groups) != panel.grouped for model in models):
         raise ValueError("models with and without group effects need separate panels")
-    running = {model: list(map(_searches, _starts(panel, model, warm_starts or {}))) for model in models}
+    running = {model: list(map(Directions, _starts(panel, model, warm_starts or {}))) for model in models}
     fits, unmixed = {}, []
 
     def finish(finished: list[Fit]) -> None:
@@ -98,10 +98,12 @@ def fit_models(
             on_finished(finished)
 
     while running:
-        active = [search for parts in running.values() for search in chain(*parts) if search.trial]
+        active = [search for directions in chain(*running.values()) for search in directions.running]
         for search, evaluation in zip(active, evaluate(panel, [search.trial for search in active])):
             search.advance(evaluation)
-        ended = [model for model, parts in running.items() if not any(search.trial for search in chain(*parts))]
+        for directions in chain(*running.values()):
+            directions.update()
+        ended = [model for model, parts in running.items() if not any(directions.running for directions in parts)]
         found = [Fit(model, tuple(map(_best, running.pop(model)))) for model in ended]
         unmixed += [fit for fit in found if panel.grouped and fit.model.for_draws]
         finish([fit for fit in found if not (panel.grouped and fit.model.for_draws)])
@@ -120,22 +122,18 @@ def _with_mixtures(panel: Panel, fits: Sequence[Fit]) -> list[Fit]:
     return [Fit(fit.model, tuple(map(mixed, fit.parts))) for fit in fits]
 
 
-def _searches(start: Trial) -> list[Search]:
-    """A monotonic term rises or falls, and each combination has one peak, so all are searched."""
-    constrained = 0 if start.part.model.for_draws else len(start.part.steps)
-    return [Search(start, signs) for signs in product((1, -1), repeat=constrained)]
-
-
-def _best(rivals: list[Search]) -> PartFit:
-    best = max(rivals, key=lambda search: search.posterior.value)
+def _best(directions: Directions) -> PartFit:
+    best = directions.best
     theta, (likelihood, n_rows, n_sites, _, regions, sites) = best.theta.copy(), best.evaluation
-    for places in best.part.steps.values():
-        # Without rows at the middle level the two steps cannot be told apart, and are taken as equal.
-        block = likelihood.information[np.ix_(places, places)]
-        if abs(block.trace() - 2 * block[0, 1]) <= 1e-10 * abs(block.trace()):
-            theta[places] = theta[places].mean()
-    converged = all(search.converged for search in rivals)
-    return PartFit(best.part, theta, best.precision, regions, sites, n_rows, n_sites, best.passes, converged)
+    for name, places in best.part.steps.items():
+        # The steps on either side of a level without rows cannot be told apart. Under a flat prior they are made equal.
+        block, gaps = likelihood.information[np.ix_(places, places)], np.diff(np.eye(len(places)))
+        told_apart = np.abs(np.diag(gaps.T @ block @ gaps)) > 1e-10 * abs(block.trace())
+        if not best.part.has_peaked_shares(name):
+            for run in np.split(places, np.flatnonzero(told_apart) + 1):
+                theta[run] = theta[run].mean()
+    outcome = n_rows, n_sites, directions.passes, directions.converged
+    return PartFit(best.part, theta, best.precision, regions, sites, *outcome)
 
 
 def _starts(panel: Panel, model: Model, warm_starts: Mapping[Model, Fit]) -> list[Trial]:

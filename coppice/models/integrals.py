@@ -21,7 +21,6 @@ from coppice.models.priors import Quadratic
 from coppice.models.spec import Part
 from coppice.protocol import WAVES
 
-N_WAVES = len(WAVES)
 QUADRATURE_NODES = {"gaussian": 3, "poisson": 5, "negbinomial": 5, "gamma": 5, "binomial": 5, "bernoulli": 7}
 MODE_STEPS, MODE_TOLERANCE = 50, 0.01
 
@@ -85,9 +84,13 @@ def posterior_mean(prior_mean: np.ndarray, prior: np.ndarray, h: np.ndarray, A:
     return prior_mean + np.matvec(posterior_covariance(prior, A), h - np.matvec(A, prior_mean))
 
 
-def wave_loadings(part: Part) -> np.ndarray:
-    """Which site effects apply in which wave."""
-    return np.array([[1.0, *(wave == own for own in part.model.groups.site_waves)] for wave in WAVES])
+def wave_loadings(part: Part, waves: np.ndarray) -> np.ndarray:
+    """Which site effects apply in each of the ``waves``."""
+    return np.c_[np.ones(len(waves)), np.equal.outer(waves, part.model.groups.site_waves)]
+
+
+def _counted(terms: LogDensity, times: np.ndarray) -> LogDensity:
+    return LogDensity(*(term * times if np.ndim(term) else term for term in terms))
 
 
 def sum_rows(part: Part, theta: np.ndarray, data: Observations) -> Quadratic:
@@ -95,6 +98,8 @@ def sum_rows(part: Part, theta: np.ndarray, data: Observations) -> Quadratic:
     design, y = data.design[:, 0], data.y[0]
     eta = theta[: len(design)] @ design
     terms = log_density(part.family, y, np.ravel(data.trials), eta, part.log_dispersion(theta))
+    if part.model.weights:
+        terms = _counted(terms, data.seen[0])
     gradient, information = design @ terms.d_e, (design * -terms.d_ee) @ design.T
     if part.dispersion:
         cross = -(design @ terms.d_et)[:, None]
@@ -104,21 +109,24 @@ def sum_rows(part: Part, theta: np.ndarray, data: Observations) -> Quadratic:
 
 
 class Plots:
-    """The plots of a block under given parameters. A plot's effect is ``sd`` times a standard normal b."""
+    """The plots of a block under given parameters. A plot's effect is ``sd`` times a standard normal b.
+
+    The last axis of every array runs over units, and what belongs to a whole plot is repeated for all of its units.
+    """
 
-    def __init__(self, part: Part, theta: np.ndarray, data: Observations, piece_of_plot: np.ndarray):
+    def __init__(self, part: Part, theta: np.ndarray, data: Observations, piece_of_unit: np.ndarray):
         self.part, self.data = part, data
         self.fixed = np.tensordot(theta[: len(part.columns)], data.design, 1)
         self.sd, self.t = part.spread(theta, "plot"), part.log_dispersion(theta)
-        self.loadings, self.settled, self.mode_terms = wave_loadings(part), True, None
-        _, self.site_starts, self.site = np.unique(piece_of_plot[data.units], True, True)
+        self.loadings, self.settled, self.mode_terms = wave_loadings(part, data.waves), True, None
+        _, self.site_starts, self.site = np.unique(piece_of_unit[data.units], True, True)
 
     def per_site(self, values: np.ndarray) -> np.ndarray:
-        """Sum the last axis over each site's plots, and put the sites first."""
+        """Sum the last axis over each site's units, and put the sites first."""
         return np.moveaxis(np.add.reduceat(values, self.site_starts, axis=-1), -1, 0)
 
     def offsets(self, effects: np.ndarray) -> np.ndarray:
-        """What site effects add to each wave and plot."""
+        """What site effects add to each wave and unit."""
         return (self.loadings @ effects.T).take(self.site, axis=1)
 
     def joint_mode(self, prior_mean: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,13 +141,14 @@ class Plots:
             eta = self.fixed + self.offsets(u) + self.sd * b
             first, second = slopes(self.part.family, data.y, data.trials, eta, self.t)
             score, weight = first * data.seen, -second * data.seen
-            precision = 1 + self.sd**2 * weight.sum(axis=0)
-            own_step = (self.sd * score.sum(axis=0) - b) / precision
-            coupling = self.sd * (Z.T @ weight)
+            precision = 1 + self.sd**2 * data.plot_totals(weight.sum(axis=0))
+            own_step = (self.sd * data.plot_totals(score.sum(axis=0)) - b) / precision
+            unit_coupling = self.sd * (Z.T @ weight)
+            coupling = data.plot_totals(unit_coupling)
 
             A = np.einsum("sw,wi,wj->sij", self.per_site(weight), Z, Z)
-            A -= self.per_site(coupling[:, None] * (coupling / precision))
-            h = self.per_site(Z.T @ score - coupling * own_step) + np.matvec(A, u)
+            A -= self.per_site(unit_coupling[:, None] * (coupling / precision))
+            h = self.per_site(Z.T @ score - unit_coupling * own_step) + np.matvec(A, u)
             du = posterior_mean(prior_mean, prior, h, A) - u
             site_moves = np.abs(du @ Z.T).max(axis=1)
             du /= np.maximum(1, site_moves / limit)[:, None]
@@ -160,42 +169,42 @@ class Plots:
         x, weights = normal_rule(QUADRATURE_NODES[self.part.family] if "plot" in self.part.spreads else 1)
         b = mode + x[:, None] / np.sqrt(precision)
         eta = self.fixed + self.offsets(effects) + self.sd * b[:, None]
-        terms = log_density(self.part.family, self.data.y, self.data.trials, eta, self.t)
-        terms = LogDensity(*(term * self.data.seen if np.ndim(term) else term for term in terms))
-        log_mass = terms.value.sum(axis=1) - b**2 / 2 + (np.log(weights) + x**2 / 2)[:, None]
+        terms = _counted(log_density(self.part.family, self.data.y, self.data.trials, eta, self.t), self.data.seen)
+        log_mass = self.data.plot_totals(terms.value.sum(axis=1)) - b**2 / 2 + (np.log(weights) + x**2 / 2)[:, None]
         peak = log_mass.max(axis=0)
         mass = np.exp(log_mass - peak)
         total = mass.sum(axis=0)
-        return peak + np.log(total / np.sqrt(precision)), b, mass / total, terms
+        return (peak + np.log(total / np.sqrt(precision)))[self.data.plot_starts], b, mass / total, terms
 
 
-class _Channels:
-    """Derivatives of each plot's log-likelihood in its waves' linear predictors, then in t and sd if present.
+class _Scores:
+    """Derivatives of the plots' log-likelihoods, from those of their rows at the nodes for b.
 
-    Every parameter reaches a plot through these few channels, so the work per node does not grow
-    with the number of coefficients.
+    The *scales* are t and sd, where the part has them. A covariance within a plot is summed over its units, with
+    one side taken for the unit and the other for the whole plot, so the work is linear in a plot's rows.
     """
 
     def __init__(self, plots: Plots, b: np.ndarray, weights: np.ndarray, terms: LogDensity):
         self.plots, self.weights, self.terms = plots, weights, terms
-        # Per scale: its score, and what it does to the first and second derivatives in eta.
-        self.scales, curvatures, b = [], [], b[:, None]
+        self.slope, self.bend = self.mean(terms.d_e), self.mean(terms.d_ee)
+        self.centred = terms.d_e - self.slope
+        # Per scale: what it does to the first and second derivatives in eta, its score, and its own curvature.
+        self.scales, scores, curvatures, b = [], [plots.loadings.T @ terms.d_e], [], b[:, None]
         if plots.part.dispersion:
-            self.scales.append((terms.d_t.sum(axis=1, keepdims=True), terms.d_et, terms.d_eet))
+            self.scales.append((terms.d_et, terms.d_eet))
+            scores.append(terms.d_t.sum(axis=1, keepdims=True))
             curvatures.append(self.mean(terms.d_tt).sum())
         if "plot" in plots.part.spreads:
-            self.scales.append((b * terms.d_e.sum(axis=1, keepdims=True), b * terms.d_ee, b * terms.d_eee))
+            self.scales.append((b * terms.d_ee, b * terms.d_eee))
+            scores.append(b * terms.d_e.sum(axis=1, keepdims=True))
             curvatures.append(self.mean(terms.d_ee, b[:, 0] ** 2).sum())
 
-        scores = np.concatenate([terms.d_e, *(score for score, _, _ in self.scales)], axis=1)
-        self.gradient = self.mean(scores)
-        self.centred = scores - self.gradient
-        self.site_scores = plots.loadings.T @ self.centred[:, :N_WAVES]
-        self.hessian = self.mean_product(self.centred, self.centred)
-        self.hessian[range(N_WAVES), range(N_WAVES)] += self.mean(terms.d_ee)
-        for channel, (_, on_slope, _) in enumerate(self.scales, N_WAVES):
-            self.hessian[:N_WAVES, channel] += self.mean(on_slope)
-        self.between_scales = self.hessian[N_WAVES:, N_WAVES:].sum(axis=2) + np.diag(curvatures)
+        effects, scores = plots.loadings.shape[1], np.concatenate(scores, axis=1)
+        gradient = self.mean(scores)
+        self.scale_gradient, centred = gradient[effects:].sum(axis=1), scores - gradient
+        self.unit_site_scores, unit_scale_scores = np.split(centred, [effects], axis=1)
+        self.site_scores, self.scale_scores = np.split(plots.data.plot_totals(centred), [effects], axis=1)
+        self.between_scales = self.mean_product(unit_scale_scores, self.scale_scores).sum(axis=2) + np.diag(curvatures)
         if len(self.scales) == 2:
             self.between_scales += self.mean(terms.d_et, b[:, 0]).sum() * (1 - np.eye(2))
 
@@ -205,30 +214,50 @@ class _Channels:
     def mean_product(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return np.einsum("qap,qbp->abp", first * self.weights[:, None], second)
 
+    def with_site_effects(self) -> np.ndarray:
+        """The second derivatives in each site effect and each row's linear predictor."""
+        return self.mean_product(self.site_scores, self.centred) + self.plots.loadings.T[:, :, None] * self.bend
+
+    def with_scales(self) -> np.ndarray:
+        """The second derivatives in each scale and each row's linear predictor."""
+        second = self.mean_product(self.scale_scores, self.centred)
+        for scale, (on_slope, _) in enumerate(self.scales):
+            second[scale] += self.mean(on_slope)
+        return second
+
+    def between_coefficients(self) -> np.ndarray:
+        data = self.plots.data
+        rows = (data.design * np.sqrt(-self.bend)).reshape(len(data.design), -1)
+        scores = np.einsum("kwp,qwp->kqp", data.design, self.centred * np.sqrt(self.weights[:, None]))
+        scores = data.per_plot(scores).reshape(len(rows), -1)
+        return scores @ scores.T - rows @ rows.T
+
     def curvature_slopes(self) -> np.ndarray:
         """T of :class:`SiteLikelihoods`: how each site's curvature changes with each scale."""
         Z, per_site = self.plots.loadings, self.plots.per_site
         T = np.zeros((len(self.plots.site_starts), Z.shape[1], Z.shape[1], len(self.scales)))
-        for scale, (_, on_slope, on_curvature) in enumerate(self.scales):
-            score = self.centred[:, N_WAVES + scale]
+        for scale, (on_slope, on_curvature) in enumerate(self.scales):
+            score = self.scale_scores[:, scale]
             own = per_site(self.mean(on_curvature) + self.mean(self.terms.d_ee, score))
-            half = per_site(self.mean_product(Z.T @ on_slope + self.site_scores * score[:, None] / 2, self.site_scores))
+            moved = Z.T @ on_slope + self.unit_site_scores * score[:, None] / 2
+            half = per_site(self.mean_product(moved, self.site_scores))
             T[..., scale] = -(np.einsum("sw,wi,wj->sij", own, Z, Z) + half + np.swapaxes(half, 1, 2))
         return T
 
     def skew(self, covariance: np.ndarray) -> np.ndarray:
-        """What each wave's gradient gains from averaging over site effects with the given covariance."""
+        """What each row's slope gains from averaging over site effects with the given covariance."""
         Z, site, terms = self.plots.loadings, self.plots.site, self.terms
         variance = np.einsum("wi,sij,wj->ws", Z, covariance, Z).take(site, axis=1)
         leverage = np.einsum("ijp,qjp->qip", np.moveaxis(covariance, 0, -1).take(site, axis=2), self.site_scores)
-        curvature = np.einsum("wp,qwp->qp", variance, terms.d_ee) + (leverage * self.site_scores).sum(axis=1)
+        curvature = self.plots.data.plot_totals(np.einsum("wp,qwp->qp", variance, terms.d_ee))
+        curvature += (leverage * self.site_scores).sum(axis=1)
         direct = variance / 2 * self.mean(terms.d_eee) + self.mean(Z @ leverage * terms.d_ee)
-        return direct + self.mean(self.centred[:, :N_WAVES], curvature / 2)
+        return direct + self.mean(self.centred, curvature / 2)
 
 
 def skew_covariance(part: Part, prior: np.ndarray, A: np.ndarray) -> np.ndarray:
     """The covariance of a whole site's effects over which its skewness is averaged."""
-    Z = wave_loadings(part)
+    Z = wave_loadings(part, np.union1d(WAVES, part.model.groups.site_waves))
     return posterior_covariance(prior, A + Z.T @ Z / LINEAR_VARIANCE)
 
 
@@ -243,21 +272,19 @@ def integrate_plots(
     design, Z = plots.data.design, plots.loadings
     centre, mode, precision = plots.joint_mode(prior_mean, prior)
     values, *nodes = plots.quadrature(centre, mode, precision)
-    channels = _Channels(plots, *nodes)
-    slope, by_scale = np.split(channels.gradient, [N_WAVES])
-    between_waves, with_scales = np.split(channels.hessian[:N_WAVES], [N_WAVES], axis=1)
-    A = -(Z.T @ plots.per_site(between_waves) @ Z)
+    scores = _Scores(plots, *nodes)
+    slope, with_sites, with_scales = scores.slope, scores.with_site_effects(), scores.with_scales()
+    A = -(plots.per_site(with_sites) @ Z)
     if plots.part.family != "gaussian":
-        slope = slope + channels.skew(skew_covariance(plots.part, prior, A * pieces[:, None, None]) + held_covariance)
+        slope = slope + scores.skew(skew_covariance(plots.part, prior, A * pieces[:, None, None]) + held_covariance)
 
-    by_parameter = np.concatenate([np.einsum("wvp,kvp->kwp", between_waves, design), np.swapaxes(with_scales, 0, 1)])
-    flat_design = design.reshape(len(design), -1)
-    top = flat_design @ by_parameter.reshape(len(by_parameter), -1).T
-    information = -np.block([[top], [top[:, len(design) :].T, channels.between_scales]])
-    gradient = np.r_[flat_design @ slope.ravel(), by_scale.sum(axis=1)]
+    cross = np.tensordot(design, with_scales, ([1, 2], [1, 2]))
+    information = -np.block([[scores.between_coefficients(), cross], [cross.T, scores.between_scales]])
+    gradient = np.r_[np.tensordot(design, slope), scores.scale_gradient]
 
-    B = -np.swapaxes(plots.per_site(by_parameter) @ Z, 1, 2)
-    T = channels.curvature_slopes()
+    by_coefficient = plots.per_site(np.einsum("iwp,kwp->ikp", with_sites, design))
+    B = -np.concatenate([by_coefficient, (plots.per_site(with_scales) @ Z).mT], axis=2)
+    T = scores.curvature_slopes()
     at_centre = SiteLikelihoods(plots.per_site(slope) @ Z, A, B, np.zeros_like(T[:, 0]), T)
     sites, lost_value, lost_gradient = at_centre.recentred(-centre)
     information[-1, -1] -= _through_variance(lost_gradient[-1], plots.sd)

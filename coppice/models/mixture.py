@@ -18,13 +18,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from coppice.models.newton import step_gap_prior
+from coppice.models.newton import step_priors
 from coppice.models.panel import Panel, read_blocks
 from coppice.models.passes import KEY, SUMS_SCHEMA, Sums, Trial, add_up, block_sites, merge_tasks
 from coppice.models.spec import Part
 
 # A part with n parameters in that covariance gets this many points times n squared.
 POINTS_PER_AXIS = 24
+# A lone standard deviation that is poorly known has a long tail, and gets up to this many to keep them as close.
+TAIL_POINTS, WELL_KNOWN_LOG_SD = 96, 0.08
 # Points are spread anew, up to so many times in all, until the weight rests on this many of them per parameter.
 # A fit that ends below half of that has not converged.
 MIXTURE_PASSES, EFFECTIVE_POINTS = 12, 8
@@ -97,8 +99,10 @@ def _around_mixture(trial: Trial, mixture: Mixture) -> _Points:
 def _spread_points(trial: Trial, centre: np.ndarray, deviations: np.ndarray) -> _Points:
     """An even lattice under a long-tailed (Tukey lambda) distribution, as wide as the ``deviations``' cross product."""
     part, theta, size, root = trial.part, trial.theta, len(centre), np.linalg.qr(deviations, mode="r")
-    count, tail = POINTS_PER_AXIS * size**2, -0.5 / size
-    lattice = np.outer(np.arange(count), [1 / count, *np.sqrt([2, 3, 5, 7, 11, 13])][:size]) % 1
+    for_tail = min(int(POINTS_PER_AXIS * abs(root[0, 0]) / WELL_KNOWN_LOG_SD), TAIL_POINTS)
+    count, tail = max(POINTS_PER_AXIS * size**2, for_tail), -0.5 / size
+    primes = [number for number in range(2, size**2) if all(number % divisor for divisor in range(2, number))]
+    lattice = np.outer(np.arange(count), [1 / count, *np.sqrt(primes)][:size]) % 1
     u = (lattice.argsort(axis=0).argsort(axis=0) + 0.5) / count
     unit = np.sqrt(2 * np.pi) / 2 ** (2 - tail)
     moves, widths = unit * (u**tail - (1 - u) ** tail) / tail @ root, unit * (u ** (tail - 1) + (1 - u) ** (tail - 1))
@@ -188,7 +192,8 @@ def _coefficient_priors(part: Part, theta: np.ndarray) -> tuple[np.ndarray, np.n
     """The gradient and precision of normal stand-ins for the coefficients' priors, which stay proper far away."""
     unit, values = np.eye(len(part.columns)), theta[: len(part.columns)]
     terms = [(unit[places].mean(axis=0), part.prior(name)) for name, places in part.coefficients.items()]
-    terms += [(unit[first] - unit[second], step_gap_prior(part, name)) for name, (first, second) in part.steps.items()]
+    for name, places in part.steps.items():
+        terms += [(loading @ unit[places], prior) for loading, prior in step_priors(part, name)]
     loadings = np.array([loading for loading, _ in terms])
     means, sds = np.transpose([astuple(prior.as_normal(loading @ values)) for loading, prior in terms])
     return (means - loadings @ values) / sds**2 @ loadings, loadings.T / sds**2 @ loadings

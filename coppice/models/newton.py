@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 
@@ -11,6 +11,8 @@ from coppice.models.priors import Normal, Quadratic
 from coppice.models.spec import Part
 
 MAX_PASSES = 60
+# So many searches of one part share a pass; further ones wait, and may prove needless meanwhile.
+RIVALS_PER_PASS = 8
 
 # A search ends when the step left is this short, measured in standard errors. An approximate
 # likelihood does not repay the precision that an exact one does. A fit for draws only has to come
@@ -18,10 +20,13 @@ MAX_PASSES = 60
 EXACT_TOLERANCE, APPROXIMATE_TOLERANCE, DRAWS_TOLERANCE = 1e-6, 1e-2, 0.5
 
 
-def step_gap_prior(part: Part, slope: str) -> Normal:
-    """A normal with the variance that a uniform share gives the gap between a term's two steps."""
-    prior = part.prior(slope)
-    return Normal(0, 2 * np.hypot(prior.mean, prior.sd) / np.sqrt(3))
+def step_priors(part: Part, slope: str) -> list[tuple[np.ndarray, Normal]]:
+    """Normals on how far each step of a term is from its expected share, with the covariance of the true prior."""
+    prior, steps = part.prior(slope), len(part.steps[slope])
+    concentrations = part.shares(slope).powers(steps) + 1
+    expected = concentrations / concentrations.sum()
+    sds = steps * np.hypot(prior.mean, prior.sd) * np.sqrt(expected / (concentrations.sum() + 1))
+    return [(loading, Normal(0, sd)) for loading, sd in zip(np.eye(steps) - expected[:, None], sds)]
 
 
 def _tail_powers(entries: int, effects: int) -> np.ndarray:
@@ -35,7 +40,7 @@ def _tail_powers(entries: int, effects: int) -> np.ndarray:
 
 
 def log_posterior(part: Part, theta: np.ndarray, likelihood: Quadratic) -> Quadratic:
-    """The likelihood times the part's priors, around ``theta``."""
+    """The likelihood times the part's priors, around ``theta``. Shares count as if they were at their prior's peak."""
     value, gradient, information = likelihood.value, likelihood.gradient.copy(), likelihood.information.copy()
 
     def add(places: list[int], term: Quadratic, loadings: np.ndarray) -> None:
@@ -48,9 +53,8 @@ def log_posterior(part: Part, theta: np.ndarray, likelihood: Quadratic) -> Quadr
     for name, places in part.coefficients.items():
         average = np.full((1, len(places)), 1 / len(places))
         add(places, part.prior(name).at(average @ theta[places]), average)
-        if bulk and name in part.steps:
-            gap = np.array([[1.0, -1.0]])
-            add(places, step_gap_prior(part, name).at(gap @ theta[places]), gap)
+        for loading, prior in step_priors(part, name) if bulk and name in part.steps else ():
+            add(places, prior.at(loading[None] @ theta[places]), loading[None])
     if part.dispersion:
         place = len(part.columns)
         scale = np.exp(theta[[place]])
@@ -98,17 +102,71 @@ def boxed_step(information: np.ndarray, gradient: np.ndarray, lower: np.ndarray,
     return step
 
 
+class _ShareChart:
+    """Coordinates in which a peaked prior of shares is smooth; in terms of steps it is singular at a slope of 0.
+
+    A *point* is a parameter vector in which the place of such a term's likeliest step holds the sum of all its steps,
+    and the other places hold their shares.
+    """
+
+    def __init__(self, part: Part, slopes: Iterable[str]):
+        self._terms = []
+        for slope in filter(part.has_peaked_shares, slopes):
+            places, prior = np.array(part.steps[slope]), part.shares(slope)
+            self._terms.append((places, np.arange(len(places)) == prior.powers(len(places)).argmax(), prior))
+        self.share_places = [place for places, main, _ in self._terms for place in places[~main]]
+
+    def point(self, theta: np.ndarray) -> np.ndarray:
+        point = theta.copy()
+        for places, main, _ in self._terms:
+            point[places] = np.where(main, theta[places].sum(), theta[places] / theta[places].sum())
+        return point
+
+    def theta(self, point: np.ndarray) -> np.ndarray:
+        theta = point.copy()
+        for places, main, _ in self._terms:
+            theta[places] = point[places[main]] * self._shares(point[places], main)
+        return theta
+
+    def with_priors(self, point: np.ndarray, posterior: Quadratic) -> Quadratic:
+        """A log density of steps, in these coordinates and times the priors of the shares."""
+        value, gradient, information = posterior
+        for places, main, prior in self._terms:
+            shares, block = self._shares(point[places], main), np.ix_(places, places)
+            by_share, jacobian, term = np.eye(len(main)) - main[:, None], np.eye(len(point)), prior.at(shares)
+            jacobian[block] = point[places[main]] * by_share + np.outer(shares, main)
+            twist = np.outer(main, gradient[places] @ by_share)
+            value, gradient, information = value + term.value, gradient @ jacobian, jacobian.T @ information @ jacobian
+            gradient[places] += term.gradient @ by_share
+            information[block] += by_share.T @ term.information @ by_share - twist - twist.T
+        return Quadratic(value, gradient, information)
+
+    def shortened(self, point: np.ndarray, step: np.ndarray) -> np.ndarray:
+        """As much of a step as leaves each share whose prior vanishes at 0 a tenth of its size."""
+        for places, main, prior in self._terms:
+            before, after = (self._shares(at[places], main)[prior.powers(len(main)) > 0] for at in (point, point + step))
+            step = step / max(1, np.max(1 - after / before) / 0.9)
+        return step
+
+    @staticmethod
+    def _shares(own: np.ndarray, main: np.ndarray) -> np.ndarray:
+        return np.where(main, 1 - own[~main].sum(), own)
+
+
 class Search:
     """A damped Newton search for one part's posterior mode, fed with one evaluation per pass.
 
-    ``signs`` confines the steps of each monotonic term to one side of 0.
+    ``signs`` confines the steps of the named monotonic terms to one side of 0.
     """
 
-    def __init__(self, start: Trial, signs: Sequence[int] = ()):
+    def __init__(self, start: Trial, signs: Mapping[str, int] | None = None):
         self.part = part = start.part
+        self.signs = signs or {}
+        self._chart = _ShareChart(part, self.signs)
         self.lower, self.upper = np.full(part.size, -np.inf), np.full(part.size, np.inf)
-        for sign, places in zip(signs, part.steps.values()):
-            (self.lower if sign > 0 else self.upper)[places] = 0.0
+        for name, sign in self.signs.items():
+            (self.lower if sign > 0 else self.upper)[part.steps[name]] = 0.0
+        self.lower[self._chart.share_places], self.upper[self._chart.share_places] = 0.0, 1.0
         if part.dispersion:
             self.lower[len(part.columns)], self.upper[len(part.columns)] = part.log_dispersion_limits
         self._approximate = part.model.groups and part.family != "gaussian"
@@ -116,46 +174,54 @@ class Search:
         if part.model.for_draws:
             self.tolerance = DRAWS_TOLERANCE
 
-        self.theta = np.clip(start.theta, self.lower, self.upper)
+        self._point = self._tried = np.clip(self._chart.point(start.theta), self.lower, self.upper)
         self.trial: Trial | None = start._replace(theta=self.theta)
         self.evaluation: Evaluation | None = None
         self.posterior: Quadratic | None = None
-        self._curvature = np.eye(part.size)
+        self._measured = self._curvature = np.eye(part.size)
         self.passes, self.converged = 0, False
         self._distance = np.inf
         self._missing_curvature = np.zeros((part.size, part.size))
 
+    @property
+    def theta(self) -> np.ndarray:
+        return self._chart.theta(self._point)
+
     def advance(self, evaluation: Evaluation) -> None:
         """Take in the evaluation of ``trial`` and set the next one, or None if the search has ended."""
-        theta = self.trial.theta
-        posterior = log_posterior(self.part, theta, evaluation.likelihood)
+        in_steps = log_posterior(self.part, self.trial.theta, evaluation.likelihood)
+        point, posterior = self._tried, self._chart.with_priors(self._tried, in_steps)
         self.passes += 1
-        if self._improves(theta, posterior):
+        if self._improves(point, posterior):
             if self.part.model.groups and self.posterior:
-                self._learn_curvature(theta, posterior)
-            self.theta, self.evaluation, self.posterior = theta, evaluation, posterior
-            self._curvature, concave = positive_definite(posterior.information + self._missing_curvature)
-            step, self._distance = self._newton_step(theta, posterior.gradient)
+                self._learn_curvature(point, posterior)
+            self._point, self.evaluation, self.posterior = point, evaluation, posterior
+            # Where a parameter presses against its bound, only the others have to be at a peak.
+            free = point != np.where(posterior.gradient > 0, self.upper, self.lower)
+            coupled = np.outer(free, free) | np.eye(len(free), dtype=bool)
+            self._curvature, concave = positive_definite(coupled * (posterior.information + self._missing_curvature))
+            self._measured = in_steps.information
+            step, self._distance = self._newton_step(point, posterior.gradient)
             self.converged = bool(self._distance < self.tolerance and concave and evaluation.settled)
         elif self.evaluation is None:
             raise ValueError(f"the likelihood of {self.part.model.response} is not finite at its starting values")
         else:
-            step = (theta - self.theta) / 3
+            step = (point - self._point) / 3
             self._missing_curvature[:] = 0.0
-        following = np.clip(self.theta + step, self.lower, self.upper)
+        self._tried = np.clip(self._point + step, self.lower, self.upper)
         if self.converged:
-            self.theta = following
+            self._point = self._tried
         stalled = self.evaluation is not evaluation and step @ self._curvature @ step < (self.tolerance / 100) ** 2
-        ended = self.converged or stalled or self.passes >= MAX_PASSES
-        self.trial = None if ended else Trial(self.part, following, self.evaluation.regions, self.evaluation.sites)
+        following = Trial(self.part, self._chart.theta(self._tried), self.evaluation.regions, self.evaluation.sites)
+        self.trial = None if self.converged or stalled or self.passes >= MAX_PASSES else following
 
     @property
     def precision(self) -> np.ndarray:
         """The posterior's curvature as measured, if that is a peak's; else as corrected on the way."""
-        measured, concave = positive_definite(self.posterior.information)
-        return measured if concave else self._curvature
+        measured, concave = positive_definite(self._measured)
+        return measured if concave or self.signs else self._curvature
 
-    def _improves(self, theta: np.ndarray, posterior: Quadratic) -> bool:
+    def _improves(self, point: np.ndarray, posterior: Quadratic) -> bool:
         """Whether a trial is higher, or has a shorter step left.
 
         Close to the mode, differences in height drown in the error of sums and approximations.
@@ -166,22 +232,22 @@ class Search:
             return True
         noise = 1 + 1e-4 * abs(posterior.value) if self._approximate else 1e-6 + 1e-11 * abs(posterior.value)
         close = self.posterior.value - posterior.value < noise
-        return close and self._newton_step(theta, posterior.gradient)[1] < self._distance
+        return close and self._newton_step(point, posterior.gradient)[1] < self._distance
 
-    def _newton_step(self, theta: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, float]:
+    def _newton_step(self, point: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, float]:
         """The step and its length in standard errors. Scales are far from quadratic, so they move less."""
         reach = np.full(self.part.size, np.inf)
         if self.part.dispersion:
             reach[len(self.part.columns)] = 1.5
         for places in self.part.spreads.values():
-            reach[places] = 0.5 * np.linalg.norm(theta[places]) + (0.0 if self.part.model.for_draws else 0.02)
-        lower, upper = np.maximum(self.lower - theta, -reach), np.minimum(self.upper - theta, reach)
+            reach[places] = 0.5 * np.linalg.norm(point[places]) + (0.0 if self.part.model.for_draws else 0.02)
+        lower, upper = np.maximum(self.lower - point, -reach), np.minimum(self.upper - point, reach)
         step = boxed_step(self._curvature, gradient, lower, upper)
-        return step, np.sqrt(max(step @ gradient, 0.0))
+        return self._chart.shortened(point, step), np.sqrt(max(step @ gradient, 0.0))
 
-    def _learn_curvature(self, theta: np.ndarray, posterior: Quadratic) -> None:
+    def _learn_curvature(self, point: np.ndarray, posterior: Quadratic) -> None:
         """A secant correction for the second derivatives of Laplace's determinant, which passes approximate."""
-        moved = theta - self.theta
+        moved = point - self._point
         known = (posterior.information + self.posterior.information) / 2 + self._missing_curvature
         surprise = self.posterior.gradient - posterior.gradient - known @ moved
         direction = self._curvature @ moved
@@ -191,3 +257,56 @@ class Search:
         direction /= direction @ moved
         change = np.outer(surprise, direction)
         self._missing_curvature += change + change.T - (surprise @ moved) * np.outer(direction, direction)
+
+
+class Directions:
+    """The global mode of a part, by branch and bound over whether each monotonic term rises or falls.
+
+    The first search leaves all steps free. If it ends with a term that is not monotonic, two more confine that term
+    to either sign, and so on. No search can end higher than the freer one it came from, so a branch that is already
+    below the best monotonic result is given up, and most combinations of signs never cost a pass over the rows.
+    """
+
+    def __init__(self, start: Trial):
+        self._start, self._branches = start, []
+        self.running, self.best = [Search(start)], None
+        self.passes, self.converged = 0, True
+
+    def update(self) -> None:
+        """After a pass: take in the searches that have ended, and start the most promising further ones."""
+        self.passes += bool(self.running)
+        for search in [search for search in self.running if not search.trial]:
+            self.running.remove(search)
+            self.converged &= search.converged
+            if self._undecided(search):
+                self._branches.append(search)
+            elif self._promising(search):
+                self.best = search
+        self._branches = sorted(filter(self._promising, self._branches), key=lambda search: search.posterior.value)
+        while self._branches and len(self.running) < RIVALS_PER_PASS:
+            freer = self._branches.pop()
+            self.running += [self._confined(freer, self._undecided(freer)[0], sign) for sign in (1, -1)]
+
+    def _promising(self, search: Search) -> bool:
+        return self.best is None or search.posterior.value > self.best.posterior.value
+
+    @staticmethod
+    def _undecided(search: Search) -> list[str]:
+        """The free terms that both rise and fall, or whose shares have a prior that has not been counted yet."""
+        part, theta = search.part, search.theta
+        return [
+            name
+            for name, places in part.steps.items()
+            if not part.model.for_draws and name not in search.signs
+            if theta[places].min() < 0 < theta[places].max() or part.has_peaked_shares(name)
+        ]
+
+    def _confined(self, freer: Search, name: str, sign: int) -> Search:
+        part, theta, signs = freer.part, freer.theta, {**freer.signs, name: sign}
+        for slope, side in signs.items():
+            theta[part.steps[slope]] = side * np.maximum(side * theta[part.steps[slope]], 0.01)
+        for places in part.spreads.values():
+            # A standard deviation of 0 is a stationary point, from which the new search could not move away.
+            if abs(theta[places[-1]]) < abs(self._start.theta[places[-1]]) / 10:
+                theta[places[-1]] = self._start.theta[places[-1]] / 2
+        return Search(Trial(part, theta, freer.evaluation.regions, freer.evaluation.sites), signs)

@@ -8,14 +8,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from coppice.models.design import term_sql
+from coppice.models.design import LEVEL_SPAN, term_sql
 from coppice.models.spec import Model, Part
 from coppice.operators.keys import attach
-from coppice.protocol import PLOT, VISIT, WAVES
-from coppice.session import materialise, side_by_side
+from coppice.protocol import PLOT, VISIT
+from coppice.session import materialise
 
 # A large site is cut by plot into pieces for different tasks, which does not change the fit. Pieces have at least
 # this many rows and grow with the panel up to a task's rows, so split sites number at most this many, or one per task.
@@ -28,20 +28,21 @@ MOST_TASK_ROWS = 1_000_000
 class Panel:
     """The numeric columns that ``models`` need, checkpointed in evenly sized partitions.
 
-    ``frame`` has one row per visit, with a column per response that is null where the response is
-    not to be used. A binomial response also needs ``<response>_trials``, a region effect needs
+    ``frame`` has any number of rows per plot and wave, with a column per response that is null where the
+    response is not to be used. A binomial response also needs ``<response>_trials``, a region effect needs
     ``awi_region`` and a holdout needs ``fold``. Site-level rows have a null ``plot_no``.
 
-    For models with group effects, the visits of a plot, and the plots of a site or of one piece of a
-    large site, lie next to each other in one partition. A ``stored`` frame, which is cheap to read
-    again, is not checkpointed before it is laid out.
+    For models with group effects, the rows of a plot, and the plots of a site or of one piece of a
+    large site, lie next to each other in one partition. So tally a plot's equal rows, and give the model
+    their number as its ``weights``. A ``stored`` frame, which is cheap to read again, is not checkpointed
+    before it is laid out.
     """
 
     def __init__(self, frame: DataFrame, models: Sequence[Model], piece_rows: int = PIECE_ROWS, stored: bool = False):
         self.spark = frame.sparkSession
         self.grouped = any(model.groups for model in models)
         folds = ["fold"] if "fold" in frame.columns else []
-        rows = frame.selectExpr(*_needed_columns(models), *folds)
+        rows = frame.select(*_needed_columns(models), *folds)
         rows = rows if stored else materialise(rows)
         self.moments = _response_moments(rows, models)
         self.n_rows = self.moments["n_rows"]
@@ -60,17 +61,22 @@ class Panel:
             self.rows = materialise(rows.repartition(self.tasks, *PLOT))
 
 
-def _needed_columns(models: Sequence[Model]) -> list[str]:
-    parts = [part for model in models for part in model.parts]
-    numbers = [factor for part in parts for column in part.columns for factor in column.split(":")]
-    numbers += [model.response for model in models]
-    numbers += [model.trials for model in models if model.trials]
+def predictor_columns(models: Sequence[Model]) -> dict[str, Column]:
+    """What the models' designs are built from. A factor is one number per row, however many levels it has."""
+    factors = [factor for model in models for factor in model.factors if factor.name in model.predictors]
+    if unknown := {factor.name for factor in factors if factor.levels is None}:
+        raise ValueError(f"the levels of {', '.join(sorted(unknown))} have not been found yet")
+    covariates = dict.fromkeys(name for model in models for name in model.covariates)
+    positions = {factor.key: factor.position() for factor in dict.fromkeys(factors)}
+    return {name: F.expr(term_sql(name)) for name in covariates} | positions
+
+
+def _needed_columns(models: Sequence[Model]) -> list[Column | str]:
+    measured = dict.fromkeys(name for model in models for name in (model.response, model.trials, model.weights) if name)
+    numbers = predictor_columns(models) | {name: F.expr(term_sql(name)) for name in measured}
     by_region = any(model.groups and model.groups.region for model in models)
-    return [
-        *VISIT,
-        "awi_region" if by_region else "string(NULL) AS awi_region",
-        *(f"{term_sql(name)} AS `{name}`" for name in dict.fromkeys(numbers)),
-    ]
+    region = F.expr("awi_region" if by_region else "string(NULL) AS awi_region")
+    return [*VISIT, region, *(value.alias(name) for name, value in numbers.items() if name not in VISIT)]
 
 
 def _response_moments(rows: DataFrame, models: Sequence[Model]) -> Row:
@@ -102,55 +108,72 @@ def _with_pieces(rows: DataFrame, piece_rows: int, any_large: bool) -> DataFrame
 class Observations(NamedTuple):
     """What one part sees of a block.
 
-    ``units`` index the block's plots. ``usable`` marks the model's visits, and ``seen`` is 1 at those
-    that enter this part's likelihood: the positive half of a hurdle model does not see the zeros.
+    ``units`` index the block's columns, and ``plot_starts`` are the offsets at which a new plot begins among
+    them. ``usable`` marks the model's rows, and ``seen`` counts how often each enters this part's likelihood:
+    the positive half of a hurdle model does not see the zeros.
     """
 
     units: np.ndarray
+    plot_starts: np.ndarray
+    waves: np.ndarray
     usable: np.ndarray
     seen: np.ndarray
     y: np.ndarray
     trials: np.ndarray | float
     design: np.ndarray
 
+    def per_plot(self, values: np.ndarray) -> np.ndarray:
+        """Sum the last axis over each plot's units."""
+        return values if len(self.plot_starts) == len(self.units) else np.add.reduceat(values, self.plot_starts, -1)
+
+    def plot_totals(self, values: np.ndarray) -> np.ndarray:
+        """:meth:`per_plot`, with each sum repeated for all of its plot's units."""
+        totals = self.per_plot(values)
+        return totals if totals is values else np.repeat(totals, np.diff(self.plot_starts, append=len(self.units)), -1)
+
 
 class Block:
-    """One Arrow batch of a panel, as arrays with a row per wave and a column per plot.
+    """One Arrow batch of a panel, as arrays with a row for each of its ``waves`` and ragged columns.
 
-    Without group effects plots do not matter: the arrays have one row and a column per visit.
+    A plot takes as many neighbouring columns, or *units*, as it has rows in its fullest wave; ``repeat`` numbers
+    them. Without group effects plots do not matter: the arrays have one row and a unit per observation.
     """
 
     def __init__(self, table: pa.Table, grouped: bool):
-        self.table = table
+        self.table, places = table, np.arange(len(table))
         self._columns: dict[str, np.ndarray] = {}
         self._design: dict[tuple, tuple] = {}
         if grouped:
             new_piece = _changes(table, "site_no") | _changes(table, "piece")
             new_plot = new_piece | _changes(table, "plot_no")
-            if not np.all((new_plot | _changes(table, "wave")) & np.isin(table["wave"], WAVES)):
-                raise ValueError("a model with group effects needs one row per visit, in a known wave")
-            self.first_rows = np.flatnonzero(new_plot)
-            self.piece_of_plot = np.cumsum(new_piece)[self.first_rows]
-            self._cells = (np.searchsorted(WAVES, table["wave"].to_numpy()), np.cumsum(new_plot) - 1)
-            self._shape = (len(WAVES), len(self.first_rows))
+            within_wave = places - np.maximum.accumulate(places * (new_plot | _changes(table, "wave")))
+            widths = np.maximum.reduceat(within_wave, places[new_plot]) + 1
+            offsets = np.cumsum(widths) - widths
+            self.first_rows = np.repeat(places[new_plot], widths)
+            self.repeat = np.arange(len(self.first_rows)) - np.repeat(offsets, widths)
+            self.piece_of_unit = np.cumsum(new_piece)[self.first_rows]
+            self.waves, wave = np.unique(table["wave"].fill_null(0).to_numpy(), return_inverse=True)
+            self._cells = wave, offsets[np.cumsum(new_plot) - 1] + within_wave
         else:
-            self.first_rows = np.arange(len(table))
-            self._cells, self._shape = (0, self.first_rows), (1, len(table))
+            self.first_rows, self.waves, self._cells = places, np.zeros(1, int), (0, places)
 
     def __getitem__(self, column: str) -> np.ndarray:
-        """A column or a product of columns; NaN where it is null or the plot missed the wave."""
+        """A column or a design column; NaN where it is null or a unit has no row in the wave."""
         if column not in self._columns:
             head, _, last = column.rpartition(":")
             if head:
                 values = self[head] * self[last]
+            elif span := LEVEL_SPAN.fullmatch(column):
+                position = self[span[1]]
+                values = 0 * position + ((position >= int(span[2])) & (position <= int(span[3])))
             else:
-                values = np.full(self._shape, np.nan)
+                values = np.full((len(self.waves), len(self.first_rows)), np.nan)
                 values[self._cells] = self.table[column].to_numpy()
             self._columns[column] = values
         return self._columns[column]
 
     def labels(self, column: str, units: np.ndarray) -> pa.Array:
-        """The values, such as keys, that a column takes at the given plots."""
+        """The values, such as keys, that a column takes at the plots of the given units."""
         return self.table[column].take(self.first_rows[units]).combine_chunks()
 
     def observations(self, part: Part, held_out: bool = False) -> Observations:
@@ -170,6 +193,8 @@ class Block:
             usable &= self.table["awi_region"].is_valid().to_numpy()[self.first_rows]
         if model.trials:
             usable &= y <= self[model.trials]
+        if model.weights:
+            usable &= self[model.weights] > 0
         seen = usable & (y > 0) if part.family == "gamma" else usable
         if part.prefix == "hu":
             y = y == 0
@@ -181,7 +206,9 @@ class Block:
             return np.where(seen, values.take(units, axis=1), 1.0)
 
         trials = filled(self[model.trials]) if model.trials else 1.0
-        return Observations(units, usable, seen.astype(float), filled(y), trials, design.take(units, axis=2))
+        counts = seen * (filled(self[model.weights]) if model.weights else 1.0)
+        plot_starts = np.flatnonzero(np.diff(self.first_rows[units], prepend=-1))
+        return Observations(units, plot_starts, self.waves, usable, counts, filled(y), trials, design.take(units, 2))
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch], grouped: bool) -> Iterator[Block]:

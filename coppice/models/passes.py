@@ -155,7 +155,7 @@ def _scan(trials: Sequence[Trial], grouped: bool, batches: Iterator[pa.RecordBat
 def _scan_rows(block: Block, index: int, trial: Trial, sums: Sums) -> None:
     data = block.observations(trial.part)
     total = integrals.sum_rows(trial.part, trial.theta, data)
-    sums.add((index, None, None), _pack(total, trial.part, n_rows=len(data.units)))
+    sums.add((index, None, None), _pack(total, trial.part, n_rows=data.seen.sum()))
 
 
 class BlockSites(NamedTuple):
@@ -187,7 +187,7 @@ def block_sites(block: Block, trial: Trial) -> BlockSites | None:
     data = block.observations(part)
     if not len(data.units):
         return None
-    plots = Plots(part, theta, data, block.piece_of_plot)
+    plots = Plots(part, theta, data, block.piece_of_unit)
     first_plots = data.units[plots.site_starts]
     site_no, pieces = block.labels("site_no", first_plots).to_pylist(), block.labels("pieces", first_plots).to_numpy()
     regions = block.labels("awi_region", first_plots).to_pylist() if "region" in part.spreads else [None] * len(pieces)

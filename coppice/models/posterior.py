@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.models.fitting import Fit, PartFit
 from coppice.models.mixture import Mixture
-from coppice.models.newton import step_gap_prior
+from coppice.models.newton import step_priors
+from coppice.models.priors import Flat
 from coppice.models.spec import NEGLIGIBLE_SD, Part
 from coppice.session import literal_table
 
 CHAINS, N_DRAWS = 4, 4000
-# Monotonic terms come from many short Gibbs runs. Each gives a draw after these numbers of sweeps.
-KEPT_SWEEPS = range(40, 60, 5)
+# Monotonic terms come from many short Gibbs runs, each of which gives so many draws. The sweeps before and between
+# those start from the first number and are doubled, up to the second, for as long as the runs are seen to drift.
+DRAWS_PER_RUN = 4
+LEAST_SWEEPS, MOST_SWEEPS = 20, 640
 
 _FIT_SCHEMA = "model_id bigint, response string, family string, design string"
 
@@ -34,12 +37,15 @@ def draw_parameters(fitted: PartFit, count: int, seed: Sequence[int]) -> np.ndar
     random = np.random.default_rng([*seed, crc32(f"{part.prefix} {part.model.description}".encode())])
     mixture, width = fitted.mixture or Mixture.single(part, theta, precision), len(part.columns)
     monotonic = part.steps and part.model.for_draws
-    per_run = len(KEPT_SWEEPS) if monotonic else 1
+    per_run = DRAWS_PER_RUN if monotonic else 1
     chosen = random.choice(len(mixture.weights), -(-count // per_run), p=mixture.weights)
     centres, roots = mixture.centres[chosen], mixture.axes * mixture.scales[chosen, None]
 
     errors, moves = np.sqrt(np.linalg.inv(precision).diagonal()), np.zeros_like(centres)
-    if part.dispersion:
+    if part.family == "negbinomial" and isinstance(part.prior("shape"), Flat):
+        limit = part.log_dispersion_limits[1]
+        moves[:, width] = _log_shapes(theta[width], errors[width], limit, len(chosen), random) - theta[width]
+    elif part.dispersion:
         drawn = random.normal(theta[width], errors[width], len(chosen))
         moves[:, width] = np.clip(drawn, *part.log_dispersion_limits) - theta[width]
     for place in part.spreads.get("plot", ()):
@@ -62,55 +68,95 @@ def _plot_spreads(estimate: float, error: float, count: int, random: np.random.G
     grid = np.linspace(max(size - 8 * error, 0), size + 8 * error, 1025)
     excess = (grid[1:] + grid[:-1]) / 2 / size - 1
     log_density = -excess - max((size / error) ** 2 - 1, 0) * excess**2 / 2
+    return np.copysign(_from_grid(grid, log_density, count, random), estimate)
+
+
+def _log_shapes(estimate: float, error: float, limit: float, count: int, random: np.random.Generator) -> np.ndarray:
+    """Draws of a count's log shape under a flat prior. Its likelihood is smooth in 1 / shape, and levels off upward."""
+    grid = np.linspace(estimate - 8 * min(error, 1), limit if error > 0.1 else min(estimate + 12 * error, limit), 1025)
+    moves = (grid[1:] + grid[:-1]) / 2 - estimate
+    excess = np.expm1(-moves)
+    likelihood = excess - (1 + error**-2) * excess**2 / 2 if estimate < limit - 1e-9 else -excess / error**2
+    return _from_grid(grid, likelihood + moves, count, random)
+
+
+def _from_grid(grid: np.ndarray, log_density: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     mass = np.append(0, np.cumsum(np.exp(log_density - log_density.max())))
-    return np.copysign(np.interp(random.uniform(0, mass[-1], count), mass, grid), estimate)
+    return np.interp(random.uniform(0, mass[-1], count), mass, grid)
 
 
 def _make_monotonic(
     part: Part, draws: np.ndarray, means: np.ndarray, roots: np.ndarray, random: np.random.Generator
 ) -> None:
     """Redraw the steps under their exact prior, and move all other coefficients along with them."""
-    places = np.ravel(list(part.steps.values()))
+    places = np.concatenate(list(part.steps.values()))
+    members = np.array([np.isin(places, own) for own in part.steps.values()])
+    on_slopes, on_shares = np.zeros((2, len(places), len(places)))
+    for name, own in zip(part.steps, members):
+        on_slopes[np.ix_(own, own)] = (part.prior(name).sd * own.sum()) ** -2.0
+        on_shares[np.ix_(own, own)] = sum(np.outer(row, row) / prior.sd**2 for row, prior in step_priors(part, name))
     covariance = roots @ roots[:, places].mT
     precision = np.linalg.inv(covariance[:, places])
-    on_slopes = np.kron(np.diag([part.prior(name).sd ** -2 for name in part.steps]), np.full((2, 2), 1 / 4))
-    on_gaps = np.kron(np.diag([step_gap_prior(part, name).sd ** -2 for name in part.steps]), [[1, -1], [-1, 1]])
-    strengths, directions = np.linalg.eigh(precision - on_slopes - on_gaps)
+    strengths, directions = np.linalg.eigh(precision - on_slopes - on_shares)
     kept = directions * np.maximum(strengths, 0)[:, None] @ directions.mT + on_slopes
-    sweeps = _gibbs_sweeps(draws[0][:, places], kept, np.matvec(kept + on_gaps, means[:, places]), random)
-    steps = np.array(list(islice(sweeps, KEPT_SWEEPS.start - 1, KEPT_SWEEPS[-1], KEPT_SWEEPS.step)))
+    powers = np.concatenate([part.shares(name).powers(len(own)) for name, own in part.steps.items()])
+    pull = np.matvec(kept + on_shares, means[:, places])
+    steps = settled_draws(gibbs_sweeps(members, powers, draws[0][:, places], kept, pull, random))
     draws += np.matvec(covariance @ precision, steps - draws[..., places])
     draws[..., places] = steps
 
 
-def _gibbs_sweeps(
-    start: np.ndarray, precision: np.ndarray, pull: np.ndarray, random: np.random.Generator
+def settled_draws(sweeps: Iterator[np.ndarray]) -> np.ndarray:
+    """Draws of parallel runs, taken once a stretch of sweeps no longer moves their mean by four standard errors."""
+
+    def after(count: int) -> np.ndarray:
+        return next(islice(sweeps, count - 1, None))
+
+    stretch, earlier, later = LEAST_SWEEPS, after(LEAST_SWEEPS), after(LEAST_SWEEPS)
+    while stretch < MOST_SWEEPS:
+        moves = later - earlier
+        if np.all(moves.mean(axis=0) ** 2 * (len(moves) - 1) <= 16 * moves.var(axis=0)):
+            break
+        stretch, earlier, later = 2 * stretch, later, after(2 * stretch)
+    return np.array([later, *(after(stretch // DRAWS_PER_RUN) for _ in range(DRAWS_PER_RUN - 1))])
+
+
+def gibbs_sweeps(
+    members: np.ndarray,
+    powers: np.ndarray,
+    start: np.ndarray,
+    precision: np.ndarray,
+    pull: np.ndarray,
+    random: np.random.Generator,
 ) -> Iterator[np.ndarray]:
-    """Steps 2bs and 2b(1 - s) with uniform shares s, under a normal density for each row of ``start``.
+    """Steps of one sign per term, under a normal density for each row of ``start`` times their shares' ``powers``.
 
-    Given the shares all slopes are jointly normal. Given the rest a share is a normal cut to [0, 1],
-    whose slice is an interval in closed form (Neal 2003).
+    ``members`` marks the steps of each term. Given the shares all slopes are jointly normal. Given the rest, what one
+    share takes from the next is a normal times two powers, whose slices are intervals in closed form (Neal 2003).
     """
-    count, terms = len(start), start.shape[1] // 2
-    sizes = np.abs(start).reshape(count, terms, 2)
-    shares = sizes[:, :, 0] / sizes.sum(axis=2)
-    gaps = np.kron(np.eye(terms), [1.0, -1.0])
-    along_gaps = gaps @ precision
+    count, term_of = len(start), members.argmax(axis=0)
+    n_steps, shares = members.sum(axis=1)[term_of], np.abs(start) / (np.abs(start) @ members.T)[:, term_of]
+    neighbours = [slice(first, first + 2) for first in np.flatnonzero(np.diff(term_of) == 0)]
+    gap = np.array([1.0, -1.0])
+    along_gaps = [gap @ precision[:, pair] for pair in neighbours]
+    exponents = np.divide(1, powers, out=np.full(len(powers), np.inf), where=powers > 0)
     while True:
-        loadings = 2 * (shares[:, :, None] * gaps + (gaps < 0))
+        loadings = (n_steps * shares)[:, None] * members
         slope_precision = loadings @ precision @ loadings.mT
-        noise = np.matvec(np.linalg.cholesky(slope_precision), random.standard_normal((count, terms)))
+        noise = np.matvec(np.linalg.cholesky(slope_precision), random.standard_normal((count, len(members))))
         slopes = np.linalg.solve(slope_precision, (np.matvec(loadings, pull) + noise)[:, :, None])[:, :, 0]
         steps = np.vecmat(slopes, loadings)
-        for term, gap in enumerate(gaps):
-            scale = 2 * slopes[:, term]
-            rise = scale * (pull @ gap - np.vecdot(steps, along_gaps[:, term]))
-            bend = np.maximum(scale**2 * (along_gaps[:, term] @ gap), 1e-12)
+        for pair, along in zip(neighbours, along_gaps):
+            scale, spare = n_steps[pair.start] * slopes[:, term_of[pair.start]], shares[:, pair]
+            rise = scale * (pull[:, pair] @ gap - np.vecdot(steps, along))
+            bend = np.maximum(scale**2 * (along[:, pair] @ gap), 1e-12)
             reach = np.sqrt(rise**2 + 2 * bend * random.exponential(size=count))
-            low, high = (np.clip(shares[:, term] + (rise + side * reach) / bend, 0, 1) for side in (-1, 1))
-            change = random.uniform(low, high) - shares[:, term]
-            shares[:, term] += change
-            steps += np.outer(scale * change, gap)
+            if powers[pair].any():
+                spare = spare * (1 - random.random((count, 2)) ** exponents[pair])
+            low, high = np.maximum((rise - reach) / bend, -spare[:, 0]), np.minimum((rise + reach) / bend, spare[:, 1])
+            change = np.outer(random.uniform(low, high), gap)
+            shares[:, pair] += change
+            steps[:, pair] += scale[:, None] * change
         yield steps
 
 
@@ -138,7 +184,7 @@ def posterior_draws(
                 yield pa.record_batch({**columns, "parameter": list(values), "draws": list(values.values())})
 
     schema = f"{_FIT_SCHEMA}, chain bigint, parameter string, draws array<double>"
-    series = _numbered_tasks(spark, len(fits) * CHAINS).mapInArrow(generate, schema)
+    series = numbered_tasks(spark, len(fits) * CHAINS).mapInArrow(generate, schema)
     return series.selectExpr("*", "posexplode(draws) AS (place, value)").selectExpr(
         *series.columns[:4], "parameter", "bigint(NULL) AS site_no", "int(chain)", "place + 1 AS draw", "value"
     )
@@ -155,36 +201,6 @@ def estimates_as_draws(spark: SparkSession, fits: Sequence[Fit], designs: Sequen
     return literal_table(spark, rows, schema)
 
 
-def coefficient_moments(
-    spark: SparkSession, parts: Sequence[PartFit], draws: int, seed: int = 1
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The posterior mean and covariance of each part's coefficients. Monotonic parts take ``draws``, in tasks."""
-    moments, drawn = [], []
-    for place, fitted in enumerate(parts):
-        width = len(fitted.part.columns)
-        if fitted.mixture:
-            weights, centres, axes, *_ = fitted.mixture
-            between = np.cov(centres[:, :width].T, aweights=weights, ddof=0)
-            moments.append((weights @ centres[:, :width], axes @ axes.T + between))
-        else:
-            moments.append((fitted.theta[:width], np.linalg.inv(fitted.precision)[:width, :width]))
-        if fitted.part.steps and fitted.part.model.for_draws:
-            drawn.append((place, fitted))
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place, fitted in (drawn[task] for task in batch["id"].to_pylist()):
-                sample = draw_parameters(fitted, draws, (seed,))[:, : len(fitted.part.columns)]
-                yield pa.record_batch(
-                    {"place": [place], "mean": [sample.mean(axis=0)], "covariance": [np.cov(sample.T).ravel()]}
-                )
-
-    if drawn:
-        schema = "place bigint, mean array<double>, covariance array<double>"
-        for place, mean, covariance in _numbered_tasks(spark, len(drawn)).mapInArrow(summarise, schema).collect():
-            moments[place] = np.array(mean), np.reshape(covariance, (len(mean), -1))
-    return moments
-
-
-def _numbered_tasks(spark: SparkSession, count: int) -> DataFrame:
+def numbered_tasks(spark: SparkSession, count: int) -> DataFrame:
+    """A row for each of so many independent pieces of work, dealt to the cores."""
     return spark.range(count, numPartitions=min(count, spark.sparkContext.defaultParallelism))

@@ -75,4 +75,29 @@ class Flat:
         return Quadratic(0.0, np.zeros(len(x)), np.zeros((len(x), len(x))))
 
 
+@dataclass(frozen=True)
+class Dirichlet:
+    """The prior of the shares that the steps of an ordered factor take of its whole effect.
+
+    ``concentration`` is one number per step, or one for all. Below 1 the density would have no peak.
+    """
+
+    concentration: float | tuple[float, ...] = 1
+
+    def powers(self, steps: int) -> np.ndarray:
+        """The power of each share in the density."""
+        given = np.array(self.concentration, float)
+        if given.shape not in ((), (steps,)) or not np.all(given >= 1):
+            raise ValueError(f"{steps} steps need as many concentrations, or one for all, of at least 1")
+        return np.zeros(steps) + given - 1
+
+    def at(self, x: np.ndarray) -> Quadratic:
+        """The density of the shares ``x``, relative to its peak."""
+        powers = self.powers(len(x))
+        shaped = powers > 0
+        inverse = np.divide(1, x, out=np.zeros(len(x)), where=shaped)
+        value = powers[shaped] @ np.log(x[shaped] * powers.sum() / powers[shaped])
+        return Quadratic(value, powers * inverse, np.diag(powers * inverse**2))
+
+
 Prior = Normal | StudentT | Gamma | Flat

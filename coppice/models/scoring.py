@@ -19,7 +19,7 @@ SALT_VISITS = 256
 
 
 def pooled_residual(fit: Fit) -> Column:
-    """A row's response less its expected value at the estimates, for a model without group effects."""
+    """A row's response less its expected value at the estimates, for a model without groups or factors."""
     eta = {"hu": F.lit(0.0)}
     for part, theta, *_ in fit.parts:
         terms = (f"{value:.17e} * {term_sql(column)}" for column, value in zip(part.columns, theta))

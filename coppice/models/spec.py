@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, astuple, dataclass
 from functools import cached_property
-from itertools import combinations
+from itertools import accumulate, combinations
+from typing import get_args
 
 import numpy as np
 
-from coppice.models.priors import Flat, Normal, Prior
+from coppice.models.design import Factor, expand_term
+from coppice.models.priors import Dirichlet, Flat, Normal, Prior
 
 FAMILIES = ("gaussian", "poisson", "negbinomial", "gamma", "hurdle_gamma", "bernoulli", "binomial")
 DISPERSIONS = {"gaussian": "sigma", "negbinomial": "shape", "gamma": "shape"}
+LEVELS = ("region", "site", "plot")
 
 # A standard deviation below this has converged to the boundary, and is reported as 0.
 NEGLIGIBLE_SD = 1e-6
@@ -35,20 +39,21 @@ class Model:
     """A regression of one response column.
 
     terms
-        Products of factors, such as ``wave3:Present:deer``; see :mod:`coppice.models.design`.
+        Products of predictors, such as ``wave3:Present:deer``; see :mod:`coppice.models.design`.
     priors
         By parameter name (``b_wave1``, ``sd_site``, ``shape``) or by class: ``b`` for coefficients
         and ``sd`` for group standard deviations, ``hu`` and ``sd_hu`` for those of a hurdle's zero
         half. A name overrides its class. A prior that matches no parameter is an error.
-    monotonic
-        An ordered factor of three levels. A term with it adds 0, 2bs and 2b, where b is its slope
-        and the share s is uniform from 0 to 1 (Bürkner and Charpentier 2020).
+    factors
+        The predictors that are labels, ordered or not. A term with an ordered one is *monotonic*.
     for_draws
         Centre the fit where the posterior has its bulk: at the peak of its density in log scales and
         unconstrained correlations. Group covariances get a mixture, and monotonic terms are
         constrained when drawn.
     holdout
         Leave out the rows of this fold.
+    weights
+        The column that says how many equal observations a row stands for.
     """
 
     response: str
@@ -56,13 +61,17 @@ class Model:
     terms: tuple[str, ...]
     priors: Mapping[str, Prior]
     groups: Groups | None = None
-    monotonic: str | None = None
+    factors: tuple[Factor, ...] = ()
     for_draws: bool = False
     holdout: int | None = None
+    weights: str | None = None
 
     def __post_init__(self) -> None:
         if self.family not in FAMILIES:
             raise ValueError(f"unknown family {self.family}")
+        ordered = {factor.name for factor in self.factors if factor.shares}
+        if any(len(ordered.intersection(term.split(":"))) > 1 for term in self.terms):
+            raise ValueError("a term can hold only one ordered factor")
         classes = {name: kind for part in self.parts for name, kind in part.prior_classes.items()}
         unmatched = self.priors.keys() - classes.keys() - set(classes.values())
         if unmatched:
@@ -77,8 +86,23 @@ class Model:
     @cached_property
     def description(self) -> str:
         """The whole specification as text that is equal for equal models."""
-        settings = (self.terms, sorted(self.priors.items()), self.groups, self.monotonic, self.for_draws)
-        return repr((self.response, self.family, *settings, self.holdout))
+        settings = (self.terms, sorted(self.priors.items()), self.groups, self.factors, self.for_draws)
+        return repr((self.response, self.family, *settings, self.holdout, self.weights))
+
+    def to_json(self) -> str:
+        priors = {name: [type(prior).__name__, *astuple(prior)] for name, prior in self.priors.items()}
+        return json.dumps(asdict(self) | {"priors": priors})
+
+    @classmethod
+    def from_json(cls, text: str) -> Model:
+        def with_tuples(fields: dict) -> dict:
+            return {name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()}
+
+        saved, kinds = json.loads(text, object_hook=with_tuples), {kind.__name__: kind for kind in get_args(Prior)}
+        factors = (Factor(**one | {"shares": one["shares"] and Dirichlet(**one["shares"])}) for one in saved["factors"])
+        priors = {name: kinds[kind](*values) for name, (kind, *values) in saved["priors"].items()}
+        groups = saved["groups"] and Groups(**saved["groups"])
+        return cls(**saved | {"factors": tuple(factors), "priors": priors, "groups": groups})
 
     def __hash__(self) -> int:
         return hash((self.response, self.terms, self.holdout))
@@ -89,8 +113,13 @@ class Model:
         return f"{self.response}_trials" if self.family == "binomial" else None
 
     @cached_property
-    def factors(self) -> tuple[str, ...]:
-        return tuple(dict.fromkeys(factor for term in self.terms for factor in term.split(":")))
+    def predictors(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys(name for term in self.terms for name in term.split(":")))
+
+    @property
+    def covariates(self) -> list[str]:
+        """The predictors that are numbers."""
+        return [name for name in self.predictors if all(name != factor.name for factor in self.factors)]
 
     @property
     def parts(self) -> tuple[Part, ...]:
@@ -104,7 +133,7 @@ class Model:
 class Part:
     """One linear predictor with its likelihood.
 
-    Its parameter vector holds, where present: the coefficients, with two steps for each monotonic
+    Its parameter vector holds, where present: the coefficients, with all steps of each monotonic
     term; the logarithm of shape or sigma; the plots' standard deviation; the Cholesky factor of the
     site effects' covariance, row by row; and the regions' standard deviation. Signs of standard
     deviations carry no meaning, so 0 is an ordinary point for the optimiser and not a boundary.
@@ -114,22 +143,33 @@ class Part:
     prefix: str
     family: str
 
+    @cached_property
+    def _design(self) -> dict[str, list[str]]:
+        expanded = (expand_term(term, self.model.factors) for term in self.model.terms)
+        return {f"{self.prefix}_{name}": columns for term in expanded for name, columns in term.items()}
+
     @cached_property
     def columns(self) -> tuple[str, ...]:
         """The design columns; a monotonic term has one for each step up its ordered factor."""
-        return tuple(column for term in self.model.terms for column in self._columns_of(term))
+        return tuple(column for columns in self._design.values() for column in columns)
 
     @cached_property
     def coefficients(self) -> dict[str, list[int]]:
-        """Each coefficient's place in the parameter vector."""
-        return {
-            f"{self.prefix}_{term}": [self.columns.index(column) for column in self._columns_of(term)]
-            for term in self.model.terms
-        }
+        """Each coefficient's places in the parameter vector."""
+        starts = accumulate(map(len, self._design.values()), initial=0)
+        return {name: list(range(at, at + len(columns))) for (name, columns), at in zip(self._design.items(), starts)}
 
     @cached_property
     def steps(self) -> dict[str, list[int]]:
-        return {name: places for name, places in self.coefficients.items() if len(places) == 2}
+        """The places of the monotonic terms. Such a term's slope is the mean of its steps."""
+        return {name: places for name, places in self.coefficients.items() if len(places) > 1}
+
+    def shares(self, slope: str) -> Dirichlet:
+        """The prior of a monotonic term's shares."""
+        return next(one.shares for one in self.model.factors if one.shares and one.key in self._design[slope][0])
+
+    def has_peaked_shares(self, slope: str) -> bool:
+        return bool(self.shares(slope).powers(len(self.steps[slope])).any())
 
     @property
     def dispersion(self) -> str | None:
@@ -171,7 +211,7 @@ class Part:
         return self.model.priors.get(name) or self.model.priors[self.prior_classes[name]]
 
     def group_name(self, kind: str, *effects: str) -> str:
-        return "_".join([kind, *(["hu"] if self.prefix == "hu" else []), *effects])
+        return "_".join([kind, *effects, *(["hu"] if self.prefix == "hu" else [])])
 
     @property
     def log_dispersion_limits(self) -> np.ndarray:
@@ -191,12 +231,22 @@ class Part:
             factor[..., row, : row + 1] = theta[..., self.spreads[effect]]
         return factor
 
+    def group_covariance(self, theta: np.ndarray, levels: Collection[str] = LEVELS) -> np.ndarray:
+        """The covariance of what new groups at these ``levels`` add together to a site's effects."""
+        factor = self.site_factor(theta)
+        covariance = factor @ factor.mT * ("site" in levels)
+        if self.model.groups:
+            covariance[..., 0, 0] += sum(self.spread(theta, level) ** 2 for level in levels if level != "site")
+        return covariance
+
     def named(self, theta: np.ndarray) -> dict[str, np.ndarray]:
-        """The reported parameters of each row of parameter vectors."""
+        """The reported parameters of each row of parameter vectors. Of two shares only the first is given."""
         values = {name: theta[:, places].mean(axis=1) for name, places in self.coefficients.items()}
-        for name, (first, second) in self.steps.items():
-            total = theta[:, first] + theta[:, second]
-            values[f"simo_{name}"] = np.abs(_ratio(theta[:, first], total, 0.5))
+        for name, places in self.steps.items():
+            suffixes = [f"[{step}]" for step in range(1, len(places) + 1)] if len(places) > 2 else [""]
+            for suffix, place in zip(suffixes, places):
+                share = _ratio(theta[:, place], theta[:, places].sum(axis=1), 1 / len(places))
+                values[f"simo_{name}{suffix}"] = np.abs(share)
         if self.dispersion:
             values[self.dispersion] = np.exp(np.clip(theta[:, len(self.columns)], *self.log_dispersion_limits))
         sds = {effect: np.linalg.norm(theta[:, places], axis=1) for effect, places in self.spreads.items()}
@@ -208,12 +258,6 @@ class Part:
             values[name] = np.clip(_ratio(covariance, sds[first] * sds[second], 0.0), -1, 1)
         return values
 
-    def _columns_of(self, term: str) -> list[str]:
-        factors, ordered = term.split(":"), self.model.monotonic
-        if ordered not in factors:
-            return [term]
-        return [":".join(f"{name}{rank}" if name == ordered else name for name in factors) for rank in (2, 3)]
-
 
 def _ratio(top: np.ndarray, bottom: np.ndarray, undefined: float) -> np.ndarray:
     return np.divide(top, bottom, out=np.full(len(top), undefined), where=bottom != 0)

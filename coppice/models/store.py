@@ -20,7 +20,7 @@ from coppice.sources.files import Folder
 RECORD_SCHEMA = """
     fit_id string, specification string, input_version string, response string, family string,
     n_rows bigint, n_sites bigint, converged boolean, estimates map<string, double>,
-    std_errors map<string, double>,
+    std_errors map<string, double>, levels map<string, array<string>>,
     parts array<struct<theta: array<double>, precision: array<array<double>>, regions: map<string, array<double>>,
                        sites: map<string, array<array<double>>>,
                        n_rows: bigint, n_sites: bigint, passes: int, converged: boolean,
@@ -29,6 +29,10 @@ RECORD_SCHEMA = """
                                        blur: array<array<double>>>>>"""
 
 
+class UnusableFitError(ValueError):
+    """Saved fits are missing, half-written, or of a design that has no cells."""
+
+
 def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
@@ -95,6 +99,7 @@ class ModelStore:
             "converged": fit.converged,
             "estimates": fit.estimates,
             "std_errors": fit.std_errors,
+            "levels": {factor.name: factor.levels for factor in fit.model.factors},
             "parts": list(map(_saved, fit.parts)),
         }
 

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice import protocol
+from coppice.functions.columns import columns_named
 from coppice.functions.dates import parse_day_first
 from coppice.functions.values import code_tenths, finite, recode, taxon_code, tenths_to_code
 from coppice.operators import visits
+from coppice.operators.flora import AMALGAM, amalgam_crosswalk
+from coppice.operators.joins import full_join
 from coppice.operators.keys import union_all
 from coppice.operators.ranks import with_position
-from coppice.protocol import SITE_WAVE, VISIT
+from coppice.protocol import PLOT, SITE_WAVE, VISIT
 
 
 def date_texts(descriptors_new: DataFrame, descriptors_old: DataFrame) -> DataFrame:
     """Every distinct date text with its count and the date it is read as, if any."""
     starts = descriptors_new.where(visits.is_start_date())
     texts = starts.selectExpr("'start' AS source", "description AS raw_text").unionByName(
-        descriptors_old.unpivot([], ["date1971", "date2003"], "source", "raw_text")
+        descriptors_old.unpivot([], columns_named(descriptors_old, starting="date"), "source", "raw_text")
     )
     counted = texts.where("raw_text != ''").groupBy("source", "raw_text").agg(F.count("*").alias("n_rows"))
     return counted.withColumn("parsed_date", parse_day_first("raw_text"))
@@ -59,6 +62,19 @@ def count_unmapped(flora: DataFrame, stems: DataFrame) -> DataFrame:
     )
 
 
+def lookup_matches(flora_new: DataFrame, taxa: DataFrame) -> DataFrame:
+    """Every record of the new sheets beside each amalgam listed under its code, and the amalgams never recorded.
+
+    Records without a usable code meet the lookup's entries without one. A few codes cover most of the records.
+    """
+    code = taxon_code("brc_number").alias("raw_code")
+    records = flora_new.select(code, *PLOT, F.col("brc_names").alias("typed_name"), F.lit(True).alias("recorded"))
+    entries = amalgam_crosswalk(taxa).select(tenths_to_code("tenths").alias("raw_code"), *AMALGAM).distinct()
+    status = F.when(F.isnull("listed"), "not listed").when(F.isnull("recorded"), "not recorded").otherwise("matched")
+    matched = full_join(records, entries.withColumn("listed", F.lit(True)))
+    return matched.select("raw_code", status.alias("status"), *PLOT, "typed_name", *AMALGAM)
+
+
 def lookup_fanout(taxa: DataFrame, tree_taxa: DataFrame) -> DataFrame:
     """Lookup codes that lead to several targets. A missing target counts as one."""
     amalgam, canonical = taxon_code("amalg_brc_code"), taxon_code("actual_amalg_brc_code")

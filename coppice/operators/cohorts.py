@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice import protocol
+from coppice.functions.columns import columns_named
 from coppice.functions.dates import scaled_day
 from coppice.functions.values import cover_share, level_rank, look_up, recode
 from coppice.operators.keys import attach
@@ -26,9 +27,9 @@ def with_labels(visits: DataFrame) -> DataFrame:
 
 
 def with_cover_shares(visits: DataFrame) -> DataFrame:
-    """Add a proportion such as ``prop_forb`` for every column that ends in ``_cover``."""
-    covers = [name for name in visits.columns if name.endswith("_cover")]
-    return visits.withColumns({f"prop_{name.removesuffix('_cover')}": cover_share(name) for name in covers})
+    """Add a proportion such as ``prop_forb`` for every column that ends in ``_cover``, in any case."""
+    covers = columns_named(visits, ending="_cover")
+    return visits.withColumns({f"prop_{name.rpartition('_')[0]}": cover_share(name) for name in covers})
 
 
 def with_deer_risk(
@@ -49,8 +50,8 @@ def at_host_sites(rows: DataFrame, host_plots: DataFrame) -> DataFrame:
     return attach(rows, host_plots.select("site_no").distinct(), ["site_no"])
 
 
-def with_exposure(visits: DataFrame, host_plots: DataFrame) -> DataFrame:
-    """Keep visits of known disease status at host sites, and class them by exposure.
+def class_exposure(visits: DataFrame, host_plots: DataFrame) -> DataFrame:
+    """Add every visit's ``exposure``, and whether it has ``ash``. An unknown disease status counts as healthy.
 
     A diseased plot counts as having ash even if no ash stem was measured in it.
     """
@@ -60,9 +61,13 @@ def with_exposure(visits: DataFrame, host_plots: DataFrame) -> DataFrame:
         .when(F.col("ash_present"), healthy)
         .otherwise(no_host)
     )
-    known = visits.where("dieback IS NOT NULL").join(host_plots, PLOT, "left")
-    classed = known.withColumns({"exposure": exposure, "ash": exposure != no_host})
-    return at_host_sites(classed.drop("ash_present"), host_plots)
+    classed = visits.join(host_plots, PLOT, "left").withColumns({"exposure": exposure, "ash": exposure != no_host})
+    return classed.drop("ash_present")
+
+
+def with_exposure(visits: DataFrame, host_plots: DataFrame) -> DataFrame:
+    """Keep visits of known disease status at host sites, and class them by exposure."""
+    return at_host_sites(class_exposure(visits.where("dieback IS NOT NULL"), host_plots), host_plots)
 
 
 def risk_by_exposure(visits: DataFrame) -> DataFrame:

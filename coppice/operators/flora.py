@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice import protocol
-from coppice.functions.aggregates import known_total, shannon, strict
+from coppice.functions.aggregates import known_total, shannon, share_of_total, strict
 from coppice.functions.values import code_tenths, finite, repair_total, taxon_code, trace_cover
 from coppice.operators.indicators import IndicatorLists
-from coppice.protocol import SITE_WAVE, VISIT
+from coppice.protocol import PLOT, SITE_WAVE, VISIT
 
 AMALGAM = ["amalgam_code", "amalgam_name"]
 
@@ -70,14 +70,15 @@ def old_records(flora_old: DataFrame) -> DataFrame:
     )
 
 
-def harmonise_flora(records: DataFrame, taxa: DataFrame) -> DataFrame:
+def harmonise_flora(records: DataFrame, taxa: DataFrame, together: Sequence[str] = VISIT) -> DataFrame:
     """One cover per visit and amalgam, from the union of old and new records.
 
     The old sheets spread a taxon's cover over several records, which add up; the new sheets give
     totals, of which the greatest stands. Copies are removed by a shuffle on the whole record, which
     no visit can skew. One more shuffle, by visit, then serves every later step up to plot diversity.
+    A job that compares a plot's visits keeps whole plots ``together`` instead.
     """
-    by_visit = records.distinct().repartition(*VISIT)
+    by_visit = records.distinct().repartition(*together)
     is_new = F.col("wave") == protocol.NEW_WAVE
     cover = F.when(is_new, strict(F.max, "cover")).otherwise(repair_total(F.sum("cover")))
     as_written = by_visit.groupBy(*VISIT, "code").agg(cover.alias("cover"))
@@ -156,6 +157,43 @@ def site_richness(seen: DataFrame, forms: DataFrame, indicators: IndicatorLists
     return indicators.with_own_count(richness) if indicators else richness
 
 
+def richness_by_grain(seen: DataFrame, forms: DataFrame) -> DataFrame:
+    """Distinct ground flora species per wave in each plot, each site and the whole study, from one scan.
+
+    The grouping sets share a first shuffle that includes the species, so no site or wave crowds a task.
+    """
+    species = seen.join(forms, "amalgam_code", "left_semi")
+    grain = F.lit(["plot", "site", "study"])[F.grouping("plot_no") + F.grouping("site_no")]
+    counted = species.groupingSets([VISIT, SITE_WAVE, ["wave"]], *VISIT).agg(
+        grain.alias("grain"), F.count_distinct("amalgam_code").alias("species_rich")
+    )
+    return counted.select("grain", *VISIT, "species_rich")
+
+
+def species_turnover(flora: DataFrame) -> DataFrame:
+    """The amalgams that each plot lost, gained or kept from one wave to the next, with their covers and shares.
+
+    Only plots with records in both waves are compared, and a null code or name matches another. Each row is
+    counted into the pair of waves that it ends and the one that it begins. That takes the place of a self-join, and
+    needs no shuffle if ``flora`` is partitioned by plot.
+    """
+    covers = flora.withColumn("cover", trace_cover("cover"))
+    waves = F.collect_set("wave").over(Window.partitionBy(PLOT))
+    measured = covers.withColumns({"share": share_of_total("cover", VISIT), "waves": waves})
+    paired = measured.withColumn("from_wave", F.expr("explode(array(wave - 1, wave))"))
+    compared = paired.where("array_contains(waves, from_wave) AND array_contains(waves, from_wave + 1)")
+    visits = {"before": F.expr("wave = from_wave"), "after": F.expr("wave > from_wave")}
+
+    def value(measure: str, visit: Column) -> Column:
+        return F.when(F.bool_or(visit), F.max(F.when(visit, F.col(measure)))).otherwise(0.0)
+
+    status = F.when(F.every(visits["before"]), "lost").when(F.every(visits["after"]), "gained").otherwise("kept")
+    return compared.groupBy(*PLOT, "from_wave", *AMALGAM).agg(
+        status.alias("status"),
+        *(value(name, visit).alias(f"{name}_{when}") for name in ("cover", "share") for when, visit in visits.items()),
+    )
+
+
 def _summarise(
     species: DataFrame, keys: Sequence[str], measures: list, indicators: IndicatorLists | None
 ) -> DataFrame:

@@ -83,6 +83,13 @@ def tally_stems(stems: DataFrame) -> DataFrame:
     return stems.groupBy(*VISIT, "tree_code", "dbh_class", "live").agg(F.sum("n_stems").alias("n_stems"))
 
 
+def live_stem_sizes(stems: DataFrame) -> DataFrame:
+    """The tallies of live stems of known size, with ``log_area``: the logarithm of one such stem's basal area."""
+    tallies = tally_stems(stems.where("live AND dbh_class IS NOT NULL")).where("n_stems > 0")
+    area = math.pi * class_radius("dbh_class") ** 2
+    return tallies.select(*VISIT, "tree_code", "n_stems", F.log(area).alias("log_area"))
+
+
 def stand_structure(stems: DataFrame) -> DataFrame:
     """Stem count, basal area in cm² and tree richness of each visit with live stems.
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from coppice.models import validation
 from coppice.models.fitting import Fit
+from coppice.models.levels import level_dictionary, with_levels
 from coppice.models.panel import Panel
 from coppice.models.spec import Model
 from coppice.models.store import ModelStore, digest
 from coppice.operators.keys import attach
-from coppice.session import literal_table, once
+from coppice.session import literal_table, materialise, once
 from coppice.sources.files import Folder
 from coppice.sources.tables import TableStore
 
@@ -68,13 +69,23 @@ class FitJob:
         return literal_table(self.spark, rows, ESTIMATES_SCHEMA)
 
 
+def job_with_levels(
+    tables: TableStore, cohort: str, rows: Callable[[], DataFrame], models: Sequence[Model]
+) -> tuple[FitJob, DataFrame]:
+    """A job for models whose factors may still lack their levels, and its stored table of ``factor_levels``."""
+    frame = once(lambda: materialise(rows()))
+    for_models = tables.depending_on(digest(repr([cohort, *(model.description for model in models)])))
+    dictionary = for_models.ensure("factor_levels", lambda: level_dictionary(frame(), models))
+    return FitJob(tables, cohort, frame, with_levels(models, dictionary), stored_rows=True), dictionary
+
+
 def cross_validate(
     tables: TableStore,
     cohort: str,
     rows: Callable[[], DataFrame],
     variants: Mapping[str, Sequence[Model]],
     seed: int | None = None,
-    draws: int = validation.MOMENT_DRAWS,
+    draws: int = validation.FORECAST_DRAWS,
 ) -> DataFrame:
     """Score every visit under each variant refitted without the visit's fold of sites.
 

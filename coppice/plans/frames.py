@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coppice.functions.columns import columns_named
 from coppice.models.catalogue import JOINT, JOINT_STEP_TERMS
 from coppice.models.design import design_entries
 from coppice.operators import cohorts, responses
@@ -41,7 +42,8 @@ def site_cohort(spark: SparkSession, source: str) -> DataFrame:
     study = Study(spark, source)
     with_ash = cohorts.at_host_sites(study.site_frame(), study.host_plots)
     rated = cohorts.with_deer_risk(with_ash, study["site_register"], "left")
-    return rated.select(*SITE_WAVE, "prevalence", "yday", "deer_rank", "species_rich", "awi_rich", "awi_region")
+    indicators = columns_named(rated, containing="awi")
+    return rated.select(*SITE_WAVE, "prevalence", "yday", "deer_rank", "species_rich", *indicators)
 
 
 def analysis_table(spark: SparkSession, source: str) -> DataFrame:

@@ -92,13 +92,7 @@ def chain_effective_size(spark: SparkSession, source: str) -> DataFrame:
 
 def parameter_table(spark: SparkSession, source: str) -> DataFrame:
     """The table read after every fit: each parameter's summary with its R-hat and whole effective sizes."""
-    chosen, bound = _draws(spark, source)
-    sizes = chains.effective_sizes(chosen, bound)
-    return (
-        draws.parameter_summary(chosen, bound)
-        .join(chains.split_rhat(chosen, bound).select(*draws.PARAMETER, "rhat"), draws.PARAMETER)
-        .join(sizes.withColumns({name: F.floor(name) for name in ("ess_bulk", "ess_tail")}), draws.PARAMETER)
-    )
+    return chains.parameter_table(*_draws(spark, source))
 
 
 def cell_draws(spark: SparkSession, source: str) -> DataFrame:

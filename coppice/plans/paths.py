@@ -62,7 +62,7 @@ def _job_in(study: Study, tables: TableStore, models: Sequence[Model]) -> FitJob
 
 
 def _slope_questions(models: Sequence[Model], predictors: Sequence[str]) -> list[tuple[Model, str]]:
-    return [(model, name) for model in models for name in predictors if name in model.factors]
+    return [(model, name) for model in models for name in predictors if name in model.predictors]
 
 
 def _curve_questions(models: Sequence[Model]) -> list[tuple[Model, str, Point]]:
@@ -84,7 +84,7 @@ class _Drawn:
     def __init__(
         self, spark: SparkSession, source: str, output: str | None, section: str, models: Sequence[Model], count: int
     ):
-        self.study, store = study_and_store(spark, source, output)
+        self.study, store = study_and_store(Study(spark, source), output)
         self.job = job = _job_in(self.study, store.section(section), models)
         self.tables = job.results(count)
         self.draws = self.tables.ensure("draws", lambda: posterior_draws(spark, job.fits, _designs(job), count))
@@ -124,7 +124,7 @@ def _pooled_residuals(spark: SparkSession, source: str, output: str | None) -> t
 def _validate(
     spark: SparkSession, source: str, output: str | None, section: str, hierarchical: bool, **settings: int
 ) -> DataFrame:
-    study, store = study_and_store(spark, source, output)
+    study, store = study_and_store(Study(spark, source), output)
     variants = {name: path_models(name, hierarchical) for name in PATH_VARIANTS}
     return cross_validate(store.section(section), COHORT, partial(_complete_rows, study), variants, **settings)
 
@@ -161,18 +161,21 @@ def path_model_ranking(spark: SparkSession, source: str, output: str | None = No
 
 
 def path_model_selection(
-    spark: SparkSession, source: str, output: str | None = None, *, draws: int = validation.MOMENT_DRAWS
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = validation.FORECAST_DRAWS
 ) -> DataFrame:
     """The hierarchical variants ranked by held-out fit over ten random folds of sites.
 
     A variant within two standard errors of the best is ``comparable``, and the comparable one with the
-    fewest coefficients is ``preferred``: a simpler model that predicts as well.
+    fewest coefficients is ``preferred``: a simpler model that predicts as well. ``converged`` says whether
+    all of a variant's refits and integrals did.
     """
     scores = _validate(spark, source, output, "path_selection", hierarchical=True, seed=FOLD_SEED, draws=draws)
     sizes = [(name, sum(len(model.terms) * len(model.parts) for model in path_models(name))) for name in PATH_VARIANTS]
     ranking = validation.rank_models(scores, COMPARISONS)
     sized = ranking.join(literal_table(spark, sizes, "variant string, n_coefficients int"), "variant")
-    judged = sized.selectExpr(*ranking.columns, "n_coefficients", "-elpd_diff <= 2 * se_diff AS comparable")
+    checked = sized.join(scores.groupBy("variant").agg(F.every("converged").alias("converged")), "variant")
+    comparable = "-elpd_diff <= 2 * se_diff AS comparable"
+    judged = checked.selectExpr(*ranking.columns, "n_coefficients", "converged", comparable)
     simplest = "row_number() OVER (PARTITION BY comparison ORDER BY comparable DESC, n_coefficients, position) = 1"
     return judged.withColumn("preferred", F.expr(simplest))
 

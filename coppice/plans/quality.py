@@ -24,6 +24,12 @@ def unmapped_records(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def record_lookup_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Each new plant record's typed name beside the amalgams of its code, with the amalgams never recorded."""
+    study = Study(spark, source)
+    return audits.lookup_matches(study["flora_new"], study["taxa"])
+
+
 def lookup_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     """The lookup codes with several targets, which multiply the field records joined to them."""
     study = Study(spark, source)

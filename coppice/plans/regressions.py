@@ -1,4 +1,4 @@
-"""Jobs that regress responses on wave and survey day, without and with group effects.
+"""Jobs that regress responses on wave, survey day and declared factors, without and with group effects.
 
 Each saves its fits, with whether they converged, in ``fits`` under its output folder.
 """
@@ -6,22 +6,30 @@ Each saves its fits, with whether they converged, in ``fits`` under its output f
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coppice.models import catalogue
 from coppice.models.catalogue import BROWSING, TIME, Design, pooled_model, with_groups
+from coppice.models.design import Factor
 from coppice.models.effects import GroupEffects
+from coppice.models.levels import LEVEL, level_effects
 from coppice.models.spec import Groups, Model
+from coppice.models.validation import FORECAST_DRAWS
 from coppice.operators.responses import RESPONSES, response_columns, response_rows
-from coppice.plans.fit_job import FitJob, cross_validate
+from coppice.operators.stems import live_stem_sizes
+from coppice.plans.fit_job import FitJob, cross_validate, job_with_levels
 from coppice.plans.study import Study
 from coppice.protocol import PLOT, VISIT, WAVES
-from coppice.session import materialise
+from coppice.session import materialise, once
 from coppice.sources.tables import TableStore
 
 POOLED_COLUMNS = ["response", "parameter", "estimate", "std_error", "n_rows"]
 MIXED_COLUMNS = ["parameter", "estimate", "n_rows", "n_sites"]
+SCORE_COLUMNS = ["fold", "predicted", "elpd"]
 
 
 def _job(
@@ -152,4 +160,71 @@ def mixed_kfold_scores(spark: SparkSession, source: str, output: str | None = No
         return materialise(study.model_frame([model.response], TIME).dropna(subset=model.response))
 
     scores = cross_validate(tables, TIME.name, used_rows, {"nested": [model]})
-    return scores.select(*VISIT, "fold", "predicted", "elpd")
+    return scores.select(*VISIT, *SCORE_COLUMNS)
+
+
+def posterior_kfold_scores(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    responses: Sequence[str] = ("species_rich", "species_shannon", "regen"),
+    draws: int = FORECAST_DRAWS,
+) -> DataFrame:
+    """How well hierarchical models predict unseen sites, allowing for the uncertainty of all their parameters.
+
+    A visit's ``elpd`` is the logarithm of its mean density over the posterior of the fit without its fold, group
+    spreads and dispersion included. Sites are dealt in ascending order to ten folds.
+    """
+    study = Study(spark, source)
+    tables = TableStore(spark, output, study.version()).section("posterior_validation")
+    models = {name: [replace(_nested(name), for_draws=True)] for name in responses}
+    cohort = f"{TIME.name} rows of {', '.join(responses)}"
+    frame = partial(study.model_frame, responses, TIME)
+    scores = cross_validate(tables, cohort, lambda: materialise(frame()), models, draws=draws)
+    return scores.withColumnRenamed("variant", "response").select("response", *VISIT, *SCORE_COLUMNS, "converged")
+
+
+def declared_factor_fit(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    factors: Sequence[Factor] = catalogue.REGISTER_FACTORS,
+    responses: Sequence[str] = ("species_shannon", "species_rich", "stem_count"),
+) -> DataFrame:
+    """What each level of the caller's factors adds to responses with site and plot intercepts.
+
+    The ``factors`` are columns of the site register, which may have more than its usual ones. To ``declared_factors``
+    it writes the ``factor_levels`` in their order, and the ``parameters`` with whether each fit converged.
+    """
+    study = Study(spark, source)
+    tables = TableStore(spark, output, study.version()).section("declared_factors")
+
+    def rows() -> DataFrame:
+        columns = dict.fromkeys(factor.column or factor.name for factor in factors)
+        register = spark.read.parquet(study.path("site_register")).select("site_no", *columns)
+        return study.model_frame(responses, TIME).drop(*columns).join(register, "site_no")
+
+    models = [catalogue.with_factors(_nested(name), factors) for name in responses]
+    job, levels = job_with_levels(tables, TIME.name, rows, models)
+    job.results().ensure("parameters", job.estimates)
+    effects = levels.join(level_effects(spark, job.fits).where("half = 'b'"), LEVEL)
+    return effects.select("response", "factor", "level", "position", "n_rows", "effect")
+
+
+def stem_size_fit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """How tree size changed over the waves, from every live stem, allowing for taxon, site and plot.
+
+    Equal stems are tallied and enter the fit as one weighted row. To ``stem_sizes`` it writes the tree codes as
+    ``factor_levels``, the ``site_effects`` and ``plot_effects``, and the ``parameters`` with whether the fit converged.
+    """
+    study = Study(spark, source)
+    tables = TableStore(spark, output, study.version()).section("stem_sizes")
+    models = [catalogue.stem_size_model()]
+    job, _ = job_with_levels(tables, "live stems", lambda: live_stem_sizes(study.counted_stems), models)
+    effects = once(lambda: GroupEffects(job.panel, job.fits))
+    builders = {"site_effects": lambda: effects().sites(), "plot_effects": lambda: effects().plots()}
+    written = job.results().ensure_all({"parameters": job.estimates, **builders})
+    counted = written["parameters"].withColumn("n_plots", F.lit(written["plot_effects"].count()).cast("bigint"))
+    return counted.where("n_rows > 0").selectExpr("parameter", "estimate", "n_rows AS n_stems", "n_plots", "n_sites")

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, partial
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +33,24 @@ from coppice.functions.values import count_to, grid_point
 from coppice.models import catalogue, scoring
 from coppice.models.catalogue import Design
 from coppice.models.effects import GroupEffects
-from coppice.models.posterior import N_DRAWS, posterior_draws
-from coppice.operators import cohorts, predictive, residuals
+from coppice.models.posterior import CHAINS, N_DRAWS, posterior_draws
+from coppice.models.scorer import is_saved_for_scoring, save_for_scoring
+from coppice.operators import chains, cohorts, predictive, residuals
 from coppice.operators.cells import CURVE_POINTS
 from coppice.operators.density import kernel_density
+from coppice.operators.ecdf import compare_sorted_distributions
 from coppice.operators.keys import union_all
-from coppice.operators.responses import RESPONSES, SITE_RESPONSES
+from coppice.operators.responses import PLOT_RESPONSES, RESPONSES, SITE_RESPONSES, usable_rows
 from coppice.plans.fit_job import FitJob
-from coppice.plans.saved_fits import FIT_LIST_SCHEMA, DrawnFits, question_saved_fits
-from coppice.plans.summaries import SummarisedStudy
+from coppice.plans.saved_fits import (
+    FIT_LIST_SCHEMA,
+    DrawnFits,
+    diagnose_saved_fits,
+    question_saved_fits,
+    score_saved_fits,
+)
+from coppice.plans.study import Remembering, Study
+from coppice.plans.summaries import SummarisedStudy, study_and_store
 from coppice.session import literal_table, materialise, side_by_side
 from coppice.sources.tables import TableStore
 
@@ -65,18 +73,18 @@ def checks(job: FitJob, fitted: DataFrame, regions: DataFrame) -> Builders:
         "residuals_by_site": lambda: residuals.boxes_by_site(fitted, regions, "response", job.panel.largest_site),
         "residuals_by_region": partial(residuals.means_by_region, fitted, regions, "response"),
         "predictive_statistics": partial(predictive.compare_statistics, datasets, "response"),
-        "predictive_distributions": partial(predictive.compare_distributions, datasets, "response"),
+        "predictive_distributions": lambda: compare_sorted_distributions(fitted, "response", job.panel.n_rows),
     }
 
 
 class _Report:
     """The fits of some responses under one design. All jobs on a design share the fits saved in its folder."""
 
-    def __init__(self, study: SummarisedStudy, design: Design, draws: int, names: Collection[str] = RESPONSES):
+    def __init__(self, study: Study, store: TableStore, design: Design, draws: int, names: Collection[str] = RESPONSES):
         self.study, self.design, self.n_draws = study, design, draws
         self.rows = partial(study.model_frame, names, design)
         models = [catalogue.report_model(RESPONSES[name], design) for name in names]
-        self.job = FitJob(study.store.section(design.name), design.name, self.rows, models)
+        self.job = FitJob(store.section(design.name), design.name, self.rows, models)
         self.tables: TableStore = self.job.results(draws)
         self._first_id = 1 + len(RESPONSES) * catalogue.DESIGNS.index(design)
         by_prevalence = [design.disease and RESPONSES[name] in SITE_RESPONSES for name in names]
@@ -85,22 +93,26 @@ class _Report:
     def draws(self) -> DataFrame:
         return posterior_draws(self.job.spark, self.job.fits, self._designs, self.n_draws, self._first_id)
 
-    def fit_list(self) -> DataFrame:
+    def fit_list(self, draws: DataFrame) -> DataFrame:
+        """What each model was fitted to. Where Gibbs runs made its ``draws``, it has converged only if they mix."""
+
         def profile(name: str) -> str:
             counts = ", ".join(f"count_if(wave = {wave} AND {name} IS NOT NULL)" for wave in protocol.WAVES)
             return f"struct(array({counts}), avg(nvl2({name}, yday, NULL)))"
 
         used = self.job.panel.rows.selectExpr(*(profile(model.response) for model in self.job.models)).first()
-        listed = [
-            (model_id, fit.model.response, design, fit.n_rows, *rows, self.n_draws, fit.converged)
-            for model_id, (fit, design, rows) in enumerate(zip(self.job.fits, self._designs, used), self._first_id)
-        ]
+        rhats = dict(chains.greatest_plain_rhat(draws, self.n_draws // CHAINS).collect()) if self.design.deer else {}
+        listed = []
+        for model_id, (fit, design, rows) in enumerate(zip(self.job.fits, self._designs, used), self._first_id):
+            converged = fit.converged and (rhats.get(model_id) or 1) <= chains.MIXED_RHAT
+            listed.append((model_id, fit.model.response, design, fit.n_rows, *rows, self.n_draws, converged))
         return literal_table(self.job.spark, listed, FIT_LIST_SCHEMA).coalesce(1)
 
     @cached_property
     def saved(self) -> DrawnFits:
         """The stored draws. Their list is written last, and marks them as complete."""
-        return DrawnFits(self.tables.ensure("draws", self.draws), self.tables.ensure("fit_list", self.fit_list))
+        draws = self.tables.ensure("draws", self.draws)
+        return DrawnFits(draws, self.tables.ensure("fit_list", partial(self.fit_list, draws)))
 
     def write_answers(self) -> DataFrame:
         """Write what the draws say, and return each cell's expected response."""
@@ -125,16 +137,31 @@ class _Report:
         self.tables.ensure_all(checks(self.job, fitted, self.study.reporting_regions))
 
 
+def _summaries_read(designs: Sequence[Design]) -> tuple[str, ...]:
+    return SUMMARIES_READ + (("host_plots",) if any(design.disease for design in designs) else ())
+
+
 def _study(spark: SparkSession, source: str, output: str | None, designs: Sequence[Design]) -> SummarisedStudy:
-    hosts = ("host_plots",) if any(design.disease for design in designs) else ()
-    return SummarisedStudy(spark, source, output, SUMMARIES_READ + hosts)
+    return SummarisedStudy(spark, source, output, _summaries_read(designs))
 
 
 def _report(spark: SparkSession, source: str, output: str | None, design: Design, draws: int) -> DataFrame:
-    report = _Report(_study(spark, source, output, [design]), design, draws)
+    study = _study(spark, source, output, [design])
+    report = _Report(study, study.store, design, draws)
     return side_by_side(spark, [report.write_answers, report.write_checks])[0]
 
 
+def _save_all_draws(spark: SparkSession, source: str, output: str | None, draws: int) -> str:
+    """The results folder, once it has the draws of all 60 fits."""
+    study = _study(spark, source, output, catalogue.DESIGNS)
+
+    def save(design: Design) -> DrawnFits:
+        return _Report(study, study.store, design, draws).saved
+
+    side_by_side(spark, [partial(save, design) for design in catalogue.DESIGNS])
+    return study.store.folder.path
+
+
 def change_over_time_report(
     spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
 ) -> DataFrame:
@@ -163,13 +190,42 @@ def saved_fit_questions(
     spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
 ) -> DataFrame:
     """Save the draws of all 60 hierarchical fits, then answer every pairwise contrast from what was saved."""
-    study = _study(spark, source, output, catalogue.DESIGNS)
+    return question_saved_fits(spark, _save_all_draws(spark, source, output, draws))
 
-    def save(design: Design) -> DrawnFits:
-        return _Report(study, design, draws).saved
 
-    side_by_side(spark, [partial(save, design) for design in catalogue.DESIGNS])
-    return question_saved_fits(spark, study.store.folder.path)
+def saved_fit_diagnostics(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
+    """Save the draws of all 60 hierarchical fits, then give every parameter's summary, R-hat and effective sizes."""
+    return diagnose_saved_fits(spark, _save_all_draws(spark, source, output, draws))
+
+
+def saved_fit_scoring(
+    spark: SparkSession, source: str, output: str | None = None, *, draws: int = N_DRAWS
+) -> DataFrame:
+    """Save the plot-level dieback fits with their group effects, then score every dated visit from that store.
+
+    That includes the visits outside the fitted cohort, at unseen plots and sites. To ``disease/scored`` it writes
+    the ``visits``, and their ``residuals_by_site`` and ``residuals_by_region``.
+    """
+    design, names = catalogue.DISEASE, [response.name for response in PLOT_RESPONSES]
+    study = _study(spark, source, output, [design])
+    report = _Report(study, study.store, design, draws, names)
+    if not is_saved_for_scoring(report.tables):
+        save_for_scoring(report.tables, report.job.panel, report.job.fits, draws)
+
+    def score() -> DataFrame:
+        grains = [(cohorts.class_exposure(visits, study.host_plots), found) for visits, found in study.grains(names)]
+        rows = usable_rows(grains, ["yday", "awi_region", "exposure"]).where("yday IS NOT NULL")
+        scored = score_saved_fits(rows, study.store.folder.path, design.name)
+        return scored.selectExpr("response", *protocol.VISIT, "known", "y AS observed", "expected", "residual")
+
+    tables = report.tables.section("scored")
+    visits = tables.ensure("visits", score)
+    summaries = {"residuals_by_site": residuals.boxes_by_site, "residuals_by_region": residuals.means_by_region}
+    regions = study.reporting_regions
+    tables.ensure_all({name: partial(build, visits, regions, "response") for name, build in summaries.items()})
+    return visits
 
 
 def hurdle_half_means(
@@ -181,11 +237,12 @@ def hurdle_half_means(
     half's ``wave_contrasts`` over time and its ``deer_ratios`` within each wave.
     """
     designs = catalogue.TIME, catalogue.BROWSING
-    study = _study(spark, source, output, designs)
-    reports = [_Report(study, design, draws, HURDLE_RESPONSES) for design in designs]
-    fit_list = union_all(side_by_side(spark, [report.fit_list for report in reports]))
-    tables = study.store.section("hurdle_halves").depending_on(" ".join(one.tables.input_version for one in reports))
-    cells = DrawnFits(tables.ensure("draws", lambda: union_all(report.draws() for report in reports)), fit_list).cells
+    study, store = study_and_store(Remembering(spark, source), output, _summaries_read(designs))
+    reports = [_Report(study, store, design, draws, HURDLE_RESPONSES) for design in designs]
+    tables = store.section("hurdle_halves").depending_on(" ".join(one.tables.input_version for one in reports))
+    drawn = tables.ensure("draws", lambda: union_all(side_by_side(spark, [report.draws for report in reports])))
+    fit_list = union_all(side_by_side(spark, [partial(report.fit_list, drawn) for report in reports]))
+    cells = DrawnFits(drawn, fit_list).cells
 
     def labelled(rows: DataFrame) -> DataFrame:
         return fit_list.select("model_id", "design").join(rows, "model_id").drop("model_id")
@@ -219,9 +276,10 @@ def report_density_check(
     All curves of a response are taken over its observed range, and a constant series has none. Whether each fit
     converged is written to ``density_check``.
     """
-    report = _Report(_study(spark, source, output, [catalogue.JOINT]), catalogue.JOINT, N_DRAWS, responses)
+    study, store = study_and_store(Study(spark, source), output, _summaries_read([catalogue.JOINT]))
+    report = _Report(study, store, catalogue.JOINT, N_DRAWS, responses)
     outcomes = report.job.estimates().select("response", "n_rows", "converged").distinct()
-    report.study.store.section("density_check").write("fit_list", outcomes)
+    store.section("density_check").write("fit_list", outcomes)
     datasets, series = scoring.fitted_datasets(materialise(fitted_visits(report.job))), ["response", "replicate"]
 
     totals = "count(*) AS n_rows", "min(y) AS low", "max(y) AS high", "avg(y) AS mean"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice import protocol
@@ -22,7 +22,7 @@ from coppice.operators.responses import (
     usable_rows,
 )
 from coppice.protocol import SITE_WAVE, VISIT
-from coppice.session import materialise, side_by_side
+from coppice.session import materialise, once, side_by_side
 from coppice.sources.schemas import FIELD_TABLES
 from coppice.sources.tables import Inputs
 
@@ -168,7 +168,7 @@ class Study(Inputs):
     def stored_grains(self, names: Collection[str] = RESPONSES) -> list[Grain]:
         """:meth:`grains`, computed once for a job that reads them more than once."""
         by_site = {response.name for response in SITE_RESPONSES}
-        study = _OneScan(self) if by_site & set(names) and set(names) - by_site else self
+        study = OneScan(self.spark, self.folder) if by_site & set(names) and set(names) - by_site else self
         summaries, responses = zip(*study.grains(names))
         return list(zip(side_by_side(self.spark, [partial(materialise, rows) for rows in summaries]), responses))
 
@@ -206,17 +206,38 @@ class _SomeSites(Study):
         return rows.join(self._chosen.toDF(site), site, "left_semi") if name in FIELD_TABLES else rows
 
 
-class _OneScan(Study):
+class OneScan(Study):
     """A study whose plot and site tables share one pass over the plant records and one over the visit sheets."""
 
-    def __init__(self, plain: Study):
-        super().__init__(plain.spark, plain.folder)
-        listed = flora.plot_diversity(
-            plain.harmonised_flora, plain.growth_forms, plain.indicator_lists, list_species=True
-        )
-        shared = [partial(materialise, rows) for rows in (listed, plain.visit_metadata)]
-        self._listed, self.visit_metadata = side_by_side(self.spark, shared)
-        self.sightings = self._listed.select(*VISIT, F.explode("amalgam_codes").alias("amalgam_code"))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        listed = flora.plot_diversity(self.harmonised_flora, self.growth_forms, self.indicator_lists, list_species=True)
+        shared = [partial(materialise, rows) for rows in (listed, Study(spark, folder).visit_metadata)]
+        self._shared = once(partial(side_by_side, spark, shared))
+
+    @property
+    def visit_metadata(self) -> DataFrame:
+        return self._shared()[1]
+
+    @property
+    def sightings(self) -> DataFrame:
+        return self._shared()[0].select(*VISIT, F.explode("amalgam_codes").alias("amalgam_code"))
+
+    @property
+    def flora_visits(self) -> DataFrame:
+        return self._flora_measures(()).select(VISIT)
 
     def _flora_measures(self, columns: Sequence[str]) -> DataFrame:
-        return self._listed.where("species_rich > 0")
+        return self._shared()[0].where("species_rich > 0")
+
+
+class Remembering(Study):
+    """A study that computes each choice of plot measures once, for a job that builds several frames from it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._measures = {}
+
+    def plot_measures(self, columns: Sequence[str]) -> DataFrame:
+        build = partial(super().plot_measures, columns)
+        return self._measures.setdefault(tuple(columns), once(lambda: materialise(build())))()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -13,9 +13,9 @@ from coppice.functions.aggregates import null_cells
 from coppice.operators.keys import union_all
 from coppice.operators.visits import with_regeneration
 from coppice.plans.quality import country_conflicts
-from coppice.plans.study import SUMMARY_COLUMNS, Study
+from coppice.plans.study import SUMMARY_COLUMNS, OneScan, Study
 from coppice.protocol import PLOT, SITE_WAVE, VISIT
-from coppice.session import materialise, once, side_by_side
+from coppice.session import side_by_side
 from coppice.sources.tables import Inputs, TableStore
 
 FLORA_TABLES = ("flora_new", "flora_old", "taxa")
@@ -51,45 +51,19 @@ SUMMARIES = {
     "site_climate": Summary(["site_no"], (*DESCRIPTOR_TABLES, "climate_grid"), lambda study: study.site_climate),
 }
 
-# Chains run side by side. The regeneration flags wait for the plot summary, which lists their visits.
-CHAINS = (
-    ("plot_summary", "regeneration_flags"),
-    ("site_summary",),
-    ("site_climate",),
-    ("reporting_regions", "host_plots"),
-)
-
-
-class _SharingStudy(Study):
-    """A study for a run of several summaries, which spares them scanning the field tables for the same thing."""
-
-    def __init__(self, spark: SparkSession, source: str, store: TableStore):
-        super().__init__(spark, source)
-        self._store, self._metadata = store, once(lambda: materialise(Study(spark, source).visit_metadata))
-
-    @property
-    def visit_metadata(self) -> DataFrame:
-        return self._metadata()
-
-    @property
-    def flora_visits(self) -> DataFrame:
-        stored = self._store.finished("plot_summary")
-        return self._store.read("plot_summary").select(VISIT) if stored else super().flora_visits
-
 
 def publish_summaries(spark: SparkSession, source: str, names: Sequence[str], output: str | None = None) -> TableStore:
-    """Check the inputs, then publish those of the named tables that are not finished for these inputs."""
+    """Check the inputs, then publish those of the named tables that are not finished for these inputs.
+
+    They are built side by side, and however many of them need the plant records, those are scanned once.
+    """
     inputs, tables = Inputs(spark, source), {table for name in names for table in SUMMARIES[name].inputs}
     version, *_ = side_by_side(spark, [inputs.version, *(partial(inputs.check, table) for table in tables)])
     store = TableStore(spark, output, version)
-    study = _SharingStudy(spark, source, store)
-
-    def publish_in_turn(chain: Sequence[str]) -> None:
-        for name in chain:
-            if name in names and not store.finished(name):
-                _publish(study, store, name)
-
-    side_by_side(spark, [partial(publish_in_turn, chain) for chain in CHAINS])
+    missing = [name for name in names if not store.finished(name)]
+    on_flora = sum(FLORA_TABLES[0] in SUMMARIES[name].inputs for name in missing)
+    study = (OneScan if on_flora > 1 else Study)(spark, source)
+    side_by_side(spark, [partial(_publish, study, store, name) for name in missing])
     return store
 
 
@@ -133,11 +107,10 @@ class SummarisedStudy(Study):
         return self.store.read("site_climate")
 
 
-def study_and_store(spark: SparkSession, source: str, output: str | None) -> tuple[Study, TableStore]:
-    """The study and its output folder. If all summary tables are finished there, the study reads those."""
-    study = Study(spark, source)
-    store = TableStore(spark, output, study.version())
-    return SummarisedStudy(spark, source, output, ()) if all(map(store.finished, SUMMARIES)) else study, store
+def study_and_store(plain: Study, output: str | None, names: Collection[str] = SUMMARIES) -> tuple[Study, TableStore]:
+    """A study and its output folder. If the named summary tables are finished there, the study reads those."""
+    store = TableStore(plain.spark, output, plain.version())
+    return SummarisedStudy(plain.spark, plain.folder, output, ()) if all(map(store.finished, names)) else plain, store
 
 
 def summary_tables_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from coppice.sources.records import CsvFiles
 from coppice.sources.schemas import DOUBLE, TEXT, SchemaError
 
 # Outer spaces and carriage returns are data, so nothing is trimmed.
@@ -19,7 +20,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may span lines is read by a single task, so files are kept small.
+# Most other tools read a file whose values span lines in one piece, so files are kept small.
 ROWS_PER_FILE = 2_000_000
 
 
@@ -34,24 +35,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, single_lines: b
     Empty text, NA and NaN become null. A missing column, files whose headers disagree, and a value
     that does not fit its type all stop the read.
 
-    A file whose values may span lines goes to one task. Declaring ``single_lines`` lets many tasks share
-    it; the files are then first searched for a line that ends inside quotes, which stops the read too.
+    Many tasks share a file, whether or not its values span lines; see :mod:`coppice.sources.records`. A quote may
+    stand only in a quoted value. If ``single_lines`` is declared, a line break in a value stops the read too.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    if single_lines and not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+    files = CsvFiles(spark, path)
+    if single_lines and not files.single_lines:
         raise SchemaError(f"{path} was declared to have single lines, but a quoted value spans lines")
-    (first_line,) = lines.where("_metadata.file_block_start = 0").first() or [""]
+    first_line = files.header()
     header = [name or DIALECT["nullValue"] for name in next(csv.reader([first_line]))]
-    line_ends = {} if first_line.endswith("\r") else {"lineSep": "\n"}
-    options = {**DIALECT, **line_ends, "multiLine": not single_lines}
-
     declared = {field.name.lower(): field.dataType for field in schema}
     missing = declared.keys() - {name.lower() for name in header}
     if missing:
         raise SchemaError(f"{path} lacks the columns {', '.join(sorted(missing))}")
 
     as_delivered = StructType([StructField(name, declared.get(name.lower(), TEXT)) for name in header])
-    rows = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").csv(path, as_delivered)
+    options = {name: str(value) for name, value in DIALECT.items()} | {"mode": "FAILFAST"}
+    returns = first_line.endswith("\r")
+    if files.single_lines:
+        rows = spark.read.options(**options).csv(path, as_delivered, lineSep=None if returns else "\n")
+    else:
+        record = F.expr(r"trim(TRAILING '\r' FROM record)" if returns else "record")
+        parsed = files.records().where(F.trim(record) != "").select(F.from_csv(record, as_delivered.toDDL(), options))
+        rows = parsed.toDF("row").select("row.*")
     return rows.select([_without_blanks(field) for field in schema])
 
 

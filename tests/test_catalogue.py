@@ -41,7 +41,7 @@ def test_hurdle_halves_have_their_own_priors():
     positive, zero = report_model(RESPONSES["grass_cover"], BROWSING).parts
     names = ("b_wave2", "b_wave2:deer", "sd_plot", "shape")
     assert list(map(positive.prior, names)) == [Normal(2, 1), Normal(0, 1), StudentT(5, 0, 1), Gamma(0.1, 0.1)]
-    names = ("hu_wave2", "hu_yday", "sd_hu_site")
+    names = ("hu_wave2", "hu_yday", "sd_site_hu")
     assert list(map(zero.prior, names)) == [Normal(-1, 1), Normal(0, 1), StudentT(2, 0, 1)]
     assert report_model(RESPONSES["grass_cover"], DISEASE).priors["shape"] == Gamma(1, 1)
 

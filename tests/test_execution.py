@@ -3,13 +3,14 @@
 import re
 from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from coppice.cli import main
 from coppice.operators.climate import measure_layers
 from coppice.operators.keys import attach
-from coppice.plans import frames, imported, paths
+from coppice.plans import frames, imported, paths, summaries, vegetation
 from coppice.plans.study import DIVERSITY_COLUMNS, SUMMARY_COLUMNS, Study
 from coppice.session import apply_runtime_settings, shared_folder
 
@@ -64,6 +65,30 @@ def test_wave_means_read_each_flora_table_once(checkpointed, source):
     assert [everything.count(f"{table}.parquet") for table in ("flora_old", "flora_new")] == [1, 1]
 
 
+def test_all_summaries_share_one_scan_of_each_flora_table(checkpointed, source, stated, monkeypatch):
+    (session, plans), publish = checkpointed, summaries.TableStore.publish
+
+    def record(store, name, rows, key):
+        if rows.sparkSession is session:
+            plans.append(plan_of(rows))
+        return publish(store, name, rows, key)
+
+    monkeypatch.setattr(summaries.TableStore, "publish", record)
+    names = ["plot_summary", "site_summary", "regeneration_flags"]
+    store = summaries.publish_summaries(session, source, names)
+    assert ["".join(plans).count(f"{table}.parquet") for table in ("flora_old", "flora_new")] == [1, 1]
+    for name in names:
+        tables = (table.to_pandas() for table in (store.read(name).toArrow(), stated(name)))
+        pd.testing.assert_frame_equal(*(table.sort_values(list(table)[:3], ignore_index=True) for table in tables))
+
+
+def test_all_grains_of_richness_and_both_sides_of_turnover_come_from_one_scan(checkpointed, source):
+    jobs = vegetation.richness_by_grain, vegetation.species_turnover
+    richness, turnover = (plan_of(job(checkpointed[0], source)) for job in jobs)
+    assert richness.count("flora_old.parquet") == turnover.count("flora_old.parquet") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(.*plot_no", turnover)) == 2
+
+
 def test_a_path_fit_checkpoints_its_visits_twice(checkpointed, source):
     session, plans = checkpointed
     paths.path_residual_smooth(session, source)

@@ -273,6 +273,8 @@ def test_arrow_batches_never_cut_a_site(forest):
     assert len(blocks) > 2 and sorted(site for block in blocks for site in block) == sorted(set(forest.site_no))
 
 
-def test_a_repeated_visit_is_refused(forest):
-    with pytest.raises(ValueError, match="one row per visit"):
-        Block(pa.Table.from_pandas(forest.assign(piece=0).iloc[[0, 0, 1]]), grouped=True)
+def test_a_repeated_visit_takes_a_further_unit_of_its_plot():
+    rows = pd.DataFrame({"site_no": 1, "piece": 0, "plot_no": [1, 1, 1, 2], "wave": [1, 1, 4, 4], "y": [5.0, 6, 7, 8]})
+    block = Block(pa.Table.from_pandas(rows), grouped=True)
+    np.testing.assert_array_equal(block["y"], [[5, 6, np.nan], [7, np.nan, 8]])
+    assert (list(block.waves), list(block.repeat), list(block.first_rows)) == ([1, 4], [0, 1, 0], [0, 0, 3])

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coppice.models import catalogue, families, sampling
+from coppice.models.forecast import log_predictive
 from coppice.models.newton import boxed_step
 from coppice.models.priors import Normal
-from coppice.models.validation import log_predictive
 from tests import brute
 
 RESPONSES = {
@@ -68,7 +68,8 @@ def test_far_out_predictions_keep_their_exact_score(family):
 def test_predictive_density_equals_the_integral(family):
     y, trials, z = np.array(RESPONSES[family]), trials_of(family), np.linspace(-8, 8, 4001)[:, None]
     integrand = np.exp(brute.log_density(family, y, ETA + 1.2 * z, 1.0, trials) - z**2 / 2) / np.sqrt(2 * np.pi)
-    found = log_predictive(family, y, trials, ETA, np.full(3, 1.2), 0.0)
+    found, settled = log_predictive(family, y, trials, ETA, np.full(3, 1.2), 0.0)
+    assert settled.all()
     np.testing.assert_allclose(found, np.log(np.trapezoid(integrand, z, axis=0)), atol=1e-4)
 
 
