@@ -7,14 +7,12 @@ keys and lengths are range-sorted; the ids are stored once and meet their offset
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from functools import cached_property, partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.llm.frames import Batches, Shared, stored, with_range_offsets
@@ -29,7 +27,7 @@ from coppice.llm.text import (
     slices_by_weight,
     spans,
 )
-from coppice.llm.tokens import Encoder
+from coppice.llm.tokens import Encoder, read_definition
 from coppice.operators.ranks import with_position
 from coppice.session import apply_runtime_settings, materialise
 
@@ -70,6 +68,15 @@ def _encode(encoder: Shared[Encoder], curve: Curve, end_id: int, id_type: str, t
     return record_array(doc_tokens=np.diff(offsets), curve_key=curve.keys(ids, offsets), ids=packed)
 
 
+def packed_length(encoder: Shared[Encoder]) -> Column:
+    """The tokens that a document's ``text`` takes when it is packed, its end included."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(encoder.value.encode(texts)[1]) + 1, pa.int64())
+
+    return map_texts(count, "long", chunk_bytes=2 * CHUNK_BYTES)
+
+
 def _stream_starts(documents: DataFrame) -> DataFrame:
     """Each ``row``'s ``copy`` number and the tokens that come before it along the curve."""
     apply_runtime_settings(documents.sparkSession)
@@ -119,8 +126,7 @@ def pack_along_curve(
     """
     if sequence_tokens < 1:
         raise ValueError("sequence_tokens must be positive")
-    definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder = Encoder(definition.read_text(encoding="utf-8"))
+    encoder = Encoder(read_definition(tokenizer_file))
     id_type = "<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4"
     encode = partial(_encode, Shared(docs.sparkSession, encoder), curve, end_id, id_type)
     tokens = map_texts(encode, "doc_tokens long, curve_key long, ids binary", chunk_bytes=2 * CHUNK_BYTES)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +26,35 @@ _PLAIN_WORD = r"^[\x00-\x{4FF}]{1,100}$"
 _BETWEEN_WORDS = " ! ?"
 
 
+def read_definition(tokenizer_file: str | None = None) -> str:
+    """The definition of a tokenizer, by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+
+
 class Encoder:
-    """Gives the ids that the ``tokenizers`` definition gives, with special tokens' names read as plain text.
+    """Gives the ids that the ``tokenizers`` definition gives; a special token's name in a text gives its id.
 
     A byte-level tokenizer always starts a new token at a space that precedes a visible character. Texts are
     cut there into words, most of which have been seen before. New plain words go to ``tiktoken`` with the same
     vocabulary, which takes them all in one call and is several times faster; the rest go to ``tokenizers``.
+    So does a special token, together with the white space before it.
     """
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
         splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
         by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        plain = not settings.get("normalizer") and all(token["special"] for token in settings["added_tokens"])
+        added = settings["added_tokens"]
+        spaced = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        plain = not settings.get("normalizer") and not spaced and all(token["special"] for token in added)
         if not (by_words and plain) or splitter["add_prefix_space"]:
             raise ValueError("expected a byte-level tokenizer without normaliser, prefix space or added words")
         merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
         if merged != sorted(merged):
             raise ValueError("expected a byte-level tokenizer whose ids follow the order of its merges")
-        self.largest_id = max(model["vocab"].values())
-        self._definition = definition
+        self.largest_id = max(*model["vocab"].values(), *(token["id"] for token in added))
+        self._definition, self._special = definition, [token["content"] for token in added]
+        self._uncut_before = [*_WIDE_SPACE_LEADS, *(name.encode()[0] for name in self._special)]
         self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +62,7 @@ class Encoder:
         data, offsets = raw_bytes(texts)
         spaces = np.flatnonzero((data[:-1] == 0x20) & (data[1:] > 0x20))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[~np.isin(data[spaces + 1], _WIDE_SPACE_LEADS)]] = is_cut[offsets] = True
+        is_cut[spaces[~np.isin(data[spaces + 1], self._uncut_before)]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         ids = self._cache.values(words.dictionary.cast(pa.string()), self._encode_words).take(words.indices)
@@ -59,6 +70,8 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for name in self._special:
+            plain &= ~pc.match_substring(words, name).to_numpy(zero_copy_only=False)
         others = words.filter(~plain)
         steps = slices_by_weight(pc.binary_length(others).to_numpy(), 1 << 14)
         ids = [self._encode_together(words.filter(plain)), *(self._encode_singly(others[some]) for some in steps)]
@@ -77,7 +90,6 @@ class Encoder:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer

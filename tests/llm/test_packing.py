@@ -30,7 +30,6 @@ def definition(name: str = "byte_bpe_50k.json") -> str:
 @pytest.fixture(scope="module")
 def plain_ids():
     tokenizer = Tokenizer.from_str(definition())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -46,6 +45,10 @@ def test_encoding_word_by_word_changes_no_id(encoder, plain_ids, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == list(map(plain_ids, texts))
 
 
+def test_a_special_token_s_name_gives_its_id(encoder):
+    assert encoder.encode(pa.array(["a <|endoftext|> b"]))[0].tolist() == [64, 220, 50256, 275]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Encoder(definition("word_bpe_49k.json"))
