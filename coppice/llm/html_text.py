@@ -2,6 +2,10 @@
 
 Nothing is judged as boilerplate: menus and footers stay, and only what a browser would not show goes.
 Paragraphs are set apart by a blank line, list items get markers and indents, and table cells line up.
+
+The layout does not depend on how deeply an element is nested, and its size stays in proportion to the page's. So
+wide cells and very wide rows wrap, indents stop growing at the width of a cell, and a row with a table in it, which
+only arranges the page, has its cells set one below the other.
 """
 
 from __future__ import annotations
@@ -9,7 +13,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import count, repeat
+from itertools import chain, count, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,16 +44,18 @@ INDENT = "  "
 CELL_GAP = " | "
 ALIGNED_WIDTH = 60
 ALIGNED_COLUMNS = 64
-LAYOUT_DEPTH = 100
 
 _STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 _SPACES = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 
+# Work on an element, which yields the work on its children instead of calling it.
+_Steps = Iterator["_Steps"]
+_Row = list[tuple[Element, list[str]]]
+
 
 class _Context(NamedTuple):
-    """What an element inherits: its depth, visibility and treatment of white space, and its list's markers."""
+    """What an element inherits: its visibility and treatment of white space, and its list's markers."""
 
-    depth: int = 0
     visible: bool = True
     preformatted: bool = False
     markers: Iterator[str] | None = None
@@ -125,7 +131,7 @@ def _inherit(element: Element, outer: _Context) -> _Context:
         markers = (f"{n}. " for n in count(_number(element, "start", 1))) if element.tag == "ol" else repeat("- ")
     visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), outer.visible)
     spacing = style.get("white-space", "pre" if outer.preformatted or element.tag in PREFORMATTED else "normal")
-    return _Context(outer.depth + 1, visible, spacing.startswith("pre"), markers)
+    return _Context(visible, spacing.startswith("pre"), markers)
 
 
 def _breaks(element: Element, outer: _Context) -> int:
@@ -139,48 +145,28 @@ def _breaks(element: Element, outer: _Context) -> int:
     return int(is_block or display in ("block", "flex", "grid", "list-item", "table"))
 
 
-def _render(element: Element, outer: _Context, page: _Page) -> None:
-    if outer.depth >= LAYOUT_DEPTH:
-        _render_flat(element, outer, page)
-        return
+def _render(element: Element, outer: _Context, page: _Page) -> _Steps:
     context, breaks, indent = _inherit(element, outer), _breaks(element, outer), page.indent
     page.separate(breaks)
     page.breaks += element.tag == "br"
     if element.tag == "li" and breaks:
         page.marker = page.marker.ljust(len(indent)) + next(context.markers or repeat("- "))
-        page.indent = " " * len(page.marker)
+        page.indent = " " * min(len(page.marker), ALIGNED_WIDTH)
     elif element.tag in ("blockquote", "dd"):
-        page.indent += INDENT
+        page.indent = (indent + INDENT)[:ALIGNED_WIDTH]
     if element.tag == "table":
-        _render_table(element, context, page)
+        yield _gather_rows(element, context._replace(markers=None), page, rows := [])
+        _put_rows(rows, page)
     else:
-        _render_all(_shown_children(element), context, page)
+        for node in _shown_children(element):
+            if not isinstance(node, str):
+                yield _render(node, context, page)
+            elif context.visible:
+                page.write(node, context.preformatted)
     page.indent, page.marker = indent, page.marker[: len(indent)]
     page.separate(breaks)
 
 
-def _render_all(nodes: list[Element | str], context: _Context, page: _Page) -> None:
-    for node in nodes:
-        if not isinstance(node, str):
-            _render(node, context, page)
-        elif context.visible:
-            page.write(node, context.preformatted)
-
-
-def _render_flat(element: Element, outer: _Context, page: _Page) -> None:
-    """Without recursion, for absurdly deep nesting: all visible text and block breaks, but no indents or columns."""
-    waiting: list[tuple[Element | str | int, _Context]] = [(element, outer)]
-    while waiting:
-        node, context = waiting.pop()
-        if isinstance(node, int):
-            page.separate(node)
-        elif not isinstance(node, str):
-            breaks, inner = _breaks(node, context) or int(node.tag == "br"), _inherit(node, context)
-            waiting += [(item, inner) for item in (breaks, *reversed(_shown_children(node)), breaks)]
-        elif context.visible:
-            page.write(node, context.preformatted)
-
-
 def _width(text: str) -> int:
     """Columns that a text takes in a fixed-width font."""
     if text.isascii():
@@ -188,23 +174,43 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
 
 
-def _table_rows(part: Element, context: _Context, page: _Page) -> Iterator[list[tuple[Element, list[str]]]]:
-    """Each row's cells with their lines. Captions and stray content go straight to the page, above the table."""
+def _wrapped(line: str) -> Iterator[str]:
+    """A line in pieces of at most ``ALIGNED_WIDTH`` columns, broken at spaces where there are any."""
+    start, columns, after_space = 0, 0, 0
+    for place, char in enumerate(line) if _width(line) > ALIGNED_WIDTH else ():
+        columns += _width(char)
+        if char == " ":
+            after_space = place + 1
+        elif columns > ALIGNED_WIDTH:
+            cut = after_space if after_space > start else place
+            yield line[start:cut].rstrip(" ")
+            start, columns = cut, _width(line[cut : place + 1])
+    yield line[start:]
+
+
+def _gather_rows(part: Element, context: _Context, page: _Page, rows: list[_Row]) -> _Steps:
+    """Add each row's cells with their lines to ``rows``. Captions and stray content go straight to the page."""
     cells = []
     for node in _shown_children(part):
-        tag = "" if isinstance(node, str) else node.tag
-        if tag == "tr" or tag in ROW_GROUPS:
-            yield from _table_rows(node, _inherit(node, context), page)
-        elif tag in CELLS:
-            _render(node, context._replace(markers=None), cell := _Page())
+        if isinstance(node, str):
+            page.write(node if context.visible else "", context.preformatted)
+        elif node.holds_table:
+            _put_rows(rows, page)
+            rows.clear()
+            yield _render(node, context, page)
+        elif node.tag == "tr" or node.tag in ROW_GROUPS:
+            yield _gather_rows(node, _inherit(node, context), page, rows)
+        elif node.tag in CELLS:
+            yield _render(node, context, cell := _Page())
             cells.append((node, cell.finished()))
         else:
-            _render_all([node], context, page)
+            yield _render(node, context, page)
     if part.tag == "tr":
-        yield cells
+        # The last cell pushes no other out of line, and may run on.
+        rows.append([(cell, [*chain(*map(_wrapped, lines))]) for cell, lines in cells[:-1]] + cells[-1:])
 
 
-def _grid(rows: Iterator[list[tuple[Element, list[str]]]]) -> list[list[tuple[range, list[str]]]]:
+def _grid(rows: list[_Row]) -> list[list[tuple[range, list[str]]]]:
     """Each row's cells with the columns that they take, and an empty cell wherever one from above reaches down.
 
     A row wraps after ``ALIGNED_COLUMNS``, so that padding cannot grow with the square of a page's length.
@@ -228,9 +234,9 @@ def _grid(rows: Iterator[list[tuple[Element, list[str]]]]) -> list[list[tuple[ra
     return grid
 
 
-def _render_table(table: Element, context: _Context, page: _Page) -> None:
-    """Pad cells to their column's width. A cell wider than ``ALIGNED_WIDTH`` runs over, and is never cut."""
-    grid, widths = _grid(_table_rows(table, context, page)), [0] * ALIGNED_COLUMNS
+def _put_rows(rows: list[_Row], page: _Page) -> None:
+    """Pad cells to their column's width."""
+    grid, widths = _grid(rows), [0] * ALIGNED_COLUMNS
 
     def room(columns: range) -> int:
         return sum(widths[column] for column in columns) + len(CELL_GAP) * (len(columns) - 1)
@@ -249,7 +255,12 @@ def _render_table(table: Element, context: _Context, page: _Page) -> None:
 
 def visible_text(html: str) -> str:
     """The laid-out text of one page. Inline styles are honoured; style sheets and scripts are not run."""
-    _render(build_tree(html), _Context(), page := _Page())
+    unfinished = [_render(build_tree(html), _Context(), page := _Page())]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
     return "\n".join(page.finished()).strip("\n")
 
 
@@ -257,7 +268,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by its visible ``text``. No row is shuffled or dropped.
 
     A null or empty page, or one that shows nothing, has the empty text. Broken markup is repaired, and pages of
-    any length or depth are rendered whole. Repeated rows and other columns pass through.
+    any length or depth are rendered whole. Repeated rows and other columns pass through, except that an
+    earlier ``text`` is replaced.
     """
 
     def render(htmls: pa.Array) -> pa.Array:

@@ -30,7 +30,9 @@ BLOCKS = (HEADINGS | LISTS) | tags(
     "header hgroup hr legend li listing main nav p pre search section summary table xmp"
 )
 
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 _SCOPES = tags("button caption object table td template th")
+_INLINE_SCOPES = BLOCKS | _SCOPES
 _TABLE_SCOPES = tags("table template")
 _TABLE_FRAME = ROW_GROUPS | tags("table tr")
 # For a start tag: the open elements that it ends, and those that it cannot look beyond.
@@ -43,7 +45,7 @@ _ENDS = {
     "option": (tags("option"), tags("select")),
     "optgroup": (tags("optgroup"), tags("select")),
     **dict.fromkeys(("rp", "rt"), (tags("rp rt"), tags("ruby"))),
-    "a": (tags("a"), BLOCKS | _SCOPES),
+    "a": (tags("a"), _INLINE_SCOPES),
 }
 
 _MARKUP = re.compile(
@@ -64,9 +66,13 @@ def decode_references(text: str) -> str:
 
 @dataclass
 class Element:
+    """``holds_table`` marks a row with a table in it, and ``ended`` an element that ends with the block in it."""
+
     tag: str
     attributes: dict[str, str]
     children: list[Element | str]
+    holds_table: bool = False
+    ended: bool = False
 
 
 class _TreeBuilder:
@@ -80,7 +86,7 @@ class _TreeBuilder:
         return max((self.places[name][-1] for name in names if name in self.places), default=0)
 
     def close_from(self, depth: int) -> None:
-        while len(self.stack) > depth:
+        while len(self.stack) > depth or self.stack[-1].ended:
             tag = self.stack.pop().tag
             self.places[tag].pop()
             if not self.places[tag]:
@@ -111,6 +117,8 @@ class _TreeBuilder:
             self.close_from(len(self.stack) - 1)
         if tag == "table" and self.stack[-1].tag in _TABLE_FRAME:
             self.close(["table"], ())
+        if tag == "table":
+            self.stack[self.innermost(["tr"])].holds_table = True
         if tag in TABLE_PARTS and self.innermost(["template"]) < (frame := self.innermost(_TABLE_FRAME)):
             self.close_from(frame + 1)
             if (tag == "tr" or tag in CELLS) and self.stack[-1].tag == "table":
@@ -130,8 +138,9 @@ class _TreeBuilder:
             closed = self.close(HEADINGS if tag in HEADINGS else [tag], () if tag == "template" else _SCOPES)
             if tag == "p" and not closed:
                 self.stack[-1].children.append(Element("p", {}, []))
-        else:
-            self.close([tag], _SCOPES)
+        elif not self.close([tag], _INLINE_SCOPES) and tag in _FORMATTING:
+            # An inline end tag never ends a block, but formatting lasts only until that block's end.
+            self.stack[self.innermost([tag])].ended |= self.innermost([tag]) > self.innermost(_SCOPES)
 
 
 def build_tree(html: str) -> Element:

@@ -1,10 +1,10 @@
-"""Pages rendered by hand."""
+"""Pages rendered by hand, and by a plain recursive layout of well-formed trees."""
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coppice.llm.html_text import ALIGNED_COLUMNS, extract_text, visible_text
+from coppice.llm.html_text import ALIGNED_COLUMNS, ALIGNED_WIDTH, extract_text, visible_text
 from coppice.llm.queries import visible_page_text
 from coppice.session import literal_table
 from tests.llm.corpus import records, with_clashes
@@ -26,6 +26,7 @@ SHOWN_TAGS = "p div b a ul ol li dl dd h1 h2 br pre table tbody tr td th caption
             "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><li>f</ul>g",
             "- a\n- b\n  9. c\n     d\n  10. e\n- f\n\ng",
         ),
+        ("<b>one<p>two</b>three</p>", "one\n\ntwothree"),
         ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
         ("<a title='1 > 0' href=/x>a</a><!-- <p>b --><?c?></ d>e</q></p>f", "ae\n\nf"),
     ],
@@ -44,6 +45,8 @@ def test_blocks_and_lists(html, text):
         ("<details><summary>a</summary>x</details><details open><summary>b</summary>c</details>", "a\nb\nc"),
         ("<template><p>x</template><noscript>x</noscript><dialog>x</dialog><svg><title/><text>a</text></svg>", "a"),
         ("<input type=hidden value=x><input type=submit value=Go><textarea><b></textarea>", "Go <b>"),
+        ("<span><div hidden>x</span>y</div>z", "z"),
+        ("<a hidden><div>x</a></div>z", "z"),
         ("a<!-- never closed <p>x", "a"),
     ],
 )
@@ -66,6 +69,72 @@ def test_table_cells_line_up():
     ]
 
 
+def test_a_wide_cell_wraps_and_keeps_its_row_aligned():
+    words, run = " ".join(f"word{number}" for number in range(30)), "楓" * 45
+    lines = visible_text(f"<table><td>{words}<td>a<tr><td>{run}<td>b<tr><td>short<td>{words}").split("\n")
+    cells = [line.replace("楓", "xx").split(" |")[0] for line in lines]
+    assert [len(cell) for cell, line in zip(cells, lines) if "|" in line] == [max(map(len, cells))] * 3
+    assert len(cells[0]) == ALIGNED_WIDTH and lines[-1].endswith(f"| {words}")
+    assert " ".join(cells).split() == [*words.split(), "x" * 60, "x" * 30, "short"]
+
+
+@pytest.mark.parametrize("wrapper", ["<font>", "<div>", "<table><td>", "<section><span>"])
+def test_a_page_renders_alike_under_any_number_of_wrappers(wrapper):
+    html = "<h1>Trees</h1><ol><li>a<ul><li>b</ul></ol><table><td>Name<td>Height<tr><td>Oak<td>20</table><dd>c"
+    wanted = "Trees\n\n1. a\n   - b\n\nName | Height\nOak  | 20\n\n  c"
+    assert [visible_text(wrapper * count + html) for count in (0, 100, 5000)] == [wanted] * 3
+
+
+def markup(node) -> str:
+    if isinstance(node, str):
+        return f" {node} "
+    tag, children = node
+    if tag == "table":
+        return "<table>" + "".join("<tr><td>" + "<td>".join(row) for row in children) + "</table>"
+    item = "<li>" if tag in ("ol", "ul") else ""
+    return f"<{tag}>" + "".join(item + markup(child) for child in children) + f"</{tag.split()[0]}>"
+
+
+def plain_layout(node, in_list: bool = False) -> tuple[int, list[str], int]:
+    """A node's lines, with the line breaks that it asks for above and below them."""
+    if isinstance(node, str):
+        return 0, [node], 0
+    tag, children = node
+    if tag == "table":
+        widths = [max(map(len, column)) for column in zip(*children)]
+        return 2, [" | ".join(map(str.ljust, row, widths)).rstrip() for row in children], 2
+    is_list = tag in ("ol", "ul")
+    boxes = [plain_layout(child, in_list or is_list) for child in children if child[0] != "div hidden"]
+    lines, pending = [], 0
+    for number, (above, own, below) in enumerate(boxes, 1):
+        marker = {"ol": f"{number}. ", "ul": "- "}.get(tag, "")
+        own = [marker + own[0], *((" " * len(marker) + line).rstrip() for line in own[1:])]
+        if lines and not (gap := max(pending, above, is_list)):
+            own[0] = f"{lines.pop()} {own[0]}"
+        elif lines:
+            lines += [""] * (gap - 1)
+        lines, pending = lines + own, below
+    lines = [f"  {line}".rstrip() if tag == "blockquote" else line for line in lines]
+    margin = 1 if tag == "div" or is_list and in_list else 2
+    return max(margin, boxes[0][0]), lines, max(margin, pending)
+
+
+WORDS = st.text("abc", min_size=1, max_size=6)
+TABLES = st.tuples(st.just("table"), st.lists(st.lists(WORDS, min_size=3, max_size=3), min_size=1, max_size=3))
+
+
+def parents(children):
+    some = st.lists(children, min_size=1, max_size=4)
+    with_hidden = st.builds(lambda shown, hidden: ("div", [*shown, ("div hidden", hidden), "z"]), some, some)
+    return st.tuples(st.sampled_from(["div", "blockquote", "ol", "ul"]), some) | with_hidden
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.recursive(WORDS | TABLES, parents, max_leaves=12))
+def test_well_formed_pages_equal_a_plain_recursive_layout(tree):
+    assert visible_text(markup(tree)) == "\n".join(plain_layout(tree)[1])
+
+
 def test_a_very_wide_row_wraps_in_reading_order():
     cells = [f"{number:03}" for number in range(ALIGNED_COLUMNS + 2)]
     lines = visible_text("<table><td>" + "<td>".join(cells) + "<tr><td>a<td>b").split("\n")
