@@ -3,7 +3,7 @@
 A source's weight is its share raised to an exponent between 1 (as found) and 0 (all sources alike). Its
 documents are hashed into blocks, and each epoch goes through them in a new permutation until the source's
 part of the budget is spent. So no document is used twice before all of its source have been used once,
-and only the blocks' totals are ever sorted.
+and only the blocks' totals are ever sorted. Within its block's stretch a document stands at a random place.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from coppice.session import materialise
 
 logger = logging.getLogger(__name__)
 
+# Even a small source is cut into this many blocks, so that it can meet its part of the budget closely.
+LEAST_BLOCKS = 2048
+
 
 @dataclass(frozen=True)
 class MixTarget:
@@ -81,42 +84,55 @@ def solve_exponent(sizes: np.ndarray, n_sources: np.ndarray, target: MixTarget)
     return exponent, budget / float(sizes**exponent @ n_sources)
 
 
-def _block_schedule(blocks: DataFrame, target: MixTarget, seed: int) -> DataFrame:
-    """The ``epoch`` and ``position`` of every use of a block. A block is used if its middle is within the budget."""
-    totals = blocks.groupBy("origin").agg(F.sum("tokens").alias("size"))
+def _block_schedule(blocks: DataFrame, totals: DataFrame, target: MixTarget, seed: int) -> DataFrame:
+    """The ``epoch`` of every use of a block, and the ``start`` and ``width`` of its stretch of its source's draw.
+
+    A block is used if its middle is within the budget.
+    """
     # Sources of equal size are counted together, and n tokens allow fewer than sqrt(2 n) different sizes.
     sizes = np.array(sorted(totals.groupBy("size").count().collect()), float).reshape(-1, 2)
     exponent, factor = solve_exponent(*sizes.T, target) if len(sizes) else (1.0, 1.0)
 
     source = Window.partitionBy("origin")
-    sized = blocks.withColumn("size", F.sum("tokens").over(source))
-    budgeted = sized.withColumn("quota", factor * F.pow("size", F.lit(exponent))).where("quota > 0")
+    budgeted = blocks.withColumn("quota", factor * F.pow("size", F.lit(exponent))).where("quota > 0")
     uses = budgeted.withColumn("epoch", F.explode(F.expr("sequence(0, int(ceil(quota / size)) - 1)")))
     permuted = source.orderBy("epoch", F.xxhash64(F.lit(seed), "origin", "epoch", "block"), "block")
-    position = (F.sum("tokens").over(permuted) - F.col("tokens") / 2) / F.col("quota")
-    return uses.select("origin", "block", "epoch", position.alias("position")).where("position < 1")
+    started = uses.withColumn("start", F.sum("tokens").over(permuted) - F.col("tokens"))
+    used, drawn = started.where("start + tokens / 2 < quota"), F.sum("tokens").over(source)
+    stretch = (F.col("start") / drawn).alias("start"), (F.col("tokens") / drawn).alias("width")
+    return used.select("origin", "block", "epoch", *stretch)
 
 
 def mix_sources(
     docs: DataFrame,
     target: MixTarget = MixTarget(),
     tokens: Column | None = None,
-    n_blocks: int = 2048,
+    block_tokens: int = 1 << 22,
     seed: int = 0,
 ) -> DataFrame:
     """The documents of the mixture, one row per use, with their ``epoch`` (from 0) and ``position``.
 
-    Read in order of ``position``, which lies in (0, 1), the sources come evenly interleaved. Each source gets
-    its part of the budget to within half a block, of which it has up to ``n_blocks``. ``tokens`` is a
-    document's size, by default :func:`word_tokens`; a null or a size below one counts as one.
+    Read in order of ``position``, which lies in (0, 1), the sources come evenly interleaved. Each source gets its
+    part of the budget to within half a block, and has enough blocks to keep their mean within ``block_tokens``.
+    ``tokens`` is a document's size, by default :func:`word_tokens`; a null or a size below one counts as one.
 
-    A null source is a source of its own. Blocks are chosen by ``doc_id``, or by the text where that is null,
-    so repeated rows are drawn together and the result does not depend on the layout. No rows give no rows.
+    A null source is a source of its own. Blocks and positions are chosen by ``doc_id``, or by the text where that is
+    null, so the result does not depend on the layout, and repeated rows are drawn together and tie in position. A
+    very long text is drawn whole or not at all. Columns called ``epoch`` or ``position`` are replaced, and all
+    others pass through. No rows give no rows.
     """
     identity = F.coalesce(F.col("doc_id").cast("string"), F.col("text").cast("string"))
-    place = F.array("source").alias("origin"), F.pmod(F.xxhash64(F.lit(seed), identity), F.lit(n_blocks)).alias("block")
+    place = F.array("source").alias("origin"), F.xxhash64(F.lit(seed), identity).alias("lot")
     size = F.greatest(word_tokens() if tokens is None else tokens, F.lit(1)).alias("tokens")
-    blocks = materialise(docs.select(*place, size).groupBy("origin", "block").agg(F.sum("tokens").alias("tokens")))
-    boxed = docs.select(F.struct("*").alias("row"), *place)
-    drawn = join_lookup(boxed, _block_schedule(blocks, target, seed), ["origin", "block"])
-    return unboxed(drawn, "epoch", "position")
+    sized = materialise(docs.select(*place, size))
+    totals = materialise(sized.groupBy("origin").agg(F.sum("tokens").alias("size")))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        block = F.expr(f"pmod(lot, greatest(ceil(size / {block_tokens}), {LEAST_BLOCKS}))")
+        return join_lookup(rows, totals, ["origin"]).withColumn("block", block)
+
+    blocks = in_blocks(sized).groupBy("origin", "size", "block").agg(F.sum("tokens").alias("tokens"))
+    boxed = in_blocks(docs.select(F.struct("*").alias("row"), *place))
+    drawn = join_lookup(boxed, _block_schedule(blocks, totals, target, seed), ["origin", "block"])
+    within = F.expr(f"(pmod(xxhash64(lot, epoch), {1 << 32}) + 0.5D) / {1 << 32}")
+    return unboxed(drawn.withColumn("position", F.col("start") + within * F.col("width")), "epoch", "position")

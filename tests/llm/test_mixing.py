@@ -1,9 +1,15 @@
 """Exponents that meet their targets, and mixtures that realise the weights."""
 
+import struct
+from collections import defaultdict
+from math import ceil
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from coppice.llm import mixing
 from coppice.llm.mixing import MixTarget, mix_sources, solve_exponent
 from coppice.llm.queries import source_mixture
 from tests.llm.corpus import documents, records, with_clashes
@@ -52,6 +58,37 @@ def test_every_source_gets_its_quota_in_whole_epochs(uneven):
     assert first != second and sorted(first) == sorted(second)
 
 
+def chained_hash(*fields: bytes) -> int:
+    value = 42
+    for field in fields:
+        value = xxhash.xxh64_intdigest(field, value)
+    return value - (value >> 63 << 64)
+
+
+def test_the_mixture_equals_plain_loops_over_blocks_of_a_token_budget(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LEAST_BLOCKS", 4)
+    sizes = {"web": [20, 40] * 150, "books": [30] * 30, "code": [10] * 10}
+    rows = list(enumerate((source, size) for source, own in sizes.items() for size in own))
+    wanted, seed = {}, struct.pack("<i", 0)
+    for source, quota in zip(sizes, quotas(MixTarget())):
+        blocks, spent = defaultdict(dict), 0
+        for doc_id, (_, size) in (row for row in rows if row[1][0] == source):
+            blocks[chained_hash(seed, b"%d" % doc_id) % max(ceil(sum(sizes[source]) / 200), 4)][doc_id] = size
+        lots = [(e, chained_hash(seed, source.encode(), struct.pack("<i", e), struct.pack("<q", b)), b) for e in range(5) for b in blocks]
+        for epoch, _, block in sorted(lots):
+            start, spent = spent, spent + sum(blocks[block].values())
+            if (start + spent) / 2 < quota:
+                wanted |= {(source, doc_id, epoch): (start, spent) for doc_id in blocks[block]}
+
+    docs = documents(spark, ["x" * size for _, (_, size) in rows], source=[source for _, (source, _) in rows])
+    mixed = mix_sources(docs, tokens=F.col("n_chars"), block_tokens=200).select("source", "doc_id", "epoch", "position")
+    found = {row[:3]: row.position for row in mixed.collect()}
+    assert found.keys() == wanted.keys() and len(set(found.values())) == len(found)
+    for use, (start, end) in wanted.items():
+        drawn = max(end for (source, _, _), (_, end) in wanted.items() if source == use[0])
+        assert start < found[use] * drawn < end
+
+
 def test_the_draw_depends_on_the_seed_but_not_the_layout(uneven):
     def draw(docs, seed):
         return set(mix_sources(docs, tokens=F.col("n_chars"), seed=seed).select("doc_id", "position").collect())
@@ -64,7 +101,7 @@ def test_a_lone_source_with_odd_rows_passes_unchanged(spark):
     mixed = mix_sources(docs)
     assert mixed.columns[-2:] == ["epoch", "position"]
     found, wanted = (sorted(map(repr, records(rows.drop("epoch", "position")))) for rows in (mixed, docs))
-    assert found == wanted
+    assert found == wanted and mixed.where("doc_id = 1").select("position").distinct().count() == 1
 
 
 def test_the_corpus_mixture_keeps_its_limits(result):
