@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators.keys import attach
+from coppice.operators.keys import attach, broadcast_if_small
 from coppice.session import apply_runtime_settings, literal_table, materialise, output_folder
 
 Value = TypeVar("Value")
@@ -37,13 +37,13 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if crowded else table
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new Parquet table, by default in the shared folder, and read them back.
 
-    Like a checkpoint it outlives any executor, and later steps read only the columns that they need.
+    Like a checkpoint it outlives any executor, and later steps read only the columns and ``folders`` that they need.
     """
     path = output_folder(rows.sparkSession, path)
-    rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
+    rows.write.option("parquet.block.size", 32 << 20).parquet(path, partitionBy=list(folders), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -89,7 +89,7 @@ def with_range_offsets(ranged: DataFrame, size: Column) -> DataFrame:
     sizes = dict(sorted(ranged.groupBy("range").agg(size).collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
     offsets = literal_table(ranged.sparkSession, starts, "range int, range_offset long")
-    return ranged.join(F.broadcast(offsets), "range")
+    return ranged.join(broadcast_if_small(offsets, len(sizes)), "range")
 
 
 def sum_over_tasks(rows: DataFrame, summarise: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:

@@ -4,14 +4,19 @@ The network predicts symbols: each frequent word is one, and the others are clas
 token's probability is its symbol's times its share of that symbol's count, so the model is normalised over
 the whole vocabulary. That vocabulary stays a table. Tasks hold its most frequent words, and all other words
 get their exact counts from a join.
+
+A document's hash decides in which round and training shard it is seen, and in which order. Shards train copies of
+the model, which are averaged after each round, so neither files nor cores have a say in the result.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,23 +41,26 @@ END = 1
 FIRST_CLASS = 2
 SMOOTHING = 0.1
 RESIDENT_WORD_BYTES = 32
-TASK_TOKENS = 4_000_000
 STEP_TOKENS = 1 << 18
 
-# The sixteenths of the corpus that each round trains on. The short first rounds give all tasks a common
+# The sixteenths of the corpus that each round trains on. The short first rounds give all shards a common
 # starting point, without which their vectors could not be averaged.
-ROUNDS = ((0, 0), (1, 3), (4, 15))
+ROUNDS = (1, 3, 12)
 
 
 @dataclass(frozen=True)
 class ModelSize:
-    """``resident_words`` bounds the counts that tasks hold; it affects speed and never the result."""
+    """``resident_words`` bounds the counts that tasks hold; it affects speed and never the result.
+
+    A round has a training shard for every ``shard_tokens`` of its tokens.
+    """
 
     frequent_words: int = 1536
     word_classes: int = 509
     dimensions: int = 16
     epochs: int = 1
     resident_words: int = 1 << 18
+    shard_tokens: int = 4_000_000
 
     def __post_init__(self):
         if self.n_symbols > 8192 or self.word_classes < 1 or self.resident_words < self.frequent_words:
@@ -149,25 +157,46 @@ def _trigrams_of(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return trigrams(data.view("<u2"), offsets // 2), offsets // 2
 
 
-def _train_share(start: Shared[LogBilinear], batches: Batches) -> np.ndarray:
-    """Train a copy of the model on a partition; give its change times its tokens, followed by the tokens."""
-    before = start.value
-    model, n_tokens = LogBilinear(before.frequencies, before.dimensions, before.state), 0
+def _shard_runs(batches: Batches) -> Batches:
     for batch in batches:
-        for some in slices_by_weight(batch["n_tokens"].to_numpy(), STEP_TOKENS):
-            examples, _ = _trigrams_of(batch["symbols"][some])
-            model.train(examples, np.random.default_rng([zlib.crc32(examples), zlib.crc32(model.state)]))
+        starts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _steps(runs: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A shard's trigrams, ``STEP_TOKENS`` at a time wherever its batches end."""
+    waiting = np.zeros((3, 0), "<u2")
+    for run in runs:
+        for some in slices_by_weight(run["n_tokens"].to_numpy(), STEP_TOKENS):
+            waiting = np.hstack([waiting, _trigrams_of(run["symbols"][some])[0]])
+            *full, waiting = np.hsplit(waiting, range(STEP_TOKENS, waiting.shape[1], STEP_TOKENS))
+            yield from full
+    yield waiting
+
+
+def _train_shards(start: Shared[LogBilinear], turn: int, batches: Batches) -> np.ndarray:
+    """Train a copy of the model on each shard; give the sum of their changes times their tokens, then the tokens."""
+    before = start.value
+    sums = np.zeros(before.state.size + 1)
+    for _, runs in groupby(_shard_runs(batches), lambda run: run["shard"][0].as_py()):
+        model, n_tokens = LogBilinear(before.frequencies, before.dimensions, before.state), 0
+        for examples in _steps(runs):
+            model.train(examples, np.random.default_rng([turn, zlib.crc32(examples.tobytes())]))
             n_tokens += examples.shape[1]
-    return np.append((model.state - before.state) * n_tokens, n_tokens)
+        sums += np.append(model.state - before.state, 1.0) * n_tokens
+    return sums
 
 
-def _train(training: DataFrame, lexicon: Lexicon) -> Predictor:
-    """Show the model every training token once per epoch, averaging the tasks' models after each round."""
+def _train(encoded: DataFrame, lexicon: Lexicon) -> Predictor:
+    """Show the model every training token once per epoch, averaging the shards' models after each round."""
     model = LogBilinear(lexicon.mass / lexicon.mass.sum(), lexicon.size.dimensions)
-    for first, last in ROUNDS * lexicon.size.epochs:
-        tasks = max(1, math.ceil(lexicon.n_tokens * (last - first + 1) / 16 / TASK_TOKENS))
-        share = training.where(F.col("sixteenth").between(first, last)).select("n_tokens", "symbols").coalesce(tasks)
-        sums = sum_over_tasks(share, partial(_train_share, Shared(training.sparkSession, model)), model.state.size + 1)
+    for turn, sixteenths in enumerate(ROUNDS * lexicon.size.epochs):
+        shards = max(1, math.ceil(lexicon.n_tokens * sixteenths / 16 / lexicon.size.shard_tokens))
+        share = encoded.where(F.col("round") == turn % len(ROUNDS))
+        dealt = share.selectExpr(f"int(pmod(lot div 16, {shards})) AS shard", "lot", "n_tokens", "symbols")
+        ordered = dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "lot")
+        with Shared(encoded.sparkSession, model) as start:
+            sums = sum_over_tasks(ordered, partial(_train_shards, start, turn), model.state.size + 1)
         model = LogBilinear(model.frequencies, model.dimensions, model.state.ravel() + sums[:-1] / max(sums[-1], 1))
     return model.normalised()
 
@@ -205,7 +234,8 @@ def score_documents(docs: DataFrame, held_out: Column, size: ModelSize = ModelSi
 
     A null or blank text is one end token. A row whose ``held_out`` is null is held out. Repeated rows are each
     learned from and scored. Without training rows all tokens are unknown and the scores still finite. Other
-    columns are left out, and no rows give no rows. Counts are exact; ``score`` varies slightly with the layout.
+    columns are left out, and no rows give no rows. Texts of any length are learned from and scored whole, and
+    words of equal count are ranked by their bytes. The layout of the table changes a score only by rounding.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col("text").cast("string"))
@@ -218,10 +248,11 @@ def score_documents(docs: DataFrame, held_out: Column, size: ModelSize = ModelSi
     schema = "n_tokens long, n_known long, log_counts double, symbols binary, other_words array<string>"
     tokens = map_texts(lambda chunk: resident.value.encode(chunk), schema, chunk_bytes=4 * CHUNK_BYTES)
     rows = texts.select("doc_id", "held_out", tokens.alias("tokens")).select("doc_id", "held_out", "tokens.*")
-    keys = {"row": F.monotonically_increasing_id(), "sixteenth": F.expr("pmod(xxhash64(doc_id, symbols), 16)")}
-    encoded = stored(rows.withColumns(keys))
+    keyed = rows.withColumns({"row": F.monotonically_increasing_id(), "lot": F.xxhash64("doc_id", "symbols")})
+    round_of = F.lit(np.repeat(range(len(ROUNDS)), ROUNDS).tolist())[F.expr("int(pmod(lot, 16))")]
+    encoded = stored(keyed.withColumn("round", F.when(F.col("held_out"), -1).otherwise(round_of)), folders=["round"])
 
-    predictor = Shared(spark, _train(encoded.where("NOT held_out"), lexicon))
+    predictor = Shared(spark, _train(encoded, lexicon))
     scored = encoded.withColumn("symbol_score", _symbol_scores(predictor, lexicon.mass))
     whole = scored.join(_other_word_sums(encoded, counts), "row", "left").fillna(0, ["other_known", "other_log_counts"])
     log_counts = F.col("log_counts") + F.col("other_log_counts")

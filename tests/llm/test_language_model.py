@@ -1,16 +1,18 @@
 """Counts against SQL, gradients against differences, and probabilities that add up to one."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from coppice.llm import language_model
 from coppice.llm.language_model import ModelSize, score_documents
 from coppice.llm.log_bilinear import LogBilinear, trigrams
 from coppice.llm.queries import language_model_scores
-from tests.llm.corpus import assert_same_rows, documents, with_clashes
+from tests.llm.corpus import assert_same_rows, documents, prose, with_clashes
 
 
 @pytest.fixture
@@ -77,6 +79,39 @@ def test_word_order_is_learned_and_rare_words_share_their_class(spark):
     assert np.diff(scores[2:]) == pytest.approx(np.diff(np.log10([3.1, 1.1, 0.1])))
 
 
+def test_scores_do_not_depend_on_partitions_or_batches(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "STEP_TOKENS", 1500)
+    texts, size = [prose(seed, 20 + seed, vocabulary=60) for seed in range(240)], ModelSize(40, 5, 4, shard_tokens=4000)
+
+    def scores(partitions: int) -> list[float]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100 // partitions)
+        docs = documents(session, texts).repartition(partitions)
+        return [row.score for row in sorted(score_documents(docs, F.col("doc_id") % 10 == 0, size).collect())]
+
+    alone = scores(1)
+    assert scores(4) == pytest.approx(alone, rel=1e-6) and scores(8) == pytest.approx(alone, rel=1e-6)
+
+
+def test_scores_equal_a_loop_over_tokens_with_a_softmax_for_each(spark, monkeypatch):
+    trained, train = [], language_model._train
+    monkeypatch.setattr(language_model, "_train", lambda *given: trained.append(train(*given)) or trained[0])
+    texts = [prose(seed, 60, vocabulary=30) for seed in range(40)] + ["unseen words", ""]
+    found = sorted(score_documents(documents(spark, texts), F.col("doc_id") >= 36, ModelSize(9, 1, 4)).collect())
+
+    (network,), counts = trained, Counter(word for text in texts[:36] for word in text.split())
+    symbols = {word: 3 + rank for rank, word in enumerate(sorted(counts, key=lambda word: (-counts[word], word))[:9])}
+    rare_mass = 0.1 + sum(count + 0.1 for word, count in counts.items() if word not in symbols)
+    for text, row in zip(texts, found):
+        far, near, total = 0, 0, 0.0
+        for word in [*text.split(), None]:
+            symbol = 1 if word is None else symbols.get(word, 2)
+            odds = np.exp(network.target @ (network.far[far] + network.near[near]) + network.bias)
+            total += np.log10(odds[symbol] / odds.sum() * ((counts[word] + 0.1) / rare_mass if symbol == 2 else 1))
+            far, near = near, symbol
+        assert row.score == pytest.approx(total, rel=1e-5)
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     scores = score_documents(documents(spark, ["a b", None]), F.lit(None).cast("boolean")).orderBy("doc_id").collect()
     assert [row[1:6] for row in scores] == [(True, 3, 0, 0, 0), (True, 1, 0, 0, 0)]
