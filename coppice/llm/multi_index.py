@@ -59,6 +59,11 @@ class Codebooks:
         front, back = np.split(query, 2)
         return -(self.front @ front), -(self.back @ back)
 
+    def distances(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The summed distances, with a row per cell and a column per query."""
+        (front, back), (rows, columns) = np.hsplit(queries, 2), np.divmod(cells, len(self.back))
+        return -(self.front @ front.T)[rows] - (self.back @ back.T)[columns]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """Cells by rising summed distance. The heap holds only the frontier: one cell per front centroid reached."""
         distances = self.half_distances(query)

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, through an inverted multi-index.
 
-Entries are laid out cell after cell and cut into shards of equal size, so a crowded cell spans many. A query
-walks its nearest cells until they hold a budget of entries and travels to their shards, which rerank those
+Entries are stored cell after cell and cut into shards of equal size, so a crowded cell spans many. A query walks its
+nearest cells until they hold a budget of entries, and is stored once with the distance that it reached. Blocks of
+queries then pass the shards, which tell from that distance which of their cells each query probes, and rerank those
 entries exactly. The budget is measured: it is what a sample of queries needs to reach the wanted recall.
 """
 
@@ -16,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.llm.frames import Batches, Shared, join_lookup, stored, sum_over_tasks
+from coppice.llm.frames import BROADCAST_BYTES, Batches, Shared, stored, sum_over_tasks
 from coppice.llm.multi_index import Codebooks
-from coppice.llm.text import offsets_of, spans
-from coppice.session import literal_table, materialise
+from coppice.llm.text import offsets_of
+from coppice.operators.ranks import number_rows
+from coppice.session import literal_table, materialise, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -36,15 +38,15 @@ LEAST_SHARDS_PER_CORE = 2
 class IndexSettings:
     """Codebooks are fitted to at most ``sample_rows`` vectors and sized for ``cell_rows`` entries a cell.
 
-    Each has at most ``max_centroids``. A task reranks about ``shard_rows`` entries for about ``lane_queries``, or
-    fewer entries where that would leave cores idle. Neither of these two changes the result.
+    Each has at most ``max_centroids``. A shard has ``shard_rows`` entries, or fewer where that would leave cores
+    idle, and a block at most ``lane_queries`` and ``BROADCAST_BYTES``. Neither size changes the result.
     """
 
     sample_rows: int = 32_768
     cell_rows: int = 16
     max_centroids: int = 1024
-    shard_rows: int = 8192
-    lane_queries: int = 4096
+    shard_rows: int = 1 << 18
+    lane_queries: int = 32_768
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -101,16 +103,23 @@ def _blocks(queries: pa.Table, n_entries: int) -> list[pa.Table]:
     return [queries.slice(first, size) for first in range(0, len(queries) if n_entries else 0, size)]
 
 
-def _rerank(width: int, k: int, entries: pa.Table, probes: pa.Table) -> pa.Table:
-    entries = entries.sort_by("cell")
-    cells, found = pc.unique(entries["cell"]), []
-    for block in _blocks(probes, len(entries)):
-        wanted = block["cells"].combine_chunks()
-        probed = np.zeros((len(cells) + 1, len(block)), bool)
-        place = pc.index_in(wanted.flatten().cast(pa.int64()), cells).fill_null(-1).to_numpy()
-        probed[place, pc.list_parent_indices(wanted).to_numpy()] = True
-        found.append(_best(block, entries, width, k, probed[:-1]))
-    return pa.concat_tables(found) if found else pa.table({})
+def _rerank(block: Shared[tuple[Codebooks, pa.Table]], k: int, batches: Batches) -> Batches:
+    """For each query of a block, the ``k`` best of a task's entries in the cells within its ``reach``."""
+    (codebooks, queries), best = block.value, []
+    for batch in batches:
+        entries = pa.table(batch).sort_by("cell")
+        cells = pc.unique(entries["cell"]).to_numpy()
+        for some in _blocks(queries, len(entries)):
+            probed = codebooks.distances(_matrix(some["embedding"], codebooks.width), cells) <= some["reach"].to_numpy()
+            if (near := probed.any(axis=0)).any():
+                best.append(_best(some.filter(near), entries, codebooks.width, k, probed[:, near]))
+        if best:
+            order = [("query", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+            merged = pa.concat_tables(best).sort_by(order)
+            numbers = merged["query"].to_numpy()
+            best = [merged.filter(np.arange(len(merged)) - np.searchsorted(numbers, numbers) < k)]
+    for kept in best:
+        yield from kept.to_batches()
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -128,29 +137,24 @@ class _Budget(NamedTuple):
     per_cell: int
 
 
-def _route(layout: Shared[tuple[Codebooks, np.ndarray]], shard_rows: int, budget: _Budget, batches: Batches) -> Batches:
-    """A row for each query and each shard that holds some of its nearest cells, listing those cells."""
-    codebooks, sizes = layout.value
-    starts, size_of = offsets_of(sizes), sizes.clip(max=budget.per_cell).tolist()
+def _reach(layout: Shared[tuple[Codebooks, np.ndarray]], budget: _Budget) -> Column:
+    """The distance of the cell at which a query's walk ends, and a little more to outweigh rounding."""
 
-    def destinations(query: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        visited, held = [], 0
-        for cell in codebooks.traverse(query):
-            if size_of[cell]:
-                visited.append(cell)
+    def walk_all(embeddings: pa.Array) -> pa.Array:
+        codebooks, sizes = layout.value
+        size_of = sizes.clip(max=budget.per_cell).tolist()
+
+        def walk(query: np.ndarray) -> float:
+            held, (front, back) = 0, codebooks.half_distances(query)
+            for cell in codebooks.traverse(query):
                 if (held := held + size_of[cell]) >= budget.entries:
-                    break
-        cells = np.sort(visited)
-        first = starts[cells] // shard_rows
-        spanned = (starts[cells + 1] - 1) // shard_rows - first + 1
-        shards, counts = np.unique(spans(first, spanned), return_counts=True)
-        return shards, pa.ListArray.from_arrays(offsets_of(counts), np.repeat(cells, spanned).astype(np.int32))
+                    row, column = divmod(cell, len(back))
+                    return front[row] + back[column] + 1e-12 * (np.abs(front).max() + np.abs(back).max())
+            return np.inf
+
+        return pa.array(map(walk, _matrix(embeddings, codebooks.width)), pa.float64())
 
-    for queries in (batch.slice(first, 64) for batch in batches for first in range(0, len(batch), 64)):
-        shards, cells = zip(*map(destinations, _matrix(queries["embedding"], codebooks.width)))
-        copies = queries.take(np.repeat(np.arange(len(queries)), [len(own) for own in shards]))
-        routed = copies.append_column("shard", pa.array(np.concatenate(shards)))
-        yield routed.append_column("cells", pa.concat_arrays(cells))
+    return F.arrow_udf(walk_all, "double")("embedding")
 
 
 class VectorIndex:
@@ -187,21 +191,28 @@ class VectorIndex:
 
         Scores are exact inner products in double precision, and ties go to the smaller id. Entries with the
         query's own id are skipped, and a repeated query is answered each time. The search goes as deep as up to
-        ``trial_queries`` of the queries need for ``recall`` against brute force. No usable rows give no rows.
+        ``trial_queries`` of the queries need for ``recall`` against brute force. A ``recall`` of 1 probes every
+        cell, and is exact. No usable rows give no rows.
         """
         asked = self._numbered(queries)
         if not self.count or not (n_queries := asked.count()):
             return literal_table(self.spark, [], RESULT_SCHEMA)
-        budget = self._budget(_sample(asked, n_queries, trial_queries), k, recall)
-        route = partial(_route, Shared(self.spark, (self.codebooks, self.sizes)), self.shard_rows, budget)
-        probes = materialise(asked.mapInArrow(route, f"{asked.schema.toDDL()}, shard long, cells array<int>"))
-
-        lanes = probes.groupBy("shard").agg(F.ceil(F.count("*") / self.settings.lane_queries).alias("lanes"))
-        entries = join_lookup(self._sharded(), lanes, ["shard"]).selectExpr("*", "explode(sequence(1L, lanes)) AS lane")
-        probes = join_lookup(probes, lanes, ["shard"]).selectExpr("*", "1 + pmod(xxhash64(query), lanes) AS lane")
-        tiles, width = entries.groupBy("shard", "lane").cogroup(probes.groupBy("shard", "lane")), self.codebooks.width
-        matches = tiles.applyInArrow(lambda held, asking: _rerank(width, k, held, asking), MATCH_SCHEMA)
-        return _ranked(matches, k).select("query_id", "rank", "vec_id", "score")
+        reach = F.lit(math.inf)
+        if recall < 1:
+            budget = self._budget(_sample(asked, n_queries, trial_queries), k, recall)
+            reach = _reach(Shared(self.spark, (self.codebooks, self.sizes)), budget)
+
+        per_block = max(1, min(self.settings.lane_queries, BROADCAST_BYTES // (8 * self.codebooks.width + 24)))
+        folder, shards = output_folder(self.spark), self._sharded()
+        walked = number_rows(asked.withColumn("reach", reach), [], ["query"])
+        dealt = walked.withColumn("block", F.expr(f"(position - 1) div {per_block}")).drop("position", "group_size")
+        dealt.write.partitionBy("block").parquet(f"{folder}/queries")
+        for number in range(math.ceil(n_queries / per_block)):
+            some = self.spark.read.parquet(f"{folder}/queries/block={number}").toArrow()
+            with Shared(self.spark, (self.codebooks, some)) as block:
+                matches = _ranked(shards.mapInArrow(partial(_rerank, block, k), MATCH_SCHEMA), k)
+                matches.select("query_id", "rank", "vec_id", "score").write.parquet(f"{folder}/found/block={number}")
+        return self.spark.read.schema(RESULT_SCHEMA).parquet(f"{folder}/found").drop("block")
 
     def measure_recall(self, queries: DataFrame, found: DataFrame, k: int = 20, trial_queries: int = 1024) -> float:
         """The share of the true neighbours of up to ``trial_queries`` queries that a search has ``found``."""
@@ -241,7 +252,7 @@ class VectorIndex:
         return _ranked(self.entries.mapInArrow(scan, MATCH_SCHEMA), k)
 
     def _sharded(self) -> DataFrame:
-        """The entries, each at a random place within its cell's stretch of the layout."""
+        """The entries by shard and cell, each at a random place within its cell's stretch of the layout."""
         sent, shard_rows = Shared(self.spark, (offsets_of(self.sizes), self.sizes)), self.shard_rows
 
         def shard_of(cells: pa.Array, lots: pa.Array) -> pa.Array:
@@ -249,4 +260,6 @@ class VectorIndex:
             return pa.array((start + lots.to_numpy() % size) // shard_rows)
 
         shard = F.arrow_udf(shard_of, "long").asNondeterministic()("cell", F.xxhash64("row"))
-        return self.entries.select("vec_id", "embedding", "cell", shard.alias("shard"))
+        placed = self.entries.select("vec_id", "embedding", "cell", shard.cast("int").alias("shard"))
+        dealt = placed.repartitionById(math.ceil(self.count / shard_rows), "shard")
+        return materialise(dealt.sortWithinPartitions("cell").drop("shard"))

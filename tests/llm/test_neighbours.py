@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from coppice.llm import neighbours
 from coppice.llm.multi_index import Codebooks
 from coppice.llm.neighbours import IndexSettings, VectorIndex
 from coppice.llm.queries import nearest_vectors
@@ -65,6 +66,26 @@ def test_shards_fill_the_cores_and_their_size_changes_no_result(spark):
     assert len(first) == 40 * 20 and first == second
 
 
+def test_a_recall_of_one_is_exact(spark):
+    ids, vectors = np.arange(600), np.random.default_rng(3).normal(size=(600, 12)).astype(np.float32).astype(float)
+    rows = literal_table(spark, enumerate(vectors.tolist()), VECTORS)
+    found = VectorIndex(rows).search(rows, k=5, recall=1, trial_queries=1).toArrow().to_pandas().sort_values("rank")
+    assert list(found.groupby("query_id").vec_id.agg(list)) == [brute_force(ids, vectors, query, 5) for query in ids]
+
+
+def test_what_a_search_stores_grows_in_step_with_the_table(spark, tmp_path, monkeypatch):
+    def stored_bytes(count: int) -> float:
+        folder = tmp_path / str(count)
+        monkeypatch.setattr(neighbours, "output_folder", lambda _: str(folder))
+        rows = literal_table(spark, enumerate(np.random.default_rng(4).normal(size=(count, 32)).tolist()), VECTORS)
+        index, queries = VectorIndex(rows, IndexSettings(shard_rows=125)), rows.where("vec_id % 4 = 0")
+        assert index.measure_recall(queries, index.search(queries, k=5), k=5) >= 0.9
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet")) / count
+
+    small, middle, large = map(stored_bytes, (2000, 4000, 8000))
+    assert large < 1.1 * middle and middle < 1.1 * small
+
+
 def test_few_ragged_and_repeated_vectors(spark):
     rows = literal_table(spark, [(0, [2.0]), (0, [2.0]), (1, [-1.0, 5.0, 1.0]), (2, [3.0, 0.0]), (2, [3.0])], VECTORS)
     found = VectorIndex(rows).search(rows.where("vec_id = 0"))
