@@ -1,13 +1,16 @@
-"""A gap-weighted subsequence kernel between words (Lodhi et al., "Text Classification using String Kernels", 2002).
+"""A gap-weighted subsequence kernel between strings (Lodhi et al., "Text Classification using String Kernels", 2002).
 
-Two words are alike if they contain the same three characters in the same order, next to each other or not.
-Each skipped character weakens an occurrence, so a word with letters inserted stays close to the original.
+Two strings are alike if they contain the same few characters in the same order, next to each other or not. Each
+skipped character weakens an occurrence, and a space is a character like any other, so a word stays recognisable with
+letters or spaces inserted. A subsequence counts the less, the commoner it is in some background text.
 """
 
 from __future__ import annotations
 
-from itertools import product
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,79 +18,135 @@ import pyarrow.compute as pc
 
 from coppice.llm.text import offsets_of, raw_bytes, slices_by_weight, spans
 
-DECAY = 0.7
-MAX_SKIPPED = 2
-DEGREE = 3
-STEP_CHARS = 1 << 13
+# Subsequences are hashed to this many slots. One more takes those that run beyond the end of their string.
+SLOTS = 1 << 22
+CHARACTER_CODES = 8191
+STEP_CHARS = 1 << 14
 
-_GAPS = [gaps for gaps in product(range(MAX_SKIPPED + 1), repeat=2) if sum(gaps) <= MAX_SKIPPED]
-_FEATURE_BITS = 22
 
+@dataclass(frozen=True)
+class Kernel:
+    """Subsequences have ``length`` characters, and each character skipped between them costs the factor ``decay``.
 
-class Features(NamedTuple):
-    """Words as sparse unit vectors: the weight of each hashed subsequence in each word."""
-
-    word: np.ndarray
-    subsequence: np.ndarray
-    weight: np.ndarray
-
-
-def features(words: pa.Array) -> Features:
-    """The subsequences of each word, with a space before and after it so that its ends count too."""
-    padded = pc.binary_join_element_wise(" ", words, " ", "")
-    lengths = pc.utf8_length(padded).to_numpy()
-    chars = np.frombuffer(raw_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-    word = np.repeat(np.arange(len(words)), lengths)
-    following = np.cumsum(lengths)[word] - np.arange(len(chars)) - 1
-    first, second, third = (chars * np.uint32(factor) for factor in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
-
-    def occurrences(early_gap: int, late_gap: int) -> np.ndarray:
-        """Word, subsequence and skipped characters, packed into one number so that a plain sort groups them."""
-        skipped = early_gap + late_gap
-        at = np.flatnonzero(following >= 2 + skipped)
-        hashed = (first[at] + second[at + (1 + early_gap)] + third[at + (2 + skipped)]) >> (32 - _FEATURE_BITS)
-        return (word[at] << _FEATURE_BITS | hashed) << 2 | skipped
+    Occurrences that have faded below ``faintest`` are not summed (Seewald and Kleedorfer, "Lambda Pruning", 2007). A
+    subsequence with ``common`` occurrences per character of the background counts half.
+    """
 
-    found = np.sort(np.concatenate([occurrences(*gaps) for gaps in _GAPS]))
-    starts = np.flatnonzero(np.diff(found >> 2, prepend=-1))
-    weight = np.diff(np.append(0, np.cumsum((DECAY ** np.arange(4))[found & 3]))[np.append(starts, len(found))])
-    owner, subsequence = found[starts] >> (_FEATURE_BITS + 2), found[starts] >> 2 & ((1 << _FEATURE_BITS) - 1)
-    return Features(owner, subsequence, weight / np.sqrt(np.bincount(owner, weight**2))[owner])
+    length: int = 4
+    decay: float = 0.7
+    faintest: float = 0.2
+    common: float = 2e-6
+
+    def __post_init__(self) -> None:
+        if self.length < 2 or not 0 < self.faintest <= 1 or not 0 < self.decay < 1:
+            raise ValueError("a kernel needs a length of at least 2, and a decay and a faintest weight between 0 and 1")
+
+    @property
+    def most_skipped(self) -> int:
+        return int(math.log(self.faintest) / math.log(self.decay))
+
+    @cached_property
+    def _codes(self) -> np.ndarray:
+        """What each character adds to a slot from each place of a subsequence."""
+        codes = np.random.default_rng(0).integers(SLOTS // self.length, size=(self.length, CHARACTER_CODES))
+        return np.c_[np.full(self.length, SLOTS), codes]
+
+    def scan(self, strings: pa.Array) -> Iterator[tuple[slice, np.ndarray, Iterator[tuple[int, np.ndarray]]]]:
+        """A few strings at a time, set end to end: which they are, the offsets between them, and their occurrences.
+
+        For each way of leaving gaps, those are the characters skipped and the slot that begins at each position.
+        Every string gets a space before and after it, so that the ends of its first and last word count too.
+        """
+        apart = "\0" * (self.most_skipped + 1)
+        for some in slices_by_weight(pc.binary_length(strings).to_numpy() + len(apart), STEP_CHARS):
+            padded = pc.binary_join_element_wise(" ", strings[some], " " + apart, "")
+            text = raw_bytes(padded)[0].tobytes().decode() + apart + "\0" * self.length
+            chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            codes = self._codes.take((chars % CHARACTER_CODES + 1) * (chars > 0), axis=1)
+            offsets = offsets_of(pc.utf8_length(padded).to_numpy())
+            yield some, offsets, self._extended(codes, codes[0, : offsets[-1]], 1, 0)
+
+    def _extended(self, codes: np.ndarray, begun: np.ndarray, place: int, skipped: int) -> Iterator[tuple]:
+        for total in range(skipped, self.most_skipped + 1):
+            slots = begun + codes[place, place + total :][: len(begun)]
+            yield from self._extended(codes, slots, place + 1, total) if place + 1 < self.length else [(total, slots)]
+
+    def rarities(self, background: pa.Array) -> np.ndarray:
+        """The factor by which each slot's occurrences count."""
+        counts, n_chars = np.zeros(SLOTS + 1, np.float32), 1
+        for _, offsets, occurrences in self.scan(background):
+            n_chars += offsets[-1]
+            for skipped, slots in occurrences:
+                np.add.at(counts, np.minimum(slots, SLOTS), np.float32(self.decay**skipped))
+        counts[SLOTS] = np.inf
+        return 1 / (1 + counts / np.float32(max(self.common * n_chars, 1)))
 
 
 class Landmarks:
-    """The kernel between any words and a fixed few, through an index from subsequences to those few.
+    """The kernel between any strings and a fixed few, through an index from subsequences to those few.
 
-    The kernel is the cosine of two words' subsequence vectors to the power ``DEGREE``, which fades the chance
-    likeness of unrelated words.
+    Each landmark is scaled to a kernel of 1 with itself.
     """
 
-    def __init__(self, words: pa.Array):
-        self.words = words
-        own = features(words)
-        order = np.argsort(own.subsequence, kind="stable")
-        self._subsequences, counts = np.unique(own.subsequence, return_counts=True)
-        self._starts, self._counts = offsets_of(counts), np.append(counts, 0)
-        self._landmark, self._weight = own.word[order], own.weight[order]
-
-    def kernel(self, words: pa.Array) -> np.ndarray:
-        """A row per word and a column per landmark."""
-        found, width = features(words), len(self.words)
-        entry = pc.index_in(found.subsequence, pa.array(self._subsequences)).fill_null(-1).to_numpy()
-        counts = self._counts[entry]
-        postings = spans(self._starts[entry], counts)
-        cells = np.repeat(found.word * width, counts) + self._landmark[postings]
-        products = np.repeat(found.weight, counts) * self._weight[postings]
-        cosines = np.bincount(cells, products, len(words) * width).astype(np.float32).reshape(len(words), width)
-        return cosines ** (DEGREE - 1) * cosines
-
-    def combine(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
-        """``kernel(words) @ weights``, a few words at a time."""
-        steps = slices_by_weight(pc.binary_length(words).to_numpy() + 2, STEP_CHARS)
-        return np.concatenate([self.kernel(words[some]) @ weights for some in steps])
+    def __init__(self, kernel: Kernel, strings: pa.Array, rarities: np.ndarray):
+        self.settings, self.strings = kernel, strings
+        found = [
+            (np.minimum(slots, SLOTS) * len(strings) + owner, np.full(len(slots), kernel.decay**skipped))
+            for some, offsets, occurrences in kernel.scan(strings)
+            for owner in [np.repeat(np.arange(some.start, some.stop), np.diff(offsets))]
+            for skipped, slots in occurrences
+        ]
+        keys, decays = map(np.concatenate, zip(*found))
+        distinct, which = np.unique(keys, return_inverse=True)
+        slots, self._landmark = np.divmod(distinct, len(strings))
+        features = np.bincount(which, decays) * rarities[slots]
+        self._norms = np.sqrt(np.bincount(self._landmark, features**2, len(strings))).clip(1e-9)
+        self._weight = features / self._norms[self._landmark] * rarities[slots]
+        self._slots, self._counts = np.unique(slots[slots < SLOTS], return_counts=True)
+
+    def kernel(self, strings: pa.Array) -> np.ndarray:
+        """A row per string and a column per landmark."""
+        entries, starts, width = np.full(SLOTS + 1, -1, np.int32), offsets_of(self._counts), len(self.strings)
+        entries[self._slots] = np.arange(len(self._slots))
+        rows = np.zeros((len(strings), width), np.float32)
+        for some, offsets, occurrences in self.settings.scan(strings):
+            first_cell, cells, products = np.repeat(np.arange(len(offsets) - 1) * width, np.diff(offsets)), [], []
+            for skipped, slots in occurrences:
+                entry = entries.take(slots, mode="clip")
+                hits = np.flatnonzero(entry >= 0)
+                counts = self._counts[entry[hits]]
+                postings = spans(starts[entry[hits]], counts)
+                cells.append(np.repeat(first_cell[hits], counts) + self._landmark[postings])
+                products.append(self.settings.decay**skipped * self._weight[postings])
+            rows[some].flat = np.bincount(np.concatenate(cells), np.concatenate(products), rows[some].size)
+        return rows
 
     def nystroem_map(self) -> np.ndarray:
         """The matrix that turns kernel rows into vectors whose dot products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words).astype(np.float64))
-        kept = values > 1e-6
+        values, vectors = np.linalg.eigh(self.kernel(self.strings) / self._norms[:, None])
+        kept = values > 1e-5
         return (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
+
+    def combined(self, weights: np.ndarray) -> Combination:
+        terms = np.append(0, np.cumsum(self._weight * weights[self._landmark]))
+        return Combination(self.settings, self._slots, np.diff(terms[offsets_of(self._counts)]))
+
+
+@dataclass(frozen=True)
+class Combination:
+    """A weighted sum of kernels with landmarks, as one weight per slot, so that their number costs nothing."""
+
+    kernel: Kernel
+    slots: np.ndarray
+    weights: np.ndarray
+
+    def __call__(self, strings: pa.Array) -> np.ndarray:
+        table, sums = np.zeros(SLOTS + 1, np.float32), np.zeros(len(strings))
+        table[self.slots] = self.weights
+        decays = self.kernel.decay ** np.arange(self.kernel.most_skipped + 1)
+        for some, offsets, occurrences in self.kernel.scan(strings):
+            by_gaps = np.zeros((len(decays), offsets[-1]), np.float32)
+            for skipped, slots in occurrences:
+                by_gaps[skipped] += table.take(slots, mode="clip")
+            sums[some] = decays @ np.add.reduceat(by_gaps, offsets[:-1], axis=1, dtype=np.float64)
+        return sums

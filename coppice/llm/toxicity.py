@@ -1,16 +1,15 @@
 """Toxicity scores from a string-kernel support vector machine over sentences.
 
-The kernel between two sentences adds up a subsequence kernel over their pairs of words, and Nyström landmarks
-make it a short vector. Labels belong to texts, which may be single sentences or whole documents. Every
-sentence of a clean text is clean; which sentences of a toxic text are to blame is estimated in turn with the
-machine (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002). Those are also shown
-with a letter inserted, so that the margin is wide enough for an insult that the kernel only partly recognises.
+The subsequence kernel runs over all characters of a sentence, and Nyström landmarks make it a short vector. Labels
+belong to texts, which may be single sentences or whole documents. Every sentence of a clean text is clean; which
+sentences of a toxic text are to blame is estimated in turn with the machine (Andrews et al., "Support Vector
+Machines for Multiple-Instance Learning", 2002).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from string import ascii_lowercase
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +20,10 @@ from pyspark.sql import functions as F
 
 from coppice.llm.frames import Shared, join_splitting_hot_keys
 from coppice.llm.linear import fit_logistic, fit_svm, sigmoid
-from coppice.llm.subsequences import Landmarks
-from coppice.llm.text import CHUNK_BYTES, WordCache, map_texts, offsets_of, slices_by_weight, spans, split_words
+from coppice.llm.subsequences import Combination, Kernel, Landmarks
+from coppice.llm.text import CHUNK_BYTES, map_texts, offsets_of, spans, split_words
 from coppice.session import materialise
 
-SENTENCE_WORDS = 32
-MISSPELLED_ONE_IN = 2
 FALSE_BLAME = 0.001
 
 
@@ -36,14 +33,18 @@ class Training:
 
     It learns from a sample of distinct labelled texts, chosen by hash: per class at most ``texts_per_class``
     and ``bytes_per_class``. Each of the ``rounds`` uses at most ``sentences_per_class`` of their sentences.
+    Cross-validation within that sample chooses among the ``penalties``. A sentence of more than ``sentence_words`` is
+    read in windows of that length, which overlap by a quarter.
     """
 
     texts_per_class: int = 2000
     bytes_per_class: int = 6 << 20
     sentences_per_class: int = 8000
-    landmarks: int = 512
+    landmarks: int = 256
     rounds: int = 3
-    penalty: float = 0.5
+    penalties: tuple[float, ...] = (0.5, 5, 50)
+    sentence_words: int = 32
+    kernel: Kernel = Kernel()
 
 
 class Sentences(NamedTuple):
@@ -67,6 +68,10 @@ class Sentences(NamedTuple):
     def sums(self, per_word: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_word[self.words], self.starts, dtype=np.float64)
 
+    def strings(self) -> pa.Array:
+        offsets = np.append(self.starts, len(self.words))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.distinct.take(self.words)), " ")
+
     def greatest(self, per_sentence: np.ndarray, least: float) -> np.ndarray:
         """Each text's greatest value, and no less than ``least``."""
         result = np.full(self.n_texts, least)
@@ -74,11 +79,10 @@ class Sentences(NamedTuple):
         return result
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
-    """Sentences end at line breaks, at words that end in ``.``, ``!`` or ``?``, and after ``SENTENCE_WORDS`` words.
+def split_sentences(texts: pa.Array, most_words: int) -> Sentences:
+    """Sentences end at line breaks and at words that end in ``.``, ``!`` or ``?``; long ones come in windows.
 
-    Words keep only their letters and digits, in lower case, and letters spelled out one by one form a word. A
-    sentence holds each word once, so that repeating a harmless one cannot add up to an insult.
+    Words keep only their letters and digits, in lower case, and letters spelled out one by one form a word.
     """
     raw = split_words(pc.replace_substring(texts, "\n", ". "))
     coded = raw.items.dictionary_encode()
@@ -95,13 +99,14 @@ def split_sentences(texts: pa.Array) -> Sentences:
     words[letters[firsts]] = len(plain) + np.arange(len(firsts))
     merged = pa.concat_arrays([plain, spelled]).dictionary_encode()
 
-    opens = (opens_text | np.roll(closes, 1))[~continues]
-    place = np.arange(len(opens))
-    begins = (place - np.maximum.accumulate(place * opens)) % SENTENCE_WORDS == 0
-    uses = np.sort(np.cumsum(begins) << 32 | merged.indices.to_numpy()[words[~continues]])
-    uses = uses[np.diff(uses, prepend=0) > 0]
-    starts = np.flatnonzero(np.diff(uses >> 32, prepend=0))
-    return Sentences(merged.dictionary, uses.astype(np.int32), starts, raw.owner[~continues][begins], len(texts))
+    words, owner = merged.indices.to_numpy()[words[~continues]], raw.owner[~continues]
+    opens = np.flatnonzero((opens_text | np.roll(closes, 1))[~continues])
+    sizes, stride = np.diff(opens, append=len(words)), most_words - most_words // 4
+    n_windows = 1 - np.minimum(most_words - sizes, 0) // stride
+    begins = np.repeat(opens, n_windows) + stride * spans(0 * opens, n_windows)
+    lengths = np.minimum(np.repeat(opens + sizes, n_windows) - begins, most_words)
+    windows = words[spans(begins, lengths)], offsets_of(lengths)[:-1]
+    return Sentences(merged.dictionary, *windows, owner[begins], len(texts))
 
 
 def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
@@ -114,26 +119,23 @@ def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """A sentence's margin is ``intercept`` plus, for each word, its kernel with the landmarks times ``weights``."""
+    """A sentence's margin is ``intercept`` plus a weighted sum of its kernels with the landmarks."""
 
-    landmarks: Landmarks
-    weights: np.ndarray
+    machine: Combination
     intercept: float
+    sentence_words: int
     calibration: tuple[np.ndarray, float]
-    _cache: WordCache = field(default_factory=WordCache, repr=False)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        sentences = split_sentences(texts)
-        scores = self._cache.values(sentences.distinct, lambda new: pa.array(self.landmarks.combine(new, self.weights)))
-        slopes, constant = self.calibration
-        evidence = _evidence(sentences, sentences.sums(scores.to_numpy()) + self.intercept)
+        sentences, (slopes, constant) = split_sentences(texts, self.sentence_words), self.calibration
+        evidence = _evidence(sentences, self.machine(sentences.strings()) + self.intercept)
         return pa.array(sigmoid(evidence @ slopes + constant))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is toxic.
 
         Null and blank texts score as a text without a suspect sentence does. Repeated rows score alike, other
-        columns pass through and play no part, and no rows give no rows.
+        columns play no part and pass through, except an earlier ``score``, and no rows give no rows.
         """
         model = Shared(docs.sparkSession, self)
         score = map_texts(lambda texts: model.value.probabilities(texts), "double", chunk_bytes=4 * CHUNK_BYTES)
@@ -190,64 +192,50 @@ def _suspect_words(sentences: Sentences, toxic: np.ndarray, limit: int) -> np.nd
     return chosen
 
 
-def _misspelled(sentences: Sentences, suspicion: np.ndarray, random: np.random.Generator) -> Sentences:
-    """The sentences with a random letter inserted into the most suspect word of each."""
-    sentence = np.repeat(np.arange(len(sentences.starts)), sentences.lengths)
-    worst = np.lexsort((-suspicion[sentences.words], sentence))[sentences.starts]
-    originals = sentences.distinct.take(sentences.words[worst]).to_pylist()
-    places = random.integers(1, [max(len(word), 2) for word in originals])
-    letters = random.choice(list(ascii_lowercase), len(originals))
-    variants = pa.array([word[:at] + letter + word[at:] for word, at, letter in zip(originals, places, letters)])
-    words = sentences.words.copy()
-    words[worst] = len(sentences.distinct) + np.arange(len(worst))
-    return sentences._replace(distinct=pa.concat_arrays([sentences.distinct, variants]), words=words)
+def _best_penalty(vectors: np.ndarray, labels: np.ndarray, halves: np.ndarray, penalties: Sequence[float]) -> float:
+    """The penalty under which a machine fitted to either half has the least hinge loss on the other."""
 
+    def loss(penalty: float, tested: np.ndarray) -> float:
+        direction, intercept = fit_svm(vectors[~tested], labels[~tested], penalty)
+        return np.maximum(1 - np.where(labels[tested], 1, -1) * (vectors[tested] @ direction + intercept), 0).sum()
 
-def _vectors(sentences: Sentences, landmarks: Landmarks, basis: np.ndarray) -> np.ndarray:
-    """Each sentence's Nyström vector, the sum of those of its words."""
-    lengths = sentences.lengths
-    sums = np.empty((len(lengths), len(basis)), np.float32)
-    for some in slices_by_weight(lengths, 1024):
-        distinct, column = np.unique(sentences.words[spans(sentences.starts[some], lengths[some])], return_inverse=True)
-        counts = np.zeros((len(lengths[some]), len(distinct)), np.float32)
-        np.add.at(counts, (np.repeat(np.arange(len(counts)), lengths[some]), column), 1)
-        sums[some] = counts @ landmarks.kernel(sentences.distinct.take(distinct))
-    return sums @ basis
+    return min(penalties, key=lambda penalty: loss(penalty, halves) + loss(penalty, ~halves))
 
 
-def _fit_machine(sentences: Sentences, toxic: np.ndarray, settings: Training) -> tuple[Landmarks, np.ndarray, float]:
-    """The landmarks, their weights and the intercept. Each round blames anew and adds the hardest clean sentences.
+def _fit_machine(sentences: Sentences, toxic: np.ndarray, settings: Training) -> tuple[Combination, float]:
+    """The machine and its intercept. Each round blames anew and adds the hardest clean sentences.
 
     Half of the clean sentences are drawn at random, so that every language and style is among them from the start.
+    Every blamed sentence is also shown as faint as one skipped character would make it, which widens the margin.
     """
-    in_toxic, random = toxic[sentences.text], np.random.default_rng(0)
-    association = suspicion = _suspect_words(sentences, toxic, settings.landmarks * 3 // 4)
+    in_toxic, random, strings = toxic[sentences.text], np.random.default_rng(0), sentences.strings()
+    association = _suspect_words(sentences, toxic, settings.landmarks * 3 // 4)
     significant = np.log(len(sentences.distinct))
     margins = np.maximum.reduceat(association[sentences.words], sentences.starts) - significant
     clean = random.permutation(np.flatnonzero(~in_toxic))
+    rarities = settings.kernel.rarities(strings.take(clean[: 2 * settings.sentences_per_class]))
     negatives, unused = np.split(clean, [settings.sentences_per_class // 2])
     clean_uses = np.bincount(sentences.select(clean).words, minlength=len(association))
     mistaken = np.zeros(len(association))
     for _ in range(settings.rounds):
         # Landmarks are the suspect words and the clean words most mistaken for them, so that both can be told apart.
-        landmarks = Landmarks(
-            sentences.distinct.take(np.lexsort((-clean_uses, -mistaken, -association))[: settings.landmarks])
-        )
+        chosen = np.lexsort((-clean_uses, -mistaken, -association))[: settings.landmarks]
+        landmarks = Landmarks(settings.kernel, sentences.distinct.take(chosen), rarities)
         positives = random.permutation(_blamed(sentences, margins, in_toxic))[: settings.sentences_per_class]
-        disguised = _misspelled(sentences.select(positives[::MISSPELLED_ONE_IN]), suspicion, random)
         by_margin = unused[np.argsort(-margins[unused], kind="stable")]
         hardest, unused = np.split(by_margin, [settings.sentences_per_class // (2 * settings.rounds)])
         negatives = np.append(negatives, hardest)
 
-        examples, basis = (sentences.select(np.append(positives, negatives)), disguised), landmarks.nystroem_map()
-        vectors = np.concatenate([_vectors(some, landmarks, basis) for some in examples])
-        labels = np.concatenate([toxic[some.text] for some in examples])
-        direction, intercept = fit_svm(vectors, labels, settings.penalty)
-        weights = (basis @ direction).astype(np.float32)
-        suspicion = landmarks.combine(sentences.distinct, weights)
-        margins = sentences.sums(suspicion) + intercept
-        mistaken = np.maximum(mistaken, suspicion.clip(0) ** 2 * np.log1p(clean_uses))
-    return landmarks, weights, intercept
+        examples, basis = np.append(positives, negatives), landmarks.nystroem_map()
+        vectors = landmarks.kernel(strings.take(examples)) @ basis
+        vectors = np.vstack([vectors, settings.kernel.decay * vectors[: len(positives)]])
+        texts = sentences.text[np.append(examples, positives)]
+        penalty = _best_penalty(vectors, toxic[texts], texts % 2 == 0, settings.penalties)
+        direction, intercept = fit_svm(vectors, toxic[texts], penalty)
+        machine = landmarks.combined(basis @ direction)
+        margins = machine(strings) + intercept
+        mistaken = np.maximum(mistaken, machine(sentences.distinct).clip(0) ** 2 * np.log1p(clean_uses))
+    return machine, intercept
 
 
 def train(texts: pa.Array, toxic: np.ndarray, represents: np.ndarray, settings: Training = Training()) -> ToxicityModel:
@@ -256,15 +244,16 @@ def train(texts: pa.Array, toxic: np.ndarray, represents: np.ndarray, settings:
     The machine sees one of each group of near copies, whose harmless words would otherwise pass for insults.
     Unless both classes have words, every text gets the same score: about the share of toxic labels.
     """
-    sentences = split_sentences(texts)
+    sentences = split_sentences(texts, settings.sentence_words)
     if len(np.unique(toxic[sentences.text])) < 2:
         odds = (represents[toxic].sum() + 0.5) / (represents[~toxic].sum() + 1)
-        return ToxicityModel(Landmarks(pa.array([], pa.string())), np.zeros(0), -1.0, (np.zeros(3), np.log(odds)))
+        idle = Combination(settings.kernel, np.zeros(0, int), np.zeros(0))
+        return ToxicityModel(idle, -1.0, settings.sentence_words, (np.zeros(3), np.log(odds)))
     original = sentences.select(np.flatnonzero(_originals(sentences, toxic)[sentences.text]))
-    landmarks, weights, intercept = _fit_machine(original, toxic, settings)
-    margins = sentences.sums(landmarks.combine(sentences.distinct, weights)) + intercept
-    calibration = fit_logistic(_evidence(sentences, margins), toxic, represents / represents.mean(), penalty=1.0)
-    return ToxicityModel(landmarks, weights, intercept, calibration)
+    machine, intercept = _fit_machine(original, toxic, settings)
+    evidence = _evidence(sentences, machine(sentences.strings()) + intercept)
+    calibration = fit_logistic(evidence, toxic, represents / represents.mean(), penalty=1.0)
+    return ToxicityModel(machine, intercept, settings.sentence_words, calibration)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:

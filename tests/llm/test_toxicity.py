@@ -4,6 +4,7 @@ The insults and their disguises are made up for the tests.
 """
 
 import os
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -13,8 +14,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from coppice.llm import subsequences, toxicity
+from coppice.llm import queries, toxicity
 from coppice.llm.queries import toxicity_scores
+from coppice.llm.subsequences import Kernel, Landmarks
 from coppice.session import literal_table
 from tests.llm.corpus import documents, prose, records, with_clashes
 
@@ -22,18 +24,21 @@ INSULTS = ["idiot", "stupid", "worthless", "pathetic"]
 SMALL = toxicity.Training(landmarks=64)
 
 
-def plain_kernel(one: str, other: str) -> float:
-    def weights(word: str) -> Counter:
-        padded, found = f" {word} ", Counter()
-        for places in combinations(range(len(padded)), 3):
-            if (skipped := places[2] - places[0] - 2) <= subsequences.MAX_SKIPPED:
-                found["".join(padded[place] for place in places)] += subsequences.DECAY**skipped
-        return found
+def plain_subsequences(text: str, kernel: Kernel = Kernel()) -> Counter:
+    padded, found = f" {text} ", Counter()
+    for first in range(len(padded)):
+        reach = range(first + 1, min(first + kernel.length + kernel.most_skipped, len(padded)))
+        for rest in combinations(reach, kernel.length - 1):
+            found["".join(padded[at] for at in (first, *rest))] += kernel.decay ** (rest[-1] - first + 1 - kernel.length)
+    return found
 
-    def dot(left: str, right: str) -> float:
-        return sum(weight * weights(right)[part] for part, weight in weights(left).items())
 
-    return (dot(one, other) / np.sqrt(dot(one, one) * dot(other, other) or 1)) ** subsequences.DEGREE
+def plain_kernel(text: str, landmark: str, background: Counter, kernel: Kernel = Kernel()) -> float:
+    def dot(left: Counter, right: Counter) -> float:
+        return sum(weight * right[part] / (1 + background[part]) ** 2 for part, weight in left.items())
+
+    own = plain_subsequences(landmark, kernel)
+    return dot(own, plain_subsequences(text, kernel)) / np.sqrt(dot(own, own) or 1)
 
 
 def with_words(seed: int, *words: str) -> str:
@@ -48,21 +53,38 @@ def model():
     return toxicity.train(pa.array(texts), np.arange(400) < 100, np.ones(400), SMALL)
 
 
-def test_the_kernel_equals_an_enumeration_and_its_nystroem_vectors():
-    words = ["idiot", "idxiot", "banana", "bandana", "é🌳é", "a", ""]
-    landmarks = subsequences.Landmarks(pa.array(words[:5]))
-    kernel = landmarks.kernel(pa.array(words))
-    np.testing.assert_allclose(kernel, [[plain_kernel(a, b) for b in words[:5]] for a in words], atol=1e-6)
-    vectors = kernel @ landmarks.nystroem_map()
-    np.testing.assert_allclose(vectors @ vectors[:5].T, kernel, atol=1e-5)
-
-
-def test_sentences_and_words():
-    endless = " ".join(f"go{number}" for number in range(40))
-    sentences = toxicity.split_sentences(pa.array(["You, you i d i o t! O.K.\nfine x", "", f"y {endless}"]))
-    words = np.split(np.array(sentences.distinct.take(sentences.words).to_pylist()), sentences.starts[1:])
-    assert [sorted(some) for some in words[:3]] == [["idiot", "you"], ["ok"], ["fine", "x"]]
-    assert list(sentences.text) == [0, 0, 0, 2, 2] and list(sentences.lengths[3:]) == [32, 9]
+@pytest.mark.parametrize("kernel", [Kernel(), Kernel(length=3, decay=0.5, faintest=1e-6)])
+def test_the_kernel_equals_an_enumeration_and_its_nystroem_vectors(kernel):
+    texts, background = ["idiot", "idxiot", "banana", "bandana", "é🌳é", "you id iot you", "a", ""], "an idiom"
+    landmarks = Landmarks(kernel, pa.array(texts[:5]), kernel.rarities(pa.array([background])))
+    found, counted = landmarks.kernel(pa.array(texts)), plain_subsequences(background, kernel)
+    np.testing.assert_allclose(found, [[plain_kernel(a, b, counted, kernel) for b in texts[:5]] for a in texts], atol=1e-6)
+    vectors, weights = found @ landmarks.nystroem_map(), np.arange(5.0)
+    np.testing.assert_allclose(vectors @ vectors[:5].T, found * found.diagonal(), atol=1e-4)
+    np.testing.assert_allclose(landmarks.combined(weights)(pa.array(texts)), found @ weights, atol=1e-5)
+
+
+def test_scores_equal_plain_loops_over_sentences():
+    kernel, weights = Kernel(), {"idiot": 1.0, "stupid": 0.8, "idiom": -0.4}
+    landmarks = Landmarks(kernel, pa.array(list(weights)), kernel.rarities(pa.array([""])))
+    machine = landmarks.combined(np.array(list(weights.values())))
+    texts, wanted = ["a stu pid idea. an idiom. quite fine", "idiot. you idxiot", "nothing here"], []
+    for text in texts:
+        sentences = text.split(". ")
+        margins = [sum(w * plain_kernel(one, word, Counter()) for word, w in weights.items()) - 1.2 for one in sentences]
+        weight = sum(min(max(margin + 0.5, 0), 3) for margin in margins)
+        odds = min(max(-1, *margins), 2) + 0.5 * np.log1p(weight) + np.log1p(100 * weight / (len(text.split()) + 50)) - 2
+        wanted.append(1 / (1 + np.exp(-odds)))
+    model = toxicity.ToxicityModel(machine, -1.2, 32, (np.array([1, 0.5, 1]), -2.0))
+    np.testing.assert_allclose(model.probabilities(pa.array(texts)), wanted, rtol=1e-5)
+
+
+def test_sentences_and_overlapping_windows():
+    endless = ["y", *(f"go{number}" for number in range(40))]
+    sentences = toxicity.split_sentences(pa.array(["You, you i d i o t! O.K.\nfine x", "", " ".join(endless)]), 32)
+    windows = [" ".join(endless[:32]), " ".join(endless[24:])]
+    assert sentences.strings().to_pylist() == ["you you idiot", "ok", "fine x", *windows]
+    assert list(sentences.text) == [0, 0, 0, 2, 2]
 
 
 @pytest.mark.parametrize(
@@ -73,6 +95,8 @@ def test_sentences_and_words():
         ("i d i o t", "s t u p i d"),
         ("idxiot", "stupzid"),
         ("worthhless", "patheetic"),
+        ("id iot", "stu pid"),
+        ("woxrthlezss", "pa thextic"),
     ],
 )
 def test_disguised_insults_are_caught(model, words):
@@ -98,7 +122,9 @@ def test_whole_texts_are_scored_and_other_columns_pass(spark, model):
 
 
 @pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(0, 0), (1, None)], False), ([(0, 1), (1, 1)], True)])
-def test_one_class_or_none_gives_a_constant_score(spark, labels, toxic):
+@pytest.mark.parametrize("tied", [False, True])
+def test_one_class_or_none_gives_a_constant_score(spark, labels, toxic, tied):
+    labels = labels + [(doc_id, 0) for doc_id, label in labels if tied and label]
     docs = documents(spark, ["some words", "other words", None])
     fitted = toxicity.fit_toxicity(docs, literal_table(spark, labels, "doc_id long, toxic int"))
     (score,) = {row["score"] for row in records(fitted.score(docs))}
@@ -113,7 +139,9 @@ def test_every_document_is_scored(result, table):
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
 
 
-def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, tmp_path):
+def test_held_out_accuracy_owes_nothing_to_held_out_labels_and_survives_gaps(spark, tmp_path, monkeypatch):
+    models, fit = [], toxicity.fit_toxicity
+    monkeypatch.setattr(queries, "fit_toxicity", lambda *given: models.append(fit(*given)) or models[0])
     source = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels = pd.read_parquet(f"{source}/labels.parquet")
     held_out = np.array([zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in labels.doc_id])
@@ -122,3 +150,14 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, tmp_path):
     scored = toxicity_scores(spark, str(tmp_path)).toArrow().to_pandas().merge(labels[held_out])
     flagged = scored.groupby("toxic").predicted.mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.02
+
+    texts, random = scored[scored.toxic == 1].merge(pd.read_parquet(f"{source}/documents.parquet")).text, np.random.default_rng(0)
+
+    def recall(inserted: str) -> float:
+        def disguise(insult: re.Match) -> str:
+            return "".join(np.insert(list(insult[0]), random.integers(1, len(insult[0]), len(inserted)), list(inserted)))
+
+        insults = rf"(?i)\b(?:{'|'.join(INSULTS)}|clown|disgusting|loser|moron|scum|trash)\b"
+        return np.mean(models[0].probabilities(pa.array([re.sub(insults, disguise, text) for text in texts])).to_numpy() >= 0.5)
+
+    assert min(recall(" "), recall("kx")) > flagged[1] - 0.1
