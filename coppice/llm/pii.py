@@ -24,7 +24,6 @@ from coppice.session import materialise
 KINDS = tuple(dict.fromkeys(detector.kind for detector in DETECTORS))
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.base)
 
-PRIOR_RELIABILITY = 0.85
 PRIOR_VOTES = 20
 N_SHAPES = 2
 
@@ -37,11 +36,11 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     shared = np.count_nonzero(votes, axis=1) > 1
     votes, counts = votes[shared], counts[shared]
-    reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
+    reliabilities = priors = np.array(list(LABELERS.values()))[: votes.shape[1]]
     while True:
         personal = posterior(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
-        updated = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ (votes != 0) + PRIOR_VOTES)
+        updated = (right + PRIOR_VOTES * priors) / (counts @ (votes != 0) + PRIOR_VOTES)
         if np.abs(updated - reliabilities).max() < 1e-6:
             return updated
         reliabilities = updated
@@ -113,7 +112,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.7) -> DataFrame:
     Positions count code points, and ends are exclusive. Base spans are the well-formed e-mail addresses, IPv4
     addresses, card numbers and international phone numbers; they are always reported and may overlap. The
     classifier adds other spans whose probability exceeds ``threshold``. Null and empty texts have no spans,
-    repeated rows each get their row, and no rows give no rows. Texts of any length are read once.
+    repeated rows each get their row, and no rows give no rows. Texts of any length are read once. A column called
+    ``spans`` is replaced.
     """
     without_text = F.struct("*").withField("text", F.lit(0)).alias("row")
     found = materialise(docs.select(without_text, _candidates().alias("candidates")))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from coppice.llm.matches import find_all, let
 
-LABELERS = ("regex", "gazetteer", "cue", "boundary")
+# The labelers, and how reliable each is taken to be until a corpus shows otherwise. The last two are weak: one of
+# them alone finds a span only if it has been seen to agree with the others.
+LABELERS = {"regex": 0.85, "gazetteer": 0.85, "cue": 0.85, "boundary": 0.85, "variety": 0.6, "assignment": 0.6}
 
 # Gazetteers: mail providers, card issuers' prefixes, dialling codes, prefixes of access keys, common given names.
 MAIL_PROVIDERS = "aol|gmail|gmx|hotmail|icloud|orange|outlook|proton|yahoo|yandex"
@@ -76,6 +78,12 @@ def _vote(in_favour: Column, against: Column) -> Column:
     return F.when(against, -1).when(in_favour, 1).otherwise(0)
 
 
+def _variety(hit: Column) -> Column:
+    """For a long run in which letters and digits keep alternating; against a word with a number, or a filler."""
+    alternating = (F.length(hit) >= 20) & (F.regexp_count(hit, F.lit("[0-9][A-Za-z]")) >= 3)
+    return _vote(alternating, hit.rlike(r"^[A-Za-z_-]++[0-9]{1,4}$|(.)\1{5}"))
+
+
 def _ends_in(context: Column, cues: str) -> Column:
     """Whether the last word of a line is one of the cues, filler words such as "number is" aside."""
     return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?:[^\p{{L}}\n]+(?:is|at|me|on|no|number))*[^\p{{L}}\n]*\z")
@@ -86,7 +94,8 @@ class Detector:
     """Proposes the matches of ``pattern`` as a ``kind``, and says what each labeler looks for in them.
 
     ``needs`` is a cheap pattern without which a text cannot match. ``listed`` and ``unlisted`` are the
-    gazetteer's patterns for and against. A ``base`` detector's well-formed matches always count.
+    gazetteer's patterns for and against. A ``base`` detector's well-formed matches always count. The values of an
+    ``opaque`` kind have no fixed form, and are also judged by their characters and by whether they are assigned.
     """
 
     kind: str
@@ -97,6 +106,7 @@ class Detector:
     listed: str = "(?!)"
     unlisted: str = "(?!)"
     base: bool = False
+    opaque: bool = False
 
     def votes(self, match: Column) -> Column:
         """The votes on a match, in the order of ``LABELERS``."""
@@ -107,6 +117,8 @@ class Detector:
             _vote(hit.rlike(self.listed), hit.rlike(self.unlisted)),
             _vote(_ends_in(before, self.cues), _ends_in(before, OTHER_CUES)),
             _vote(F.lit(False), glued),
+            _variety(hit) if self.opaque else F.lit(0),
+            _vote(before.rlike(r"""[=:] ?["']?\z"""), before.rlike(r"[/\\#]\z")) if self.opaque else F.lit(0),
         )
 
 
@@ -168,6 +180,7 @@ DETECTORS = (
         pattern=r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{8,}+",
         cues=SECRET_CUES,
         listed=f"^(?:{KEY_PREFIXES}).{{12}}",
+        opaque=True,
     ),
     Detector(
         "ip",
