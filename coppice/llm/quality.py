@@ -167,6 +167,8 @@ def assess_quality(docs: DataFrame, fence: float = 4.0, least_documents: int = 5
 
     Null, blank and very short texts fail the base rule. A null language or source is a group of its own.
     Repeated rows each count towards the quartiles and get the same verdict. No rows give no rows.
+    Texts of any length are counted whole, and a value on a fence passes. Columns named like the counts or the
+    verdict's are replaced.
     """
     counted = materialise(with_counts(docs).drop("text"))
     return with_verdicts(counted, adaptive_thresholds(signal_sketches(counted), least_documents), fence)

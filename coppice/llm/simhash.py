@@ -69,7 +69,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
 
     Null and blank texts have the fingerprint zero and link like any other. Repeated rows each get their row.
     A null id never names a group, so ``component_id`` is null only if all its members' ids are. Other columns
-    are left out, and no rows give no rows.
+    are left out, and no rows give no rows. Every shingle of a text counts, however long it is, and a bit whose
+    votes tie is 0.
     """
     fingerprinted = materialise(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     grouped = _with_group_leader(fingerprinted, F.col("doc_id"), distance)

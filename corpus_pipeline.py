@@ -6,42 +6,72 @@ return the columns of the documents.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice import __version__
-from coppice.llm.frames import on_all_cores, read_table
+from coppice.llm.frames import Shared, on_all_cores, read_table
 from coppice.llm.mixing import mix_sources
-from coppice.llm.packing import pack_along_curve
+from coppice.llm.packing import pack_along_curve, packed_length
 from coppice.llm.pii import redact_personal_data
 from coppice.llm.quality import drop_low_quality
 from coppice.llm.simhash import drop_near_duplicates
+from coppice.llm.tokens import Encoder, read_definition
 from coppice.sources.files import files_version
 from coppice.sources.tables import TableStore
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the quality rules of their language and source."""
+    """Drop the documents that fail the quality rules of their language and source.
+
+    Null, empty and very short texts go, and a very long one is judged whole. A null language or source is a group of
+    its own, and a value that ties with a fence passes. Repeated rows stay or go together. Kept rows are unchanged,
+    null ids and extra columns of any name included, and an empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the least id.
+
+    Null and empty texts form one group, and a very long text is fingerprinted whole. Null ids come last, a hash of
+    the text settles tied ids, and one of several repeated rows stays. Kept rows are unchanged, other nulls and extra
+    columns of any name included, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=3, distance=3)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders for personal data, and count the characters anew."""
+    """Put placeholders for personal data, and count the characters anew.
+
+    Every row stays, repeated ones too. A null or empty text is left as it is, and a very long one is searched whole.
+    Of spans that start together the longest is replaced. Other columns are unchanged whatever their names and nulls,
+    and an empty table stays empty.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources. A document has one row, with its own id, for each time it is to be seen."""
-    return mix_sources(docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")).select("document.*")
+    """Even out the sources' shares of the packed tokens. A document has one row for each time it is to be seen.
+
+    A null or empty text counts as one token, and a very long one is drawn whole or not at all. A null source is a
+    source of its own. Rows that are repeated or tie in id are drawn together, and a null id goes by its text. Rows are
+    unchanged, extra columns of any name included, and an empty table stays empty.
+    """
+    boxed = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
+    with Shared(spark, Encoder(read_definition())) as encoder:
+        return mix_sources(boxed, tokens=packed_length(encoder)).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of sequences of 2048 tokens, each with its ids and their checksum."""
+    """Cut the documents into the pieces of sequences of 2048 tokens, each with its ids and their checksum.
+
+    A null or empty text is just the end token, and a very long one spans many sequences. Ties on the curve go by id,
+    and ``copy`` tells apart rows with one id, null included. Other columns are left out whatever their names, and an
+    empty table gives no pieces.
+    """
     pieces = pack_along_curve(docs).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy", "ids")
 
@@ -55,13 +85,18 @@ STAGES = [
 ]
 
 
+def input_version(spark: SparkSession, sf_dir: str) -> str:
+    """Changes whenever the library, the documents' files or the tokenizer do."""
+    tokenizer = hashlib.sha256(read_definition().encode()).hexdigest()
+    return f"{__version__}-{files_version(spark, [f'{sf_dir}/documents.parquet'])}-{tokenizer}"
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each one's result as Parquet for the next to read.
 
-    Run again with the same ``output`` folder and unchanged documents, it resumes after the last finished stage.
+    Run again with the same ``output`` folder and unchanged inputs, it resumes after the last finished stage.
     """
-    version = f"{__version__}-{files_version(spark, [f'{sf_dir}/documents.parquet'])}"
-    store = TableStore(spark, output, version)
+    store = TableStore(spark, output, input_version(spark, sf_dir))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store.read(name) if store.finished(name) else store.write(name, stage(spark, on_all_cores(docs), sf_dir))

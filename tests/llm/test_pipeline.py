@@ -2,12 +2,14 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from coppice.llm import frames, queries
+from coppice.llm.mixing import MixTarget, solve_exponent
 from coppice.llm.simhash import near_duplicates
 from tests.llm.corpus import CLASHING, documents, prose, records, with_clashes
 
@@ -22,6 +24,7 @@ QUERIES = [
     queries.visible_page_text,
     queries.near_duplicate_groups,
     queries.source_mixture,
+    queries.sentence_piece_digests,
 ]
 
 
@@ -70,6 +73,24 @@ def test_a_second_run_redoes_only_the_unfinished_stage(spark, corpus, output):
     pd.testing.assert_frame_equal(*(rows.sort_values(place, ignore_index=True) for rows in (again, pieces)))
 
 
+def test_another_tokenizer_is_another_version(spark, corpus, tmp_path, monkeypatch):
+    before = corpus_pipeline.input_version(spark, corpus)
+    (tmp_path / "byte_bpe_50k.json").write_text("{}")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    assert corpus_pipeline.input_version(spark, corpus) != before
+
+
+def test_packed_tokens_meet_the_weights_although_sources_tokenise_differently(spark, corpus):
+    def packed_tokens(rows) -> np.ndarray:
+        pieces = corpus_pipeline.pack(spark, rows, corpus).toArrow()
+        return np.bincount(pieces["doc_id"].to_numpy() % 2, pieces["length"].to_numpy())
+
+    docs = documents(spark, ["the cat sat", "ξύλο δάσος κλαδί"] * 600, source=["plain", "dense"] * 600)
+    sizes, drawn = packed_tokens(docs), packed_tokens(corpus_pipeline.mix(spark, docs, corpus))
+    exponent, factor = solve_exponent(sizes, np.ones(2), MixTarget())
+    assert sizes[1] > 4 * sizes[0] and drawn == pytest.approx(factor * sizes**exponent, rel=0.01)
+
+
 def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, corpus):
     texts, ids = [None, "", prose(0, 40), prose(0, 40), prose(1, 40)], [1, 2, 3, 3, None]
     docs = with_clashes(documents(spark, texts, doc_id=ids, lang=[None] * 5, source=[None] * 5))

@@ -48,6 +48,25 @@ def test_the_same_text_is_judged_by_its_own_source(spark):
     assert reasons == [(n, "symbols") for n in (310, 311, 312)]
 
 
+def test_verdicts_equal_plain_fences_on_exact_quartiles(spark):
+    random = np.random.default_rng(1)
+    texts = [prose(seed, random.integers(30, 200)).replace(" ", " # ", int(random.pareto(1) * 2)) for seed in range(300)]
+    judged = quality.assess_quality(documents(spark, texts, source=["a", "b"] * 150))
+    rows = judged.withColumns({rule.name: rule.ratio for rule in quality.RULES}).toArrow().to_pandas()
+    n_clear = 0
+    for _, group in rows[~rows.base_failed].groupby("source"):
+        for row in group.itertuples():
+            noise, excess = max(group.n_words.median() / row.n_words, 1) ** 0.5, 0.0
+            for rule in quality.RULES:
+                low, high = np.quantile(group[rule.name], [0.25, 0.75], method="inverted_cdf")
+                beyond = max(getattr(row, rule.name) - high, rule.two_sided * (low - getattr(row, rule.name)))
+                excess = max(excess, beyond / (4 * noise * max(high - low, rule.least_spread)))
+            if abs(excess - 1) > 0.15:  # beyond what the sketches' error can turn
+                assert row.kept == (excess <= 1)
+                n_clear += 1
+    assert n_clear > 270 and 5 < (~rows.kept).sum() < 100
+
+
 def test_filtering_leaves_rows_and_clashing_columns_unchanged(spark):
     docs = with_clashes(documents(spark, [prose(0, 50), prose(0, 50), None, "too short"], doc_id=[1, 1, 2, None]))
     assert records(quality.drop_low_quality(docs)) == records(docs)[:2]
