@@ -144,7 +144,8 @@ class _ShareChart:
     def shortened(self, point: np.ndarray, step: np.ndarray) -> np.ndarray:
         """As much of a step as leaves each share whose prior vanishes at 0 a tenth of its size."""
         for places, main, prior in self._terms:
-            before, after = (self._shares(at[places], main)[prior.powers(len(main)) > 0] for at in (point, point + step))
+            vanishing = prior.powers(len(main)) > 0
+            before, after = (self._shares(at[places], main)[vanishing] for at in (point, point + step))
             step = step / max(1, np.max(1 - after / before) / 0.9)
         return step
 

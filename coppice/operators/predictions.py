@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coppice.functions.distributions import expected_response
 from coppice.operators import ranks
 from coppice.operators.draws import DRAW
-from coppice.session import literal_table, over_all_cores
+from coppice.session import literal_table, materialise, once, over_all_cores
 
 FIT = ["model_id", "response", "family", "design"]
 
@@ -25,10 +25,17 @@ class Predictor:
     What a row gathers is bounded by ``terms``, and other parameters are dropped before the shuffle. Grids
     are constants of the question asked, keyed by the column ``grid_key``, so they are broadcast however
     many fits there are, and a comparison of two points needs no self-join. ``bound`` is a bound on the
-    draws of one fit, if known.
+    draws of one fit, if known. If they are ``reused`` for several questions, the rows are gathered only once.
     """
 
-    def __init__(self, draws: DataFrame, terms: Iterable[str], bound: int | None = None, grid_key: str = "design"):
+    def __init__(
+        self,
+        draws: DataFrame,
+        terms: Iterable[str],
+        bound: int | None = None,
+        grid_key: str = "design",
+        reused: bool = False,
+    ):
         self.terms, self.bound, self._grid_key = list(dict.fromkeys(terms)), bound, F.col(grid_key).cast("string")
         self.spark = draws.sparkSession
         names = [f"{prefix}_{term}" for prefix in ("b", "simo_b", "hu", "simo_hu") for term in self.terms]
@@ -43,9 +50,10 @@ class Predictor:
 
         named = F.expr("map_from_entries(collect_list(nvl2(place, struct(place, value), NULL))) AS named")
         per_draw = draws.join(F.broadcast(places), "parameter", "left").groupBy("model_id", *DRAW, *FIT[1:])
-        self._vectors = over_all_cores(per_draw.agg(named), "model_id", *DRAW).selectExpr(
+        vectors = over_all_cores(per_draw.agg(named), "model_id", *DRAW).selectExpr(
             *FIT, *DRAW, f"{vector(0)} AS b", f"if(family = 'hurdle_gamma', {vector(2 * count)}, NULL) AS hu"
         )
+        self._vectors = once(lambda: materialise(vectors) if reused else vectors)
 
     def at(self, labels: str, points: Iterable[Sequence]) -> DataFrame:
         """``eta``, ``eta_hu`` and ``expected`` of each draw at each ``(key, *labels, point)``."""
@@ -97,5 +105,5 @@ class Predictor:
             for first, side in enumerate(sides)
             for half, name in (("b", "eta"), ("hu", "eta_hu"))
         ]
-        scored = self._vectors.join(F.broadcast(grid), self._grid_key == grid["grid_key"])
+        scored = self._vectors().join(F.broadcast(grid), self._grid_key == grid["grid_key"])
         return scored.selectExpr(*FIT, *grid.columns[1:-2], *DRAW, *sums)

@@ -70,8 +70,9 @@ def _curve_questions(models: Sequence[Model]) -> list[tuple[Model, str, Point]]:
     return [(model, name, COVER_CONDITIONS if name in COVERS else BASELINE_CONDITIONS) for model, name in asked]
 
 
-def _predictor(job: FitJob, draws: DataFrame, bound: int | None = None) -> Predictor:
-    return Predictor(draws, (term for model in job.models for term in model.terms), bound, "response")
+def _predictor(job: FitJob, draws: DataFrame, bound: int | None = None, reused: bool = False) -> Predictor:
+    terms = (term for model in job.models for term in model.terms)
+    return Predictor(draws, terms, bound, "response", reused)
 
 
 def _designs(job: FitJob) -> list[str]:
@@ -88,7 +89,7 @@ class _Drawn:
         self.job = job = _job_in(self.study, store.section(section), models)
         self.tables = job.results(count)
         self.draws = self.tables.ensure("draws", lambda: posterior_draws(spark, job.fits, _designs(job), count))
-        self.predictor = _predictor(job, self.draws, count)
+        self.predictor = _predictor(job, self.draws, count, reused=True)
         described = self.tables.ensure_all({"level_sizes": self._level_sizes, "predictors": self._predictor_spreads})
         self.level_sizes = described["level_sizes"]
         self.spreads = {name: gradients.Spread(*values) for name, *values in described["predictors"].collect()}

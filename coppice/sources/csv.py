@@ -55,11 +55,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, single_lines: b
         rows = spark.read.options(**options).csv(path, as_delivered, lineSep=None if returns else "\n")
     else:
         record = F.expr(r"trim(TRAILING '\r' FROM record)" if returns else "record")
-        parsed = files.records().where(F.trim(record) != "").select(F.from_csv(record, as_delivered.toDDL(), options))
-        rows = parsed.toDF("row").select("row.*")
+        rows = _parsed(files.records().where(F.trim(record) != ""), record, as_delivered, options)
     return rows.select([_without_blanks(field) for field in schema])
 
 
+def _parsed(records: DataFrame, record: Column, schema: StructType, options: dict[str, str]) -> DataFrame:
+    """Spark's parser of single records ends one at U+FFFF, so that character passes it in an escaped form."""
+    escapes = [(F.lit("\ufffe"), F.lit("\ufffe0")), (F.lit("\uffff"), F.lit("\ufffe1"))]
+    for plain, escaped in escapes:
+        record = F.replace(record, plain, escaped)
+
+    def value(field: StructField) -> Column:
+        parsed = F.col("row").getField(field.name)
+        for plain, escaped in reversed(escapes) if field.dataType == TEXT else ():
+            parsed = F.replace(parsed, escaped, plain)
+        return parsed.alias(field.name)
+
+    return records.select(F.from_csv(record, schema.toDDL(), options).alias("row")).select(*map(value, schema))
+
+
 def _without_blanks(field: StructField) -> Column:
     cleaning = {TEXT: "nullif(`{}`, '')", DOUBLE: "nanvl(`{}`, NULL)"}.get(field.dataType, "`{}`")
     return F.expr(f"{cleaning.format(field.name)} AS `{field.name}`")

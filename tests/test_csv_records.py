@@ -13,7 +13,7 @@ from coppice.sources.records import CsvFiles
 from coppice.sources.schemas import DOUBLE, LONG, TEXT, SchemaError
 
 NOTES = StructType().add("id", LONG).add("note", TEXT).add("size", DOUBLE)
-PIECES = ["\n", "\n", "\r\n", "\r", '"', '""', ",", "\\", " ", "tŷ 🌳", "\n7,looks like a record,1.0\n", "id,note,size"]
+PIECES = [*'\n\n\r",\\ \ufffe\uffff1', "\r\n", '""', "tŷ 🌳", "\n7,looks like a record,1.0\n", "id,note,size"]
 
 
 @pytest.fixture
@@ -47,7 +47,8 @@ def test_a_folder_of_files_needs_equal_headers_and_skips_blank_lines(session, tm
     write(tmp_path / "a.csv", [(1, "x\n\ny", 1.0), (), (2, "NA", "NA")])
     write(tmp_path / "b.csv", [(3, "plain", 3.0)], header=("ID", "Note", "Size"))
     write(tmp_path / "c.csv", [])
-    assert sorted(read_csv(session, str(tmp_path), NOTES).collect()) == [(1, "x\n\ny", 1.0), (2, None, None), (3, "plain", 3.0)]
+    found = read_csv(session, str(tmp_path), NOTES).collect()
+    assert sorted(found) == [(1, "x\n\ny", 1.0), (2, None, None), (3, "plain", 3.0)]
     write(tmp_path / "d.csv", [("swapped", 4, 4.0)], header=("note", "id", "size"))
     with pytest.raises(SchemaError, match="different headers"):
         read_csv(session, str(tmp_path), NOTES)

@@ -19,8 +19,8 @@ from coppice.session import literal_table
 def test_a_hand_worked_join_with_a_hot_null_key(spark, hot_rows):
     left = [(None, 1, n) for n in range(12)] + [(1, 1, 20), (1, None, 21), (2, 1, 22), *[(5, 5, 23)] * 9]
     right = [(1, None, "a"), (1, None, "b"), (None, 1, "c"), (1, 3, "d"), (None, None, "e"), *[(6, 6, "f")] * 9]
-    sides = literal_table(spark, left, "site int, wave int, n int"), literal_table(spark, right, "WAVE int, site int, tag string")
-    joined = full_join(*sides, hot_rows=hot_rows)
+    counts = literal_table(spark, left, "site int, wave int, n int")
+    joined = full_join(counts, literal_table(spark, right, "WAVE int, site int, tag string"), hot_rows=hot_rows)
     assert joined.columns == ["site", "wave", "n", "tag"]
     assert Counter(joined.collect()) == Counter(
         [(None, 1, n, tag) for n in range(12) for tag in "ab"]
@@ -53,12 +53,13 @@ def test_empty_sides_and_unlisted_shared_columns(spark):
 
 def test_shares_are_null_where_the_total_is_unknown_or_zero(spark):
     rows = [(1, 1.0), (1, 3.0), (2, 1.0), (2, None), (3, 2.0), (3, -2.0), (None, 5.0)]
-    shares = literal_table(spark, rows, "visit int, cover double").withColumn("share", share_of_total("cover", ["visit"]))
-    assert set(shares.collect()) == {(*row, share) for row, share in zip(rows, [0.25, 0.75, None, None, None, None, 1.0])}
+    covers, wanted = literal_table(spark, rows, "visit int, cover double"), [0.25, 0.75, None, None, None, None, 1.0]
+    shares = covers.withColumn("share", share_of_total("cover", ["visit"]))
+    assert set(shares.collect()) == {(*row, share) for row, share in zip(rows, wanted)}
 
 
 def test_columns_are_chosen_by_pattern_or_position_in_any_case(spark):
-    rows = spark.range(1).selectExpr(*(f"1 AS `{name}`" for name in ["Site", "AWI_rich", "site_awi", "Forb_COVER", "a.b"]))
+    rows = spark.range(1).select(*["id"] * 5).toDF("Site", "AWI_rich", "site_awi", "Forb_COVER", "a.b")
     assert columns_named(rows, starting="SITE") == ["Site", "site_awi"]
     assert columns_named(rows, containing="awi") == ["AWI_rich", "site_awi"]
     assert columns_named(rows, ending="_cover") == ["Forb_COVER"] and columns_named(rows, containing=".") == ["a.b"]

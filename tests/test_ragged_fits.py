@@ -75,7 +75,8 @@ def test_ragged_counts_are_near_the_exact_peak(spark, ragged):
 
 
 def test_every_repeat_has_its_own_replicates_whatever_the_layout(spark, ragged):
-    model, frame = replace(nested("species_shannon", Groups(site_waves=(2, 3, 4))), for_draws=True), frame_of(spark, ragged)
+    model = replace(nested("species_shannon", Groups(site_waves=(2, 3, 4))), for_draws=True)
+    frame = frame_of(spark, ragged)
     panels = Panel(frame, [model]), Panel(frame.orderBy("yday"), [model], piece_rows=80)
     fit = fit_models(panels[0], [model])[model]
     first, second = (GroupEffects(panel, [fit], 5).visits().orderBy(*VISIT, "observed").toArrow() for panel in panels)
@@ -96,7 +97,8 @@ def test_a_weighted_row_counts_as_its_copies(spark, ragged, groups):
         panel = Panel(frame_of(spark, rows), [part.model for part in parts])
         return passes.evaluate(panel, [passes.Trial(part, np.full(part.size, 0.5)) for part in parts])
 
-    for weighted, copied in zip(evaluations(tallies, "n"), evaluations(tallies.loc[tallies.index.repeat(tallies.n)], None)):
+    copies = tallies.loc[tallies.index.repeat(tallies.n)]
+    for weighted, copied in zip(evaluations(tallies, "n"), evaluations(copies, None)):
         assert weighted.n_rows == copied.n_rows == tallies.n.sum()
         for found, wanted in zip(weighted.likelihood, copied.likelihood):
             np.testing.assert_allclose(found, wanted, rtol=1e-4, atol=1e-2)
