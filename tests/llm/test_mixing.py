@@ -74,7 +74,11 @@ def test_the_mixture_equals_plain_loops_over_blocks_of_a_token_budget(spark, mon
         blocks, spent = defaultdict(dict), 0
         for doc_id, (_, size) in (row for row in rows if row[1][0] == source):
             blocks[chained_hash(seed, b"%d" % doc_id) % max(ceil(sum(sizes[source]) / 200), 4)][doc_id] = size
-        lots = [(e, chained_hash(seed, source.encode(), struct.pack("<i", e), struct.pack("<q", b)), b) for e in range(5) for b in blocks]
+        lots = [
+            (epoch, chained_hash(seed, source.encode(), struct.pack("<i", epoch), struct.pack("<q", block)), block)
+            for epoch in range(5)
+            for block in blocks
+        ]
         for epoch, _, block in sorted(lots):
             start, spent = spent, spent + sum(blocks[block].values())
             if (start + spent) / 2 < quota:

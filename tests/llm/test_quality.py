@@ -50,7 +50,7 @@ def test_the_same_text_is_judged_by_its_own_source(spark):
 
 def test_verdicts_equal_plain_fences_on_exact_quartiles(spark):
     random = np.random.default_rng(1)
-    texts = [prose(seed, random.integers(30, 200)).replace(" ", " # ", int(random.pareto(1) * 2)) for seed in range(300)]
+    texts = [prose(n, random.integers(30, 200)).replace(" ", " # ", int(random.pareto(1) * 2)) for n in range(300)]
     judged = quality.assess_quality(documents(spark, texts, source=["a", "b"] * 150))
     rows = judged.withColumns({rule.name: rule.ratio for rule in quality.RULES}).toArrow().to_pandas()
     n_clear = 0

@@ -29,7 +29,8 @@ def plain_subsequences(text: str, kernel: Kernel = Kernel()) -> Counter:
     for first in range(len(padded)):
         reach = range(first + 1, min(first + kernel.length + kernel.most_skipped, len(padded)))
         for rest in combinations(reach, kernel.length - 1):
-            found["".join(padded[at] for at in (first, *rest))] += kernel.decay ** (rest[-1] - first + 1 - kernel.length)
+            skipped = rest[-1] - first + 1 - kernel.length
+            found["".join(padded[at] for at in (first, *rest))] += kernel.decay**skipped
     return found
 
 
@@ -58,7 +59,8 @@ def test_the_kernel_equals_an_enumeration_and_its_nystroem_vectors(kernel):
     texts, background = ["idiot", "idxiot", "banana", "bandana", "é🌳é", "you id iot you", "a", ""], "an idiom"
     landmarks = Landmarks(kernel, pa.array(texts[:5]), kernel.rarities(pa.array([background])))
     found, counted = landmarks.kernel(pa.array(texts)), plain_subsequences(background, kernel)
-    np.testing.assert_allclose(found, [[plain_kernel(a, b, counted, kernel) for b in texts[:5]] for a in texts], atol=1e-6)
+    wanted = [[plain_kernel(text, landmark, counted, kernel) for landmark in texts[:5]] for text in texts]
+    np.testing.assert_allclose(found, wanted, atol=1e-6)
     vectors, weights = found @ landmarks.nystroem_map(), np.arange(5.0)
     np.testing.assert_allclose(vectors @ vectors[:5].T, found * found.diagonal(), atol=1e-4)
     np.testing.assert_allclose(landmarks.combined(weights)(pa.array(texts)), found @ weights, atol=1e-5)
@@ -70,10 +72,10 @@ def test_scores_equal_plain_loops_over_sentences():
     machine = landmarks.combined(np.array(list(weights.values())))
     texts, wanted = ["a stu pid idea. an idiom. quite fine", "idiot. you idxiot", "nothing here"], []
     for text in texts:
-        sentences = text.split(". ")
-        margins = [sum(w * plain_kernel(one, word, Counter()) for word, w in weights.items()) - 1.2 for one in sentences]
-        weight = sum(min(max(margin + 0.5, 0), 3) for margin in margins)
-        odds = min(max(-1, *margins), 2) + 0.5 * np.log1p(weight) + np.log1p(100 * weight / (len(text.split()) + 50)) - 2
+        kernels = [[plain_kernel(sentence, word, Counter()) for word in weights] for sentence in text.split(". ")]
+        margins = np.dot(kernels, list(weights.values())) - 1.2
+        weight, n_words = sum(min(max(margin + 0.5, 0), 3) for margin in margins), len(text.split())
+        odds = min(max(-1, *margins), 2) + 0.5 * np.log1p(weight) + np.log1p(100 * weight / (n_words + 50)) - 2
         wanted.append(1 / (1 + np.exp(-odds)))
     model = toxicity.ToxicityModel(machine, -1.2, 32, (np.array([1, 0.5, 1]), -2.0))
     np.testing.assert_allclose(model.probabilities(pa.array(texts)), wanted, rtol=1e-5)
@@ -151,13 +153,16 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels_and_survives_gaps(spa
     flagged = scored.groupby("toxic").predicted.mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.02
 
-    texts, random = scored[scored.toxic == 1].merge(pd.read_parquet(f"{source}/documents.parquet")).text, np.random.default_rng(0)
+    texts = scored[scored.toxic == 1].merge(pd.read_parquet(f"{source}/documents.parquet")).text
+    insults = re.compile(rf"(?i)\b(?:{'|'.join(INSULTS)}|clown|disgusting|loser|moron|scum|trash)\b")
+    random = np.random.default_rng(0)
 
     def recall(inserted: str) -> float:
         def disguise(insult: re.Match) -> str:
-            return "".join(np.insert(list(insult[0]), random.integers(1, len(insult[0]), len(inserted)), list(inserted)))
+            places = random.integers(1, len(insult[0]), len(inserted))
+            return "".join(np.insert(list(insult[0]), places, list(inserted)))
 
-        insults = rf"(?i)\b(?:{'|'.join(INSULTS)}|clown|disgusting|loser|moron|scum|trash)\b"
-        return np.mean(models[0].probabilities(pa.array([re.sub(insults, disguise, text) for text in texts])).to_numpy() >= 0.5)
+        scores = models[0].probabilities(pa.array([insults.sub(disguise, text) for text in texts]))
+        return np.mean(scores.to_numpy() >= 0.5)
 
     assert min(recall(" "), recall("kx")) > flagged[1] - 0.1
