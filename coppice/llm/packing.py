@@ -128,10 +128,11 @@ def pack_along_curve(
         raise ValueError("sequence_tokens must be positive")
     encoder = Encoder(read_definition(tokenizer_file))
     id_type = "<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4"
-    encode = partial(_encode, Shared(docs.sparkSession, encoder), curve, end_id, id_type)
-    tokens = map_texts(encode, "doc_tokens long, curve_key long, ids binary", chunk_bytes=2 * CHUNK_BYTES)
-    encoded = docs.select(F.col("doc_id").cast("long"), tokens.alias("tokens")).select("doc_id", "tokens.*")
-    documents = stored(encoded.withColumns({"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}))
+    with Shared(docs.sparkSession, encoder) as shared:
+        encode = partial(_encode, shared, curve, end_id, id_type)
+        tokens = map_texts(encode, "doc_tokens long, curve_key long, ids binary", chunk_bytes=2 * CHUNK_BYTES)
+        encoded = docs.select(F.col("doc_id").cast("long"), tokens.alias("tokens")).select("doc_id", "tokens.*")
+        documents = stored(encoded.withColumns({"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}))
     placed = documents.join(_stream_starts(documents.drop("ids")), "row").drop("row", "digest")
     return placed.mapInArrow(partial(_cut, sequence_tokens, id_type), PIECE_SCHEMA)
 

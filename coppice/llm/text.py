@@ -104,4 +104,6 @@ class WordCache:
         if len(unseen):
             rows[rows < 0] = len(self._known) + np.arange(len(unseen))
             self._known = pa.concat_batches([self._known, pa.record_batch({"word": unseen, "value": compute(unseen)})])
+            # The outgrown copy is too small to be used again, yet the pool would keep it.
+            pa.default_memory_pool().release_unused()
         return self._known["value"].take(rows)
