@@ -121,8 +121,8 @@ def write_archives(
     others are revisits of it. Null ids come last, and rows that tie for the least id are all responses.
     A null ``html`` is an empty payload, a null or empty ``url`` is ``NO_URL``, and a page without a
     ``fetched_at`` timestamp has ``NO_DATE``. An archive ends at either limit, though never within a record, so a
-    page of any length is written whole.
-    Other columns are ignored, and no rows give an empty manifest. The folder defaults to one in the shared folder.
+    page of any length is written whole. Other columns are ignored, and no rows give an empty manifest. The folder
+    defaults to one in the shared folder.
     """
     spark = pages.sparkSession
     root = Folder(spark, output_folder(spark, folder)).uri
