@@ -35,8 +35,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, single_lines: b
     Empty text, NA and NaN become null. A missing column, files whose headers disagree, and a value
     that does not fit its type all stop the read.
 
-    Many tasks share a file, whether or not its values span lines; see :mod:`coppice.sources.records`. A quote may
-    stand only in a quoted value. If ``single_lines`` is declared, a line break in a value stops the read too.
+    Many tasks share a file, whether or not its values span lines; see :mod:`coppice.sources.records`. A quote inside
+    an unquoted value is data. If ``single_lines`` is declared, a line break in a value stops the read too.
     """
     files = CsvFiles(spark, path)
     if single_lines and not files.single_lines:

@@ -1,9 +1,11 @@
 """The records of CSV files, found by many tasks per file although quoted values may hold line breaks.
 
-A line break ends a record only if an even number of quotes comes before it. So one scan counts the lines with an odd
-number of quotes in each input split, and a prefix sum over each file's splits tells which of them begin inside a
-value. Knowing that, every task can join its own lines into records. Only the ends of the records that cross from one
-split into the next are shuffled, to be put together.
+A line break ends a record unless it lies inside a quoted value, and a quote opens such a value only at the start of a
+field: the inch mark in a hand-typed ``5" pot`` is data. A task cannot know how its first line begins, so each line is
+tried both ways. Where both ways end alike, the line *settles* the state; any other line keeps it or turns it. One scan
+counts each input split's turns since its last settling line, and a prefix sum over each file's splits tells which of
+them begin inside a value. Knowing that, every task can join its own lines into records. Only the ends of the records
+that cross from one split into the next are shuffled, to be put together.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ from coppice.sources.schemas import SchemaError
 
 Batches = Iterator[pa.RecordBatch]
 
+# The repeats are possessive, so that a line of any length is matched in one pass and without recursion.
+_OPEN_VALUE = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE = rf'\A(?:(?:{_OPEN_VALUE}")?+(?:[^",][^,]*+)?+,)*+{_OPEN_VALUE}\z'
+
 
 class _Split(NamedTuple):
     """Where a split starts in its file and, if that is inside a record, the split in which that record began."""
@@ -42,13 +48,14 @@ class CsvFiles:
         # Left unset, this follows the number of cores, and a lost executor would move the splits between two scans.
         if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
             spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-        self._lines = spark.read.text(path, lineSep="\n").selectExpr(
+        lines = spark.read.text(path, lineSep="\n").selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS start",
             "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS split",
             "value AS line",
         )
-        splits = self._with_parity(self._lines).toArrow()
+        self._lines = _tried_both_ways(lines)
+        splits = _split_states(self._lines).toArrow()
         if pc.any(splits["unclosed"]).as_py():
             raise SchemaError(f"a file of {path} ends inside a quoted value")
         if pc.count_distinct(splits["header"]).as_py() > 1:
@@ -64,40 +71,69 @@ class CsvFiles:
     def records(self) -> DataFrame:
         """Every ``record`` but the headers, without its last line break."""
         assemble, schema = partial(_assemble, self._splits), "began_in long, start long, record string"
-        whole = self._lines.select("split", "line").mapInArrow(assemble, schema).where("began_in IS NULL")
+        lines = self._lines.drop("file", "start")
+        whole = lines.mapInArrow(assemble, schema).where("began_in IS NULL")
         crossed = {one for split, (_, began) in self._splits.items() if began is not None for one in (split, began)}
         if not crossed:
             return whole.select("record")
-        near_cuts = self._lines.where(f"split IN ({', '.join(f'{split}L' for split in crossed)})")
-        ends = near_cuts.select("split", "line").mapInArrow(assemble, schema).where("began_in IS NOT NULL")
+        near_cuts = lines.where(f"split IN ({', '.join(f'{split}L' for split in crossed)})")
+        ends = near_cuts.mapInArrow(assemble, schema).where("began_in IS NOT NULL")
         joined = F.expr(r"array_join(sort_array(collect_list(struct(start, record))).record, '\n') AS record")
         return whole.select("record").union(ends.groupBy("began_in").agg(joined).select("record"))
 
-    @staticmethod
-    def _with_parity(lines: DataFrame) -> DataFrame:
-        per_split = lines.groupBy("file", "start", "split").agg(
-            F.expr("""count_if((octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1) AS odd_lines"""),
-            F.expr(r"bool_or(contains(trim(TRAILING '\r' FROM line), '\r')) AS inner_returns"),
-            F.expr(r"""first(if(start = 0, xxhash64(lower(replace(line, '"'))), NULL)) AS header"""),
-        )
-        file = Window.partitionBy("file")
-        earlier = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        last_odd = F.last(F.when(F.col("odd_lines") > 0, F.col("split")), ignorenulls=True).over(earlier)
-        return per_split.select(
-            "split",
-            "start",
-            "header",
-            F.when(F.sum("odd_lines").over(earlier) % 2 == 1, last_odd).alias("continues"),
-            (F.sum("odd_lines").over(file) % 2 == 1).alias("unclosed"),
-            F.expr("odd_lines > 0 OR inner_returns AS broken"),
-        )
-
 
-def _runs(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
+def _tried_both_ways(lines: DataFrame) -> DataFrame:
+    """Whether a line ends inside a quoted value if it begins outside one (``opens``), and if inside (``stays``)."""
+    line = F.col("line")
+    has_quote = line.contains('"')
+    stays = ~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE)
+    return lines.withColumns({"opens": has_quote & line.rlike(_ENDS_INSIDE), "stays": stays})
+
+
+def _split_states(lines: DataFrame) -> DataFrame:
+    """Per split, the split whose record it ``continues``, and what it shows of its file's form."""
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    per_split = numbered.groupBy("file", "start", "split").agg(
+        F.expr("max(if(opens = stays, number, -1)) AS settled_at"),
+        F.expr("collect_list(if(opens, number, NULL)) AS openings"),
+        F.expr("every(stays) AS never_closes"),
+        F.expr(r"bool_or(contains(trim(TRAILING '\r' FROM line), '\r')) AS inner_returns"),
+        F.expr(r"""first(if(start = 0, xxhash64(lower(replace(line, '"'))), NULL)) AS header"""),
+    )
+    file = Window.partitionBy("file").orderBy("start")
+    since_settled = Window.partitionBy("file", "stretch").orderBy("start")
+    turns = F.expr("size(filter(openings, number -> number >= settled_at))")
+    counted = per_split.withColumns({"turns": turns, "broken": F.expr("size(openings) > 0 OR inner_returns")})
+    states = (
+        counted.withColumn("stretch", F.count_if(F.col("settled_at") >= 0).over(file))
+        .withColumn("ends_inside", F.sum("turns").over(since_settled) % 2 == 1)
+        .withColumn("begins_inside", F.lag("ends_inside", 1, False).over(file))
+    )
+    begins_record = F.expr("if(begins_inside AND never_closes, NULL, split)")
+    latest_begun = F.last(begins_record, ignorenulls=True).over(file.rowsBetween(Window.unboundedPreceding, -1))
+    return states.select(
+        "split",
+        "start",
+        "header",
+        "broken",
+        F.when(F.col("begins_inside"), latest_begun).alias("continues"),
+        (F.col("ends_inside") & F.lead("split").over(file).isNull()).alias("unclosed"),
+    )
+
+
+def _inside_after(lines: pa.RecordBatch, inside: bool) -> np.ndarray:
+    """Whether each line ends inside a quoted value, given whether the first begins ``inside`` one."""
+    opens, stays = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays"))
+    turns = np.cumsum(opens)
+    forgotten = np.maximum.accumulate(np.where(opens == stays, turns - opens, -int(inside)))
+    return (turns - forgotten) % 2 == 1
+
+
+def _runs(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         splits = batch["split"].to_numpy()
         for first, end in pairwise([0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(batch)]):
-            yield int(splits[first]), batch["line"][first:end]
+            yield int(splits[first]), batch[first:end]
 
 
 def _assemble(splits: Mapping[int, _Split], batches: Batches) -> Batches:
@@ -117,9 +153,9 @@ def _assemble(splits: Mapping[int, _Split], batches: Batches) -> Batches:
         start, continues = splits[split]
         inside, waiting, at_start = continues is not None, pa.array([], pa.string()), True
         for _, lines in runs:
-            open_after = (inside + np.cumsum(pc.count_substring(lines, '"').to_numpy())) % 2
-            ends = len(waiting) + np.flatnonzero(open_after == 0) + 1
-            inside, waiting = open_after[-1], pa.concat_arrays([waiting, lines.cast(pa.string())])
+            open_after = _inside_after(lines, inside)
+            ends = len(waiting) + np.flatnonzero(~open_after) + 1
+            inside, waiting = open_after[-1], pa.concat_arrays([waiting, lines["line"].cast(pa.string())])
             if len(ends):
                 records, waiting = joined(waiting, ends), waiting[ends[-1] :]
                 if at_start and continues is not None:

@@ -43,6 +43,37 @@ def test_one_file_is_read_unchanged_by_many_tasks(session, tmp_path, line_end):
     assert len({row[3] for row in found}) > 15 and np.bincount([row[3] for row in found]).max() < 80
 
 
+def test_quotes_in_unquoted_values_are_data_wherever_the_splits_fall(session, tmp_path):
+    random, file = np.random.default_rng(1), tmp_path / "notes.csv"
+    typed = ['a 5" pot', 'girth 30"', 'the "old" ash', 'ditto ""', 'x"""']
+    notes = ["".join(random.choice(PIECES, random.integers(1, 9))) for _ in range(900)]
+    notes[200], notes[500] = 'a "long", quoted note\n' * 400, '","' * 50_000
+    written = ['"' + note.replace('"', '""') + '"' for note in notes]
+    for n in range(0, len(notes), 3):
+        notes[n] = written[n] = str(random.choice(typed))
+    file.write_bytes("".join(["id,note,size\n", *(f"{n},{note},1.0\n" for n, note in enumerate(written))]).encode())
+    found = read_csv(session, str(file), NOTES).selectExpr("id", "note", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in found) == list(enumerate(notes))
+    assert len({row[2] for row in found}) > 10
+
+
+@pytest.mark.parametrize("alphabet", ['"""",,,\n\na', '"\n'])
+def test_records_end_where_a_sequential_reader_ends_them(session, tmp_path, alphabet):
+    file, noise = tmp_path / "noise.csv", "".join(np.random.default_rng(2).choice(list(alphabet), 40_000))
+    file.write_text(f'header\n{noise}\nclosed"\n')
+    with open(file, newline="") as stream:
+        _, *expected = csv.reader(stream)
+    found = CsvFiles(session, str(file)).records().collect()
+    assert sorted(next(csv.reader([record])) for (record,) in found) == sorted(expected)
+
+
+def test_an_inch_mark_does_not_make_a_file_span_lines(session, tmp_path):
+    file = tmp_path / "notes.csv"
+    file.write_text('id,note,size\n1,a 5" pot,1.0\n2,plain,2.0\n')
+    found = read_csv(session, str(file), NOTES, single_lines=True).collect()
+    assert sorted(found) == [(1, 'a 5" pot', 1.0), (2, "plain", 2.0)]
+
+
 def test_a_folder_of_files_needs_equal_headers_and_skips_blank_lines(session, tmp_path):
     write(tmp_path / "a.csv", [(1, "x\n\ny", 1.0), (), (2, "NA", "NA")])
     write(tmp_path / "b.csv", [(3, "plain", 3.0)], header=("ID", "Note", "Size"))
@@ -59,7 +90,7 @@ def test_broken_files_stop_the_read(session, tmp_path):
     file.write_text('id,note,size\n1,"never closed,1.0\n2,b,2.0\n')
     with pytest.raises(SchemaError, match="ends inside a quoted value"):
         read_csv(session, str(file), NOTES)
-    for records in ('1,a 5" pot,1.0\n2,a 7" pot,2.0\n', '1,"a\nb",large\n'):
+    for records in ('1,a 5",7" pot,2.0\n', '1,"a\nb",large\n'):
         file.write_text("id,note,size\n" + records)
         with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
             read_csv(session, str(file), NOTES).collect()
