@@ -86,6 +86,18 @@ def test_every_repeat_has_its_own_replicates_whatever_the_layout(spark, ragged):
     np.testing.assert_allclose(np.stack(second["replicated"].to_numpy()), replicated, atol=1e-8)
 
 
+@pytest.mark.parametrize("bucket_rows", [10_000, 200])
+def test_fitted_visits_fall_evenly_on_the_tasks(spark, ragged, monkeypatch, bucket_rows):
+    monkeypatch.setattr("coppice.models.effects.BUCKET_ROWS", bucket_rows)
+    rows = pd.concat([ragged] * 20, ignore_index=True)
+    model = nested("species_shannon")
+    fit = fit_models(Panel(frame_of(spark, ragged), [model]), [model])[model]
+    panel = Panel(frame_of(spark, rows.assign(site_no=rows.index // 4)), [model])
+    sizes = GroupEffects(panel, [fit]).visits().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [count for _, count in sizes.collect()]
+    assert len(counts) == panel.tasks and sum(counts) == len(rows) and max(counts) < 1.25 * min(counts)
+
+
 @pytest.mark.parametrize("groups", [None, Groups()])
 def test_a_weighted_row_counts_as_its_copies(spark, ragged, groups):
     tallies = ragged.assign(n=np.arange(len(ragged)) % 4)
