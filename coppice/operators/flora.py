@@ -135,14 +135,17 @@ def plot_diversity(
     parts = {name: F.array_contains("forms", form) for name, form in cover_forms.items()}
     parts |= {name: F.col("amalgam_name") == taxon for name, taxon in focal_taxa.items()}
     # Only an amalgam with several names can come twice in a visit, so only those need a distinct count.
-    richness = "count_if(NOT several_names) + count(DISTINCT if(several_names, amalgam_code, NULL))"
+    # Beside a list that count is a set, since DISTINCT would serialise the list through two more aggregations.
+    repeatable = "if(several_names, amalgam_code, NULL)"
+    distinct = f"size(collect_set({repeatable}))" if list_species else f"count(DISTINCT {repeatable})"
     measures = [
-        F.expr(f"{richness} AS species_rich"),
+        F.expr(f"count_if(NOT several_names) + {distinct} AS species_rich"),
         shannon("cover", "n_forms").alias("species_shannon"),
         *(known_total("cover", chosen).alias(name) for name, chosen in parts.items()),
     ]
     if list_species:
-        return _summarise(entries, VISIT, [*measures, F.collect_set("amalgam_code").alias("amalgam_codes")], indicators)
+        listed = F.collect_list("amalgam_code").alias("amalgam_codes")
+        return _summarise(entries, VISIT, [*measures, listed], indicators)
     return _summarise(entries, VISIT, measures, indicators).where("species_rich > 0")
 
 
