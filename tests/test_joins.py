@@ -13,6 +13,7 @@ from coppice.operators.ecdf import compare_sorted_distributions
 from coppice.operators.joins import full_join
 from coppice.operators.predictive import compare_distributions
 from coppice.session import literal_table
+from tests.traffic import shuffled_by
 
 
 @pytest.mark.parametrize("hot_rows", [4, 1_000_000])
@@ -83,3 +84,20 @@ def test_sorted_arrays_give_the_same_distributions_as_tallies(spark):
     both = compare_sorted_distributions(visits, "fit", 3000, 3, range_rows=200), compare_distributions(long, "fit", 3)
     tables = (table.toArrow().to_pandas() for table in both)
     pd.testing.assert_frame_equal(*(table.sort_values(list(table)[:3], ignore_index=True) for table in tables))
+
+
+def test_replicates_of_coarse_observations_travel_as_counts(spark):
+    # Made-up covers in steps of 5%, whose replicates never repeat and reach beyond both ends.
+    random = np.random.default_rng(4)
+    observed, replicated = 5.0 * random.integers(1, 9, 20_000), random.gamma(2, 10, (20_000, 3))
+    rows = pa.table({"fit": pa.repeat("cover", 20_000), "observed": observed, "replicated": list(replicated)})
+    visits = spark.createDataFrame(rows)
+
+    def shares(**options) -> pa.Table:
+        found = compare_sorted_distributions(visits, "fit", 20_000, 3, **options).toArrow()
+        return found.sort_by([("replicate", "ascending"), ("threshold", "ascending")])
+
+    found, traffic = shuffled_by(spark, shares)
+    wanted = (replicated.T[:, None] <= np.unique(observed)[:, None]).mean(axis=2)
+    np.testing.assert_array_equal(found["replicate_share"], wanted.ravel())
+    assert found == shares(few_values=0) and traffic.size < replicated.nbytes / 2
