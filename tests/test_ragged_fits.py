@@ -155,3 +155,10 @@ def test_without_stems_there_are_no_estimates(spark, source, tmp_path):
         table = pq.read_table(f"{source}/{name}.parquet")
         pq.write_table(table if name == "tree_taxa" else table[:0], tmp_path / f"{name}.parquet")
     assert stem_size_fit(spark, str(tmp_path)).collect() == []
+
+
+def test_sites_carry_no_region_terms_that_their_part_never_uses(spark, ragged):
+    model = nested("species_shannon")
+    panel = Panel(frame_of(spark, ragged), [model])
+    sites = GroupEffects(panel, [fit_models(panel, [model])[model]], replicates=5)._sites.collect()
+    assert sites and all(any(site.drawn) and not any(site.drawn_shift + site.drawn_evidence) for site in sites)
