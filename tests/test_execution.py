@@ -46,6 +46,21 @@ def test_flora_records_are_shuffled_twice_on_the_way_to_diversity(spark, source)
     assert "brc_names" not in plan and "stems" not in plan
 
 
+@pytest.mark.parametrize("job", [vegetation.flora_harmonised, vegetation.plot_diversity, vegetation.species_turnover])
+def test_flora_tasks_grow_in_number_with_the_records(spark, source, tmp_path, job):
+    def tasks(megabytes: int) -> int:
+        folder = tmp_path / str(megabytes)
+        folder.mkdir()
+        (folder / "taxa.parquet").symlink_to(f"{source}/taxa.parquet")
+        for table in ("flora_old", "flora_new"):
+            # Made-up files without content: planning needs only their sizes.
+            with open(folder / f"{table}.parquet", "wb") as file:
+                file.truncate(megabytes << 19)
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(job(spark, str(folder))))[1])
+
+    assert [tasks(300), tasks(900)] == [300, 900]
+
+
 def test_climate_filter_reaches_the_scan(spark, source):
     assert re.search(r"PushedFilters: \[.*variable", plan_of(measure_layers(Study(spark, source)["climate_grid"])))
 
