@@ -12,7 +12,7 @@ from coppice.operators.climate import measure_layers
 from coppice.operators.keys import attach
 from coppice.plans import frames, imported, paths, summaries, vegetation
 from coppice.plans.study import DIVERSITY_COLUMNS, SUMMARY_COLUMNS, Study
-from coppice.session import apply_runtime_settings, shared_folder
+from coppice.session import INITIAL_PARTITIONS, apply_runtime_settings, shared_folder
 
 
 def plan_of(rows) -> str:
@@ -61,6 +61,42 @@ def test_flora_tasks_grow_in_number_with_the_records(spark, source, tmp_path, jo
     assert [tasks(300), tasks(900)] == [300, 900]
 
 
+@pytest.fixture
+def sized_study(source, tmp_path):
+    """A study with so many megabytes of plant records."""
+
+    def build(megabytes: int) -> str:
+        folder = tmp_path / str(megabytes)
+        folder.mkdir()
+        (folder / "taxa.parquet").symlink_to(f"{source}/taxa.parquet")
+        for table in ("flora_old", "flora_new"):
+            # Made-up files without content: planning needs only their sizes.
+            with open(folder / f"{table}.parquet", "wb") as file:
+                file.truncate(megabytes << 19)
+        return str(folder)
+
+    return build
+
+
+@pytest.mark.parametrize("job", [vegetation.flora_harmonised, vegetation.plot_diversity, vegetation.site_richness])
+def test_no_shuffle_of_plant_records_has_a_fixed_number_of_partitions(spark, sized_study, job):
+    session = spark.newSession()
+
+    def fewest(megabytes: int) -> int:
+        plan = plan_of(job(session, sized_study(megabytes)))
+        return min(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan)))
+
+    assert [fewest(400), fewest(1200)] == [100, 300]
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(8 << 20)
+
+
+def test_the_partitions_that_a_session_asks_for_are_kept(spark, sized_study):
+    session = spark.newSession()
+    session.conf.set(INITIAL_PARTITIONS, "17")
+    Study(session, sized_study(400))
+    assert session.conf.get(INITIAL_PARTITIONS) == "17"
+
+
 def test_climate_filter_reaches_the_scan(spark, source):
     assert re.search(r"PushedFilters: \[.*variable", plan_of(measure_layers(Study(spark, source)["climate_grid"])))
 
