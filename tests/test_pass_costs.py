@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from coppice.models import catalogue, integrals, passes
+from coppice.models.panel import task_count
 from coppice.operators.responses import RESPONSES
 
 
@@ -31,3 +32,8 @@ def test_a_task_integrates_each_regions_sites_together(monkeypatch):
     assert sizes == [25] * 4 * len(integrals.REGION_PROBES) and in_batches.keys() == at_once.keys()
     for key, numbers in at_once.items():
         np.testing.assert_allclose(in_batches[key], numbers, rtol=1e-3, atol=1e-3)
+
+
+def test_no_core_idles_at_the_end_of_a_large_pass():
+    sizes = 0, 500, 5_000_000, 13_000_000, 25_000_000
+    assert [task_count(n_rows, parts=20, cores=12) for n_rows in sizes] == [2, 4, 12, 24, 36]
