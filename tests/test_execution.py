@@ -61,6 +61,11 @@ def test_flora_tasks_grow_in_number_with_the_records(spark, source, tmp_path, jo
     assert [tasks(300), tasks(900)] == [300, 900]
 
 
+def test_all_measures_of_diversity_share_one_aggregation(spark, source):
+    plan = plan_of(Study(spark, source).plot_measures(DIVERSITY_COLUMNS))
+    assert "distinct" not in plan and len(re.findall(r"Aggregate\(keys=\[site_no.*functions=.*ln\(", plan)) == 2
+
+
 @pytest.fixture
 def sized_study(source, tmp_path):
     """A study with so many megabytes of plant records."""
